@@ -9,13 +9,16 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.functions.values import as_column
+from shelfmark.functions.values import bind
 from shelfmark.schemas import TEXT, columns
 
 # The words that stand for a missing value in a numeric column.
 NULL_WORDS = ("NA", "N/A", "NaN", "null")
 
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
+# Spark's options for doubled quotes. Without the second, it drops NUL characters in quoted fields.
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+
+_NEXT_FIELD = r'\G(?:"(?:[^"]++|"")*+"|[^",\r\n]*+),'
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
@@ -26,23 +29,14 @@ def occurrences(text: Column | str, character: str) -> Column:
 
 def field_count(record: Column | str) -> Column:
     """The number of fields in a record, or null if its quoting is broken."""
-    record = as_column(record)
-
-    def needs_quotes(text: Column) -> Column:
-        return text.contains('"') | text.contains("\n") | text.contains("\r")
-
-    def unquoted_count(text: Column) -> Column:
-        return F.when(~needs_quotes(text), occurrences(text, ",") + 1)
-
-    return F.coalesce(
-        unquoted_count(record), unquoted_count(F.regexp_replace(record, _QUOTED_FIELD, ""))
-    )
+    one_mark_per_field = F.regexp_replace(F.concat(record, F.lit(",")), _NEXT_FIELD, "x")
+    return bind(one_mark_per_field, lambda marks: F.when(marks.endswith("x"), F.length(marks)))
 
 
 def text_fields(record: Column | str, width: int) -> Column:
     """The first `width` fields of a record as a struct of texts. Empty fields are null."""
     schema = columns(**{f"field_{position}": TEXT for position in range(width)})
-    return F.from_csv(record, schema.simpleString(), {"escape": '"', "mode": "PERMISSIVE"})
+    return F.from_csv(record, schema.simpleString(), DIALECT)
 
 
 def holds_value(field: Column) -> Column:

@@ -44,14 +44,16 @@ def compact_json(value: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """One of 'object', 'array', 'string', 'boolean', 'null' and 'number'."""
-    kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    position = F.position(F.substring(compact_json(value), 1, 1), F.lit("".join(kinds)))
-    return F.get(F.lit(["number", *kinds.values()]), position)
+    kinds = F.expr(
+        "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null',"
+        " 'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"
+    )
+    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def json_string(value: Column) -> Column:
     """The content of a JSON string, and null for any other value."""
-    return F.when(compact_json(value).startswith('"'), F.try_variant_get(value, "$", "string"))
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def json_text(value: Column) -> Column:

@@ -9,15 +9,24 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.functions.values import as_column
+from shelfmark.functions.values import as_column, bind
 
 SECONDS_PER_DAY = 86_400
 
-# ISO 8601 calendar dates, with an optional time of day and then an optional zone.
+_EPOCH = date(1970, 1, 1)
+
+# ISO 8601 as Spark's casts read it: a date, then perhaps a time of day, then perhaps a zone.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
-_ISO_TIME = rf"\A{_DATE}(?:{_CLOCK}({_ZONE})?)?\z"
+_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+
+# Rewrites that bring the forms without separators, minutes or seconds into that shape.
+_OTHER_FORMS = {
+    r"\A(\d{4})(\d\d)(\d\d)": "$1-$2-$3",
+    r"([T ]\d\d)(?=[Z+-]|\z)": "$1:00",
+    r"([T ]\d\d):?(\d\d)(?=[Z+-]|\z)": "$1:$2:00",
+    r"([T ]\d\d)(\d\d)(\d\d)": "$1:$2:$3",
+}
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -41,7 +50,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def epoch_micros(time: Column | str) -> Column:
-    return (seconds_between(instant(date(1970, 1, 1)), time) * 1_000_000).cast("long")
+    return (seconds_between(instant(_EPOCH), time) * 1_000_000).cast("long")
 
 
 def week_start(time: Column | str) -> Column:
@@ -78,9 +87,14 @@ def format_iso_timestamp(time: Column | str) -> Column:
 
 def parse_iso_timestamp(text: Column) -> Column:
     """An ISO 8601 text as UTC, or null if it names no real time. No zone means UTC."""
-    zone = F.regexp_extract(text, _ISO_TIME, 1)
-    local = F.left(text, F.length(text) - F.length(zone)).try_cast("timestamp_ntz")
-    digits = F.rpad(F.translate(zone, "Z+-:", ""), 4, "0")
-    minutes = F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int")
-    offset = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
-    return F.when(text.rlike(_ISO_TIME), local - F.make_dt_interval(mins=offset))
+    rewritten = text
+    for pattern, replacement in _OTHER_FORMS.items():
+        rewritten = F.regexp_replace(rewritten, pattern, replacement)
+    return F.coalesce(_parse_usual_form(text), bind(rewritten, _parse_usual_form))
+
+
+def _parse_usual_form(text: Column) -> Column:
+    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(text.try_cast("timestamp_ltz"))
+    return F.when(text.rlike(rf"\A{_DATE}{_CLOCK}{_ZONE}\z"), instant(_EPOCH) + since_epoch).when(
+        text.rlike(rf"\A{_DATE}(?:{_CLOCK})?\z"), text.try_cast("timestamp_ntz")
+    )

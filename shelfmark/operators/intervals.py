@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfmark import settings
 from shelfmark.functions.times import epoch_micros
 from shelfmark.operators.keyed import join_on_keys, stack
+from shelfmark.operators.skew import key_hash, look_up
 from shelfmark.operators.timeline import Timeline, previous
 from shelfmark.session import materialize
 
@@ -20,6 +21,29 @@ POINTS_PER_TASK = 2_000
 _ENDLESS = 2**61
 
 
+class CrowdedKeys:
+    """The keys with more periods than a join should compare one by one. False if there are none."""
+
+    def __init__(self, periods: DataFrame, keys: Sequence[str]):
+        self.limit = settings.PERIODS_PER_KEY.of(periods.sparkSession)
+        self._hash = key_hash(keys)
+        counts = periods.groupBy(self._hash.alias("_crowded")).count()
+        self._hashes = counts.where(F.col("count") > self.limit).select("_crowded")
+        self._exist = not self._hashes.isEmpty()
+
+    def __bool__(self) -> bool:
+        return self._exist
+
+    def split(self, *tables: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The tables' rows with calm keys, and those with crowded ones."""
+        hashes = materialize(self._hashes, "crowded-keys")
+        calm, crowded = (
+            [table.join(hashes, self._hash == F.col("_crowded"), how) for table in tables]
+            for how in ("left_anti", "left_semi")
+        )
+        return calm, crowded
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str
 ) -> DataFrame:
@@ -27,25 +51,18 @@ def as_of_join(
 
     Versions are unique by key and `since`. A row without such a version gets nulls.
     """
-    limit = settings.PERIODS_PER_KEY.of(rows.sparkSession)
-    added = [name for name in versions.columns if name not in keys]
-    versions = versions.select(*keys, F.col(since).alias("_since"), F.struct(*added).alias("_version"))
-
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_since"))
-    recent = versions.withColumn("_age", F.row_number().over(newest_first)).where(f"_age <= {limit}")
-    periods = recent.withColumn("_until", F.lag("_since").over(newest_first))
+    version = F.struct(*(name for name in versions.columns if name not in keys)).alias("_version")
+    versions = versions.select(*keys, F.col(since).alias("_since"), version)
+    parts = []
+    if crowded := CrowdedKeys(versions, keys):
+        (rows, versions), (busy_rows, busy_versions) = crowded.split(rows, versions)
+        found = _sweep(busy_rows.select(*keys, at).distinct(), busy_versions, keys, at)
+        parts.append(look_up(busy_rows, found, [*keys, at]))
+
+    until = F.lead("_since").over(Window.partitionBy(*keys).orderBy("_since"))
     holds = F.expr(f"_since <= `{at}` AND (_until IS NULL OR `{at}` < _until)")
-    joined = join_on_keys(rows, periods, keys, "left", holds)
-
-    if not _crowded_keys(versions, keys, limit).isEmpty():
-        oldest_recent = recent.where(f"_age = {limit}").select(*keys, "_since")
-        early = join_on_keys(rows, oldest_recent, keys, "left_semi", F.col(at) < F.col("_since"))
-        crowded = join_on_keys(versions, oldest_recent.select(*keys), keys, "left_semi")
-        found = _sweep(early.select(*keys, at).distinct(), crowded, keys, at)
-        joined = join_on_keys(joined, found, [*keys, at], "left").withColumn(
-            "_version", F.coalesce("_version", "_found")
-        )
-    return joined.select(*rows.columns, "_version.*")
+    parts.append(look_up(rows, versions.withColumn("_until", until), keys, condition=holds))
+    return stack(*parts).select(*rows.columns, "_version.*")
 
 
 def _sweep(points: DataFrame, versions: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
@@ -56,7 +73,7 @@ def _sweep(points: DataFrame, versions: DataFrame, keys: Sequence[str], at: str)
     )
     events = materialize(events, "as-of-events")
     swept = Timeline(events, keys, at).scan(events, "_is_point", _found=previous("_version"))
-    return swept.where("_is_point").select(*keys, at, "_found")
+    return swept.where("_is_point").select(*keys, at, F.col("_found").alias("_version"))
 
 
 def overlap_join(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,28 +84,20 @@ def overlap_join(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFr
     """
     payload = [c for side in (few, many) for c in side.drop(*keys, "valid_from", "valid_to").columns]
     few = few.withColumnsRenamed({"valid_from": "_few_from", "valid_to": "_few_to"})
-    crowded = _crowded_keys(few, keys, settings.PERIODS_PER_KEY.of(few.sparkSession))
-    start, end = F.greatest("valid_from", "_few_from"), F.least("valid_to", "_few_to")
-    overlaps = end.isNull() | (start < end)
-
-    if crowded.isEmpty():
-        pairs = join_on_keys(many, few, keys, condition=overlaps)
-    else:
-        crowded = materialize(crowded, "crowded-keys")
-        calm_many, calm_few, busy_many, busy_few = (
-            join_on_keys(side, crowded, keys, how)
-            for how in ("left_anti", "left_semi")
-            for side in (many, few)
-        )
+    parts = []
+    if crowded := CrowdedKeys(few, keys):
+        (few, many), (busy_few, busy_many) = crowded.split(few, many)
         # Two periods overlap if one starts within the other; equal starts go to the first join.
         many_from, few_from = epoch_micros("valid_from"), epoch_micros("_few_from")
         many_to, few_to = epoch_micros("valid_to"), epoch_micros("_few_to")
-        pairs = stack(
-            join_on_keys(calm_many, calm_few, keys, condition=overlaps),
+        parts += [
             span_join(busy_many, busy_few, keys, many_from, few_from, few_to - 1, salted=True),
             span_join(busy_few, busy_many, keys, few_from, many_from + 1, many_to - 1, salted=True),
-        )
-    return pairs.select(*keys, *payload, start.alias("valid_from"), end.alias("valid_to"))
+        ]
+
+    start, end = F.greatest("valid_from", "_few_from"), F.least("valid_to", "_few_to")
+    parts.append(look_up(many, few, keys, "inner", end.isNull() | (start < end)))
+    return stack(*parts).select(*keys, *payload, start.alias("valid_from"), end.alias("valid_to"))
 
 
 def span_join(
@@ -109,7 +118,7 @@ def span_join(
     spans = (
         spans.withColumns({"_first": first, "_last": F.coalesce(last, F.lit(_ENDLESS))})
         .where("_first <= _last")
-        .withColumn("_grid", F.expr("4 * length(hex(_last - _first))"))
+        .withColumn("_grid", F.expr("least(4 * length(hex(_last - _first)), 62)"))
     )
     grids = sorted(row[0] for row in spans.select("_grid").distinct().collect())
     spans = spans.selectExpr(
@@ -121,26 +130,24 @@ def span_join(
         .withColumn("_cell", F.expr("shiftright(_at, _grid)"))
     )
     cell = [*keys, "_grid", "_cell"]
-    if salted:
-        points, spans = _salt(points, spans, cell)
-        cell.append("_salt")
-    joined = join_on_keys(points, spans, cell, condition=F.expr("_at BETWEEN _first AND _last"))
-    return joined.drop("_at", "_first", "_last", "_grid", "_cell", "_salt")
+    near = _salted_join(points, spans, cell) if salted else join_on_keys(points, spans, cell)
+    within = near.where("_at BETWEEN _first AND _last")
+    return within.drop("_at", "_first", "_last", "_grid", "_cell")
 
 
-def _salt(points: DataFrame, spans: DataFrame, cell: list[str]) -> tuple[DataFrame, DataFrame]:
+def _salted_join(points: DataFrame, spans: DataFrame, cell: list[str]) -> DataFrame:
     """Deal each cell's points into groups of bounded size and copy its spans to every group."""
     # The random tickets are stored, so that a task that is run again deals the same way.
     points = materialize(points.withColumn("_ticket", F.rand()), "tickets")
     groups = points.groupBy(*cell).agg(F.ceil(F.count("*") / POINTS_PER_TASK).alias("_groups"))
-    dealt = join_on_keys(points, groups, cell).withColumn("_salt", F.expr("floor(_ticket * _groups)"))
+    groups = materialize(groups, "groups")
+    dealt = look_up(points, groups, cell).withColumn("_salt", F.expr("floor(_ticket * _groups)"))
     copied = join_on_keys(spans, groups, cell).selectExpr(
         "*", "explode(sequence(0, _groups - 1)) AS _salt"
     )
     # A fixed count keeps adaptive execution from packing small inputs with a large output together.
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.drop("_ticket", "_groups").repartition(tasks, *cell, "_salt"), copied.drop("_groups")
-
-
-def _crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    group = F.struct(*cell, "_salt")
+    dealt = dealt.drop("_ticket", "_groups").withColumn("_group", group).repartition(tasks, "_group")
+    copied = copied.withColumn("_group", group).drop(*cell, "_salt", "_groups")
+    return dealt.join(copied.hint("merge"), "_group").drop("_group", "_salt")

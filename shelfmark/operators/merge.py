@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.times import instant
 from shelfmark.functions.values import any_of, differs, is_true
-from shelfmark.operators.keyed import greatest_per_key, join_on_keys, repeat_rows, stack
+from shelfmark.operators.keyed import greatest_per_key, repeat_rows, stack
+from shelfmark.operators.skew import look_up
 from shelfmark.schemas import LONG, OFFER_KEY, PRODUCT_KEY, columns
 
 # Beside the history columns, a merge tells which batch closed a row or inserted it for a new key.
@@ -126,7 +127,7 @@ def _merge(
 def _close_superseded(current: DataFrame, arrivals: DataFrame, rules: MergeRules) -> DataFrame:
     row = F.struct(*rules.rank)
     closer = F.get(F.filter("winners", lambda winner: rules.supersedes(winner, row)), 0)
-    matched = join_on_keys(current, arrivals, rules.keys, "left").withColumn("closer", closer)
+    matched = look_up(current, arrivals, rules.keys).withColumn("closer", closer)
     return matched.withColumns(
         {
             "valid_to": F.coalesce("closer.load_ts", "valid_to"),
@@ -166,7 +167,7 @@ def _older_rows_of_new_keys(staged: DataFrame, openings: DataFrame, rules: Merge
     first = openings.where(F.isnull("free_from")).select(
         *rules.keys, F.get("winners", 0).alias("winner")
     )
-    debut = join_on_keys(staged, first, rules.keys, condition=F.expr("batch = winner.batch"))
+    debut = look_up(staged, first, rules.keys, "inner", F.expr("batch = winner.batch"))
     row = ["batch", "load_ts", *rules.rank]
     is_winner = (F.struct(*row) == F.col("winner")).cast("long")
     copies = debut.groupBy(*rules.keys, *row).agg((F.count("*") - F.max(is_winner)).alias("copies"))

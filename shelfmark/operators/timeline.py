@@ -1,26 +1,24 @@
 """Ordered passes over each key's points in time, without giving a long key to a single task.
 
 A window puts all rows of a key into one task. `Timeline` first looks for keys with more points in
-time than a task should take. If there are none, a pass is one plain window. Otherwise it cuts the
-long keys into segments, runs the window per segment and carries one summary row per segment across
-the cuts. The result is the same either way.
+time than a task should take. If there are none, all passes share one shuffle and one sort.
+Otherwise it cuts the long keys into segments, runs the window per segment and carries one summary
+row per segment across the cuts. The result is the same either way.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfmark import settings
 from shelfmark.functions.values import as_column
-from shelfmark.operators.keyed import join_on_keys
+from shelfmark.operators.keyed import greatest_per_key, join_on_keys, stack
+from shelfmark.operators.skew import HotKeys, has_key_hash, key_hash
 from shelfmark.session import materialize
 
-MAX_SEGMENTS = 100_000
-PROBES_PER_SEGMENT = 20
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -80,17 +78,34 @@ def sum_before(value: Column | str) -> Measure:
 
 
 class Timeline:
-    """The plan for ordered passes over rows that derive from one table.
-
-    `source` is that table. It is counted, and probed if it is large, so it should be cheap to read.
-    """
+    """The plan for ordered passes over rows that derive from one stored table, the `source`."""
 
     def __init__(self, source: DataFrame, keys: Sequence[str], time: str):
         self.keys = list(keys)
         self.time = time
-        self._key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-        self._time_type = source.schema[time].dataType.simpleString()
-        self.cuts = self._find_cuts(source)
+        hot = HotKeys(source, keys, time)
+        self.hot_keys = list(hot.probes)
+        # A time that was probed twice stands for many rows that become one, so it adds no length.
+        self.cuts = sorted(
+            (key, cut)
+            for key, times in hot.probes.items()
+            for cut in sorted(t for t, n in Counter(times).items() if n == 1)[hot.step :: hot.step]
+        )
+
+    def group(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate by key and time. Without hot keys, the passes reuse this shuffle."""
+        gathered = rows if self.hot_keys else rows.repartition(*self.keys)
+        return gathered.groupBy(*self.keys, self.time).agg(*aggregates)
+
+    def greatest(self, rows: DataFrame, rank: Sequence[str], *tiebreak: str) -> DataFrame:
+        """The greatest row per key, time and `tiebreak`. Hot keys are reduced before the shuffle."""
+        point = [*self.keys, self.time, *tiebreak]
+        if self.cuts:
+            return greatest_per_key(rows, point, rank)
+        if self.hot_keys:
+            is_hot = has_key_hash(self.keys, self.hot_keys)
+            rows = stack(rows.where(~is_hot), greatest_per_key(rows.where(is_hot), point, rank))
+        return greatest_per_key(rows.repartition(*self.keys), point, rank)
 
     def scan(self, rows: DataFrame, *tiebreak: str, **measures: Measure) -> DataFrame:
         """Add a column for each measure. Rows must be unique by key, time and `tiebreak`."""
@@ -99,7 +114,7 @@ class Timeline:
             return self._within(rows, self.keys, order, measures)
 
         segment_key = [*self.keys, "_segment"]
-        is_long = F.expr(f"{self._key_hash} IN ({', '.join({f'{k}L' for k, _ in self.cuts})})")
+        is_long = has_key_hash(self.keys, {key for key, _ in self.cuts})
         segmented = rows.withColumn("_segment", F.when(is_long, self._segment()))
         summaries = (
             segmented.where(is_long)
@@ -123,32 +138,13 @@ class Timeline:
         ordered = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.window(m.value, ordered) for name, m in measures.items()})
 
-    def _find_cuts(self, source: DataFrame) -> list[tuple[int, str]]:
-        """Sorted (key hash, time) pairs, at most about `MAX_SEGMENTS`, at which to cut long keys.
-
-        A hash picks the probes among the distinct points, so repeats don't make a key look long.
-        The probes only place the cuts; every row takes part in the passes.
-        """
-        total = source.count()
-        segment_rows = max(settings.TIMELINE_ROWS.of(source.sparkSession), total // MAX_SEGMENTS)
-        if total <= segment_rows:
-            return []
-        step = min(PROBES_PER_SEGMENT, segment_rows)
-        points = source.select(F.expr(self._key_hash).alias("key"), F.col(self.time).alias("time"))
-        probes = points.where(F.abs(F.xxhash64("key", "time") / 2.0**63) <= step / segment_rows)
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("time"))
-        cuts = probes.distinct().withColumn("rank", rank).where(F.col("rank") % step == 0)
-        found = cuts.select("key", "rank", F.col("time").cast("string")).collect()
-        return [(key, time) for key, _, time in sorted(found)]
-
     def _segment(self) -> Column:
         """The number of cuts up to the row, found by binary search in a literal array."""
-        as_text = F.from_json(
-            F.lit(json.dumps([{"key": key, "time": time} for key, time in self.cuts])),
+        cuts = F.from_json(
+            F.lit(json.dumps([{"key": key, "time": str(time)} for key, time in self.cuts])),
             "array<struct<key:bigint,time:string>>",
-        )
-        cuts = as_text.cast(f"array<struct<key:bigint,time:{self._time_type}>>")
-        point = F.struct(F.expr(self._key_hash).alias("key"), F.col(self.time).alias("time"))
+        ).cast("array<struct<key:bigint,time:timestamp_ntz>>")
+        point = F.struct(key_hash(self.keys).alias("key"), F.col(self.time).alias("time"))
         strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
         return F.aggregate(
             F.lit(strides),

@@ -60,8 +60,14 @@ def offer_versions(
     rows: DataFrame, rank: Sequence[str] = OFFER_VALUES
 ) -> tuple[DataFrame, Timeline]:
     """One row per offer and `valid_from`, and the timeline that passes through them."""
-    versions = greatest_per_key(rows, [*OFFER_KEY, "valid_from"], rank)
-    return versions, Timeline(rows, OFFER_KEY, "valid_from")
+    timeline = Timeline(rows, OFFER_KEY, "valid_from")
+    return timeline.greatest(rows, rank), timeline
+
+
+def product_versions(rows: DataFrame, rank: Sequence[str]) -> tuple[DataFrame, Timeline]:
+    """One row per product and `valid_from`, and the timeline that passes through them."""
+    timeline = Timeline(rows, PRODUCT_KEY, "valid_from")
+    return timeline.greatest(rows, rank), timeline
 
 
 def offer_changes(versions: DataFrame, timeline: Timeline) -> DataFrame:

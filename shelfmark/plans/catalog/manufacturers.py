@@ -16,6 +16,9 @@ LEGAL_FORMS = "ag bv co company corp corporation gmbh inc incorporated kg limite
 # The share of a name's SKUs that a similar name must list too for both to be one manufacturer.
 MIN_SHARED_SKUS = 0.5
 
+# Shorter names are one letter apart by chance.
+MIN_LENGTH_FOR_TYPO = 5
+
 
 def plain_name(manufacturer: Column | str) -> Column:
     """A name's words in lower case; a name without any is kept as it is."""
@@ -91,7 +94,7 @@ def _sharing_skus(listings: DataFrame) -> DataFrame:
     widest = entries.groupBy("sku", "family").agg(
         F.max_by("core", F.struct("range", "core")).alias("other"), F.count("*").alias("names")
     )
-    one_typo = F.levenshtein("core", "other", 1) == 1
+    one_typo = (F.length("core") >= MIN_LENGTH_FOR_TYPO) & (F.levenshtein("core", "other", 1) == 1)
     return (
         join_on_keys(entries, widest.where("names > 1"), ["sku", "family"])
         .where("core <> other")

@@ -39,9 +39,9 @@ def nearest_products(product_history: DataFrame, price_history: DataFrame) -> Da
         .agg(F.count("*").alias("products"), F.min(F.struct(*PRODUCT_KEY)).alias("smallest"))
     )
     orphans = _signatures(keys.where("NOT listed"), shortened=ORPHAN_IS_LONGER, whole=PRODUCT_IS_LONGER)
-    hits = join_on_keys(orphans, products, signature, "left", F.col("code") != "").withColumn(
-        "distance", (F.col("edit") != SAME).cast("int")
-    )
+    # Size estimates miss that a key has dozens of signatures, so the hint rules out a broadcast.
+    hits = join_on_keys(orphans, products.hint("merge"), signature, "left", F.col("code") != "")
+    hits = hits.withColumn("distance", (F.col("edit") != SAME).cast("int"))
     nearest = hits.groupBy(*PRODUCT_KEY).agg(
         F.expr("min(struct(distance, smallest)) FILTER (WHERE products > 0) AS best"),
         F.expr("sum(products) FILTER (WHERE distance = 0) AS equal"),

@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfmark.functions.csv_values import DIALECT
 from shelfmark.functions.json_values import parse_json
 from shelfmark.functions.times import format_iso_timestamp, format_micros
 from shelfmark.operators.keyed import with_column_once
 from shelfmark.operators.versions import current_offers, current_products
 from shelfmark.schemas import PRICE_LIST, PRODUCT_RECORD, PRODUCTS, TEXT, columns
-from shelfmark.session import local_rows
+from shelfmark.session import local_rows, materialize
 from shelfmark.sources.editions import Editions
 from shelfmark.sources.feeds import read_product_feed
 from shelfmark.sources.files import Files, literal_path
 from shelfmark.sources.warehouse import Warehouse, read_table
 
 ROWS_PER_FILE = 250_000
+BYTES_PER_ARRAY = 4 * 1024 * 1024
 
-_CSV = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_CSV = {**DIALECT, "header": True, "encoding": "UTF-8"}
 _LIST_PREFIX = "of-"
 
 
@@ -57,10 +59,22 @@ def write_product_feed(products: DataFrame, export: Editions) -> None:
     export.replace(writer.options(ignoreNullFields=False, maxRecordsPerFile=ROWS_PER_FILE).json)
 
 
+def write_product_arrays(products: DataFrame, export: Editions) -> None:
+    """Write files that each hold one JSON array of about `BYTES_PER_ARRAY`. Keys must be unique."""
+    text = F.to_json(F.struct(*PRODUCT_RECORD.names), {"ignoreNullFields": "false"})
+    records = materialize(as_feed_records(products).select(text.alias("text")), "feed-records")
+    files = 1 + (records.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_ARRAY
+    elements = F.array_join(F.collect_list("text"), ",\n")
+    arrays = records.groupBy(F.pmod(F.xxhash64("text"), files).alias("file")).agg(
+        F.concat(F.lit("[\n"), elements, F.lit("\n]"))
+    )
+    export.replace(arrays.drop("file").write.option("maxRecordsPerFile", 1).text)
+
+
 def read_exported_products(export: Editions) -> DataFrame:
     if Files(export.spark).first_part(export.folder()) is None:
         return local_rows(export.spark, [], PRODUCTS)
-    return read_product_feed(export.spark, export.folder(), json_lines=True)
+    return read_product_feed(export.spark, export.folder())
 
 
 def stringify(rows: DataFrame) -> DataFrame:
@@ -89,6 +103,15 @@ def export_product_feed(spark: SparkSession, data_dir: str, location: str | None
     return read_exported_products(export)
 
 
+def export_product_arrays(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Write the current catalog as JSON arrays, the suppliers' own form, and read it back."""
+    export = Editions(spark, f"{Warehouse(spark, location).location}/product_arrays")
+    write_product_arrays(current_products(read_table(spark, data_dir, "product_history")), export)
+    return read_exported_products(export)
+
+
 def stringify_price_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the raw prices for a sink that takes only text and numbers."""
     return stringify(read_table(spark, data_dir, "raw_prices"))

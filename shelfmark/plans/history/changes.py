@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.json_values import compact_json, json_members, parse_json
 from shelfmark.functions.values import differs, usable_price
-from shelfmark.operators.keyed import greatest_per_key
-from shelfmark.operators.timeline import Timeline, previous
-from shelfmark.operators.versions import PRODUCT_VALUES, offer_changes, offer_versions, was_valid
+from shelfmark.operators.timeline import previous
+from shelfmark.operators.versions import (
+    PRODUCT_VALUES,
+    offer_changes,
+    offer_versions,
+    product_versions,
+    was_valid,
+)
 from shelfmark.schemas import OFFER_KEY, PRODUCT_KEY
 from shelfmark.sources.warehouse import read_table
 
@@ -41,13 +46,11 @@ def field_changes(product_history: DataFrame) -> DataFrame:
 
     If both versions' details are JSON objects, each top-level key is a field of its own.
     """
-    versions = greatest_per_key(
-        product_history.where(was_valid()),
-        [*PRODUCT_KEY, "valid_from"],
-        ["updated_on", *PRODUCT_VALUES],
-    ).withColumn("new", F.struct(*PRODUCT_VALUES))
-    timeline = Timeline(product_history, PRODUCT_KEY, "valid_from")
-    steps = timeline.scan(versions, old=previous("new")).where("old <> new")
+    versions, timeline = product_versions(
+        product_history.where(was_valid()), rank=["updated_on", *PRODUCT_VALUES]
+    )
+    contents = versions.withColumn("new", F.struct(*PRODUCT_VALUES))
+    steps = timeline.scan(contents, old=previous("new")).where("old <> new")
 
     def members(side: str) -> Column:
         return F.when(differs("old.details", "new.details"), json_members(parse_json(f"{side}.details")))

@@ -10,7 +10,7 @@ from shelfmark.functions.values import is_true
 from shelfmark.operators.intervals import as_of_join
 from shelfmark.operators.keyed import join_on_keys, stack
 from shelfmark.operators.timeline import Timeline, greatest_before, previous, sum_before
-from shelfmark.operators.versions import was_valid
+from shelfmark.operators.versions import product_versions, was_valid
 from shelfmark.schemas import OFFER_KEY, PRODUCT_KEY
 from shelfmark.session import materialize
 from shelfmark.sources.warehouse import read_table
@@ -37,17 +37,16 @@ def broken_chains(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     that were never valid have no end and are nobody's neighbour.
     """
     end = F.when(F.col("is_current"), _NEVER).otherwise(epoch_micros("valid_to"))
-    starts = (
-        history.withColumns({"start": epoch_micros("valid_from"), "end": end})
-        .groupBy(*keys, "valid_from", "start")
-        .agg(
-            F.count_if("is_current").alias("current_rows"),
-            F.expr("count_if(end < start) AS ends_before"),
-            F.expr("count_if(end > start) AS ends_after"),
-            F.max("end").alias("last_end"),
-        )
+    timeline = Timeline(history, keys, "valid_from")
+    starts = timeline.group(
+        history.withColumns({"start": epoch_micros("valid_from"), "end": end}),
+        F.count_if("is_current").alias("current_rows"),
+        F.expr("count_if(end < start) AS ends_before"),
+        F.expr("count_if(end > start) AS ends_after"),
+        F.min("start").alias("start"),
+        F.max("end").alias("last_end"),
     )
-    ordered = Timeline(history, keys, "valid_from").scan(starts, end_before=previous("last_end"))
+    ordered = timeline.scan(starts, end_before=previous("last_end"))
 
     def one_if(condition: str) -> Column:
         return (F.isnotnull("last_end") & is_true(F.expr(condition))).cast("long")
@@ -67,15 +66,9 @@ def broken_chains(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def late_overwrites(product_history: DataFrame) -> DataFrame:
     """The product versions whose source time is older than that of a version loaded before them."""
-    versions = (
-        product_history.where(was_valid())
-        .groupBy(*PRODUCT_KEY, "valid_from")
-        .agg(
-            F.max("updated_on").alias("updated_on"),
-            F.expr("max(updated_on) <=> max(updated_on) FILTER (WHERE is_current) AS is_current"),
-        )
+    versions, timeline = product_versions(
+        product_history.where(was_valid()), rank=["updated_on", "is_current"]
     )
-    timeline = Timeline(product_history, PRODUCT_KEY, "valid_from")
     return (
         timeline.scan(versions, newest_seen=greatest_before("updated_on"))
         .where("updated_on < newest_seen")
@@ -99,10 +92,13 @@ def unlisted_offers(history: DataFrame, raw_prices: DataFrame, min_missed: int =
     numbered = Timeline(loads, ["distributor"], "updated_on").scan(
         loads, loads_before=sum_before(F.lit(1))
     )
-    totals = loads.groupBy("distributor").agg(F.count("*").alias("loads"))
-    placed = as_of_join(offers, numbered, ["distributor"], at="last_seen", since="updated_on")
+    totals = loads.groupBy("distributor").agg(
+        F.count("*").alias("loads"), F.max("updated_on").alias("last_load")
+    )
+    behind = join_on_keys(offers, totals, ["distributor"], condition=F.expr("last_seen < last_load"))
+    behind = materialize(behind, "unlisted-offers")
     return (
-        join_on_keys(placed, totals, ["distributor"])
+        as_of_join(behind, numbered, ["distributor"], at="last_seen", since="updated_on")
         .withColumn("missed_loads", F.expr("loads - coalesce(loads_before + 1, 0)"))
         .where(F.col("missed_loads") >= min_missed)
         .select(*OFFER_KEY, "current_since", "last_listed", "missed_loads")

@@ -1,4 +1,4 @@
-"""Rewriting the stored price history: repair, rollback and archiving. Each is all or nothing."""
+"""Rewriting the stored price history: repair, rollback, expiry and archiving, all or nothing."""
 
 import uuid
 from datetime import datetime
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from shelfmark.functions.times import instant, month_start
 from shelfmark.functions.values import is_true
 from shelfmark.operators.keyed import stack
+from shelfmark.operators.skew import look_up
 from shelfmark.operators.versions import chain_versions, offer_changes, offer_versions
-from shelfmark.schemas import DATE, TEXT, columns
+from shelfmark.plans.history.checks import unlisted_offers
+from shelfmark.schemas import DATE, OFFER_KEY, TEXT, columns
 from shelfmark.session import local_rows
 from shelfmark.sources.files import literal_path
-from shelfmark.sources.tables import HistoryTable
-from shelfmark.sources.warehouse import Warehouse
+from shelfmark.sources.tables import MERGE, HistoryTable, Run
+from shelfmark.sources.warehouse import Warehouse, read_table
 
 
 def repaired(history: DataFrame) -> DataFrame:
@@ -35,6 +37,24 @@ def rolled_back(history: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def expire_unlisted(
+    history: HistoryTable, raw_prices: DataFrame, moment: datetime, min_missed: int = 2
+) -> None:
+    """Close, at a moment, the offers that `min_missed` lists up to then have left out.
+
+    Merges never do this. An offer that is listed again later comes back as a new key.
+    """
+    current = history.current()
+    listed = raw_prices.where(F.col("updated_on") <= instant(moment))
+    expired = unlisted_offers(current, listed, min_missed).select(
+        *OFFER_KEY, instant(moment).alias("expired_at")
+    )
+    rows = look_up(current, expired, OFFER_KEY).withColumns(
+        {"valid_to": F.coalesce("expired_at", "valid_to"), "is_current": F.isnull("expired_at")}
+    )
+    history.publish(Run(MERGE, history.write(rows.drop("expired_at"))))
+
+
 class Archive:
     """The long-closed versions of a history, in one folder per closing month.
 
@@ -99,6 +119,18 @@ def price_history_rollback(
     return history.read()
 
 
+def expire_stale_offers(
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = datetime(2024, 7, 1),
+    location: str | None = None,
+) -> DataFrame:
+    """Close the offers that their distributors no longer list and return the history as stored."""
+    history = Warehouse(spark, location, seed=data_dir).table("price_history")
+    expire_unlisted(history, read_table(spark, data_dir, "raw_prices"), moment)
+    return history.read()
+
+
 def price_history_archive(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.values import is_true
-from shelfmark.operators.keyed import greatest_per_key
 from shelfmark.operators.timeline import Timeline, greatest_before, sum_before
 from shelfmark.operators.versions import (
     OFFER_VALUES,
@@ -13,6 +12,7 @@ from shelfmark.operators.versions import (
     has_period,
     offer_changes,
     offer_versions,
+    product_versions,
 )
 from shelfmark.schemas import OFFER_KEY, PRODUCT_KEY
 from shelfmark.sources.tables import HistoryTable
@@ -32,8 +32,7 @@ def history_from_loads(raw_prices: DataFrame) -> DataFrame:
 def history_in_source_order(raw_products: DataFrame) -> DataFrame:
     """One numbered version per product and source time, whatever order the rows arrived in."""
     states = raw_products.withColumnRenamed("updated_on", "valid_from")
-    timeline = Timeline(states, PRODUCT_KEY, "valid_from")
-    winners = greatest_per_key(states, [*PRODUCT_KEY, "valid_from"], PRODUCT_VALUES)
+    winners, timeline = product_versions(states, PRODUCT_VALUES)
     versions = chain_versions(timeline.scan(winners, earlier=sum_before(F.lit(1))), timeline)
     return versions.select(*PRODUCT_CONTENT, *VALIDITY, (F.col("earlier") + 1).alias("version_no"))
 
@@ -45,12 +44,10 @@ def join_equal_periods(product_history: DataFrame) -> DataFrame:
         F.max("valid_to").alias("valid_to"),
         F.bool_or("is_current").alias("is_current"),
     )
-    starts = (
-        product_history.where(has_period())
-        .groupBy(*PRODUCT_CONTENT, "valid_from")
-        .agg(*summary, F.count("*").alias("source_rows"))
-    )
     timeline = Timeline(product_history, PRODUCT_CONTENT, "valid_from")
+    starts = timeline.group(
+        product_history.where(has_period()), *summary, F.count("*").alias("source_rows")
+    )
     reached = timeline.scan(
         starts, reach=greatest_before("valid_to"), endless=greatest_before("is_current")
     )

@@ -140,7 +140,7 @@ class HistoryLoader:
         for row in written.groupBy(*LINEAGE.names, backdated).count().collect():
             if row.backdated and row.closed_by is not None and not self.allow_backdated:
                 feed = results[row.closed_by].feed
-                raise FeedError(f"{feed.path}: it would close versions from {feed.load_ts} or later")
+                raise FeedError(feed.path, f"it would close versions from {feed.load_ts} or later")
             inserted[row.inserted_by] += row["count"]
             closed[row.closed_by] += row["count"]
         return [

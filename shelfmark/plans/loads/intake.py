@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.times import as_utc, utc_now
 from shelfmark.schemas import LONG, TEXT, columns
-from shelfmark.sources.feeds import PRICE_FEED, PRODUCT_FEED, Feed, FeedError, read_feeds
+from shelfmark.sources.feeds import PRICE_FEED, PRODUCT_FEED, Feed, FeedError, FeedRows, read_feeds
 from shelfmark.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -131,15 +131,25 @@ def _check_despite_damage(
 def _write_and_check(
     table: Table, feeds: dict[int, Feed], null_text: str | None
 ) -> dict[int, LoadResult]:
-    read = read_feeds(table.spark, next(iter(feeds.values())).kind, feeds)
+    read = read_feeds(table.spark, feeds)
+    if read.rows is None:
+        return verdicts(feeds, read)
+    folders = _write(table, read.rows, null_text)
+    written = table.scan(list(folders.values()), columns(batch=LONG, reason=TEXT))
+    return {
+        batch: replace(result, folder=folders[batch]) if result.status == SUCCESS else result
+        for batch, result in verdicts(feeds, replace(read, rows=written)).items()
+    }
+
+
+def verdicts(feeds: dict[int, Feed], read: FeedRows) -> dict[int, LoadResult]:
+    """By batch number, whether a feed may load, and else why not. One bad row refuses it."""
     results = {batch: LoadResult(feed, EMPTY) for batch, feed in feeds.items()}
     problems = defaultdict(list, {batch: [problem] for batch, problem in read.unreadable.items()})
     if read.rows is not None:
-        folders = _write(table, read.rows, null_text)
-        verdicts = table.scan(list(folders.values()), columns(batch=LONG, reason=TEXT))
-        for batch, reason, count in verdicts.groupBy("batch", "reason").count().collect():
+        for batch, reason, count in read.rows.groupBy("batch", "reason").count().collect():
             if reason is None:
-                results[batch] = LoadResult(feeds[batch], SUCCESS, count, folder=folders[batch])
+                results[batch] = LoadResult(feeds[batch], SUCCESS, count)
             else:
                 problems[batch].append(f"{reason} in {count} record(s)")
     for batch, found in problems.items():
@@ -158,4 +168,4 @@ def _write(table: Table, rows: DataFrame, null_text: str | None) -> dict[int, st
 
 
 def _refused(feed: Feed, problem: str) -> LoadResult:
-    return LoadResult.failure(feed, FeedError(f"{feed.path}: {problem}"))
+    return LoadResult.failure(feed, FeedError(feed.path, problem))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.json_values import parse_json
 from shelfmark.functions.values import buyable, usable_price
 from shelfmark.operators.keyed import join_on_keys, stack
 from shelfmark.operators.versions import (
@@ -109,6 +110,21 @@ def outlying_offers(price_history: DataFrame, factor: float = 2.0, min_offers: i
     )
 
 
+def offers_priced_per_pack(
+    product_history: DataFrame, price_history: DataFrame, tolerance: float = 0.3
+) -> DataFrame:
+    """The outlying offers that fit their market once divided by the units in the product's pack."""
+    units = F.try_variant_get(parse_json("details"), "$.package.units", "bigint")
+    packs = current_products(identified(product_history)).select(*PRODUCT_KEY, "details")
+    return (
+        join_on_keys(outlying_offers(price_history).where("direction = 'high'"), packs, PRODUCT_KEY)
+        .withColumn("pack_units", units)
+        .withColumn("unit_price", F.try_divide("price", "pack_units"))
+        .where(F.abs(F.col("unit_price") / F.col("median_price") - 1) <= tolerance)
+        .select(*OFFER_KEY, "price", "pack_units", "unit_price", "median_price")
+    )
+
+
 def _histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "product_history"), read_table(spark, data_dir, "price_history")
 
@@ -132,3 +148,8 @@ def stock_value_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the current offers that are priced far from the other offers of their product."""
     return outlying_offers(read_table(spark, data_dir, "price_history"))
+
+
+def pack_priced_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the offers that quote a whole pack instead of one unit, and give their unit price."""
+    return offers_priced_per_pack(*_histories(spark, data_dir))

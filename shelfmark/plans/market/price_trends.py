@@ -16,7 +16,7 @@ from shelfmark.functions.times import (
     shift_month,
 )
 from shelfmark.functions.values import buyable, differs, usable_price
-from shelfmark.operators.keyed import greatest_per_key, join_on_keys
+from shelfmark.operators.keyed import join_on_keys
 from shelfmark.operators.slots import Slots
 from shelfmark.operators.timeline import Timeline, following, previous
 from shelfmark.operators.versions import (
@@ -138,18 +138,18 @@ def best_price_periods(price_history: DataFrame) -> DataFrame:
     column of its own, and the best price is the least of these. If the distributors fill several
     tiles, each tile's best price enters the next pass as if the tile were one seller.
     """
-    source = identified(price_history).withColumnRenamed("distributor", "seller")
-    asks = greatest_per_key(source, [*PRODUCT_KEY, "seller", "valid_from"], OFFER_VALUES).withColumn(
-        "ask", F.when(buyable(), F.col("price")).otherwise(math.inf)
-    )
+    offers = identified(price_history).withColumnRenamed("distributor", "seller")
+    ask = F.when(buyable(), F.col("price")).otherwise(math.inf)
+    asks, rank = offers.withColumn("ask", ask), [*OFFER_VALUES, "ask"]
     while True:
-        slots = Slots.of(source, "seller")
-        timeline = Timeline(slots.assign(source), [*PRODUCT_KEY, "tile"], "valid_from")
-        steps = _lowest_ask_steps(slots.assign(asks), slots.width, timeline)
+        slots = Slots.of(asks, "seller")
+        placed = slots.assign(asks)
+        timeline = Timeline(placed, [*PRODUCT_KEY, "tile"], "valid_from")
+        steps = _lowest_ask_steps(timeline.greatest(placed, rank, "slot"), slots.width, timeline)
         if slots.single_tile:
             periods = chain_versions(steps, timeline).where(F.col("ask") < math.inf)
             return periods.selectExpr(*PRODUCT_KEY, "valid_from", "valid_to", "ask AS best_price")
-        source = asks = materialize(steps.withColumnRenamed("tile", "seller"), "tile-prices")
+        asks, rank = materialize(steps.withColumnRenamed("tile", "seller"), "tile-prices"), ["ask"]
 
 
 def _lowest_ask_steps(asks: DataFrame, width: int, timeline: Timeline) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.times import instant
 from shelfmark.functions.values import buyable, is_true
-from shelfmark.operators.keyed import greatest_per_key
 from shelfmark.operators.timeline import following, previous
-from shelfmark.operators.versions import OFFER_RANK, offer_versions
+from shelfmark.operators.versions import chain_versions, offer_versions
 from shelfmark.schemas import OFFER_KEY
 from shelfmark.sources.warehouse import read_table
 
@@ -39,11 +38,13 @@ def end_of_day_stock(price_history: DataFrame, first_day: date, last_day: date)
     Offers are never expanded into days. States with the same first and last day are summed, and
     only those sums are expanded. As nothing is subtracted, no floating-point residue builds up.
     """
-    day = F.greatest(F.col("valid_from").cast("date"), F.lit(first_day))
     changes = price_history.where(F.col("valid_from") < instant(last_day + timedelta(days=1)))
-    states = greatest_per_key(changes.withColumn("first", day), [*OFFER_KEY, "first"], OFFER_RANK)
-    # An offer has at most one state per day, which bounds this window.
-    next_state = F.lead("first").over(Window.partitionBy(*OFFER_KEY).orderBy("first"))
+    states = chain_versions(*offer_versions(changes)).withColumns(
+        {
+            "first": F.greatest(F.col("valid_from").cast("date"), F.lit(first_day)),
+            "last": F.coalesce(F.date_sub(F.col("valid_to").cast("date"), 1), F.lit(last_day)),
+        }
+    )
     in_stock = F.col("quantity") > 0
     amounts = {
         "offers": F.lit(1),
@@ -52,7 +53,7 @@ def end_of_day_stock(price_history: DataFrame, first_day: date, last_day: date)
         "stock_value": F.when(buyable(), F.col("price") * F.col("quantity")).otherwise(0.0),
     }
     return (
-        states.withColumn("last", F.coalesce(F.date_sub(next_state, 1), F.lit(last_day)))
+        states.where("first <= last")
         .groupBy("distributor", "first", "last")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .withColumn("day", F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))))

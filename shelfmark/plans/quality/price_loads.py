@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.values import any_of, has_product_key, is_true, usable_price
+from shelfmark.operators.intervals import CrowdedKeys
 from shelfmark.operators.keyed import join_on_keys, stack
+from shelfmark.operators.skew import look_up
 from shelfmark.operators.timeline import Timeline, sum_before
 from shelfmark.operators.versions import OFFER_VALUES, has_period, period_end
 from shelfmark.schemas import OFFER_KEY, PRICE_LIST, PRICE_LOAD_KEY, PRODUCT_KEY
@@ -91,21 +93,42 @@ def _unequal_rows(prices: DataFrame, suspects: DataFrame) -> DataFrame:
 def reconcile(prices: DataFrame, history: DataFrame) -> DataFrame:
     """Per load, its rows that the history valid at that time confirms, contradicts or lacks."""
     periods = history.where(has_period()).withColumn("valid_to", period_end())
-    counts = stack(
-        _rows_within_periods(prices, periods, [*OFFER_KEY]).withColumnRenamed("within", "covered"),
-        _rows_within_periods(prices, periods, [*OFFER_KEY, *OFFER_VALUES]).select(
-            *PRICE_LOAD_KEY, F.col("within").alias("matched")
-        ),
-    )
-    return counts.groupBy(*PRICE_LOAD_KEY).agg(
+    counts = []
+    if crowded := CrowdedKeys(periods, OFFER_KEY):
+        (prices, periods), busy = crowded.split(prices, periods)
+        covered = _rows_within_periods(*busy, [*OFFER_KEY])
+        matched = _rows_within_periods(*busy, [*OFFER_KEY, *OFFER_VALUES]).drop("rows")
+        counts.append(covered.withColumnRenamed("within", "covered"))
+        counts.append(matched.withColumnRenamed("within", "matched"))
+    counts.append(_compare_with_each_period(prices, periods))
+    totals = stack(*counts).groupBy(*PRICE_LOAD_KEY)
+    return totals.agg(
         F.sum("matched").alias("matched_rows"),
         (F.sum("covered") - F.sum("matched")).alias("differing_rows"),
         (F.sum("rows") - F.sum("covered")).alias("missing_rows"),
     )
 
 
+def _compare_with_each_period(prices: DataFrame, periods: DataFrame) -> DataFrame:
+    """For offers with few periods: whether each price row is `covered` by one and `matched` by one."""
+    period = F.struct("valid_from", "valid_to", *OFFER_VALUES)
+    per_offer = periods.groupBy(*OFFER_KEY).agg(F.collect_list(period).alias("periods"))
+    agrees = """array_max(transform(periods, p -> IF(
+        p.valid_from <= updated_on AND (p.valid_to IS NULL OR updated_on < p.valid_to),
+        p.price <=> price AND p.quantity <=> quantity,
+        NULL
+    )))"""
+    compared = look_up(prices, per_offer, OFFER_KEY).withColumn("agrees", F.expr(agrees))
+    return compared.selectExpr(
+        *PRICE_LOAD_KEY,
+        "1 AS rows",
+        "INT(agrees IS NOT NULL) AS covered",
+        "INT(agrees IS TRUE) AS matched",
+    )
+
+
 def _rows_within_periods(prices: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
-    """Count price rows, and those `within` a period of their key, by a running count of periods."""
+    """For offers with many periods: count the price rows `within` one, by a running count of them."""
     bounds = periods.selectExpr(*keys, "stack(2, valid_from, 1, valid_to, -1) AS (updated_on, opened)")
     events = stack(
         bounds.where(F.isnotnull("updated_on")),

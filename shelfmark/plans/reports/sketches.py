@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.times import month_start, week_start
 from shelfmark.functions.values import all_of, usable_price
-from shelfmark.operators.keyed import stack
 from shelfmark.operators.versions import identified
 from shelfmark.plans.reports.summary import add_up, price_addends
 from shelfmark.schemas import PRODUCT_KEY

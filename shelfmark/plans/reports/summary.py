@@ -1,5 +1,7 @@
 """The summary report: eight exact counts, as rows of (metric, group_key, value) and as JSON."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,6 +99,11 @@ def publish_report(warehouse: Warehouse, report: DataFrame) -> DataFrame:
     return stored
 
 
+def read_report(warehouse: Warehouse) -> dict:
+    """The last published report as a dict of counts and of lists of [group, count] pairs."""
+    return json.loads(Files(warehouse.spark).read(f"{warehouse.location}/{REPORT_FILE}"))
+
+
 def write_document(report: DataFrame, path: str) -> None:
     """Write a report as one JSON object that is keyed by metric, replacing the file's content.
 

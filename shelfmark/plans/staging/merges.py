@@ -14,7 +14,7 @@ from shelfmark.operators.merge import (
     merge_batch,
     open_versions,
 )
-from shelfmark.schemas import OFFER_KEY
+from shelfmark.schemas import PRODUCT_KEY
 from shelfmark.sources.tables import APPEND, MERGE, HistoryTable, Run
 from shelfmark.sources.warehouse import Warehouse, read_table
 
@@ -51,29 +51,24 @@ def merge_staged_products(
     return history.read()
 
 
-def missing_successors(history: DataFrame, staged: DataFrame) -> DataFrame:
-    """The versions that are owed to offers which their distributor's last merge closed and left."""
-    closings = (
-        history.where("NOT is_current")
-        .groupBy("distributor")
-        .agg(F.max("valid_to").alias("closed_at"))
-    )
-    offers = history.groupBy(*OFFER_KEY).agg(
-        F.max("valid_to").alias("closed_at"), F.bool_or("is_current").alias("has_current")
-    )
-    stranded = join_on_keys(
-        offers.where("NOT has_current AND closed_at IS NOT NULL"),
-        closings,
-        ["distributor", "closed_at"],
-        "left_semi",
-    )
-    winners = join_on_keys(greatest_per_key(staged, OFFER_KEY, PRICE_RULES.rank), stranded, OFFER_KEY)
+def missing_successors(history: DataFrame, staged: DataFrame, rules: MergeRules) -> DataFrame:
+    """The versions that are owed to keys which the last merge closed and left without a current row.
+
+    Each distributor's prices are merged separately, so each has a last merge of its own.
+    """
+    sender = [key for key in rules.keys if key not in PRODUCT_KEY]
+    closed_at = F.max("valid_to").alias("closed_at")
+    closings = history.where("NOT is_current").groupBy(*sender).agg(closed_at)
+    keys = history.groupBy(*rules.keys).agg(closed_at, F.bool_or("is_current").alias("has_current"))
+    without_current = keys.where("NOT has_current AND closed_at IS NOT NULL")
+    stranded = join_on_keys(without_current, closings, [*sender, "closed_at"], "left_semi")
+    winners = join_on_keys(greatest_per_key(staged, rules.keys, rules.rank), stranded, rules.keys)
     return open_versions(winners, F.col("closed_at")).select(*history.columns)
 
 
-def finish_merge(history: HistoryTable, staged: DataFrame) -> DataFrame:
+def finish_merge(history: HistoryTable, staged: DataFrame, rules: MergeRules) -> DataFrame:
     """Append the missing successors and return them as stored. A second call finds none."""
-    folders = history.write(missing_successors(history.read(), staged))
+    folders = history.write(missing_successors(history.read(), staged, rules))
     if folders:
         history.publish(Run(APPEND, folders))
     return history.scan(folders)
@@ -84,4 +79,12 @@ def closed_key_successors(
 ) -> DataFrame:
     """Finish a price merge that stopped after closing rows and return the versions added."""
     history = Warehouse(spark, location, seed=data_dir).table("price_history")
-    return finish_merge(history, read_table(spark, data_dir, "stg_prices"))
+    return finish_merge(history, read_table(spark, data_dir, "stg_prices"), PRICE_RULES)
+
+
+def closed_product_successors(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Finish a product merge that stopped after closing rows and return the versions added."""
+    history = Warehouse(spark, location, seed=data_dir).table("product_history")
+    return finish_merge(history, read_table(spark, data_dir, "stg_products"), PRODUCT_RULES)

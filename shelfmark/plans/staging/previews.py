@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.values import any_of, differs, is_true
-from shelfmark.operators.keyed import join_on_keys, stack
+from shelfmark.operators.keyed import stack
 from shelfmark.operators.merge import PRICE_RULES, PRODUCT_RULES, MergeRules
+from shelfmark.operators.skew import look_up
 from shelfmark.operators.versions import OFFER_RANK, PRODUCT_RANK
 from shelfmark.schemas import OFFER_KEY, PRICES, PRODUCT_KEY, PRODUCTS
 from shelfmark.sources.warehouse import read_table
@@ -74,7 +75,7 @@ def rows_without_current_version(staged: DataFrame, history: DataFrame) -> DataF
         F.bool_or("is_current").alias("has_current"), F.max("valid_to").alias("last_closed_at")
     )
     return (
-        join_on_keys(staged, known, OFFER_KEY, "left")
+        look_up(staged, known, OFFER_KEY)
         .where(~is_true(F.col("has_current")))
         .select(*PRICES.names, F.isnotnull("has_current").alias("seen_before"), "last_closed_at")
     )
@@ -86,7 +87,7 @@ def latest_times(staged: DataFrame, keys: Sequence[str] = PRODUCT_KEY) -> DataFr
 
 def flag_latest(staged: DataFrame, keys: Sequence[str] = PRODUCT_KEY) -> DataFrame:
     """Mark every row that carries its key's latest `updated_on`, without a window over the key."""
-    flagged = join_on_keys(staged, latest_times(staged, keys), keys, "left")
+    flagged = look_up(staged, latest_times(staged, keys), keys)
     return flagged.withColumn("is_latest", F.col("updated_on") == F.col("latest_updated_on"))
 
 

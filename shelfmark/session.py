@@ -32,7 +32,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lies under `spark.checkpoint.dir`. Only a local session may leave that setting out.
     """
-    return Files(spark).make_temporary(_scratch_root(spark), f"{label}-{uuid.uuid4().hex}")
+    root = _scratch_root(spark)
+    return Files(spark).make_temporary(root, f"{label}-{uuid.uuid4().hex}")
 
 
 def _scratch_root(spark: SparkSession) -> str:

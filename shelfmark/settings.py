@@ -17,8 +17,8 @@ class Threshold:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most points in time of one key that a single task puts in order.
-TIMELINE_ROWS = Threshold("spark.shelfmark.timelineRows", 500_000)
+# The most rows of one key that are sent to a single task.
+HOT_KEY_ROWS = Threshold("spark.shelfmark.hotKeyRows", 200_000)
 
 # The most periods of one key that a join compares one by one.
 PERIODS_PER_KEY = Threshold("spark.shelfmark.periodsPerKey", 128)

@@ -24,8 +24,8 @@ ELEMENTS_PER_CHUNK = 256
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `file` and `text` of every line."""
-    return _scan(spark, paths).select("file", "text")
+    """The `file` and `text` of every line that is not empty."""
+    return _scan(spark, paths).where(F.col("text") != "").select("file", "text")
 
 
 def read_csv_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -36,7 +36,7 @@ def read_csv_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def read_json_array_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Chunks that are JSON arrays themselves, unless their file is not valid.
 
-    Together they hold the file's elements, plus a filler 0 for each chunk after the first.
+    Together they hold the file's elements, plus an empty array for each chunk after the first.
     """
     return _read_chunks(spark, paths, "}", _join_json_pieces)
 
@@ -158,7 +158,7 @@ def _join_json_pieces(pieces: DataFrame) -> DataFrame:
     # The last piece was given a brace that the file doesn't have, so a whole file ends at depth -1.
     arrays = chunks.selectExpr(
         "file",
-        "IF(chunk = 0, '', '[0') || IF(ends = 1, text || ']', left(text, length(text) - 1)) AS text",
+        "IF(chunk = 0, '', '[[]') || IF(ends = 1, text || ']', left(text, length(text) - 1)) AS text",
         "chunk = 0 AS is_first",
     )
     cut_off = depths.groupBy("file").agg(F.sum("inside").alias("depth")).where("depth <> -1")

@@ -39,6 +39,11 @@ _NOT_DELIVERED = "the file is missing or has no content"
 class FeedError(Exception):
     """A feed cannot be loaded because of what it holds or lacks."""
 
+    def __init__(self, path: str, problem: str):
+        super().__init__(f"{path}: {problem}")
+        self.path = path
+        self.problem = problem
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -85,15 +90,16 @@ def read_price_feed(
 
 
 def _or_fail(spark: SparkSession, feed: Feed) -> DataFrame:
-    read = read_feeds(spark, feed.kind, {0: feed})
+    read = read_feeds(spark, {0: feed})
     if read.rows is None:
-        raise FeedError(f"{feed.path}: {read.unreadable[0]}")
+        raise FeedError(feed.path, read.unreadable[0])
     message = F.concat(F.lit(f"{feed.path}: "), "reason")
     return read.rows.where(F.assert_true(F.isnull("reason"), message).isNull())
 
 
-def read_feeds(spark: SparkSession, kind: str, feeds: Mapping[int, Feed]) -> FeedRows:
+def read_feeds(spark: SparkSession, feeds: Mapping[int, Feed]) -> FeedRows:
     """Read feeds of one kind, given by batch number."""
+    (kind,) = {feed.kind for feed in feeds.values()}
     read = _read_products if kind == PRODUCT_FEED else _read_prices
     return read(spark, Files(spark), feeds)
 

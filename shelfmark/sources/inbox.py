@@ -48,7 +48,8 @@ def land_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
 def _records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     if kind == PRODUCT_FEED:
         # Like a line break, a tab is white space between JSON tokens and illegal inside a string.
-        table, text = "product_records", F.regexp_replace("json_text", r"[\r\n]", "\t")
+        # It also keeps an empty element, which is invalid, from passing for an empty line.
+        table, text = "product_records", F.regexp_replace("json_text", r"[\r\n]|\A\z", "\t")
     else:
         table, text = "price_lines", F.col("csv_text")
     return read_table(spark, data_dir, table).select(

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from shelfmark.functions.times import instant, week_start
 from shelfmark.functions.values import usable_price
 from shelfmark.operators.keyed import join_on_keys, stack
+from shelfmark.operators.skew import look_up
 from shelfmark.operators.versions import current_offers, identified
 from shelfmark.schemas import DATE, DOUBLE, LONG, OFFER_KEY, PRODUCT_KEY, TEXT, TIME, columns
 from shelfmark.session import materialize
 from shelfmark.sources.tables import Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import StreamJob, batch_note, has_batch, replay
+from shelfmark.streaming.job import StreamJob, batch_note, has_batch, replay, time_span, unseen_rows
 
 ALERTS = columns(
     manufacturer=TEXT,
@@ -27,14 +28,13 @@ ALERTS = columns(
     old_quantity=LONG,
     new_quantity=LONG,
 )
-ALERT_KEY = (*OFFER_KEY, "updated_on", "alert", "new_price", "new_quantity")
 
 UNPRICED = columns(manufacturer=TEXT, sku=TEXT, updated_on=TIME, deadline=TIME)
 PRICED_WEEKS = columns(manufacturer=TEXT, sku=TEXT, week=DATE, first=TIME, last=TIME)
 
 
 def price_alerts(prices: DataFrame, offers: DataFrame) -> DataFrame:
-    """The distinct alerts that price rows raise by doubling, halving or selling out their offer."""
+    """The alerts that price rows raise by doubling, halving or selling out their offer."""
     new = prices.withColumnsRenamed({"price": "new_price", "quantity": "new_quantity"})
     old = offers.selectExpr(*OFFER_KEY, "price AS old_price", "quantity AS old_quantity")
     comparable = usable_price("old_price") & usable_price("new_price")
@@ -44,11 +44,10 @@ def price_alerts(prices: DataFrame, offers: DataFrame) -> DataFrame:
         F.when(F.expr("old_quantity > 0 AND new_quantity <= 0"), "sold_out"),
     )
     return (
-        join_on_keys(new, old, OFFER_KEY)
+        look_up(new, old, OFFER_KEY, "inner")
         .withColumn("alert", F.explode(alerts))
         .where(F.isnotnull("alert"))
         .select(*ALERTS.names)
-        .distinct()
     )
 
 
@@ -68,8 +67,7 @@ class PriceAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not has_batch(self.alerts, batch_id):
-            raised = price_alerts(batch, self.offers)
-            fresh = join_on_keys(raised, self.alerts.read().select(*ALERT_KEY), ALERT_KEY, "left_anti")
+            fresh = unseen_rows(price_alerts(batch, self.offers), self.alerts, time_span(batch))
             self.alerts.append(fresh, batch_note(batch_id))
 
     def result(self) -> DataFrame:
@@ -87,18 +85,16 @@ def still_unpriced(updates: DataFrame, weeks: DataFrame) -> DataFrame:
     """The updates that have no price in the seven days up to their `deadline`.
 
     Those days are the end of one calendar week and the start of the next. So it is enough to know
-    the one week's last price and the other's first, and the join has one row on its right side.
+    each week's first and last price, and an update meets two rows however often it is priced.
     """
-    bounds = (
-        weeks.selectExpr(
-            *PRODUCT_KEY, "stack(2, week, first, NULL, week + 7, NULL, last) AS (week, first, last)"
-        )
-        .groupBy(*PRODUCT_KEY, "week")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last_week_before"))
+    weeks = weeks.groupBy(*PRODUCT_KEY, "week").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
     )
-    is_priced = F.expr("first <= deadline OR last_week_before >= deadline - INTERVAL 7 DAYS")
-    due = updates.withColumn("week", week_start("deadline"))
-    return join_on_keys(due, bounds, [*PRODUCT_KEY, "week"], "left_anti", is_priced).drop("week")
+    start = F.expr("deadline - INTERVAL 7 DAYS")
+    touched = updates.withColumn("week", F.explode(F.array(week_start(start), week_start("deadline"))))
+    in_time = (F.col("first") <= F.col("deadline")) & (F.col("last") >= start)
+    priced = join_on_keys(touched, weeks, [*PRODUCT_KEY, "week"], condition=in_time)
+    return updates.join(priced, UNPRICED.names, "left_anti")
 
 
 class UnpricedProducts(StreamJob):

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.functions.times import instant
+from shelfmark.operators.keyed import stack
 from shelfmark.session import scratch_folder
 from shelfmark.sources.files import Files
 from shelfmark.sources.tables import Table
@@ -83,6 +85,19 @@ def track_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
     return stamped.groupBy(*keys).agg(is_new, *aggregates)
 
 
+def time_span(batch: DataFrame) -> Column:
+    """The condition that `updated_on` lies within a batch's times, in a form that prunes files."""
+    first, last = batch.agg(F.min("updated_on"), F.max("updated_on")).first()
+    return F.col("updated_on").between(instant(first), instant(last)) if first else F.lit(False)
+
+
+def unseen_rows(rows: DataFrame, table: Table, span: Column) -> DataFrame:
+    """The distinct rows that a table lacks. Only its rows within the `span` can equal any of them."""
+    both = stack(rows, table.read().where(span).withColumn("_stored", F.lit(True)))
+    copies = both.groupBy(*table.schema.names).agg(F.count("_stored").alias("_stored"))
+    return copies.where("_stored = 0")
+
+
 def replay(open_job: Callable[[SparkSession, str], StreamJob], *tables: DataFrame, waves: int = 3):
     """Send stored tables through a job in several waves, and return the job's result.
 

@@ -1,9 +1,12 @@
 """A type-2 price history in the order of the rows' own times, however late they arrive."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.keyed import greatest_per_key, stack
+from shelfmark.functions.times import epoch_micros
+from shelfmark.operators.keyed import stack
 from shelfmark.operators.timeline import following, previous
 from shelfmark.operators.versions import OFFER_VALUES, offer_versions
 from shelfmark.schemas import DOUBLE, FLAG, LONG, OFFER_KEY, PRICES, TEXT, TIME, columns
@@ -72,10 +75,10 @@ class LivePriceHistory(StreamJob):
         if not has_batch(self.sightings, batch_id):
             self._keep_sightings(batch, batch_id)
         latest = self.sightings.runs()[-1]
-        arrived, current = self.sightings.scan(latest.folders), self.history.current(latest.scope)
-        if self._is_in_order(arrived, current):
+        if self._latest_is_in_order():
             ends = F.explode(F.array("valid_from", "last_confirmed")).alias("updated_on")
-            mode, sightings = MERGE, stack(arrived, current.select(*OFFER_KEY, *OFFER_VALUES, ends))
+            current = self.history.current(latest.scope).select(*OFFER_KEY, *OFFER_VALUES, ends)
+            mode, sightings = MERGE, stack(self.sightings.scan(latest.folders), current)
         else:
             mode, sightings = REPLACE, self.sightings.read(latest.scope)
         folders = self.history.write(confirmed_versions(sightings))
@@ -85,18 +88,22 @@ class LivePriceHistory(StreamJob):
         return self.history.read()
 
     def _keep_sightings(self, batch: DataFrame, batch_id: int) -> None:
-        folders = self.sightings.write(greatest_per_key(batch, [*OFFER_KEY, "updated_on"], OFFER_VALUES))
-        senders = self.sightings.scan(folders).select("distributor").distinct().take(MAX_SCOPE + 1)
-        scope = [row.distributor for row in senders] if len(senders) <= MAX_SCOPE else None
-        self.sightings.publish(Run(APPEND, folders, scope, batch_note(batch_id)))
-
-    @staticmethod
-    def _is_in_order(arrived: DataFrame, current: DataFrame) -> bool:
-        times = stack(
-            arrived.select("distributor", "updated_on"), current.select("distributor", "last_confirmed")
-        )
-        is_late = (F.min("updated_on") <= F.max("last_confirmed")).alias("is_late")
-        return times.groupBy("distributor").agg(is_late).where("is_late").isEmpty()
+        """Append a batch, noting each distributor's first and last time in it."""
+        folders = self.sightings.write(batch)
+        per_distributor = self.sightings.scan(folders).groupBy("distributor")
+        bounds = (epoch_micros(bound("updated_on")) for bound in (F.min, F.max))
+        spans = [list(span) for span in per_distributor.agg(*bounds).take(MAX_SCOPE + 1)]
+        scope = [distributor for distributor, _, _ in spans]
+        if len(spans) > MAX_SCOPE:
+            spans = scope = None
+        self.sightings.publish(Run(APPEND, folders, scope, batch_note(batch_id) | {"spans": spans}))
+
+    def _latest_is_in_order(self) -> bool:
+        *earlier, latest = batches = self.sightings.notes("spans")
+        if None in batches:
+            return False
+        starts = {distributor: first for distributor, first, _ in latest}
+        return all(last < starts.get(name, math.inf) for spans in earlier for name, _, last in spans)
 
 
 def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

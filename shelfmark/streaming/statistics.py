@@ -10,7 +10,16 @@ from shelfmark.plans.reports.summary import REPORT, add_up
 from shelfmark.schemas import DATE, DOUBLE, LONG, PRICES, TEXT, columns
 from shelfmark.sources.tables import Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import StreamJob, batch_note, drain, has_batch, replay, track_arrivals
+from shelfmark.streaming.job import (
+    StreamJob,
+    batch_note,
+    drain,
+    has_batch,
+    replay,
+    time_span,
+    track_arrivals,
+    unseen_rows,
+)
 
 
 class LiveReport(StreamJob):
@@ -68,11 +77,12 @@ class LiveReport(StreamJob):
 class WeeklyPriceStats(StreamJob):
     """Weekly price statistics per manufacturer, in which a redelivered row counts once.
 
-    The state remembers every distinct row, since a copy may come at any time. The stored windows
-    keep sums and counts, to which the new rows of a batch are added.
+    A copy may come at any time, so every distinct row is remembered. That memory grows without end
+    and is therefore a table and not streaming state: a copy has the time of its original, so a batch
+    reads only the files that reach into its own span of time. The stored windows keep sums and
+    counts, to which the batch's new rows are added.
     """
 
-    output_mode = "update"
     WINDOWS = columns(
         manufacturer=TEXT,
         week_start=DATE,
@@ -86,15 +96,20 @@ class WeeklyPriceStats(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
+        self.seen = Table(spark, f"{location}/seen_prices", PRICES)
         self.windows = Table(spark, f"{location}/weekly_price_stats", self.WINDOWS)
 
     def transform(self, prices: DataFrame) -> DataFrame:
-        return track_arrivals(prices, PRICES.names).where("is_new")
+        return prices
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.windows, batch_id):
-            drain(batch)
-            return
+        if not has_batch(self.seen, batch_id):
+            self.seen.append(unseen_rows(batch, self.seen, time_span(batch)), batch_note(batch_id))
+        if not has_batch(self.windows, batch_id):
+            unseen = self.seen.scan(self.seen.runs()[-1].folders)
+            self.windows.replace(self._with_rows_added(unseen), batch_note(batch_id))
+
+    def _with_rows_added(self, rows: DataFrame) -> DataFrame:
         price = F.when(usable_price(), F.col("price"))
         sums = {
             "price_rows": F.lit(1),
@@ -102,10 +117,10 @@ class WeeklyPriceStats(StreamJob):
             "priced_rows": price.isNotNull().cast("int"),
             "price_sum": price,
         }
-        added = batch.withColumns(
+        added = rows.withColumns(
             {**sums, "week_start": week_start("updated_on"), "min_price": price, "max_price": price}
         )
-        windows = (
+        return (
             stack(self.windows.read(), added)
             .groupBy("manufacturer", "week_start")
             .agg(
@@ -114,7 +129,6 @@ class WeeklyPriceStats(StreamJob):
                 F.max("max_price").alias("max_price"),
             )
         )
-        self.windows.replace(windows, batch_note(batch_id))
 
     def result(self) -> DataFrame:
         average = F.try_divide("price_sum", "priced_rows")

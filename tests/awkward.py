@@ -21,7 +21,7 @@ DETAILS = [
     "null",
     '"plain"',
     '[1,[],{"a":null}]',
-    '{"barcode":"1","weight":1.5}',
+    '{"barcode":"1","package":{"units":2},"weight":1.5}',
     '{"barcode":"2","replaced_by":"A2"}',
     '{"barcode":1,"replaced_by":"A-1"}',
     '{"barcode":"","replaced_by":"a1"}',

@@ -1,8 +1,10 @@
 """Comparing Spark results with DuckDB and with rows written out by hand."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -78,3 +80,9 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
