@@ -57,7 +57,7 @@ def as_of_join(
     if crowded := CrowdedKeys(versions, keys):
         (rows, versions), (busy_rows, busy_versions) = crowded.split(rows, versions)
         found = _sweep(busy_rows.select(*keys, at).distinct(), busy_versions, keys, at)
-        parts.append(look_up(busy_rows, found, [*keys, at]))
+        parts.append(look_up(busy_rows, materialize(found, "as-of-versions"), [*keys, at]))
 
     until = F.lead("_since").over(Window.partitionBy(*keys).orderBy("_since"))
     holds = F.expr(f"_since <= `{at}` AND (_until IS NULL OR `{at}` < _until)")
@@ -146,7 +146,7 @@ def _salted_join(points: DataFrame, spans: DataFrame, cell: list[str]) -> DataFr
         "*", "explode(sequence(0, _groups - 1)) AS _salt"
     )
     # A fixed count keeps adaptive execution from packing small inputs with a large output together.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = settings.shuffle_partitions(points.sparkSession)
     group = F.struct(*cell, "_salt")
     dealt = dealt.drop("_ticket", "_groups").withColumn("_group", group).repartition(tasks, "_group")
     copied = copied.withColumn("_group", group).drop(*cell, "_salt", "_groups")

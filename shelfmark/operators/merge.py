@@ -1,27 +1,27 @@
 """The type-2 merge: a change closes a key's current rows and adds a new version.
 
 Any number of batches is merged in one pass, with the result of merging them one after another.
-Each batch is first reduced to one winner per key, so a key that floods a feed costs one row. The
-winners of a key form an array no longer than the number of batches, and the current rows are
-joined to it.
+Each batch is first reduced to one winner per key, so a key that floods a feed costs one row. Winners
+and current rows then meet in a single shuffle, where each row finds the winner that closes it.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.times import instant
 from shelfmark.functions.values import any_of, differs, is_true
-from shelfmark.operators.keyed import greatest_per_key, repeat_rows, stack
-from shelfmark.operators.skew import look_up
+from shelfmark.operators.keyed import greatest_per_key, join_on_keys, repeat_rows, stack
+from shelfmark.operators.skew import has_hot_key, look_up
 from shelfmark.schemas import LONG, OFFER_KEY, PRODUCT_KEY, columns
 
 # Beside the history columns, a merge tells which batch closed a row or inserted it for a new key.
 LINEAGE = columns(closed_by=LONG, inserted_by=LONG)
 
-_NEVER = 2**62
+# Batch numbers before the first batch and after the last.
+_STAND_IN, _STORED, _NEVER = -2, -1, 2**62
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def merge_history(
 ) -> DataFrame:
     """A whole history after merging one batch at `load_ts`."""
     merged = merge_batch(history.where("is_current"), staged, rules, load_ts)
-    return history.where("NOT is_current").unionByName(merged.drop(*LINEAGE.names))
+    return history.where("NOT is_current").unionByName(merged)
 
 
 def merge_batch(
@@ -87,90 +87,90 @@ def merge_batch(
 ) -> DataFrame:
     """The rows that take the place of `current` when one batch is merged at `load_ts`."""
     batch = staged.withColumns({"batch": F.lit(0).cast("long"), "load_ts": instant(load_ts)})
-    arrivals = _winners(batch, rules).select(*rules.keys, F.array("winner").alias("winners"))
-    return _merge(current, batch, arrivals, rules)
+    return merge_batches(current, batch, rules).drop(*LINEAGE.names)
 
 
 def merge_batches(current: DataFrame, staged: DataFrame, rules: MergeRules) -> DataFrame:
     """The rows that take the place of `current` when several batches are merged in turn.
 
-    Staged rows carry their `batch` number, which gives the order, and that batch's `load_ts`.
+    Staged rows carry their `batch` number from 0, which gives the order, and that batch's `load_ts`.
+    The result has the `LINEAGE` columns too.
     """
-    in_order = F.sort_array(F.collect_list("winner")).alias("winners")
-    return _merge(current, staged, _winners(staged, rules).groupBy(*rules.keys).agg(in_order), rules)
-
-
-def _winners(staged: DataFrame, rules: MergeRules) -> DataFrame:
-    best = greatest_per_key(staged, [*rules.keys, "batch", "load_ts"], rules.rank)
-    return best.select(*rules.keys, F.struct("batch", "load_ts", *rules.rank).alias("winner"))
-
-
-def _merge(
-    current: DataFrame, staged: DataFrame, arrivals: DataFrame, rules: MergeRules
-) -> DataFrame:
-    stored = _close_superseded(current, arrivals, rules)
-    # A key can take a new version only from the batch that closes the last of its stored rows.
-    occupied = stored.where(F.isnotnull("winners")).select(
-        *rules.keys, F.coalesce("closed_by", F.lit(_NEVER)).alias("free_from")
-    )
-    openings = (
-        stack(arrivals, occupied)
-        .groupBy(*rules.keys)
-        .agg(F.max("winners").alias("winners"), F.max("free_from").alias("free_from"))
-    )
-    parts = [stored, _new_versions(openings, rules)]
+    winners = greatest_per_key(staged, [*rules.keys, "batch", "load_ts"], rules.rank)
+    stored, parts = current.withColumn("batch", F.lit(_STORED)), []
+    if (is_hot := has_hot_key(current, rules.keys)) is not None:
+        crowds, stand_ins = _close_crowds(stored.where(is_hot), winners.where(is_hot), rules)
+        stored = stack(stored.where(~is_hot), stand_ins)
+        parts.append(crowds)
+    parts.append(_close_and_add(stored, winners, rules).where(F.col("batch") != _STAND_IN))
     if rules.keeps_older_rows:
-        parts.append(_older_rows_of_new_keys(staged, openings, rules))
+        parts.append(_older_rows_of_new_keys(current, staged, winners, rules))
     return stack(*parts).select(*current.columns, *LINEAGE.names)
 
 
-def _close_superseded(current: DataFrame, arrivals: DataFrame, rules: MergeRules) -> DataFrame:
+def _winner(rules: MergeRules) -> Column:
+    return F.when(F.col("batch") >= 0, F.struct("batch", "load_ts", *rules.rank))
+
+
+def _close(rows: DataFrame, rules: MergeRules) -> DataFrame:
+    """Close each row by the first later one of its key's `winners` that supersedes it."""
     row = F.struct(*rules.rank)
-    closer = F.get(F.filter("winners", lambda winner: rules.supersedes(winner, row)), 0)
-    matched = look_up(current, arrivals, rules.keys).withColumn("closer", closer)
-    return matched.withColumns(
+    later = F.filter("winners", lambda w: (w["batch"] > F.col("batch")) & rules.supersedes(w, row))
+    return rows.withColumn("closer", F.get(later, 0)).withColumns(
         {
             "valid_to": F.coalesce("closer.load_ts", "valid_to"),
             "is_current": F.isnull("closer"),
             "closed_by": F.col("closer.batch"),
+            "holds_until": F.coalesce("closer.batch", F.lit(_NEVER)),
         }
     )
 
 
-def _new_versions(openings: DataFrame, rules: MergeRules) -> DataFrame:
-    def extend(chain: Column, winner: Column) -> Column:
-        is_change = rules.supersedes(winner, F.element_at(chain, -1))
-        return F.when(is_change, F.concat(chain, F.array(winner))).otherwise(chain)
+def _close_and_add(stored: DataFrame, winners: DataFrame, rules: MergeRules) -> DataFrame:
+    """The stored rows and those winners that find their key without a current row."""
+    key, batch = Window.partitionBy(*rules.keys), F.col("batch")
+    rows = stack(stored, open_versions(winners, F.col("load_ts")))
+    rows = rows.withColumn("winners", F.sort_array(F.collect_list(_winner(rules)).over(key)))
+    free_from = F.max(F.when(batch < 0, F.col("holds_until"))).over(key)
+    rows = _close(rows, rules).withColumn("free_from", free_from)
+
+    def take_turn(holder: Column, winner: Column) -> Column:
+        has_turn = winner["batch"].between(F.zeroifnull("free_from"), batch)
+        takes_over = has_turn & (holder.isNull() | rules.supersedes(winner, holder))
+        return F.when(takes_over, winner).otherwise(holder)
+
+    nobody = F.get("winners", -1)
+    is_added = F.aggregate("winners", nobody, take_turn)["batch"] == batch
+    is_insert = F.isnull("free_from") & (batch == F.get("winners", 0)["batch"])
+    return rows.where((batch < 0) | is_added).withColumn("inserted_by", F.when(is_insert, batch))
 
-    eligible = F.filter("winners", lambda winner: ~is_true(winner["batch"] < F.col("free_from")))
-    chains = openings.withColumn("winners", eligible).withColumn(
-        "chain", F.aggregate("winners", F.slice("winners", 1, 1), extend)
-    )
-    versions = chains.select("*", F.posexplode("chain").alias("step", "version")).select(
-        *rules.keys,
-        "version.*",
-        F.get("chain", F.col("step") + 1).alias("closer"),
-        (F.isnull("free_from") & (F.col("step") == 0)).alias("is_insert"),
-    )
-    return open_versions(versions, F.col("load_ts")).withColumns(
-        {
-            "valid_to": F.col("closer.load_ts"),
-            "is_current": F.isnull("closer"),
-            "closed_by": F.col("closer.batch"),
-            "inserted_by": F.when(F.col("is_insert"), F.col("batch")),
-        }
-    )
 
+def _close_crowds(stored: DataFrame, winners: DataFrame, rules: MergeRules) -> tuple[DataFrame, DataFrame]:
+    """Close the masses of current rows that a damaged history may hold for a few keys, in place.
 
-def _older_rows_of_new_keys(staged: DataFrame, openings: DataFrame, rules: MergeRules) -> DataFrame:
+    For each such key, a copy of the row that holds out longest stands in for the rest in the shuffle.
+    """
+    in_order = F.sort_array(F.collect_list(_winner(rules))).alias("winners")
+    per_key = F.broadcast(winners.groupBy(*rules.keys).agg(in_order))
+    crowds = _close(join_on_keys(stored, per_key, rules.keys, "left"), rules)
+    longest = crowds.groupBy(*rules.keys).agg(F.max_by(F.struct(*rules.rank), "holds_until").alias("row"))
+    return crowds, longest.select(*rules.keys, "row.*", F.lit(_STAND_IN).alias("batch"))
+
+
+def _older_rows_of_new_keys(
+    current: DataFrame, staged: DataFrame, winners: DataFrame, rules: MergeRules
+) -> DataFrame:
     """All rows of the batch that brings a new key, except for one copy of the winner."""
-    first = openings.where(F.isnull("free_from")).select(
-        *rules.keys, F.get("winners", 0).alias("winner")
+    first = (
+        join_on_keys(winners, current.select(*rules.keys).distinct(), rules.keys, "left_anti")
+        .groupBy(*rules.keys)
+        .agg(F.min(_winner(rules)).alias("first"))
+    )
+    debut = look_up(staged, first, rules.keys, "inner", F.col("batch") == F.col("first.batch"))
+    is_winner = (_winner(rules) == F.col("first")).cast("long")
+    copies = debut.groupBy(*rules.keys, "batch", "load_ts", *rules.rank).agg(
+        (F.count("*") - F.max(is_winner)).alias("copies")
     )
-    debut = look_up(staged, first, rules.keys, "inner", F.expr("batch = winner.batch"))
-    row = ["batch", "load_ts", *rules.rank]
-    is_winner = (F.struct(*row) == F.col("winner")).cast("long")
-    copies = debut.groupBy(*rules.keys, *row).agg((F.count("*") - F.max(is_winner)).alias("copies"))
     return open_versions(repeat_rows(copies, "copies"), F.col("load_ts")).withColumns(
         {"is_current": F.lit(False), "inserted_by": F.col("batch")}
     )

@@ -18,7 +18,8 @@ WITH parsed AS (
         END) AS text,
         regexp_extract(
             members[6],
-            '^"(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-])(\d\d):(\d\d))?)?"$',
+            '^"(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)'
+                || '(?:Z|([+-])(\d\d):(\d\d))?)?"$',
             ['day', 'clock', 'sign', 'hours', 'minutes']
         ) AS stamp
     FROM compact

@@ -11,14 +11,17 @@ from shelfmark import settings
 from shelfmark.operators.keyed import join_on_keys, stack
 from shelfmark.sources.files import Files
 
-# A key is hot from this many probes on. The total bounds what is collected, whatever the table.
-PROBES_PER_TASK = 20
+# A key is hot if it has this share of the rows of an average shuffle partition.
+HOT_SHARE_OF_PARTITION = 0.25
+
+# That many rows get this many probes, and the total bounds what is collected, whatever the table.
+PROBES_PER_HOT_KEY = 20
 MAX_PROBES = 400_000
 
 MAX_BROADCAST_KEYS = 200
 
 # Files with fewer bytes than this per row of `HOT_KEY_ROWS` are one task's work, even to read.
-_BYTES_PER_ROW = 20
+_BYTES_PER_ROW = 80
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -34,23 +37,27 @@ class HotKeys:
     """The keys of a table with more rows than a task should take, found by probing random rows.
 
     The probes only choose a plan: every row is processed, and a wrong guess costs only time.
-    `probes` holds, by key hash and hottest first, the values of `column` in the key's probes, and
-    `step` probes stand for one task's rows. The table is read twice, so it should be a stored one.
+    `probes` holds, by key hash and hottest first, the values of `column` in the key's probes. A key
+    is hot from about `limit` rows on. The table is read twice, so it should be a stored one.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], column: str | None = None):
-        task_rows = settings.HOT_KEY_ROWS.of(table.sparkSession)
-        self.step = min(PROBES_PER_TASK, task_rows)
+        spark = table.sparkSession
+        self.limit = settings.HOT_KEY_ROWS.of(spark)
         self.probes: dict[int, list] = {}
-        if _is_smaller(table, task_rows * _BYTES_PER_ROW) or (total := table.count()) <= task_rows:
+        if _is_smaller(table, self.limit * _BYTES_PER_ROW) or (total := table.count()) <= self.limit:
             return
-        share = min(self.step / task_rows, MAX_PROBES / total)
+        per_partition = total / settings.shuffle_partitions(spark)
+        self.limit = max(
+            self.limit, per_partition * HOT_SHARE_OF_PARTITION, total * PROBES_PER_HOT_KEY / MAX_PROBES
+        )
+        share = min(PROBES_PER_HOT_KEY / self.limit, 1.0)
         probed = table.select(key_hash(keys), column or F.lit(None)).sample(share, seed=0)
         found = defaultdict(list)
         for key, value in probed.collect():
             found[key].append(value)
         hottest_first = sorted(found.items(), key=lambda item: -len(item[1]))
-        self.probes = {key: values for key, values in hottest_first if len(values) >= self.step}
+        self.probes = {key: values for key, values in hottest_first if len(values) >= share * self.limit}
 
 
 def _is_smaller(table: DataFrame, limit: int) -> bool:
@@ -59,6 +66,12 @@ def _is_smaller(table: DataFrame, limit: int) -> bool:
     return 0 < len(paths) <= 32 and sum(files.size(unquote(path)) for path in paths) < limit
 
 
+def has_hot_key(table: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition for a table's hottest keys, at most `MAX_BROADCAST_KEYS`; None if it has none."""
+    hottest = list(HotKeys(table, keys).probes)[:MAX_BROADCAST_KEYS]
+    return has_key_hash(keys, hottest) if hottest else None
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -68,13 +81,12 @@ def look_up(
 ) -> DataFrame:
     """`join_on_keys` for stored rows with hot keys and a table with few rows per key.
 
-    The rows of the hottest keys stay where they are read, and the table's rows for those at most
-    `MAX_BROADCAST_KEYS` keys are broadcast to them.
+    The rows of the hottest keys stay where they are read, and the table's rows for that bounded
+    number of keys are broadcast to them.
     """
-    hottest = list(HotKeys(rows, keys).probes)[:MAX_BROADCAST_KEYS]
-    if not hottest:
+    is_hot = has_hot_key(rows, keys)
+    if is_hot is None:
         return join_on_keys(rows, table, keys, how, condition)
-    is_hot = has_key_hash(keys, hottest)
     return stack(
         join_on_keys(rows.where(~is_hot), table, keys, how, condition),
         join_on_keys(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how, condition),

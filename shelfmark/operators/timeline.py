@@ -7,16 +7,17 @@ row per segment across the cuts. The result is the same either way.
 """
 
 import json
-from collections import Counter
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfmark.functions.values import as_column
 from shelfmark.operators.keyed import greatest_per_key, join_on_keys, stack
-from shelfmark.operators.skew import HotKeys, has_key_hash, key_hash
+from shelfmark.operators.skew import PROBES_PER_HOT_KEY, HotKeys, has_key_hash, key_hash
 from shelfmark.session import materialize
 
 
@@ -85,12 +86,7 @@ class Timeline:
         self.time = time
         hot = HotKeys(source, keys, time)
         self.hot_keys = list(hot.probes)
-        # A time that was probed twice stands for many rows that become one, so it adds no length.
-        self.cuts = sorted(
-            (key, cut)
-            for key, times in hot.probes.items()
-            for cut in sorted(t for t, n in Counter(times).items() if n == 1)[hot.step :: hot.step]
-        )
+        self.cuts = self._find_cuts(source, hot)
 
     def group(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate by key and time. Without hot keys, the passes reuse this shuffle."""
@@ -138,6 +134,27 @@ class Timeline:
         ordered = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.window(m.value, ordered) for name, m in measures.items()})
 
+    def _find_cuts(self, source: DataFrame, hot: HotKeys) -> list[tuple[int, datetime]]:
+        """Sorted (key hash, time) pairs that cut the long keys into even segments.
+
+        Most hot keys have many rows at few times. Those whose probes show many times are measured.
+        """
+        probed = {key: sorted(set(times)) for key, times in hot.probes.items()}
+        many = min(PROBES_PER_HOT_KEY, hot.limit)
+        suspects = [key for key, times in probed.items() if len(times) >= many]
+        if not suspects:
+            return []
+        lengths = (
+            source.where(has_key_hash(self.keys, suspects))
+            .groupBy(key_hash(self.keys))
+            .agg(F.approx_count_distinct(self.time))
+        )
+        cuts = []
+        for key, length in lengths.collect():
+            stride = math.ceil(len(probed[key]) * hot.limit / length)
+            cuts += [(key, time) for time in probed[key][stride::stride]]
+        return sorted(cuts)
+
     def _segment(self) -> Column:
         """The number of cuts up to the row, found by binary search in a literal array."""
         cuts = F.from_json(

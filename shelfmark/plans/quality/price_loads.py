@@ -96,10 +96,8 @@ def reconcile(prices: DataFrame, history: DataFrame) -> DataFrame:
     counts = []
     if crowded := CrowdedKeys(periods, OFFER_KEY):
         (prices, periods), busy = crowded.split(prices, periods)
-        covered = _rows_within_periods(*busy, [*OFFER_KEY])
-        matched = _rows_within_periods(*busy, [*OFFER_KEY, *OFFER_VALUES]).drop("rows")
-        counts.append(covered.withColumnRenamed("within", "covered"))
-        counts.append(matched.withColumnRenamed("within", "matched"))
+        counts.append(_count_within_periods(*busy, [*OFFER_KEY], "covered"))
+        counts.append(_count_within_periods(*busy, [*OFFER_KEY, *OFFER_VALUES], "matched").drop("rows"))
     counts.append(_compare_with_each_period(prices, periods))
     totals = stack(*counts).groupBy(*PRICE_LOAD_KEY)
     return totals.agg(
@@ -127,8 +125,8 @@ def _compare_with_each_period(prices: DataFrame, periods: DataFrame) -> DataFram
     )
 
 
-def _rows_within_periods(prices: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
-    """For offers with many periods: count the price rows `within` one, by a running count of them."""
+def _count_within_periods(prices: DataFrame, periods: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """For keys with many periods: each load's rows that lie within one, by a running count of them."""
     bounds = periods.selectExpr(*keys, "stack(2, valid_from, 1, valid_to, -1) AS (updated_on, opened)")
     events = stack(
         bounds.where(F.isnotnull("updated_on")),
@@ -138,9 +136,9 @@ def _rows_within_periods(prices: DataFrame, periods: DataFrame, keys: list[str])
         F.sum("opened").alias("opened"), F.count_if(F.col("opened") == 0).alias("rows")
     )
     swept = Timeline(events, keys, "updated_on").scan(moments, open_before=sum_before("opened"))
-    return swept.where("rows > 0").selectExpr(
-        *PRICE_LOAD_KEY, "rows", "IF(open_before + opened > 0, rows, 0) AS within"
-    )
+    within = F.expr("IF(open_before + opened > 0, rows, 0)")
+    loads = swept.where("rows > 0").groupBy(*PRICE_LOAD_KEY)
+    return loads.agg(F.sum("rows").alias("rows"), F.sum(within).alias(name))
 
 
 def price_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:

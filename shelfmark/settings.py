@@ -17,8 +17,12 @@ class Threshold:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most rows of one key that are sent to a single task.
-HOT_KEY_ROWS = Threshold("spark.shelfmark.hotKeyRows", 200_000)
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+# A key with fewer rows is never treated as hot.
+HOT_KEY_ROWS = Threshold("spark.shelfmark.hotKeyRows", 50_000)
 
 # The most periods of one key that a join compares one by one.
 PERIODS_PER_KEY = Threshold("spark.shelfmark.periodsPerKey", 128)

@@ -3,6 +3,7 @@ from hypothesis import HealthCheck, Phase
 from hypothesis import settings as hypothesis_settings
 
 from shelfmark import Warehouse, build_session, settings
+from shelfmark.operators import skew
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -57,8 +58,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def tiny_thresholds(configure):
+def tiny_thresholds(configure, monkeypatch):
     """Makes small tables take the plans that are meant for hot keys."""
+    monkeypatch.setattr(skew, "HOT_SHARE_OF_PARTITION", 0)
     configure(
         {
             settings.HOT_KEY_ROWS.key: 3,

@@ -54,7 +54,7 @@ def test_timeline_measures(spark, configure, task_rows):
 
 def test_a_long_key_is_spread_over_tasks(spark, configure):
     configure({settings.HOT_KEY_ROWS.key: 500, "spark.sql.adaptive.enabled": False})
-    rows = spark.range(20_000).selectExpr("'hot' AS key", "CAST(timestamp_seconds(id) AS TIMESTAMP_NTZ) AS time")
+    rows = frame(spark, "key STRING, time TIMESTAMP_NTZ", [("hot", at(n)) for n in range(20_000)])
     scanned = Timeline(rows, ["key"], "time").scan(rows, next=following("time"))
     per_task = scanned.groupBy(F.spark_partition_id()).agg(F.count("next")).collect()
     assert sum(count for _, count in per_task) == 19_999
