@@ -19,6 +19,8 @@ from shelfmark.schemas import PRICE_LIST, PRICES, PRODUCT_RECORD
 # A load drops a product record for these reasons; any other reason fails the whole file.
 DROPPED_PRODUCT_REASONS = ("not_object", "missing_keys")
 
+MAX_BROADCAST_FILES = 200_000
+
 
 def shape_products(records: DataFrame, element: Column) -> DataFrame:
     """Add the six product columns, `reason` and `missing_keys` to rows that hold a JSON element.
@@ -66,7 +68,7 @@ class PriceLayouts:
     def of(cls, files: DataFrame) -> "PriceLayouts":
         """Read the `header` column. Names match whatever their case, and the first match counts."""
         counted = files.withColumn("fields", csv_values.field_count("header"))
-        width = counted.agg(F.max("fields")).first()[0] or 1
+        width, count = counted.agg(F.coalesce(F.max("fields"), F.lit(1)), F.count("*")).first()
         names = F.transform(F.array("_names.*"), lambda name: F.lower(name))
         positions = F.array(*(F.array_position(names, name) for name in PRICE_LIST.names))
         located = (
@@ -75,7 +77,8 @@ class PriceLayouts:
             .drop("_names")
         )
         usable = F.isnotnull("fields") & (F.array_min("positions") > 0)
-        return cls(located.withColumn("usable_header", is_true(usable)), width)
+        checked = located.withColumn("usable_header", is_true(usable))
+        return cls(F.broadcast(checked) if count <= MAX_BROADCAST_FILES else checked, width)
 
 
 def shape_prices(lines: DataFrame, layouts: PriceLayouts, file_key: str) -> DataFrame:

@@ -45,7 +45,7 @@ class Slots:
         places = numbered.selectExpr(
             f"`{column}`", f"number DIV {width} AS tile", f"INT(number % {width}) AS slot"
         )
-        return cls(column, places, width, single_tile)
+        return cls(column, F.broadcast(places) if single_tile else places, width, single_tile)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `tile` and `slot` to rows."""

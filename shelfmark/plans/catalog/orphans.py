@@ -10,16 +10,19 @@ from shelfmark.schemas import PRODUCT_KEY
 from shelfmark.session import materialize
 from shelfmark.sources.warehouse import read_table
 
-# How a signature came about. Positive values say at which position both sides lost a character.
-SAME, ORPHAN_IS_LONGER, PRODUCT_IS_LONGER = 0, -1, -2
+SIGNATURE = ["maker", "gap", "rest"]
+
+# For a position `at` in a folded SKU. Dropping any character of a run leaves the same rest.
+_WITHOUT_CHARACTER = "left(code, at - 1) || substr(code, at + 1)"
+_STARTS_RUN = "(at = 1 OR substr(code, at, 1) <> substr(code, at - 1, 1))"
 
 
 def nearest_products(product_history: DataFrame, price_history: DataFrame) -> DataFrame:
     """Each offered key that is not in the catalog, with the nearest product within one edit.
 
-    No pair of keys is ever compared. Two folded SKUs are one edit apart exactly if they share a
-    signature, and then they share just one. So the products are counted per signature, and an
-    orphan adds up the counts of its own signatures.
+    No pair of keys is ever compared. A signature is the `rest` of a folded SKU once the character at
+    position `gap` is dropped, 0 standing for none. Products are counted per signature, and an orphan
+    adds up the counts of those signatures that a product one edit away would have.
     """
     mentions = stack(
         *(
@@ -31,21 +34,14 @@ def nearest_products(product_history: DataFrame, price_history: DataFrame) -> Da
     folded = {"maker": fold("manufacturer"), "code": F.ltrim(fold("sku"), F.lit("0"))}
     keys = materialize(keys.withColumns(folded), "keys")
 
-    signature = ["maker", "edit", "rest"]
-    matchable = keys.where("listed AND maker <> '' AND code <> ''")
-    products = (
-        _signatures(matchable, shortened=PRODUCT_IS_LONGER, whole=ORPHAN_IS_LONGER)
-        .groupBy(*signature)
-        .agg(F.count("*").alias("products"), F.min(F.struct(*PRODUCT_KEY)).alias("smallest"))
-    )
-    orphans = _signatures(keys.where("NOT listed"), shortened=ORPHAN_IS_LONGER, whole=PRODUCT_IS_LONGER)
-    # Size estimates miss that a key has dozens of signatures, so the hint rules out a broadcast.
-    hits = join_on_keys(orphans, products.hint("merge"), signature, "left", F.col("code") != "")
-    hits = hits.withColumn("distance", (F.col("edit") != SAME).cast("int"))
+    products = _product_signatures(keys.where("listed AND maker <> '' AND code <> ''"))
+    orphans = _sought_signatures(keys.where("NOT listed"))
+    # Size estimates miss that a key has many signatures, so the hint rules out a broadcast.
+    hits = join_on_keys(orphans, products.hint("merge"), SIGNATURE, "left", F.col("code") != "")
     nearest = hits.groupBy(*PRODUCT_KEY).agg(
         F.expr("min(struct(distance, smallest)) FILTER (WHERE products > 0) AS best"),
         F.expr("sum(products) FILTER (WHERE distance = 0) AS equal"),
-        F.sum("products").alias("near"),
+        F.expr("sum(IF(is_insertion, run_starts, products)) AS near"),
     )
     return nearest.selectExpr(
         *PRODUCT_KEY,
@@ -56,21 +52,31 @@ def nearest_products(product_history: DataFrame, price_history: DataFrame) -> Da
     )
 
 
-def _signatures(keys: DataFrame, shortened: int, whole: int) -> DataFrame:
-    """The code itself and the code without each of its characters, as rows of (`edit`, `rest`).
-
-    Dropping any character of a run leaves the same rest, so only a run's first counts as shortened.
-    """
-    edits = f"""CASE
-        WHEN at = 0 THEN array({SAME}, {whole})
-        WHEN at > 1 AND substr(code, at, 1) = substr(code, at - 1, 1) THEN array(at)
-        ELSE array(at, {shortened})
-    END"""
-    return keys.selectExpr("*", "explode(sequence(0, length(code))) AS at").selectExpr(
-        "*", "left(code, at - 1) || substr(code, at + 1) AS rest", f"explode({edits}) AS edit"
+def _product_signatures(products: DataFrame) -> DataFrame:
+    return (
+        products.withColumn("at", F.expr("explode(sequence(0, length(code)))"))
+        .groupBy("maker", F.col("at").alias("gap"), F.expr(_WITHOUT_CHARACTER).alias("rest"))
+        .agg(
+            F.count("*").alias("products"),
+            F.count_if(F.expr(_STARTS_RUN)).alias("run_starts"),
+            F.min(F.struct(*PRODUCT_KEY)).alias("smallest"),
+        )
     )
 
 
+def _sought_signatures(orphans: DataFrame) -> DataFrame:
+    """Those of an equal SKU, and of SKUs with a character replaced, deleted or inserted."""
+    is_character = "at BETWEEN 1 AND length(code)"
+    sought = f"""stack(4,
+        at = 0, 0, code, 0, false,
+        {is_character}, at, {_WITHOUT_CHARACTER}, 1, false,
+        {is_character} AND {_STARTS_RUN}, 0, {_WITHOUT_CHARACTER}, 1, false,
+        at > 0, at, code, 1, true
+    ) AS (applies, gap, rest, distance, is_insertion)"""
+    positions = orphans.withColumn("at", F.expr("explode(sequence(0, length(code) + 1))"))
+    return positions.selectExpr("*", sought).where("applies")
+
+
 def orphan_offer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the product for offered SKUs that miss it by case, punctuation, zeros or one typo."""
     return nearest_products(

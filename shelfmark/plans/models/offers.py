@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.times import SECONDS_PER_DAY, instant, seconds_between
 from shelfmark.functions.values import differs
+from shelfmark.operators.keyed import repeat_rows
 from shelfmark.operators.timeline import previous
 from shelfmark.operators.versions import OFFER_VALUES, offer_versions
 from shelfmark.plans.models.store import ModelStore
@@ -19,6 +20,7 @@ from shelfmark.session import materialize
 from shelfmark.sources.warehouse import Warehouse, read_table
 
 ACTIVITY = ("price_changes", "quantity_changes", "stockout_versions")
+POINT_COPIES = 5_000
 
 
 def _steps(price_history: DataFrame) -> DataFrame:
@@ -27,6 +29,10 @@ def _steps(price_history: DataFrame) -> DataFrame:
     return timeline.scan(versions, before=previous(F.struct(*OFFER_VALUES)))
 
 
+def _changed(name: str) -> Column:
+    return F.isnotnull("before") & differs(name, f"before.{name}")
+
+
 def stock_snapshots(price_history: DataFrame, moment: datetime, horizon: timedelta) -> DataFrame:
     """The offers in stock at the moment, and as `is_training` those one horizon earlier.
 
@@ -35,8 +41,9 @@ def stock_snapshots(price_history: DataFrame, moment: datetime, horizon: timedel
     """
     cutoff = F.explode(F.array(instant(moment - horizon), instant(moment)))
     is_past = F.col("valid_from") < F.col("cutoff")
-    is_out = F.col("quantity") <= 0
+    is_out, was_stocked = F.col("quantity") <= 0, F.col("before.quantity") > 0
     drop = F.col("before.quantity").cast("double") - F.col("quantity")
+    sale = F.when(is_past & (drop > 0) & (F.col("quantity") >= 0), drop)
 
     def past(value: Column) -> Column:
         return F.when(is_past, value)
@@ -52,20 +59,25 @@ def stock_snapshots(price_history: DataFrame, moment: datetime, horizon: timedel
         .agg(
             F.max_by("quantity", past(F.col("valid_from"))).alias("quantity"),
             (F.count_if(~is_past & is_out) > 0).alias("ran_out"),
-            days_since(F.min("valid_from")).alias("age"),
+            (1 + days_since(F.min("valid_from")) / 30).alias("months"),
             days_since(F.max(past(F.col("valid_from")))).alias("idle"),
             F.count_if(is_past).alias("versions"),
-            F.count_if(is_past & is_out).alias("stockouts"),
-            F.count_if(is_past & (drop > 0)).alias("drops"),
-            F.sum(past(F.greatest(drop, F.lit(0.0)))).alias("sold"),
+            F.count_if(is_past & is_out & was_stocked).alias("stockouts"),
+            F.count_if(is_past & _changed("price")).alias("repricings"),
+            F.count(sale).alias("sales"),
+            F.zeroifnull(F.sum(sale)).alias("sold"),
+            F.zeroifnull(F.sum(sale / F.col("before.quantity"))).alias("shares_sold"),
+            F.avg(past(F.ln("quantity"))).alias("usual_level"),
+            F.max(past(F.ln("quantity"))).alias("top_level"),
         )
         .where("quantity > 0")
     )
-    # Counts become rates, as they would otherwise grow between training and use.
+    # Counts become smoothed rates, as they would otherwise grow between training and use.
     features = """array(
-        ln(quantity), 1 / quantity, log1p(idle), DOUBLE(stockouts > 0), stockouts / (versions + 1),
-        log1p(30 * versions / (age + 30)), log1p(30 * stockouts / (age + 30)),
-        log1p(30 * drops / (age + 30)), log1p(30 * sold / (age + 30) / quantity)
+        ln(quantity), pow(ln(quantity), 2), 1 / quantity, usual_level, top_level, log1p(idle),
+        ln(versions / months), ln((stockouts + 0.3) / months), ln((repricings + 0.5) / months),
+        ln((sales + 0.5) / months), log1p(sold / months / quantity), log1p(shares_sold / months),
+        (shares_sold + 0.3) / (sales + 1)
     )"""
     return snapshots.select(
         *OFFER_KEY,
@@ -94,10 +106,7 @@ def predict_stockouts(snapshots: DataFrame, store: ModelStore) -> DataFrame:
 
 def offer_activity(price_history: DataFrame) -> DataFrame:
     """Per offer, how often its price and its quantity changed and how often it had no stock."""
-    changes = (
-        F.count_if(F.isnotnull("before") & differs(name, f"before.{name}")).alias(f"{name}_changes")
-        for name in OFFER_VALUES
-    )
+    changes = (F.count_if(_changed(name)).alias(f"{name}_changes") for name in OFFER_VALUES)
     stockouts = F.count_if(F.col("quantity") <= 0).alias("stockout_versions")
     return _steps(price_history).groupBy(*OFFER_KEY).agg(*changes, stockouts)
 
@@ -110,13 +119,16 @@ def segment_offers(activity: DataFrame, segments: int = 4, restarts: int = 3) ->
     """
     activity = materialize(activity, "activity")
     point = array_to_vector(F.array(*(F.log1p(name) for name in ACTIVITY))).alias("features")
-    points = materialize(activity.groupBy(*ACTIVITY).count(), "points").select(point, "count")
-    if points.isEmpty():
+    total = activity.count()
+    if not total:
         return activity.withColumn("segment", F.lit(0))
-    fits = (
-        KMeans(k=segments, weightCol="count", seed=seed, tol=0.01).fit(points)
-        for seed in range(restarts)
+    # Spark ignores weights when it picks the first centres, so heavy points are split into copies.
+    copies = F.ceil(F.col("count") * POINT_COPIES / total)
+    weighted = activity.groupBy(*ACTIVITY).count().withColumns(
+        {"copies": copies, "weight": F.col("count") / copies}
     )
+    points = materialize(repeat_rows(weighted, "copies"), "points").select(point, "weight")
+    fits = (KMeans(k=segments, weightCol="weight", seed=n, tol=0.01).fit(points) for n in range(restarts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     levels = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(levels).index(level) for level in levels])

@@ -58,10 +58,7 @@ FEED_FILES = columns(
     load_ts=TIME,
 )
 
-TABLES = {
-    "feed_files": FEED_FILES,
-    "product_records": columns(record_id=LONG, file_id=LONG, json_text=TEXT),
-    "price_lines": columns(line_id=LONG, file_id=LONG, csv_text=TEXT),
+LOADED_TABLES = {
     "raw_products": PRODUCTS,
     "raw_prices": PRICES,
     "stg_products": columns(PRODUCTS, ingestion_timestamp=TIME),
@@ -70,3 +67,9 @@ TABLES = {
     "price_history": columns(PRICES, VERSION),
     "etl_audit_log": AUDIT_LOG,
 }
+TABLES = {
+    "feed_files": FEED_FILES,
+    "product_records": columns(record_id=LONG, file_id=LONG, json_text=TEXT),
+    "price_lines": columns(line_id=LONG, file_id=LONG, csv_text=TEXT),
+    **LOADED_TABLES,
+}

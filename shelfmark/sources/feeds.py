@@ -182,4 +182,4 @@ def _tag(read, spark: SparkSession, files: Files, feeds: Mapping[int, Feed]) ->
         columns(uri=TEXT, batch=LONG, load_ts=TIME),
     )
     folder = F.expr("left(file, length(file) - length(substring_index(file, '/', -1)) - 1)")
-    return rows.withColumn("uri", F.explode(F.array("file", folder))).join(owners, "uri")
+    return rows.withColumn("uri", F.explode(F.array("file", folder))).join(F.broadcast(owners), "uri")

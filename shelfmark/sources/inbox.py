@@ -20,12 +20,13 @@ def land_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
     """Write the captured feeds of the given kinds as files and list them in load order.
 
     Each feed becomes a folder of JSON Lines or CSV parts. Tasks write the records they have read,
-    so there is no shuffle and a large feed has many parts. An undelivered feed gets no folder.
+    so there is no shuffle and a large feed has many parts. An undelivered feed gets no folder. Only
+    the manifest is collected and broadcast: it is the list of files, which a loader is given anyway.
     """
     manifest = read_table(spark, data_dir, "feed_files").where(F.col("feed").isin(*kinds))
     folder = f"{scratch_folder(spark, 'landing')}/feeds"
     records = stack(*(_records(spark, data_dir, kind) for kind in kinds))
-    delivered = records.join(manifest.where("delivered"), ["feed", "file_id"], "left_semi")
+    delivered = records.join(F.broadcast(manifest.where("delivered")), ["feed", "file_id"], "left_semi")
     writer = delivered.drop("feed").write.option("maxRecordsPerFile", RECORDS_PER_PART)
     writer.partitionBy("file_id").text(folder)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.schemas import TABLES
+from shelfmark.schemas import LOADED_TABLES, TABLES
 from shelfmark.session import scratch_folder
 from shelfmark.sources.files import Files, literal_path
 from shelfmark.sources.tables import HistoryTable, Table
@@ -31,6 +31,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def register_views(self) -> None:
+        """Make the tables, as they are now, available to `spark.sql` under their names."""
+        for name in LOADED_TABLES:
+            self.read(name).createOrReplaceTempView(name)
+
     def save(self, name: str, rows: DataFrame, kind: type[Table] = Table) -> DataFrame:
         """Store a job's result as a table, replacing the last one, and return it as read back."""
         table = kind(self.spark, f"{self.location}/{name}", rows.schema)

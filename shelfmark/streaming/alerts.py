@@ -15,7 +15,15 @@ from shelfmark.schemas import DATE, DOUBLE, LONG, OFFER_KEY, PRODUCT_KEY, TEXT,
 from shelfmark.session import materialize
 from shelfmark.sources.tables import Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import StreamJob, batch_note, has_batch, replay, time_span, unseen_rows
+from shelfmark.streaming.job import (
+    StreamJob,
+    batch_note,
+    has_batch,
+    replay,
+    run_of_batch,
+    time_span,
+    unseen_rows,
+)
 
 ALERTS = columns(
     manufacturer=TEXT,
@@ -124,7 +132,7 @@ class UnpricedProducts(StreamJob):
         updates = batch.where(F.isnotnull("updated_on")).select(*UNPRICED.names)
         # Updates that were flagged before have seen the earlier prices. Only new ones need those.
         earliest = updates.agg(F.min(week_start("deadline")) - 7).first()[0]
-        weeks = self.priced.scan(self.priced.runs()[-1].folders)
+        weeks = self.priced.scan(run_of_batch(self.priced, batch_id).folders)
         if earliest is not None:
             is_needed = F.col("week") >= earliest
             weeks = stack(weeks.where(~is_needed), self.priced.read().where(is_needed))

@@ -12,7 +12,7 @@ from shelfmark.functions.times import instant
 from shelfmark.operators.keyed import stack
 from shelfmark.session import scratch_folder
 from shelfmark.sources.files import Files
-from shelfmark.sources.tables import Table
+from shelfmark.sources.tables import Run, Table
 
 # State can outgrow the heap, so it goes to RocksDB unless the session has chosen otherwise.
 STATE_SETTINGS = {
@@ -65,8 +65,12 @@ def batch_note(batch_id: int) -> dict:
     return {"batch": batch_id}
 
 
+def run_of_batch(table: Table, batch_id: int) -> Run | None:
+    return next((run for run in reversed(table.runs()) if run.note.get("batch") == batch_id), None)
+
+
 def has_batch(table: Table, batch_id: int) -> bool:
-    return batch_id in table.notes("batch")
+    return run_of_batch(table, batch_id) is not None
 
 
 def drain(batch: DataFrame) -> None:

@@ -12,7 +12,7 @@ from shelfmark.operators.versions import OFFER_VALUES, offer_versions
 from shelfmark.schemas import DOUBLE, FLAG, LONG, OFFER_KEY, PRICES, TEXT, TIME, columns
 from shelfmark.sources.tables import APPEND, MERGE, REPLACE, HistoryTable, Run, Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import StreamJob, batch_note, has_batch, replay
+from shelfmark.streaming.job import StreamJob, batch_note, has_batch, replay, run_of_batch
 
 CONFIRMED_HISTORY = columns(
     manufacturer=TEXT,
@@ -74,7 +74,7 @@ class LivePriceHistory(StreamJob):
             return
         if not has_batch(self.sightings, batch_id):
             self._keep_sightings(batch, batch_id)
-        latest = self.sightings.runs()[-1]
+        latest = run_of_batch(self.sightings, batch_id)
         if self._latest_is_in_order():
             ends = F.explode(F.array("valid_from", "last_confirmed")).alias("updated_on")
             current = self.history.current(latest.scope).select(*OFFER_KEY, *OFFER_VALUES, ends)

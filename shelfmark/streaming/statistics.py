@@ -16,6 +16,7 @@ from shelfmark.streaming.job import (
     drain,
     has_batch,
     replay,
+    run_of_batch,
     time_span,
     track_arrivals,
     unseen_rows,
@@ -106,7 +107,7 @@ class WeeklyPriceStats(StreamJob):
         if not has_batch(self.seen, batch_id):
             self.seen.append(unseen_rows(batch, self.seen, time_span(batch)), batch_note(batch_id))
         if not has_batch(self.windows, batch_id):
-            unseen = self.seen.scan(self.seen.runs()[-1].folders)
+            unseen = self.seen.scan(run_of_batch(self.seen, batch_id).folders)
             self.windows.replace(self._with_rows_added(unseen), batch_note(batch_id))
 
     def _with_rows_added(self, rows: DataFrame) -> DataFrame:

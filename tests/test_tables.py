@@ -97,6 +97,13 @@ def test_a_warehouse_starts_with_typed_empty_tables(warehouse):
         assert warehouse.read(name).isEmpty()
 
 
+def test_the_tables_can_be_queried_with_sql(spark, warehouse):
+    rows = [("Acme", sku, 1.0, 1, "North", T1) for sku in ("A-1", "A-1", None)]
+    warehouse.table("raw_prices").append(frame(spark, "raw_prices", rows))
+    warehouse.register_views()
+    assert spark.sql("SELECT count(DISTINCT sku, distributor) FROM raw_prices").first()[0] == 1
+
+
 def test_a_seed_is_neither_copied_nor_changed(spark, tmp_path):
     row = ("Acme", "A-1", 1.0, 1, "North", T1)
     data_dir = write_tables(tmp_path / "data", {"raw_prices": [row]})
