@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfmark.operators.keyed import join_on_keys, stack
+from shelfmark.operators.skew import look_up
 from shelfmark.session import materialize
 
 
@@ -33,7 +34,7 @@ def _smallest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
-    joined = join_on_keys(links, _smallest_neighbours(links, "root"), ["root"], "left")
+    joined = look_up(links, _smallest_neighbours(links, "root"), ["root"])
     return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
@@ -71,7 +72,7 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
         onward = walks.selectExpr(
             *scope, "node AS target", "struct(target, last, hops, ended) AS onward"
         )
-        joined = join_on_keys(walks.where("NOT ended"), onward, [*scope, "target"], "left")
+        joined = look_up(walks.where("NOT ended"), onward, [*scope, "target"])
         advanced = joined.selectExpr(
             *scope,
             "node",

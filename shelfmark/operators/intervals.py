@@ -25,10 +25,10 @@ class CrowdedKeys:
     """The keys with more periods than a join should compare one by one. False if there are none."""
 
     def __init__(self, periods: DataFrame, keys: Sequence[str]):
-        self.limit = settings.PERIODS_PER_KEY.of(periods.sparkSession)
+        limit = settings.PERIODS_PER_KEY.of(periods.sparkSession)
         self._hash = key_hash(keys)
         counts = periods.groupBy(self._hash.alias("_crowded")).count()
-        self._hashes = counts.where(F.col("count") > self.limit).select("_crowded")
+        self._hashes = counts.where(F.col("count") > limit).select("_crowded")
         self._exist = not self._hashes.isEmpty()
 
     def __bool__(self) -> bool:

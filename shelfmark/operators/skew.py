@@ -21,7 +21,7 @@ MAX_PROBES = 400_000
 MAX_BROADCAST_KEYS = 200
 
 # Files with fewer bytes than this per row of `HOT_KEY_ROWS` are one task's work, even to read.
-_BYTES_PER_ROW = 80
+_BYTES_PER_ROW = 24
 
 
 def key_hash(keys: Sequence[str]) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions.json_values import string_member
 from shelfmark.functions.text import fold
 from shelfmark.operators.graph import connected_components, follow_pointers
-from shelfmark.operators.keyed import join_on_keys
+from shelfmark.operators.keyed import stack
+from shelfmark.operators.skew import look_up
 from shelfmark.operators.versions import current_products, identified
 from shelfmark.schemas import PRODUCT_KEY
 from shelfmark.session import materialize
@@ -34,15 +35,15 @@ def identity_clusters(product_history: DataFrame) -> DataFrame:
         ))) AS mark""",
     )
     shared = marks.groupBy("mark").agg(F.min("node").alias("other"), F.count("*").alias("users"))
-    members = connected_components(join_on_keys(marks, shared.where("users > 1"), ["mark"]))
+    members = connected_components(look_up(marks, shared.where("users > 1"), ["mark"], "inner"))
 
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    products = entries.select("node").distinct().join(members, "node", "left")
-    placed = products.withColumn("root", F.coalesce("root", "node"))
-    return join_on_keys(placed, sizes, ["root"], "left").selectExpr(
+    clustered = stack(look_up(members, sizes, ["root"]), sizes.withColumn("node", F.col("root")))
+    products = entries.select("node").distinct().join(clustered, "node", "left")
+    return products.selectExpr(
         "node.*",
-        "root.manufacturer AS cluster_manufacturer",
-        "root.sku AS cluster_sku",
+        "coalesce(root, node).manufacturer AS cluster_manufacturer",
+        "coalesce(root, node).sku AS cluster_sku",
         "coalesce(size, 1) AS cluster_size",
     )
 
@@ -59,7 +60,7 @@ def final_replacements(product_history: DataFrame) -> DataFrame:
     ends = products.where(F.isnull("target")).selectExpr(
         "manufacturer", "node AS target", "true AS target_exists"
     )
-    return join_on_keys(walks, ends, ["manufacturer", "target"], "left").selectExpr(
+    return look_up(walks, ends, ["manufacturer", "target"]).selectExpr(
         "manufacturer",
         "node AS sku",
         """CASE WHEN hops IS NULL THEN 'cycle' WHEN target_exists THEN 'resolved' ELSE 'dangling' END

@@ -80,8 +80,9 @@ class HistoryLoader:
         """
         finished = self.history.notes("load")
         self.audit.catch_up(finished)
-        merged = {r["file_id"] for load in finished for r in load["rows"] if r["status"] == SUCCESS}
-        waiting = [feed for feed in intake.stamped(feeds) if feed.file_id not in merged - {None}]
+        merged = {row["file_id"] for load in finished for row in load["rows"] if row["status"] == SUCCESS}
+        merged.discard(None)
+        waiting = [feed for feed in intake.stamped(feeds) if feed.file_id not in merged]
         return self._load_groups(waiting, self.files_per_commit, set() if stop_runs else None)
 
     def _load_groups(self, feeds: Sequence[Feed], size: int, stopped: set | None) -> list[LoadResult]:

@@ -3,7 +3,8 @@
 Spark gives a whole file to one task as soon as a record may span lines. That is fine for a small
 file, which is read as one chunk. A large file is cut at a separator by many tasks instead. Whether
 a cut lies inside a record follows from the quotes and brackets before it, which is a running total
-within each block plus a running total over the blocks.
+within each block plus a running total over the blocks. Where blocks begin depends on how many
+executors are alive, so pieces whose totals matter are stored once and never cut a second time.
 
 Chunks have the columns `file`, `text` and `is_first`, which marks the one that begins its file.
 """
@@ -109,14 +110,17 @@ def _join_csv_lines(lines: DataFrame) -> DataFrame:
     Blocks without such records, which are usually all but the header's, are never shuffled.
     """
     lines = lines.withColumn("odd", occurrences("text", '"') % 2)
-    blocks = _block_totals(lines, "odd")
-    needs_order = F.expr("block = 0 OR inside > 0 OR before % 2 = 1")
-    plain = lines.join(blocks.where(~needs_order), ["file", "block"], "left_semi")
+    if lines.where("odd = 1").isEmpty():
+        plain, ordered = lines.where("block > 0"), lines.where("block = 0").withColumn("odd_before", F.lit(0))
+    else:
+        lines = materialize(lines, "lines")
+        blocks = _block_totals(lines, "odd")
+        needs_order = F.expr("block = 0 OR inside > 0 OR before % 2 = 1")
+        plain = lines.join(blocks.where(~needs_order), ["file", "block"], "left_semi")
+        ordered = _with_total_before(lines, "odd", blocks.where(needs_order))
 
     nothing_before = _in_block_before(F.length(F.btrim("text", F.lit("\r")))) == 0
-    ordered = _with_total_before(lines, "odd", blocks.where(needs_order)).withColumn(
-        "is_first", (F.col("block") == 0) & nothing_before
-    )
+    ordered = ordered.withColumn("is_first", (F.col("block") == 0) & nothing_before)
     spans_lines = F.expr("odd = 1 OR odd_before % 2 = 1")
     position = F.row_number().over(Window.partitionBy("file", "record").orderBy("block", "piece"))
     joined = (
@@ -136,13 +140,11 @@ def _join_csv_lines(lines: DataFrame) -> DataFrame:
 
 def _join_json_pieces(pieces: DataFrame) -> DataFrame:
     """An element ends at a closing brace outside any string that leaves only the array open."""
-    pieces = (
-        pieces.withColumn("text", F.concat("text", F.lit("}")))
-        .withColumn("unescaped", F.regexp_replace("text", r"(?s)\\.", ""))
-        .withColumn("quotes", occurrences("unescaped", '"'))
-    )
+    unescaped = F.regexp_replace("text", r"(?s)\\.", "")
+    pieces = pieces.withColumn("text", F.concat("text", F.lit("}")))
+    pieces = materialize(pieces.withColumn("quotes", occurrences(unescaped, '"')), "pieces")
     pieces = _with_total_before(pieces, "quotes", _block_totals(pieces, "quotes"))
-    reopened = F.concat(F.expr("""IF(quotes_before % 2 = 1, '"', '')"""), "unescaped")
+    reopened = F.concat(F.expr("""IF(quotes_before % 2 = 1, '"', '')"""), unescaped)
     pieces = pieces.withColumn("bare", F.regexp_replace(reopened, '"[^"]*+"?', "")).withColumn(
         "depth", F.length(F.translate("bare", "]}", "")) - F.length(F.translate("bare", "[{", ""))
     )

@@ -117,14 +117,21 @@ def test_one_file_can_be_listed_twice(spark, write_file, tmp_path):
     assert [result.records_processed for result in check_feeds(spark, feeds)] == [3, 3, 3]
 
 
-def test_a_large_list_is_read_by_many_tasks(spark, write_file, split_files):
+def test_a_large_list_of_plain_lines(spark, write_file, split_files):
+    path = write_file("large.csv", HEADER + samples.NORTH_LIST.removeprefix(HEADER) * 50)
+    assert_rows(read_price_feed(spark, path, "North", T1), tagged(samples.NORTH_ROWS * 50))
+
+
+def test_records_span_blocks_that_may_move_between_scans(spark, write_file, split_files, configure):
     rng = random.Random(1)
     names = ["plain", 'say "hi"', "two\nlines", "a\r\n\r\nb", '"\n"', "long\n" + "x,1,1,1\n" * 200]
     rows = [(rng.choice(names[:5]), str(n), float(n), n) for n in range(120)]
     rows += [(names[5], "tall", 1.0, 1)] + [("plain", str(n), 2.0, n) for n in range(150)]
     csv.writer(text := io.StringIO()).writerows(rows)
     path = write_file("large.csv", "\n" + HEADER + text.getvalue())
-    assert_rows(read_price_feed(spark, path, "North", T1), tagged(rows))
+    planned = read_price_feed(spark, path, "North", T1)
+    configure({"spark.sql.files.maxPartitionBytes": 900})
+    assert_rows(planned, tagged(rows))
 
 
 def test_a_quote_that_never_closes_does_not_gather_a_large_list(spark, write_file, configure):
