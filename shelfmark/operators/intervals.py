@@ -16,7 +16,7 @@ from shelfmark.operators.skew import key_hash, look_up
 from shelfmark.operators.timeline import Timeline, previous
 from shelfmark.session import materialize
 
-POINTS_PER_TASK = 2_000
+POINTS_PER_GROUP = 500
 
 _ENDLESS = 2**61
 
@@ -139,7 +139,7 @@ def _salted_join(points: DataFrame, spans: DataFrame, cell: list[str]) -> DataFr
     """Deal each cell's points into groups of bounded size and copy its spans to every group."""
     # The random tickets are stored, so that a task that is run again deals the same way.
     points = materialize(points.withColumn("_ticket", F.rand()), "tickets")
-    groups = points.groupBy(*cell).agg(F.ceil(F.count("*") / POINTS_PER_TASK).alias("_groups"))
+    groups = points.groupBy(*cell).agg(F.ceil(F.count("*") / POINTS_PER_GROUP).alias("_groups"))
     groups = materialize(groups, "groups")
     dealt = look_up(points, groups, cell).withColumn("_salt", F.expr("floor(_ticket * _groups)"))
     copied = join_on_keys(spans, groups, cell).selectExpr(

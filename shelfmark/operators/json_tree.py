@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.json_values import json_elements, json_members, json_type, parse_json
-from shelfmark.operators.keyed import with_column_once
+from shelfmark.operators.keyed import stack, with_column_once
 from shelfmark.session import materialize
 
 LEVELS_PER_PLAN = 8
@@ -27,18 +27,21 @@ def json_leaves(rows: DataFrame, column: str, depth: int) -> DataFrame:
     """Replace a column of JSON texts, nested up to `depth`, by one row per scalar in it.
 
     The new columns are the JSON Pointer `path`, the `json_type` and the VARIANT `value`. Each level
-    is one more generator in the same stage, so nothing is shuffled.
+    is one more generator in the same stage, so nothing is shuffled. After every few levels the nodes
+    are stored, and only the arrays and objects among them go on.
     """
     kept = [name for name in rows.columns if name != column]
     nodes = with_column_once(rows, "value", parse_json(column)).where(F.isnotnull("value"))
     nodes = nodes.select(*kept, F.lit("").alias("path"), "value")
-    children = _children()
+    children, is_container = _children(), json_type("value").isin("array", "object")
+    finished = []
     for level in range(depth):
         if level and level % LEVELS_PER_PLAN == 0:
-            stored = materialize(nodes.withColumn("value", F.to_json("value")), "json-levels")
-            nodes = stored.withColumn("value", F.parse_json("value"))
+            stored = materialize(nodes.withColumn("is_open", is_container), "json-levels")
+            finished.append(stored.where("NOT is_open").drop("is_open"))
+            nodes = stored.where("is_open")
         nodes = nodes.select(*kept, F.inline(children))
-    return nodes.withColumn("json_type", json_type("value"))
+    return stack(nodes, *finished).withColumn("json_type", json_type("value"))
 
 
 def _children() -> Column:

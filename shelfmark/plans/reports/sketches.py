@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.times import month_start, week_start
 from shelfmark.functions.values import all_of, usable_price
+from shelfmark.operators.keyed import stack
 from shelfmark.operators.versions import identified
-from shelfmark.plans.reports.summary import add_up, price_addends
+from shelfmark.plans.reports.summary import with_totals
 from shelfmark.schemas import PRODUCT_KEY
 from shelfmark.sources.warehouse import Warehouse, read_table
 
@@ -39,11 +40,11 @@ def estimate_report_counts(products: DataFrame, prices: DataFrame) -> DataFrame:
     totals = products.agg(
         *(F.hll_sketch_estimate(distinct_sketch(name)).alias(m) for m, name in counted.items())
     )
-    skus = F.hll_sketch_estimate(distinct_sketch("sku")).alias("skus")
-    report = add_up(
-        totals.unpivot([], list(counted), "metric", "value"),
-        price_addends(prices.groupBy("distributor").agg(skus)),
+    per_distributor = prices.groupBy(F.col("distributor").alias("group_key")).agg(
+        F.lit("price_records_per_distributor").alias("metric"),
+        F.hll_sketch_estimate(distinct_sketch("sku")).alias("value"),
     )
+    report = with_totals(stack(totals.unpivot([], list(counted), "metric", "value"), per_distributor))
     return report.withColumnRenamed("value", "estimate")
 
 

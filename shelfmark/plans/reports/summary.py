@@ -28,68 +28,72 @@ BREAKDOWNS = (
     "product_records_per_manufacturer",
 )
 
+# The metrics that are counted from rows. The other four totals follow from the breakdowns.
+COUNTED = ("unique_product_records", *BREAKDOWNS)
+MENTION = ("counted", "group_key", "member")
 
-def summarize(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """The eight statistics. Each table is scanned once and reduced before it is shuffled.
 
-    Distinct counts skip nulls and count a SKU once, however many manufacturers use it. The counts
-    per category and manufacturer are of rows with a SKU, and null is a group like any other.
+def mentions(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row for each table row and each metric that it counts for, given by its index in `COUNTED`.
+
+    `member` is the SKU where distinct SKUs are counted, and null where rows with a SKU are.
     """
-    by_facet = products.groupingSets(
-        [["sku"], ["manufacturer"], ["category"]], "sku", "manufacturer", "category"
-    ).agg(
-        F.count("sku").alias("rows"),
-        (F.grouping("manufacturer") == 0).alias("is_manufacturer"),
-        (F.grouping("category") == 0).alias("is_category"),
-    )
-    from_products = _addends(
-        by_facet,
-        _total("unique_product_records", F.isnotnull("sku")),
-        _total("unique_manufacturers", F.isnotnull("manufacturer")),
-        _total("unique_categories", F.isnotnull("category")),
-        F.when(F.col("is_category"), _group("product_records_per_category", "category", "rows")),
-        F.when(
-            F.col("is_manufacturer"),
-            _group("product_records_per_manufacturer", "manufacturer", "rows"),
-        ),
-    )
-    by_distributor = prices.groupBy("distributor").agg(F.count_distinct("sku").alias("skus"))
-    return add_up(from_products, price_addends(by_distributor))
+    nothing = F.lit(None).cast("string")
 
+    def mention(metric: str, group_key: Column = nothing, member: Column = nothing) -> Column:
+        values = (F.lit(COUNTED.index(metric)), group_key, member)
+        return F.struct(*(value.alias(name) for name, value in zip(MENTION, values)))
 
-def price_addends(by_distributor: DataFrame) -> DataFrame:
-    """What each distributor's number of distinct `skus` adds to the three price metrics."""
-    return _addends(
-        by_distributor,
-        _total("unique_price_records", F.when(F.isnotnull("distributor"), F.col("skus"))),
-        _total("unique_distributors", F.isnotnull("distributor")),
-        _group("price_records_per_distributor", "distributor", "skus"),
+    sku, has_sku = F.col("sku"), F.isnotnull("sku").alias("has_sku")
+    of_product = F.array(
+        mention("unique_product_records", member=sku),
+        mention("product_records_per_category", F.col("category")),
+        mention("product_records_per_manufacturer", F.col("manufacturer")),
     )
+    of_price = F.array(mention("price_records_per_distributor", F.col("distributor"), sku))
+    return stack(products.select(F.inline(of_product), has_sku), prices.select(F.inline(of_price), has_sku))
 
 
-def add_up(*addends: DataFrame) -> DataFrame:
-    """Sum rows of the report's form. A total that nothing adds to is 0."""
-    zeros = ({"metric": name, "value": 0} for name in TOTALS)
-    rows = stack(local_rows(addends[0].sparkSession, zeros, REPORT).coalesce(1), *addends)
-    return rows.groupBy("metric", "group_key").agg(F.sum("value").alias("value"))
+def metric_name() -> Column:
+    return F.get(F.lit(list(COUNTED)), "counted").alias("metric")
 
 
-def _total(metric: str, value: Column) -> Column:
-    return _addend(metric, F.lit(None).cast("string"), value)
-
+def summarize(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """The eight statistics. Each table is scanned once and reduced before it is shuffled.
 
-def _group(metric: str, key: str, value: str) -> Column:
-    return _addend(metric, F.col(key), F.col(value))
+    Distinct counts skip nulls and count a SKU once, however many manufacturers use it. The counts
+    per category and manufacturer are of rows with a SKU, and null is a group like any other.
+    """
+    counts = (
+        mentions(products, prices)
+        .groupBy(*MENTION)
+        .agg(F.count_if("has_sku").alias("rows"))
+        .groupBy("counted", "group_key")
+        .agg(F.expr("sum(IF(member IS NULL, rows, 1)) AS value"))
+    )
+    return with_totals(counts.select(metric_name(), "group_key", "value"))
 
 
-def _addend(metric: str, key: Column, value: Column) -> Column:
-    return F.struct(
-        F.lit(metric).alias("metric"), key.alias("group_key"), value.cast("long").alias("value")
-    )
+def with_totals(counts: DataFrame) -> DataFrame:
+    """Complete report rows by the totals that follow from their named groups. A missing total is 0."""
 
+    def adds_to(total: str, breakdown: str, amount: Column) -> Column:
+        addend = F.struct(F.lit(total), F.lit(None), amount).cast(REPORT)
+        return F.when((F.col("metric") == breakdown) & F.isnotnull("group_key"), addend)
 
-def _addends(groups: DataFrame, *addends: Column) -> DataFrame:
-    return groups.select(F.inline(F.array(*addends))).where(F.isnotnull("metric"))
+    addends = F.array(
+        F.struct(*REPORT.names),
+        adds_to("unique_categories", "product_records_per_category", F.lit(1)),
+        adds_to("unique_manufacturers", "product_records_per_manufacturer", F.lit(1)),
+        adds_to("unique_distributors", "price_records_per_distributor", F.lit(1)),
+        adds_to("unique_price_records", "price_records_per_distributor", F.col("value")),
+    )
+    zeros = local_rows(counts.sparkSession, ({"metric": name, "value": 0} for name in TOTALS), REPORT)
+    return (
+        stack(zeros, counts.select(F.inline(addends)).where(F.isnotnull("metric")))
+        .groupBy("metric", "group_key")
+        .agg(F.sum("value").alias("value"))
+    )
 
 
 def publish_report(warehouse: Warehouse, report: DataFrame) -> DataFrame:

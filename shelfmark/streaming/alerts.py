@@ -15,15 +15,9 @@ from shelfmark.schemas import DATE, DOUBLE, LONG, OFFER_KEY, PRODUCT_KEY, TEXT,
 from shelfmark.session import materialize
 from shelfmark.sources.tables import Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import (
-    StreamJob,
-    batch_note,
-    has_batch,
-    replay,
-    run_of_batch,
-    time_span,
-    unseen_rows,
-)
+from shelfmark.streaming.job import StreamJob, batch_note, has_batch, run_of_batch
+from shelfmark.streaming.repeats import time_span, unseen_rows
+from shelfmark.streaming.replay import replay
 
 ALERTS = columns(
     manufacturer=TEXT,

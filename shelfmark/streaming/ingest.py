@@ -13,7 +13,8 @@ from shelfmark.plans.loads.quarantine import screened_prices
 from shelfmark.schemas import LONG, PRODUCT_KEY, PRODUCTS, columns
 from shelfmark.sources.tables import APPEND, KeyedTable
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import StreamJob, batch_note, drain, has_batch, replay
+from shelfmark.streaming.job import StreamJob, batch_note, drain, has_batch
+from shelfmark.streaming.replay import replay
 
 
 class PriceIngest(StreamJob):
@@ -66,9 +67,9 @@ class ProductUpsert(StreamJob):
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inbox's price lines through `PriceIngest` and return the accepted rows."""
     job = partial(PriceIngest, files=read_table(spark, data_dir, "feed_files"))
-    return replay(job, read_table(spark, data_dir, "price_lines"))
+    return replay(job, read_table(spark, data_dir, "price_lines"), order="line_id")
 
 
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inbox's product records through `ProductUpsert` and return the latest states."""
-    return replay(ProductUpsert, read_table(spark, data_dir, "product_records"))
+    return replay(ProductUpsert, read_table(spark, data_dir, "product_records"), order="record_id")

@@ -1,17 +1,12 @@
-"""What the streaming jobs share: exactly-once batches, state, and replaying stored tables."""
+"""What the streaming jobs share: a checkpoint, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.functions.times import instant
-from shelfmark.operators.keyed import stack
-from shelfmark.session import scratch_folder
-from shelfmark.sources.files import Files
 from shelfmark.sources.tables import Run, Table
 
 # State can outgrow the heap, so it goes to RocksDB unless the session has chosen otherwise.
@@ -78,55 +73,6 @@ def drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def track_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The keys of each batch, in update mode, with `is_new` for those that no earlier batch had.
-
-    Unlike a streaming `dropDuplicates`, this aggregates before the shuffle, so a flood of copies
-    doesn't land in one task. In a stream, `current_timestamp` is the batch's own lasting stamp.
-    """
-    stamped = stream.withColumn("_arrived", F.current_timestamp())
-    is_new = (F.min("_arrived") == F.max("_arrived")).alias("is_new")
-    return stamped.groupBy(*keys).agg(is_new, *aggregates)
-
-
-def time_span(batch: DataFrame) -> Column:
-    """The condition that `updated_on` lies within a batch's times, in a form that prunes files."""
-    first, last = batch.agg(F.min("updated_on"), F.max("updated_on")).first()
-    return F.col("updated_on").between(instant(first), instant(last)) if first else F.lit(False)
-
-
-def unseen_rows(rows: DataFrame, table: Table, span: Column) -> DataFrame:
-    """The distinct rows that a table lacks. Only its rows within the `span` can equal any of them."""
-    both = stack(rows, table.read().where(span).withColumn("_stored", F.lit(True)))
-    copies = both.groupBy(*table.schema.names).agg(F.count("_stored").alias("_stored"))
-    return copies.where("_stored = 0")
-
-
-def replay(open_job: Callable[[SparkSession, str], StreamJob], *tables: DataFrame, waves: int = 3):
-    """Send stored tables through a job in several waves, and return the job's result.
-
-    Rows are dealt to the waves regardless of their times, so many arrive late. The job is stopped
-    after each wave and opened again from its location.
-    """
-    spark = tables[0].sparkSession
-    files, folder = Files(spark), scratch_folder(spark, "replay")
-    inboxes = [files.make_temporary(folder, f"inbox-{number}") for number in range(len(tables))]
-    for table, inbox in zip(tables, inboxes):
-        dealt = table.withColumn("wave", F.monotonically_increasing_id() % waves)
-        dealt.write.partitionBy("wave").parquet(f"{inbox}-waiting")
-
-    for wave in range(waves):
-        for inbox in inboxes:
-            if files.exists(waiting := f"{inbox}-waiting/wave={wave}"):
-                files.move(waiting, f"{inbox}/wave-{wave}")
-        streams = (
-            spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-            for table, inbox in zip(tables, inboxes)
-        )
-        open_job(spark, f"{folder}/job").start(*streams).awaitTermination()
-    return open_job(spark, f"{folder}/job").result()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Supply the settings that the session lacks. A query keeps those it was started with."""

@@ -12,7 +12,8 @@ from shelfmark.operators.versions import OFFER_VALUES, offer_versions
 from shelfmark.schemas import DOUBLE, FLAG, LONG, OFFER_KEY, PRICES, TEXT, TIME, columns
 from shelfmark.sources.tables import APPEND, MERGE, REPLACE, HistoryTable, Run, Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import StreamJob, batch_note, has_batch, replay, run_of_batch
+from shelfmark.streaming.job import StreamJob, batch_note, has_batch, run_of_batch
+from shelfmark.streaming.replay import replay
 
 CONFIRMED_HISTORY = columns(
     manufacturer=TEXT,

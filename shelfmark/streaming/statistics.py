@@ -6,27 +6,19 @@ from pyspark.sql import functions as F
 from shelfmark.functions.times import week_start
 from shelfmark.functions.values import usable_price
 from shelfmark.operators.keyed import stack
-from shelfmark.plans.reports.summary import REPORT, add_up
+from shelfmark.plans.reports.summary import COUNTED, MENTION, REPORT, mentions, metric_name, with_totals
 from shelfmark.schemas import DATE, DOUBLE, LONG, PRICES, TEXT, columns
 from shelfmark.sources.tables import Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import (
-    StreamJob,
-    batch_note,
-    drain,
-    has_batch,
-    replay,
-    run_of_batch,
-    time_span,
-    track_arrivals,
-    unseen_rows,
-)
+from shelfmark.streaming.job import StreamJob, batch_note, drain, has_batch, run_of_batch
+from shelfmark.streaming.repeats import time_span, track_arrivals, unseen_rows
+from shelfmark.streaming.replay import replay
 
 
 class LiveReport(StreamJob):
     """The summary report over streams of raw products and raw prices.
 
-    The state remembers every counted value. A batch adds the values that are new to the distinct
+    The state remembers every counted SKU. A batch adds the SKUs that are new to the distinct
     counts, and brings the running totals of the row counts that it has raised.
     """
 
@@ -37,42 +29,28 @@ class LiveReport(StreamJob):
         self.report = Table(spark, f"{location}/summary_report", REPORT)
 
     def transform(self, products: DataFrame, prices: DataFrame) -> DataFrame:
-        from_products = products.selectExpr(
-            "stack(3, 'sku', sku, 'manufacturer', manufacturer, 'category', category) AS (facet, member)",
-            "sku IS NOT NULL AS has_sku",
-        )
-        from_prices = prices.selectExpr(
-            "stack(2, 'offered_sku', sku, 'distributor', distributor) AS (facet, member)", "distributor"
-        )
-        rows = F.count_if("has_sku").alias("rows")
-        return track_arrivals(stack(from_products, from_prices), ["facet", "distributor", "member"], rows)
+        return track_arrivals(mentions(products, prices), MENTION, F.count_if("has_sku").alias("rows"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.report, batch_id):
             drain(batch)
             return
-        updates = (
-            batch.withColumn("new", F.expr("BIGINT(is_new AND member IS NOT NULL)"))
-            .selectExpr(
-                """stack(8,
-                    facet = 'sku', 'unique_product_records', NULL, new, 0L,
-                    facet = 'manufacturer', 'unique_manufacturers', NULL, new, 0L,
-                    facet = 'category', 'unique_categories', NULL, new, 0L,
-                    facet = 'offered_sku' AND distributor IS NOT NULL, 'unique_price_records', NULL, new, 0L,
-                    facet = 'distributor', 'unique_distributors', NULL, new, 0L,
-                    facet = 'category', 'product_records_per_category', member, 0L, rows,
-                    facet = 'offered_sku', 'price_records_per_distributor', distributor, new, 0L,
-                    facet = 'manufacturer', 'product_records_per_manufacturer', member, 0L, rows
-                ) AS (applies, metric, group_key, added, value)"""
-            )
-            .where("applies")
+        updates = batch.select(
+            metric_name(),
+            "group_key",
+            F.expr("IF(member IS NULL, rows, 0) AS value"),
+            F.expr("is_new AND member IS NOT NULL AS is_added"),
+        )
+        counts = (
+            stack(self.report.read().where(F.col("metric").isin(*COUNTED)), updates)
+            .groupBy("metric", "group_key")
+            .agg((F.max("value") + F.count_if("is_added")).alias("value"))
         )
-        report = stack(self.report.read(), updates).groupBy("metric", "group_key")
-        value = (F.max("value") + F.zeroifnull(F.sum("added"))).alias("value")
-        self.report.replace(report.agg(value), batch_note(batch_id))
+        self.report.replace(with_totals(counts), batch_note(batch_id))
 
     def result(self) -> DataFrame:
-        return add_up(self.report.read())
+        stored = self.report.read()
+        return stored if self.report.runs() else with_totals(stored)
 
 
 class WeeklyPriceStats(StreamJob):

@@ -90,7 +90,7 @@ def test_rows_are_repeated_in_chunks(spark, monkeypatch):
 
 @pytest.mark.parametrize("salted", [False, True])
 def test_points_meet_spans_of_every_length(spark, monkeypatch, salted):
-    monkeypatch.setattr(intervals, "POINTS_PER_TASK", 5)
+    monkeypatch.setattr(intervals, "POINTS_PER_GROUP", 5)
     rng = random.Random(1)
     points = [(rng.choice(["a", None]), rng.randrange(-300, 300)) for _ in range(200)] + [("a", 0)] * 30
     spans = [

@@ -56,7 +56,7 @@ def job_and_tables(spark, data_dir, name):
         "stream_unpriced_products",
     ],
 )
-def test_a_crash_after_the_first_write_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_rows_in_any_order_and_a_crash_after_the_first_write(spark, awkward_dir, tmp_path, monkeypatch, name):
     open_job, tables = job_and_tables(spark, awkward_dir, name)
     inboxes = [Inbox(spark, tmp_path / f"in-{n}", table.schema) for n, table in enumerate(tables)]
     halves = [table.randomSplit([0.5, 0.5], seed=1) for table in tables]
