@@ -14,7 +14,7 @@ from shelfmark.operators.versions import chain_versions, offer_changes, offer_ve
 from shelfmark.plans.history.checks import unlisted_offers
 from shelfmark.schemas import DATE, OFFER_KEY, TEXT, columns
 from shelfmark.session import local_rows
-from shelfmark.sources.files import literal_path
+from shelfmark.sources.files import Files, literal_path
 from shelfmark.sources.tables import MERGE, HistoryTable, Run
 from shelfmark.sources.warehouse import Warehouse, read_table
 
@@ -82,7 +82,7 @@ class Archive:
         """The archived rows with their `closed_month`."""
         spark, moves = self.history.spark, self.history.notes("archived")
         schema = columns(self.history.schema, closed_month=DATE)
-        if not moves:
+        if not moves or not Files(spark).exists(self.location):
             return local_rows(spark, [], schema)
         stored = spark.read.schema(columns(schema, move=TEXT)).parquet(literal_path(self.location))
         return stored.where(F.col("move").isin(moves)).drop("move")

@@ -62,6 +62,10 @@ class Feed:
     run_id: int | str | None = None
     json_lines: bool | None = None
 
+    def __post_init__(self):
+        if self.kind not in (PRODUCT_FEED, PRICE_FEED):
+            raise ValueError(f"A feed holds {PRODUCT_FEED!r} or {PRICE_FEED!r}, not {self.kind!r}.")
+
 
 @dataclass(frozen=True)
 class FeedRows:

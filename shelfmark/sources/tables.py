@@ -10,10 +10,12 @@ retention job may expire.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import chain
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +29,15 @@ from shelfmark.sources.files import Files, literal_path
 
 APPEND, REPLACE, MERGE = "append", "replace", "merge"
 
+# Executors read the markers when there are more unread ones than this.
+MARKERS_READ_SINGLY = 64
+
+_RUN_FOLDER = re.compile(r"data-[0-9a-f]{32}(/[^/]+)?$")
+
 
 @dataclass(frozen=True)
 class Run:
-    """One published change. `scope` lists the scope values that it rewrote; None means all."""
+    """One published change. `scope` lists the scope values that it concerns; None means all."""
 
     mode: str
     folders: list[str]
@@ -38,6 +45,22 @@ class Run:
     note: dict = field(default_factory=dict)
 
 
+def _layers(
+    runs: list[Run], hiding_modes: set[str], scope: Collection | None = None
+) -> dict[frozenset, list[str]]:
+    """The folders worth reading, grouped by the scope values that later runs have rewritten."""
+    layers, hidden = {}, frozenset()
+    for run in reversed(runs):
+        limits = [set(values) for values in (run.scope, scope) if values is not None]
+        if not limits or set.intersection(*limits) - hidden:
+            layers.setdefault(hidden, []).extend(run.folders)
+        if run.mode in hiding_modes:
+            if run.scope is None:
+                break
+            hidden |= set(run.scope)
+    return layers
+
+
 class Table:
     """A table that is appended to or replaced.
 
@@ -61,6 +84,11 @@ class Table:
 
     def runs(self) -> list[Run]:
         """All published changes, oldest first."""
+        if self._files.exists(self._marker(len(self._runs) + MARKERS_READ_SINGLY)):
+            markers = self.spark.read.text(f"{literal_path(self.location)}/_runs/*.json")
+            texts = dict(markers.select("_metadata.file_name", "value").collect())
+            while text := texts.get(self._marker(len(self._runs)).rpartition("/")[2]):
+                self._runs.append(Run(**json.loads(text)))
         while self._files.exists(marker := self._marker(len(self._runs))):
             self._runs.append(Run(**json.loads(self._files.read(marker))))
         return list(self._runs)
@@ -77,10 +105,7 @@ class Table:
         if self.notes("schema"):
             return self
         if isinstance(seed, Table):
-            inherited = [
-                replace(run, folders=[self._files.absolute(p) for p in seed.paths(run)], note={})
-                for run in seed.runs()
-            ]
+            inherited = [seed._as_seen_from_outside(run) for run in seed.runs() if "schema" not in run.note]
         else:
             inherited = [Run(APPEND, [self._files.absolute(seed)])] if seed else []
         for run in inherited[len(self.runs()) :]:
@@ -90,7 +115,7 @@ class Table:
 
     def read(self, scope: Collection | None = None) -> DataFrame:
         """The published rows, or those with the given values of the scope column."""
-        return self._read({REPLACE}, scope)
+        return self._read(self.runs(), {REPLACE}, scope)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         self.publish(Run(APPEND, self.write(self._conform(rows)), note=note or {}))
@@ -124,18 +149,18 @@ class Table:
     def scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """The rows in some folders, published or not."""
         schema = schema or self.schema
-        if not folders:
+        written = [literal_path(self.path(folder)) for folder in folders if _RUN_FOLDER.search(folder)]
+        # A seed may keep some of its columns in folder names, so it needs a scan of its own.
+        seeds = [[literal_path(folder)] for folder in folders if not _RUN_FOLDER.search(folder)]
+        scans = [self.spark.read.schema(schema).parquet(*paths) for paths in (written, *seeds) if paths]
+        if not scans:
             return local_rows(self.spark, [], schema)
-        paths = [literal_path(self.path(folder)) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return reduce(DataFrame.unionByName, scans).select(*schema.names)
 
     def path(self, folder: str) -> str:
         """Where a folder lies. The table's own folders are relative, so that it can be moved."""
         return f"{self.location}/{folder}" if folder.startswith("data-") else folder
 
-    def paths(self, run: Run) -> list[str]:
-        return [self.path(folder) for folder in run.folders]
-
     def obsolete_folders(self) -> list[str]:
         """The folders that hold no published row any more. Ask while no write is under way."""
         live = set(self.live_folders())
@@ -148,7 +173,10 @@ class Table:
         return [self.path(folder) for folder in obsolete]
 
     def live_folders(self) -> list[str]:
-        return [folder for folders in self._layers({REPLACE}).values() for folder in folders]
+        return list(chain(*_layers(self.runs(), {REPLACE}).values()))
+
+    def _as_seen_from_outside(self, run: Run) -> Run:
+        return replace(run, folders=[self._files.absolute(self.path(folder)) for folder in run.folders])
 
     def _marker(self, number: int) -> str:
         return f"{self.location}/_runs/{number:08d}.json"
@@ -157,30 +185,15 @@ class Table:
         """Bind columns by name. Unlike `DataFrame.to` alone, this rejects a missing column."""
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _layers(
-        self, hiding_modes: set[str], scope: Collection | None = None
-    ) -> dict[frozenset, list[str]]:
-        """The folders worth reading, grouped by the scope values that later runs have rewritten."""
-        layers: dict[frozenset, list[str]] = {}
-        hidden = frozenset()
-        for run in reversed(self.runs()):
-            limits = [set(values) for values in (run.scope, scope) if values is not None]
-            if not limits or set.intersection(*limits) - hidden:
-                layers.setdefault(hidden, []).extend(run.folders)
-            if run.mode in hiding_modes:
-                if run.scope is None:
-                    break
-                hidden |= set(run.scope)
-        return layers
-
     def _read(
         self,
+        runs: list[Run],
         hiding_modes: set[str],
         scope: Collection | None,
         wanted: Callable[[str], bool] = bool,
     ) -> DataFrame:
         scans = []
-        for hidden, folders in self._layers(hiding_modes, scope).items():
+        for hidden, folders in _layers(runs, hiding_modes, scope).items():
             if folders := list(filter(wanted, folders)):
                 rows = self.scan(folders)
                 scans.append(rows.where(~among(self.scope_column, hidden)) if hidden else rows)
@@ -196,23 +209,31 @@ class HistoryTable(Table):
     """
 
     def current(self, scope: Collection | None = None) -> DataFrame:
-        return self._read({REPLACE, MERGE}, scope, self._may_be_current).where("is_current")
+        return self._current(self.runs(), scope)
 
     def closed(self, scope: Collection | None = None) -> DataFrame:
-        return self._read({REPLACE}, scope, self._may_be_closed).where("NOT is_current")
+        return self._closed(self.runs(), scope)
 
     def read(self, scope: Collection | None = None) -> DataFrame:
-        if all(run.mode != MERGE for run in self.runs()):
-            return super().read(scope)
-        return self.current(scope).unionByName(self.closed(scope))
+        runs = self.runs()
+        if all(run.mode != MERGE for run in runs):
+            return self._read(runs, {REPLACE}, scope)
+        return self._current(runs, scope).unionByName(self._closed(runs, scope))
 
     def write(self, rows: DataFrame, partition_by: str = "state") -> list[str]:
         state = F.when(F.col("is_current"), "current").otherwise("closed")
         return super().write(rows.withColumn(partition_by, state), partition_by)
 
     def live_folders(self) -> list[str]:
-        current = [f for folders in self._layers({REPLACE, MERGE}).values() for f in folders]
-        return current + list(filter(self._may_be_closed, super().live_folders()))
+        runs = self.runs()
+        closed = filter(self._may_be_closed, chain(*_layers(runs, {REPLACE}).values()))
+        return list(dict.fromkeys(chain(closed, *_layers(runs, {REPLACE, MERGE}).values())))
+
+    def _current(self, runs: list[Run], scope: Collection | None) -> DataFrame:
+        return self._read(runs, {REPLACE, MERGE}, scope, self._may_be_current).where("is_current")
+
+    def _closed(self, runs: list[Run], scope: Collection | None) -> DataFrame:
+        return self._read(runs, {REPLACE}, scope, self._may_be_closed).where("NOT is_current")
 
     @staticmethod
     def _may_be_current(folder: str) -> bool:

@@ -18,7 +18,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None, seed: str | None = None):
         self.spark = spark
-        self.location = (location or scratch_folder(spark, "warehouse")).rstrip("/")
+        self.location = str(location or scratch_folder(spark, "warehouse")).rstrip("/")
         self.seed = seed
         self._tables: dict[str, Table] = {}
 
@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     if isinstance(found, Table):
         return found.read()
-    return spark.read.schema(TABLES[name]).parquet(literal_path(found))
+    return spark.read.schema(TABLES[name]).parquet(literal_path(found)).select(*TABLES[name].names)
 
 
 def _find_table(spark: SparkSession, data_dir: str, name: str) -> Table | str | None:

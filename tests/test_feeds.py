@@ -44,6 +44,12 @@ def test_json_lines_in_compressed_parts(spark, write_file, tmp_path):
     assert_rows(read_product_feed(spark, str(tmp_path / "feed")), samples.PRODUCT_ROWS)
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark, write_file):
+    record = '{"Title": "First", ' + json.dumps(product_record(title="Last"))[1:]
+    for name, text in {"lines.json": record, "array.json": f"[{record}]"}.items():
+        assert_rows(read_product_feed(spark, write_file(name, text)).select("title"), [("Last",)])
+
+
 def test_which_product_files_load(spark, write_file):
     good = product_feed(product_record())
     expected = {

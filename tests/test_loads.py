@@ -131,6 +131,12 @@ def test_restarts_go_past_failed_files_and_append_once(spark, warehouse, price_l
     assert len(errors) == 1 and "malformed" in errors[0]
 
 
+def test_a_copy_of_a_warehouse_knows_which_files_are_loaded(spark, warehouse, price_list):
+    feeds = [price_list(1, "a,1,1,1")]
+    append_prices(warehouse, feeds)
+    assert append_prices(Warehouse(spark, seed=warehouse.location), feeds) == []
+
+
 def test_file_ids_must_differ(warehouse, price_list):
     with pytest.raises(ValueError, match="file_id"):
         append_prices(warehouse, [price_list(1, ""), price_list(1, "")])

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from shelfmark import Warehouse, read_table
 from shelfmark.schemas import FLAG, LONG, TABLES, TEXT, columns
 from shelfmark.session import materialize, scratch_folder
-from shelfmark.sources.tables import MERGE, HistoryTable, KeyedTable, Run, Table
+from shelfmark.sources.tables import MARKERS_READ_SINGLY, MERGE, HistoryTable, KeyedTable, Run, Table
 from tests.samples import T1
 from tests.support import assert_rows, frame, write_tables
 
@@ -82,6 +82,13 @@ def test_upserts_win_in_order_and_are_folded(spark, tmp_path):
     assert_rows(keyed.read(), [("a", 3), ("b", 0), (None, None)])
 
 
+def test_many_markers_are_read_in_order(table):
+    numbers = list(range(MARKERS_READ_SINGLY + 5))
+    for number in numbers:
+        table.publish(Run(MERGE, [], note={"number": number}))
+    assert reopened(table).notes("number") == numbers
+
+
 def test_a_second_writer_cannot_take_the_same_run_number(table, monkeypatch):
     rival = reopened(table)
     seen = rival.runs()
@@ -119,6 +126,16 @@ def test_a_seed_is_neither_copied_nor_changed(spark, tmp_path):
     assert Warehouse(spark, first.location, seed=data_dir).read("raw_prices").count() == 2
 
 
+def test_a_partitioned_seed_keeps_its_partition_columns(spark, tmp_path):
+    rows = [("Acme", "A-1", 1.0, 1, distributor, T1) for distributor in ("North", "007")]
+    prices = frame(spark, "raw_prices", rows)
+    prices.write.partitionBy("distributor").parquet(f"{tmp_path}/raw_prices.parquet")
+    assert_rows(read_table(spark, str(tmp_path), "raw_prices"), rows)
+    table = Warehouse(spark, seed=str(tmp_path)).table("raw_prices")
+    table.append(prices)
+    assert_rows(table.read(), rows * 2)
+
+
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
     warehouse.table("raw_prices").append(frame(spark, "raw_prices", [("a", "b", 1.0, 1, "c", T1)]))
     copy = shutil.copytree(warehouse.location, tmp_path / "elsewhere")
