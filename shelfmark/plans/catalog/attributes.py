@@ -87,7 +87,7 @@ def harmonised_attributes(product_history: DataFrame) -> DataFrame:
         .agg(F.mode("source_unit", deterministic=True).alias("unit"))
     )
     sizes = {unit: float(size) for units in UNITS.values() for unit, size in units.items()}
-    factor = _look_up(sizes, F.col("source_unit")) / _look_up(sizes, F.col("unit"))
+    factor = _mapped(sizes, F.col("source_unit")) / _mapped(sizes, F.col("unit"))
     return join_on_keys(attributes, usual, family, "left").select(
         *PRODUCT_KEY,
         "category",
@@ -113,23 +113,26 @@ def _pairs_as_objects(details: Column) -> Column:
     return F.coalesce(F.when(details.startswith("["), bind(pairs, rewrite)), details)
 
 
-def _look_up(table: dict, key: Column) -> Column:
+def _mapped(table: dict, key: Column) -> Column:
+    """The value of a key in one of this module's tables, or null."""
     entries = ", ".join(f"{name!r}, {value!r}" for name, value in table.items())
     kind = "string" if isinstance(next(iter(table.values())), str) else "double"
     return F.try_element_at(F.expr(f"map({entries})").cast(f"map<string,{kind}>"), key)
 
 
 def _with_name_and_unit(leaves: DataFrame) -> DataFrame:
+    """Split each flattened value into a common `attribute` name, an `amount` and its stored unit."""
     dimensions = {unit: dimension for dimension, units in UNITS.items() for unit in units}
     units = {unit: unit for unit in dimensions} | UNIT_SPELLINGS
     suffix = rf"_({'|'.join(units)})(?=/|\z)"
 
+    # '/Box/0/weightGrams' becomes 'box/weight_grams'.
     without_indexes = F.regexp_replace("path", r"/\d+(?=/|\z)", "")
     separated = F.regexp_replace(without_indexes, r"(?<=\p{Ll})(?=\p{Lu})|(?:~[01]|[^\p{L}\p{N}/])+", "_")
     named = leaves.withColumns(
         {
             "name": F.lower(F.regexp_replace(separated, r"\A/_?|(?<=/)_|_(?=/|\z)", "")),
-            "value_unit": _look_up(units, F.regexp_extract(F.lower("text_value"), _MEASUREMENT, 2)),
+            "value_unit": _mapped(units, F.regexp_extract(F.lower("text_value"), _MEASUREMENT, 2)),
         }
     )
     written = F.translate(F.regexp_extract(F.lower("text_value"), _MEASUREMENT, 1), ",", ".")
@@ -138,18 +141,18 @@ def _with_name_and_unit(leaves: DataFrame) -> DataFrame:
             "amount": F.coalesce(
                 "number_value", F.when(F.isnotnull("value_unit"), written.try_cast("double"))
             ),
-            "suffix_unit": _look_up(units, F.regexp_extract("name", suffix, 1)),
-            "name_unit": _look_up(UNIT_SPELLINGS, F.col("name")),
+            "suffix_unit": _mapped(units, F.regexp_extract("name", suffix, 1)),
+            "name_unit": _mapped(UNIT_SPELLINGS, F.col("name")),
         }
     )
     has_amount = F.isnotnull("amount")
     unit = F.when(has_amount, F.coalesce("value_unit", "suffix_unit", "name_unit"))
     bare_name = F.when(
         has_amount,
-        F.coalesce(_look_up(dimensions, F.col("name_unit")), F.regexp_replace("name", suffix, "")),
+        F.coalesce(_mapped(dimensions, F.col("name_unit")), F.regexp_replace("name", suffix, "")),
     ).otherwise(F.col("name"))
     steps = F.transform(
-        F.split(bare_name, "/"), lambda step: F.coalesce(_look_up(NAME_SPELLINGS, step), step)
+        F.split(bare_name, "/"), lambda step: F.coalesce(_mapped(NAME_SPELLINGS, step), step)
     )
     return measured.select(
         *PRODUCT_KEY,
@@ -157,7 +160,7 @@ def _with_name_and_unit(leaves: DataFrame) -> DataFrame:
         F.lower(F.trim("category")).alias("shelf"),
         F.when(F.col("name") == "", "note").otherwise(F.array_join(steps, ".")).alias("attribute"),
         "amount",
-        _look_up(dimensions, unit).alias("dimension"),
+        _mapped(dimensions, unit).alias("dimension"),
         F.col("path").alias("source_name"),
         F.coalesce("text_value", F.col("number_value").cast("string")).alias("source_value"),
         unit.alias("source_unit"),

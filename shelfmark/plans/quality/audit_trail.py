@@ -16,7 +16,10 @@ MOMENT = ["table_name", "changed_at"]
 
 
 def weekly_health(audit_log: DataFrame) -> DataFrame:
-    """Loads, failures, volume and the durations of the successful loads, per table and week."""
+    """Loads, failures, volume and the durations of the successful loads, per table and week.
+
+    The median is exact: a group has one row per load of one week, however large the loads are.
+    """
     failed = F.col("status") == ERROR
     duration = seconds_between("start_time", "end_time").cast("double")
     seconds = F.when(F.col("status") == SUCCESS, duration)

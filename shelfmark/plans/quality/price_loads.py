@@ -77,6 +77,7 @@ def _loads_with_equal_sums(prices: DataFrame, seed: int) -> DataFrame:
 
 
 def _unequal_rows(prices: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The rows that a suspect holds more or less often than the load it seems to repeat."""
     sides = suspects.selectExpr(
         "distributor",
         "updated_on AS suspect",

@@ -13,15 +13,15 @@ from shelfmark.sources.files import Files
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the settings that the jobs are tuned for; any other session works too."""
+    """The active session, or a new one with helpful settings. The jobs run in any other too."""
+    active = SparkSession.getActiveSession()
+    if active and not conf:
+        return active
     settings = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "1000",
-        "spark.sql.session.timeZone": "UTC",
         "spark.sql.variant.allowDuplicateKeys": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         **(conf or {}),
     }

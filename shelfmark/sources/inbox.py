@@ -41,7 +41,7 @@ def land_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
         elif file.delivered and name not in with_records:
             files.write(f"{path}/empty.json", "[]\n")
         feeds.append(
-            Feed(file.feed, path, file.distributor, file.load_ts, file.file_id, file.run_id, True)
+            Feed(file.feed, path, file.distributor, file.load_ts, file.file_id, file.run_id, json_lines=True)
         )
     return feeds
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.times import instant, week_start
 from shelfmark.functions.values import usable_price
-from shelfmark.operators.keyed import join_on_keys, stack
+from shelfmark.operators.keyed import stack
 from shelfmark.operators.skew import look_up
 from shelfmark.operators.versions import current_offers, identified
 from shelfmark.schemas import DATE, DOUBLE, LONG, OFFER_KEY, PRODUCT_KEY, TEXT, TIME, columns
@@ -95,7 +95,7 @@ def still_unpriced(updates: DataFrame, weeks: DataFrame) -> DataFrame:
     start = F.expr("deadline - INTERVAL 7 DAYS")
     touched = updates.withColumn("week", F.explode(F.array(week_start(start), week_start("deadline"))))
     in_time = (F.col("first") <= F.col("deadline")) & (F.col("last") >= start)
-    priced = join_on_keys(touched, weeks, [*PRODUCT_KEY, "week"], condition=in_time)
+    priced = look_up(touched, weeks, [*PRODUCT_KEY, "week"], "inner", in_time)
     return updates.join(priced, UNPRICED.names, "left_anti")
 
 
@@ -130,7 +130,7 @@ class UnpricedProducts(StreamJob):
         if earliest is not None:
             is_needed = F.col("week") >= earliest
             weeks = stack(weeks.where(~is_needed), self.priced.read().where(is_needed))
-        waiting = stack(self.flagged.read(), updates).distinct()
+        waiting = self.flagged.scan(self.flagged.write(stack(self.flagged.read(), updates).distinct()))
         self.flagged.replace(still_unpriced(waiting, weeks), batch_note(batch_id))
 
     def result(self) -> DataFrame:

@@ -40,6 +40,12 @@ def test_jobs_run_on_a_merged_warehouse(spark, warehouse, feeds, tmp_path):
     assert [row.title for row in spark.read.parquet(output).where("in_catalog").collect()] == ["Claw hammer"]
 
 
+def test_a_command_leaves_the_active_session_as_it_is(spark):
+    before = spark.conf.getAll
+    assert main(["check"]) == 0
+    assert spark.conf.getAll == before
+
+
 def test_a_refused_feed_gives_a_failing_status(spark, write_file, capsys):
     assert main(["check", "--prices", write_file("n.csv", samples.HEADER + "a,b"), "North"]) == 1
     assert "malformed in 1 record" in capsys.readouterr().out
