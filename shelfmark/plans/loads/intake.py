@@ -1,6 +1,7 @@
 """The first step of every load: parse the files once, store their rows unseen and check them."""
 
 import logging
+import reprlib
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -19,6 +20,11 @@ log = logging.getLogger(__name__)
 
 SUCCESS, ERROR, EMPTY, SKIPPED = "SUCCESS", "ERROR", "EMPTY", "SKIPPED"
 
+# Stored beside a feed's rows, and hidden from readers by the table's schema.
+CHECK_COLUMNS = columns(batch=LONG, reason=TEXT, faulty_record=TEXT)
+
+_EXAMPLES = reprlib.Repr(maxstring=200)
+
 ProductFile = str | Feed
 PriceFile = tuple[str, str] | Feed
 
@@ -135,7 +141,7 @@ def _write_and_check(
     if read.rows is None:
         return verdicts(feeds, read)
     folders = _write(table, read.rows, null_text)
-    written = table.scan(list(folders.values()), columns(batch=LONG, reason=TEXT))
+    written = table.scan(list(folders.values()), CHECK_COLUMNS)
     return {
         batch: replace(result, folder=folders[batch]) if result.status == SUCCESS else result
         for batch, result in verdicts(feeds, replace(read, rows=written)).items()
@@ -147,23 +153,27 @@ def verdicts(feeds: dict[int, Feed], read: FeedRows) -> dict[int, LoadResult]:
     results = {batch: LoadResult(feed, EMPTY) for batch, feed in feeds.items()}
     problems = defaultdict(list, {batch: [problem] for batch, problem in read.unreadable.items()})
     if read.rows is not None:
-        for batch, reason, count in read.rows.groupBy("batch", "reason").count().collect():
+        # Counting first keeps the good rows out of the sort that the minimum of a text needs.
+        counts = read.rows.groupBy(*CHECK_COLUMNS.names).count()
+        tallies = counts.groupBy("batch", "reason").agg(F.sum("count"), F.min("faulty_record"))
+        for batch, reason, count, example in tallies.collect():
             if reason is None:
                 results[batch] = LoadResult(feeds[batch], SUCCESS, count)
             else:
-                problems[batch].append(f"{reason} in {count} record(s)")
+                shown = "" if example is None else f" such as {_EXAMPLES.repr(example)}"
+                problems[batch].append(f"{reason} in {count} record(s){shown}")
     for batch, found in problems.items():
         results[batch] = _refused(feeds[batch], ", ".join(sorted(found)))
     return results
 
 
 def _write(table: Table, rows: DataFrame, null_text: str | None) -> dict[int, str]:
-    """Write one folder per batch. The table's schema hides the `batch` and `reason` columns."""
+    """Write one folder per batch."""
     if null_text is not None:
         labels = {"manufacturer", "sku", "category", "title"}.intersection(rows.columns)
         rows = rows.fillna(null_text, subset=sorted(labels))
     rows = rows.withColumns({"ingestion_timestamp": F.col("load_ts"), "file": F.col("batch")})
-    folders = table.write(rows.select(*table.schema.names, "batch", "reason", "file"), "file")
+    folders = table.write(rows.select(*table.schema.names, *CHECK_COLUMNS.names, "file"), "file")
     return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
 

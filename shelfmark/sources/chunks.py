@@ -20,7 +20,7 @@ from shelfmark.session import materialize
 from shelfmark.sources.files import Files, literal_path
 
 # A quote that stays open for more lines than this is broken quoting, which fails its file.
-MAX_LINES_PER_RECORD = 1000
+MAX_LINES_PER_RECORD = 100_000
 ELEMENTS_PER_CHUNK = 256
 
 
@@ -149,7 +149,10 @@ def _join_json_pieces(pieces: DataFrame) -> DataFrame:
         "depth", F.length(F.translate("bare", "]}", "")) - F.length(F.translate("bare", "[{", ""))
     )
     depths = _block_totals(pieces, "depth")
-    pieces = _with_total_before(pieces, "depth", depths).withColumn(
+    # The last piece was given a brace that the file doesn't have, so a whole file ends at depth -1.
+    # In any other file, elements may stop ending, so its pieces are not gathered at all.
+    unbalanced = depths.groupBy("file").agg(F.sum("inside").alias("depth")).where("depth <> -1")
+    pieces = _with_total_before(pieces, "depth", depths.join(unbalanced, "file", "left_anti")).withColumn(
         "ends", F.expr("INT(depth_before + depth = 1 AND (quotes_before + quotes) % 2 = 0)")
     )
     chunks = (
@@ -157,11 +160,9 @@ def _join_json_pieces(pieces: DataFrame) -> DataFrame:
         .groupBy("file", F.expr(f"ends_before DIV {ELEMENTS_PER_CHUNK}").alias("chunk"))
         .agg(_concatenated(""), F.max_by("ends", F.struct("block", "piece")).alias("ends"))
     )
-    # The last piece was given a brace that the file doesn't have, so a whole file ends at depth -1.
     arrays = chunks.selectExpr(
         "file",
         "IF(chunk = 0, '', '[[]') || IF(ends = 1, text || ']', left(text, length(text) - 1)) AS text",
         "chunk = 0 AS is_first",
     )
-    cut_off = depths.groupBy("file").agg(F.sum("inside").alias("depth")).where("depth <> -1")
-    return arrays.unionByName(cut_off.selectExpr("file", "'[' AS text", "false AS is_first"))
+    return arrays.unionByName(unbalanced.selectExpr("file", "'[' AS text", "false AS is_first"))

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.json_values import parse_json, parse_json_array
@@ -71,8 +71,8 @@ class Feed:
 class FeedRows:
     """The rows of some feeds, and by batch number why a feed could not even be opened.
 
-    Beside the table's columns, `rows` has `batch`, `load_ts` and the `reason` for which a row fails
-    its file. It is None if no feed could be opened.
+    Beside the table's columns, `rows` has `batch` and `load_ts`. A row that fails its file also has a
+    `reason` and, if it could be told apart, the `faulty_record`. Without any readable feed, it is None.
     """
 
     rows: DataFrame | None
@@ -131,7 +131,8 @@ def _read_products(spark: SparkSession, files: Files, feeds: Mapping[int, Feed])
         return FeedRows(None, unreadable)
     shaped = shape_products(stack(*elements), F.col("element"))
     kept = shaped.where(~among("reason", DROPPED_PRODUCT_REASONS))
-    return FeedRows(kept.select(*PRODUCTS.names, "batch", "load_ts", "reason"), unreadable)
+    rows = kept.select(*PRODUCTS.names, "batch", "load_ts", *_fault(F.to_json("element")))
+    return FeedRows(rows, unreadable)
 
 
 def _read_prices(spark: SparkSession, files: Files, feeds: Mapping[int, Feed]) -> FeedRows:
@@ -167,8 +168,12 @@ def _read_prices(spark: SparkSession, files: Files, feeds: Mapping[int, Feed]) -
         .where("NOT (is_first AND position = 0 AND csv_text <=> repeated)")
     )
     shaped = shape_prices(lines.select("batch", "csv_text"), layouts, "batch")
-    rows = shaped.select(*PRICES.names, "batch", F.col("updated_on").alias("load_ts"), "reason")
-    return FeedRows(rows, unreadable)
+    load_ts = F.col("updated_on").alias("load_ts")
+    return FeedRows(shaped.select(*PRICES.names, "batch", load_ts, *_fault(F.col("csv_text"))), unreadable)
+
+
+def _fault(record: Column) -> tuple[str, Column]:
+    return "reason", F.when(F.isnotnull("reason"), record).alias("faulty_record")
 
 
 def _opening(files: Files, path: str) -> str:

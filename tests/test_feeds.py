@@ -159,6 +159,11 @@ def test_a_large_array_is_read_by_many_tasks(spark, write_file, split_files, mon
     assert_rows(read_product_feed(spark, write_file("large.json", text + "\n")), expected)
 
 
+def test_a_bracket_that_never_closes_does_not_gather_a_large_array(spark, write_file, split_files):
+    path = write_file("open.json", "[" + product_feed(*[product_record()] * 20))
+    assert [chunk.text for chunk in chunks.read_json_array_chunks(spark, [path]).collect()] == ["["]
+
+
 def test_a_large_array_must_be_whole(spark, write_file, split_files, monkeypatch):
     monkeypatch.setattr(chunks, "ELEMENTS_PER_CHUNK", 1)
     good = product_feed(product_record(), product_record())

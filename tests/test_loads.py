@@ -82,7 +82,7 @@ def test_the_batch_job_loads_and_reports(warehouse, sample_files):
 def test_a_failed_file_stops_the_batch_job(warehouse, sample_files, write_file):
     products, (north, south) = sample_files
     bad = write_file("bad.csv", HEADER + "Acme,A-1,1,1\nAcme,A-2,x,1"), "West"
-    with pytest.raises(FeedError, match="bad.csv: bad_price in 1 record"):
+    with pytest.raises(FeedError, match="bad.csv: bad_price in 1 record.* 'Acme,A-2,x,1'"):
         run_batch(warehouse, products, [north, bad, south])
     assert_rows(warehouse.read("raw_prices").select("distributor"), [("North",)] * 3)
     assert not Path(warehouse.location, "summary_report.json").exists()
