@@ -50,13 +50,13 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its `copies` column says, with large counts spread over tasks."""
+def repeat_rows(rows: DataFrame, copies: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Each row as often as its `copies` column says, spread over tasks by `keys` or by all columns."""
     start, count = F.col("_start"), F.col(copies)
     chunks = (
         rows.where(count > 0)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_TASK))))
-        .repartition(*rows.columns, "_start")
+        .repartition(*(keys or rows.columns), "_start")
     )
     chunk = F.sequence(start, F.least(count, start + COPIES_PER_TASK) - 1)
     return chunks.withColumn("_copy", F.explode(chunk)).drop("_start", "_copy", copies)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.times import instant
 from shelfmark.functions.values import any_of, differs, is_true
 from shelfmark.operators.keyed import greatest_per_key, join_on_keys, repeat_rows, stack
-from shelfmark.operators.skew import has_hot_key, look_up
+from shelfmark.operators.skew import HotKeys, look_up
 from shelfmark.schemas import LONG, OFFER_KEY, PRODUCT_KEY, columns
 
 # Beside the history columns, a merge tells which batch closed a row or inserted it for a new key.
@@ -98,9 +98,9 @@ def merge_batches(current: DataFrame, staged: DataFrame, rules: MergeRules) -> D
     """
     winners = greatest_per_key(staged, [*rules.keys, "batch", "load_ts"], rules.rank)
     stored, parts = current.withColumn("batch", F.lit(_STORED)), []
-    if (is_hot := has_hot_key(current, rules.keys)) is not None:
-        crowds, stand_ins = _close_crowds(stored.where(is_hot), winners.where(is_hot), rules)
-        stored = stack(stored.where(~is_hot), stand_ins)
+    if (hot := HotKeys(current, rules.keys)).probes:
+        crowds, stand_ins = _close_crowds(stored, winners, hot, rules)
+        stored = stack(stored.where(~hot.condition()), stand_ins)
         parts.append(crowds)
     parts.append(_close_and_add(stored, winners, rules).where(F.col("batch") != _STAND_IN))
     if rules.keeps_older_rows:
@@ -145,14 +145,16 @@ def _close_and_add(stored: DataFrame, winners: DataFrame, rules: MergeRules) ->
     return rows.where((batch < 0) | is_added).withColumn("inserted_by", F.when(is_insert, batch))
 
 
-def _close_crowds(stored: DataFrame, winners: DataFrame, rules: MergeRules) -> tuple[DataFrame, DataFrame]:
+def _close_crowds(
+    stored: DataFrame, winners: DataFrame, hot: HotKeys, rules: MergeRules
+) -> tuple[DataFrame, DataFrame]:
     """Close the masses of current rows that a damaged history may hold for a few keys, in place.
 
     For each such key, a copy of the row that holds out longest stands in for the rest in the shuffle.
     """
     in_order = F.sort_array(F.collect_list(_winner(rules))).alias("winners")
-    per_key = F.broadcast(winners.groupBy(*rules.keys).agg(in_order))
-    crowds = _close(join_on_keys(stored, per_key, rules.keys, "left"), rules)
+    per_key = winners.where(hot.condition()).groupBy(*rules.keys).agg(in_order)
+    crowds = _close(hot.join(stored.where(hot.condition()), per_key, "left"), rules)
     longest = crowds.groupBy(*rules.keys).agg(F.max_by(F.struct(*rules.rank), "holds_until").alias("row"))
     return crowds, longest.select(*rules.keys, "row.*", F.lit(_STAND_IN).alias("batch"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark import settings
 from shelfmark.operators.keyed import join_on_keys, stack
+from shelfmark.session import materialize
 from shelfmark.sources.files import Files
 
 # A key is hot if it has this share of the rows of an average shuffle partition.
@@ -18,7 +19,8 @@ HOT_SHARE_OF_PARTITION = 0.25
 PROBES_PER_HOT_KEY = 20
 MAX_PROBES = 400_000
 
-MAX_BROADCAST_KEYS = 200
+# What a row of a hash table takes besides its values.
+_ROW_OVERHEAD_BYTES = 48
 
 # Files with fewer bytes than this per row of `HOT_KEY_ROWS` are one task's work, even to read.
 _BYTES_PER_ROW = 24
@@ -43,6 +45,7 @@ class HotKeys:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], column: str | None = None):
         spark = table.sparkSession
+        self._keys = keys
         self.limit = settings.HOT_KEY_ROWS.of(spark)
         self.probes: dict[int, list] = {}
         if _is_smaller(table, self.limit * _BYTES_PER_ROW) or (total := table.count()) <= self.limit:
@@ -59,6 +62,31 @@ class HotKeys:
         hottest_first = sorted(found.items(), key=lambda item: -len(item[1]))
         self.probes = {key: values for key, values in hottest_first if len(values) >= share * self.limit}
 
+    def condition(self) -> Column:
+        """Whether a row has one of the hot keys, of which there must be some."""
+        return has_key_hash(self._keys, self.probes)
+
+    def tasks(self) -> Column:
+        """Over how many tasks the rows of a key should be spread, as a power of two."""
+        by_tasks = defaultdict(list)
+        for key, values in self.probes.items():
+            by_tasks[2 << (len(values) // PROBES_PER_HOT_KEY).bit_length()].append(key)
+        cases = (F.when(has_key_hash(self._keys, hashes), tasks) for tasks, hashes in by_tasks.items())
+        return F.coalesce(*cases, F.lit(1))
+
+    def join(self, rows: DataFrame, partners: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
+        """Join rows of the hot keys to their few partners without gathering any key in one task.
+
+        The partners are broadcast if their size allows. Otherwise the rows are salted with the
+        partition that they were read in, and each salt gets a copy of the partners.
+        """
+        partners = materialize(partners, "partners")
+        if fits_broadcast(partners):
+            return join_on_keys(rows, F.broadcast(partners), self._keys, how, condition)
+        salted = rows.withColumn("_hot_salt", F.spark_partition_id() % self.tasks())
+        copies = partners.withColumn("_hot_salt", F.explode(F.sequence(F.lit(0), self.tasks() - 1)))
+        return join_on_keys(salted, copies, [*self._keys, "_hot_salt"], how, condition).drop("_hot_salt")
+
 
 def _is_smaller(table: DataFrame, limit: int) -> bool:
     """Whether a table lies in a few files with fewer bytes than the limit. This starts no job."""
@@ -66,10 +94,15 @@ def _is_smaller(table: DataFrame, limit: int) -> bool:
     return 0 < len(paths) <= 32 and sum(files.size(unquote(path)) for path in paths) < limit
 
 
-def has_hot_key(table: DataFrame, keys: Sequence[str]) -> Column | None:
-    """The condition for a table's hottest keys, at most `MAX_BROADCAST_KEYS`; None if it has none."""
-    hottest = list(HotKeys(table, keys).probes)[:MAX_BROADCAST_KEYS]
-    return has_key_hash(keys, hottest) if hottest else None
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough for every executor to hold. This reads it and measures its values."""
+    sizes = (F.coalesce(F.octet_length(table[name].cast("string")), F.lit(0)) for name in table.columns)
+    total = table.agg(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("long")))).first()[0]
+    return (total or 0) <= settings.BROADCAST_BYTES.of(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def look_up(
@@ -79,15 +112,20 @@ def look_up(
     how: str = "left",
     condition: Column | None = None,
 ) -> DataFrame:
-    """`join_on_keys` for stored rows with hot keys and a table with few rows per key.
-
-    The rows of the hottest keys stay where they are read, and the table's rows for that bounded
-    number of keys are broadcast to them.
-    """
-    is_hot = has_hot_key(rows, keys)
-    if is_hot is None:
+    """`join_on_keys` for stored rows with hot keys and a table with few rows per key."""
+    hot = HotKeys(rows, keys)
+    if not hot.probes:
         return join_on_keys(rows, table, keys, how, condition)
+    is_hot = hot.condition()
     return stack(
         join_on_keys(rows.where(~is_hot), table, keys, how, condition),
-        join_on_keys(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how, condition),
+        hot.join(rows.where(is_hot), table.where(is_hot), how, condition),
     )
+
+
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`look_up` in a table that is often small. If it is, the rows stay where they are read."""
+    table = materialize(table, "attached")
+    if fits_broadcast(table):
+        return join_on_keys(rows, F.broadcast(table), keys, how)
+    return look_up(rows, table, keys, how)

@@ -32,3 +32,6 @@ SLOT_COLUMNS = Threshold("spark.shelfmark.slotColumns", 32)
 
 # The largest feed file that a single task reads.
 WHOLE_FILE_BYTES = Threshold("spark.shelfmark.wholeFileBytes", 32 * 1024 * 1024)
+
+# The largest table that is broadcast, by the length of its values.
+BROADCAST_BYTES = Threshold("spark.shelfmark.broadcastBytes", 64 * 1024 * 1024)

@@ -76,11 +76,11 @@ class Files:
         codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
         return codecs.getCodec(located)
 
-    def write(self, path: str, text: str) -> None:
+    def write(self, path: str, content: str | bytes) -> None:
         """Write a new file; it is an error if the file exists."""
         system, located = self._locate(path)
         with closing(system.create(located, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def write_atomically(self, path: str, text: str) -> None:
         """Write a new file that readers see either whole or not at all."""
@@ -101,12 +101,17 @@ class Files:
         copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
         copy(*self._locate(source), *self._locate(target), False, True, self._conf)
 
-    def make_temporary(self, parent: str, name: str) -> str:
-        """Make a new folder that goes away with the application."""
-        path = f"{parent.rstrip('/')}/{name}"
+    def make_folder(self, path: str) -> str:
+        """Make a new folder; it is an error if the path exists."""
         system, located = self._locate(path)
         if system.exists(located):
             raise FileExistsError(path)
         system.mkdirs(located)
+        return path
+
+    def make_temporary(self, parent: str, name: str) -> str:
+        """Make a new folder that goes away with the application."""
+        path = self.make_folder(f"{parent.rstrip('/')}/{name}")
+        system, located = self._locate(path)
         system.deleteOnExit(located)
         return path
