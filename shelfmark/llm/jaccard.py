@@ -100,12 +100,15 @@ class JaccardJoin:
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it up and keep the pairs that link."""
-        segments = self._sets.select(
-            "node", F.struct("doc_id", "size"), F.posexplode("segments").alias("fragment", "segment")
-        ).where("size(segment) > 0")
-        left = segments.toDF("node", "left", "fragment", "left_segment")
-        right = segments.toDF("other", "right", "fragment", "right_segment")
-        both = look_up(materialize(pairs, "pairs"), right, ["other"], "inner").join(left, ["node", "fragment"])
+        pairs = materialize(pairs, "pairs")
+
+        def segments(node: str, side: str) -> DataFrame:
+            paired = attach(self._sets, pairs.selectExpr(f"{node} AS node").distinct(), ["node"], "left_semi")
+            cut = paired.select("node", F.struct("doc_id", "size"), F.posexplode("segments"))
+            return cut.toDF(node, side, "fragment", f"{side}_segment").where(f"size({side}_segment) > 0")
+
+        with_right = look_up(pairs, segments("other", "right"), ["other"], "inner")
+        both = with_right.join(segments("node", "left"), ["node", "fragment"])
         partial = F.size(F.array_intersect("left_segment", "right_segment"))
         overlaps = both.groupBy("node", "other", "left", "right").agg(F.sum(partial).alias("overlap"))
         overlap, union = F.col("overlap"), F.expr("left.size + right.size - overlap")
