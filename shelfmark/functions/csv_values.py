@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.functions.values import bind
+from shelfmark.functions.values import as_column, bind
 from shelfmark.schemas import TEXT, columns
 
 # The words that stand for a missing value in a numeric column.
@@ -36,7 +36,12 @@ def field_count(record: Column | str) -> Column:
 def text_fields(record: Column | str, width: int) -> Column:
     """The first `width` fields of a record as a struct of texts. Empty fields are null."""
     schema = columns(**{f"field_{position}": TEXT for position in range(width)})
-    return F.from_csv(record, schema.simpleString(), DIALECT)
+    # Unless it is quoted, the parser drops U+FEFF from the start of the first record that a task gives it.
+    record = as_column(record)
+    quoted = F.regexp_replace(record, r"\A[^,]*+", '"$0"')
+    return F.from_csv(
+        F.when(record.startswith("\ufeff"), quoted).otherwise(record), schema.simpleString(), DIALECT
+    )
 
 
 def holds_value(field: Column) -> Column:

@@ -15,6 +15,7 @@ from shelfmark.functions.times import parse_iso_timestamp
 from shelfmark.functions.values import differs, is_true
 from shelfmark.operators.keyed import with_column_once
 from shelfmark.schemas import PRICE_LIST, PRICES, PRODUCT_RECORD
+from shelfmark.session import allow_repeated_keys
 
 # A load drops a product record for these reasons; any other reason fails the whole file.
 DROPPED_PRODUCT_REASONS = ("not_object", "missing_keys")
@@ -28,6 +29,7 @@ def shape_products(records: DataFrame, element: Column) -> DataFrame:
     `element` is a VARIANT, and null for text that was not JSON. `reason` is null for a good record
     and otherwise the first of 'invalid_json', 'not_object', 'missing_keys' and 'bad_time'.
     """
+    allow_repeated_keys(records.sparkSession)
     typed = F.try_variant_get("_element", "$", PRODUCT_RECORD.simpleString())
     parsed = with_column_once(with_column_once(records, "_element", element), "_record", typed)
     record = F.col("_record")

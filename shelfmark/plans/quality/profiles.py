@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.json_values import json_members, json_type, parse_json
 from shelfmark.operators.keyed import stack, with_column_once
 from shelfmark.schemas import FLAG, LONG, PRODUCT_KEY, TEXT, columns
-from shelfmark.session import local_rows, materialize
+from shelfmark.session import allow_repeated_keys, local_rows, materialize
 from shelfmark.sources.feeds import PRODUCT_FEED
 from shelfmark.sources.warehouse import read_table
 
@@ -14,6 +14,7 @@ from shelfmark.sources.warehouse import read_table
 def keys_and_types(records: DataFrame, files: DataFrame) -> DataFrame:
     """Per product file, how many objects hold each key with each type, and whether that is new."""
     files = files.where(F.col("feed") == PRODUCT_FEED).select("file_id", "load_ts")
+    allow_repeated_keys(records.sparkSession)
     objects = with_column_once(records, "members", json_members(parse_json("json_text")))
     # Every object also counts once under a null key, which gives the file's total in the same pass.
     entries = F.array_append(F.map_entries("members"), F.lit(None))

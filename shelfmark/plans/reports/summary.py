@@ -142,7 +142,7 @@ def write_document(report: DataFrame, path: str) -> None:
     folder = f"{scratch_folder(spark, 'report')}/document"
     document.write.text(folder, compression="none")
     files = Files(spark)
-    files.copy(files.first_part(folder), path)
+    files.replace(files.first_part(folder), path)
 
 
 def summary_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

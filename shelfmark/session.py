@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,11 @@ from pyspark.sql.types import StructType
 
 from shelfmark.sources.files import Files
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# The scratch folders that the running `materialize_alone` has made.
+_made_folders: ContextVar[list[str]] = ContextVar("made_folders")
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one with helpful settings. The jobs run in any other too."""
@@ -21,7 +27,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "1000",
-        "spark.sql.variant.allowDuplicateKeys": "true",
+        _REPEATED_KEYS: "true",
         "spark.ui.enabled": "false",
         **(conf or {}),
     }
@@ -29,13 +35,22 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated JSON key count. Spark offers that only for a whole session."""
+    spark.conf.set(_REPEATED_KEYS, "true")
+
+
+def scratch_folder(spark: SparkSession, label: str, may_be_freed: bool = True) -> str:
     """Make a new folder that every executor can reach and that lasts until the application ends.
 
-    It lies under `spark.checkpoint.dir`. Only a local session may leave that setting out.
+    It lies under `spark.checkpoint.dir`. Only a local session may leave that setting out. One that
+    `may_be_freed` goes sooner if it is made within `materialize_alone`.
     """
     root = _scratch_root(spark)
-    return Files(spark).make_temporary(root, f"{label}-{uuid.uuid4().hex}")
+    folder = Files(spark).make_temporary(root, f"{label}-{uuid.uuid4().hex}")
+    if may_be_freed:
+        _made_folders.get([]).append(folder)
+    return folder
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -61,7 +76,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what a function computes, and free the scratch folders that were made on the way."""
+    made = []
+    with_list = _made_folders.set(made)
+    try:
+        rows = compute()
+    finally:
+        _made_folders.reset(with_list)
+    stored, files = materialize(rows, label), Files(rows.sparkSession)
+    for folder in made:
+        files.free_temporary(folder)
+    return stored
+
+
+def arrow_rows(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A handful of dicts as a DataFrame. Going through Arrow starts no Python worker."""
-    table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(arrow_rows(rows, schema), schema)

@@ -1,8 +1,8 @@
 """Reading CSV files and JSON arrays as chunks of text that end between records.
 
 Spark gives a whole file to one task as soon as a record may span lines. That is fine for a small
-file, which is read as one chunk. A large file is cut at a separator by many tasks instead. Whether
-a cut lies inside a record follows from the quotes and brackets before it, which is a running total
+file, which is read as one chunk. A large one is cut at a separator by many tasks, to the same effect.
+Whether a cut lies inside a record follows from the quotes and brackets before it: a running total
 within each block plus a running total over the blocks. Where blocks begin depends on how many
 executors are alive, so pieces whose totals matter are stored once and never cut a second time.
 
@@ -11,7 +11,7 @@ Chunks have the columns `file`, `text` and `is_first`, which marks the one that
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark import settings
@@ -19,10 +19,15 @@ from shelfmark.functions.csv_values import occurrences
 from shelfmark.session import materialize
 from shelfmark.sources.files import Files, literal_path
 
-# A quote that stays open for more lines than this is broken quoting, which fails its file.
-MAX_LINES_PER_RECORD = 100_000
 ELEMENTS_PER_CHUNK = 256
 
+_FILE = "OVER (PARTITION BY file)"
+_EARLIER_BLOCKS = "OVER (PARTITION BY file ORDER BY block RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_BLOCK_SO_FAR = "OVER (PARTITION BY file, block, starts_quoted ORDER BY piece ROWS UNBOUNDED PRECEDING)"
+
+# Cuts the large files at a separator into numbered pieces.
+_Cutter = Callable[[str], DataFrame]
+
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The `file` and `text` of every line that is not empty."""
@@ -31,7 +36,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def read_csv_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Chunks that each hold whole CSV records."""
-    return _read_chunks(spark, paths, "\n", _join_csv_lines)
+    return _read_chunks(spark, paths, _join_csv_lines)
 
 
 def read_json_array_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -39,7 +44,7 @@ def read_json_array_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFra
 
     Together they hold the file's elements, plus an empty array for each chunk after the first.
     """
-    return _read_chunks(spark, paths, "}", _join_json_pieces)
+    return _read_chunks(spark, paths, _join_json_pieces)
 
 
 def _scan(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
@@ -58,8 +63,7 @@ def _scan(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
 def _read_chunks(
     spark: SparkSession,
     paths: Sequence[str],
-    separator: str,
-    join_pieces: Callable[[DataFrame], DataFrame],
+    join_pieces: Callable[[_Cutter], DataFrame],
 ) -> DataFrame:
     limit = settings.WHOLE_FILE_BYTES.of(spark)
     text = F.col("text")
@@ -72,31 +76,12 @@ def _read_chunks(
     files = Files(spark)
     if all(files.size(path) <= limit for path in paths):
         return small
-    pieces = (
-        _scan(spark, paths, lineSep=separator)
-        .where(F.col("file_size") > limit)
-        .select("file", "block", F.monotonically_increasing_id().alias("piece"), "text")
-    )
-    return small.unionByName(join_pieces(pieces))
-
-
-def _block_totals(pieces: DataFrame, amount: str) -> DataFrame:
-    """Per block, the total of a column `inside` it and in the blocks `before` it."""
-    blocks = pieces.groupBy("file", "block").agg(F.sum(amount).alias("inside"))
-    so_far = F.sum("inside").over(Window.partitionBy("file").orderBy("block"))
-    return materialize(blocks.withColumn("before", so_far - F.col("inside")), "blocks")
 
+    def cut(separator: str) -> DataFrame:
+        large = _scan(spark, paths, lineSep=separator).where(F.col("file_size") > limit)
+        return large.select("file", "block", F.monotonically_increasing_id().alias("piece"), "text")
 
-def _in_block_before(amount: Column) -> Column:
-    ordered = Window.partitionBy("file", "block").orderBy("piece")
-    return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - amount
-
-
-def _with_total_before(pieces: DataFrame, amount: str, blocks: DataFrame) -> DataFrame:
-    """Add `<amount>_before`, the total over the file's earlier pieces, in the given blocks."""
-    total = F.col("before") + _in_block_before(F.col(amount))
-    joined = pieces.join(blocks, ["file", "block"])
-    return joined.withColumn(f"{amount}_before", total).drop("inside", "before")
+    return small.unionByName(join_pieces(cut))
 
 
 def _concatenated(separator: str) -> Column:
@@ -104,60 +89,63 @@ def _concatenated(separator: str) -> Column:
     return F.array_join(in_order["text"], separator).alias("text")
 
 
-def _join_csv_lines(lines: DataFrame) -> DataFrame:
+def _refusals(blocks: DataFrame, text: str) -> DataFrame:
+    """One invalid chunk for each file that is not whole. Its records may never end, so none is gathered."""
+    broken = blocks.where("NOT is_whole").select("file").distinct()
+    return broken.withColumns({"text": F.lit(text), "is_first": F.lit(False)})
+
+
+def _join_csv_lines(cut: _Cutter) -> DataFrame:
     """Lines with an odd number of quotes open and close multi-line records in turn.
 
     Blocks without such records, which are usually all but the header's, are never shuffled.
     """
-    lines = lines.withColumn("odd", occurrences("text", '"') % 2)
-    if lines.where("odd = 1").isEmpty():
-        plain, ordered = lines.where("block > 0"), lines.where("block = 0").withColumn("odd_before", F.lit(0))
-    else:
-        lines = materialize(lines, "lines")
-        blocks = _block_totals(lines, "odd")
-        needs_order = F.expr("block = 0 OR inside > 0 OR before % 2 = 1")
-        plain = lines.join(blocks.where(~needs_order), ["file", "block"], "left_semi")
-        ordered = _with_total_before(lines, "odd", blocks.where(needs_order))
-
-    nothing_before = _in_block_before(F.length(F.btrim("text", F.lit("\r")))) == 0
-    ordered = ordered.withColumn("is_first", (F.col("block") == 0) & nothing_before)
+    lines = cut("\n").withColumns(
+        {"odd": occurrences("text", '"') % 2, "filled": (F.btrim("text", F.lit("\r")) != "").cast("int")}
+    )
+    lines = materialize(lines, "lines")
+    totals = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"), F.sum("filled").alias("filled"))
+    blocks = totals.selectExpr(
+        "file",
+        "block",
+        "odd > 0 AS has_odd",
+        f"zeroifnull(sum(odd) {_EARLIER_BLOCKS}) AS odd_earlier",
+        f"zeroifnull(sum(filled) {_EARLIER_BLOCKS}) = 0 AS opens_file",
+        f"sum(odd) {_FILE} % 2 = 0 AS is_whole",
+    )
+    blocks = materialize(blocks.withColumn("starts_quoted", F.col("odd_earlier") % 2), "blocks")
+    whole, needs_order = blocks.where("is_whole"), F.expr("opens_file OR has_odd OR starts_quoted = 1")
+    plain = lines.join(whole.where(~needs_order), ["file", "block"], "left_semi")
+    ordered = lines.join(whole.where(needs_order), ["file", "block"]).selectExpr(
+        *lines.columns,
+        f"odd_earlier + sum(odd) {_BLOCK_SO_FAR} - odd AS odd_before",
+        f"opens_file AND sum(filled) {_BLOCK_SO_FAR} = filled AS is_first",
+    )
     spans_lines = F.expr("odd = 1 OR odd_before % 2 = 1")
-    position = F.row_number().over(Window.partitionBy("file", "record").orderBy("block", "piece"))
     joined = (
         ordered.where(spans_lines)
-        .withColumn("record", F.expr("odd_before DIV 2"))
-        .withColumn("position", position)
-        .where(F.col("position") <= MAX_LINES_PER_RECORD)
-        .groupBy("file", "record")
+        .groupBy("file", F.expr("odd_before DIV 2").alias("record"))
         .agg(_concatenated("\n"), F.max("is_first").alias("is_first"))
     )
     return (
         plain.select("file", "text", F.lit(False).alias("is_first"))
         .unionByName(ordered.where(~spans_lines).select("file", "text", "is_first"))
         .unionByName(joined.drop("record"))
+        .unionByName(_refusals(blocks, '"'))
     )
 
 
-def _join_json_pieces(pieces: DataFrame) -> DataFrame:
+def _join_json_pieces(cut: _Cutter) -> DataFrame:
     """An element ends at a closing brace outside any string that leaves only the array open."""
-    unescaped = F.regexp_replace("text", r"(?s)\\.", "")
-    pieces = pieces.withColumn("text", F.concat("text", F.lit("}")))
-    pieces = materialize(pieces.withColumn("quotes", occurrences(unescaped, '"')), "pieces")
-    pieces = _with_total_before(pieces, "quotes", _block_totals(pieces, "quotes"))
-    reopened = F.concat(F.expr("""IF(quotes_before % 2 = 1, '"', '')"""), unescaped)
-    pieces = pieces.withColumn("bare", F.regexp_replace(reopened, '"[^"]*+"?', "")).withColumn(
-        "depth", F.length(F.translate("bare", "]}", "")) - F.length(F.translate("bare", "[{", ""))
-    )
-    depths = _block_totals(pieces, "depth")
-    # The last piece was given a brace that the file doesn't have, so a whole file ends at depth -1.
-    # In any other file, elements may stop ending, so its pieces are not gathered at all.
-    unbalanced = depths.groupBy("file").agg(F.sum("inside").alias("depth")).where("depth <> -1")
-    pieces = _with_total_before(pieces, "depth", depths.join(unbalanced, "file", "left_anti")).withColumn(
-        "ends", F.expr("INT(depth_before + depth = 1 AND (quotes_before + quotes) % 2 = 0)")
-    )
+    pieces = materialize(_with_bracket_counts(cut("}")), "pieces")
+    blocks = materialize(_json_blocks(pieces, cut(",")), "blocks")
+    walked = _walk(pieces.join(blocks.where("is_whole"), ["file", "block"]))
     chunks = (
-        _with_total_before(pieces, "ends", _block_totals(pieces, "ends"))
-        .groupBy("file", F.expr(f"ends_before DIV {ELEMENTS_PER_CHUNK}").alias("chunk"))
+        walked.withColumn("ends", F.expr("int(depth_before + level = 1 AND is_outside)"))
+        .withColumn(
+            "chunk", F.expr(f"(ends_before + sum(ends) {_BLOCK_SO_FAR} - ends) DIV {ELEMENTS_PER_CHUNK}")
+        )
+        .groupBy("file", "chunk")
         .agg(_concatenated(""), F.max_by("ends", F.struct("block", "piece")).alias("ends"))
     )
     arrays = chunks.selectExpr(
@@ -165,4 +153,70 @@ def _join_json_pieces(pieces: DataFrame) -> DataFrame:
         "IF(chunk = 0, '', '[[]') || IF(ends = 1, text || ']', left(text, length(text) - 1)) AS text",
         "chunk = 0 AS is_first",
     )
-    return arrays.unionByName(unbalanced.selectExpr("file", "'[' AS text", "false AS is_first"))
+    return arrays.unionByName(_refusals(blocks, "["))
+
+
+def _with_bracket_counts(pieces: DataFrame) -> DataFrame:
+    """Give each piece its brace back, and count its quotes and how much deeper its brackets lead.
+
+    What lies outside strings if the piece starts outside one lies inside them otherwise.
+    """
+
+    def descent(text: str) -> Column:
+        opened = occurrences(text, "[") + occurrences(text, "{")
+        return opened - occurrences(text, "]") - occurrences(text, "}")
+
+    return (
+        pieces.withColumn("text", F.concat("text", F.lit("}")))
+        .withColumn("unescaped", F.regexp_replace("text", r"(?s)\\.", ""))
+        .withColumn("bare", F.regexp_replace("unescaped", '"[^"]*+"?', ""))
+        .select(
+            *pieces.columns,
+            F.octet_length("text").alias("bytes"),
+            occurrences("unescaped", '"').alias("quotes"),
+            descent("bare").alias("descent"),
+            (descent("unescaped") - descent("bare")).alias("descent_if_quoted"),
+        )
+    )
+
+
+def _walk(pieces: DataFrame) -> DataFrame:
+    """Follow strings and depth through each block, given whether it `starts_quoted`."""
+    return (
+        pieces.withColumn("quotes_so_far", F.expr(f"starts_quoted + sum(quotes) {_BLOCK_SO_FAR}"))
+        .withColumn("step", F.expr("IF((quotes_so_far - quotes) % 2 = 0, descent, descent_if_quoted)"))
+        .selectExpr("*", "quotes_so_far % 2 = 0 AS is_outside", f"sum(step) {_BLOCK_SO_FAR} AS level")
+    )
+
+
+def _json_blocks(pieces: DataFrame, pieces_at_commas: DataFrame) -> DataFrame:
+    """Per block: whether it `starts_quoted`, the depth and the ends before it, and whether its file is whole.
+
+    Each block is summed up for both ways to start it, from the stored counts alone. The last piece was
+    given a brace that a whole file doesn't have, so such a file ends at depth -1. A cut at the very end
+    leaves no trace, but the pieces then add up to fewer bytes than those of a cut at commas.
+    """
+    levels = (
+        _walk(pieces.withColumn("starts_quoted", F.explode(F.lit([0, 1]))))
+        .groupBy("file", "block", "starts_quoted", "level")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("quotes", "step", "bytes")),
+            F.count_if("is_outside").alias("braces"),
+        )
+    )
+    sizes = pieces_at_commas.groupBy("file").agg(F.sum(F.octet_length("text") + 1).alias("size"))
+    return (
+        levels.withColumn("quotes_before", F.expr(f"sum(quotes * starts_quoted) {_EARLIER_BLOCKS}"))
+        .where("starts_quoted = zeroifnull(quotes_before) % 2")
+        .withColumn("depth_before", F.expr(f"zeroifnull(sum(step) {_EARLIER_BLOCKS})"))
+        .join(sizes, "file", "left")
+        .selectExpr(
+            "file",
+            "block",
+            "starts_quoted",
+            "depth_before",
+            f"zeroifnull(sum(IF(depth_before + level = 1, braces, 0)) {_EARLIER_BLOCKS}) AS ends_before",
+            f"sum(step) {_FILE} = -1 AND sum(bytes) {_FILE} <=> size AS is_whole",
+        )
+        .distinct()
+    )

@@ -9,11 +9,13 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.json_values import parse_json, parse_json_array
+from shelfmark import settings
+from shelfmark.functions.json_values import compact_json, parse_json, parse_json_array
 from shelfmark.functions.times import as_utc, utc_now
 from shelfmark.functions.values import among
 from shelfmark.operators.keyed import stack
@@ -24,14 +26,13 @@ from shelfmark.operators.records import (
     shape_products,
 )
 from shelfmark.schemas import LONG, PRICE_LIST, PRICES, PRODUCTS, TEXT, TIME, columns
-from shelfmark.session import local_rows
+from shelfmark.session import allow_repeated_keys, local_rows
 from shelfmark.sources import chunks
 from shelfmark.sources.files import Files
 
 PRODUCT_FEED, PRICE_FEED = "products", "prices"
 HEADER_FILE = "_header"
 
-_OPENING_BYTES = 64 * 1024
 _CSV_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
 _NOT_DELIVERED = "the file is missing or has no content"
 
@@ -115,9 +116,10 @@ def _read_products(spark: SparkSession, files: Files, feeds: Mapping[int, Feed])
     for batch in feeds.keys() - unreadable.keys():
         json_lines = feeds[batch].json_lines
         if json_lines is None:
-            json_lines = not _opening(files, first_parts[batch]).lstrip().startswith("[")
+            json_lines = _first_character(files, first_parts[batch]) != "["
         (line_feeds if json_lines else array_feeds)[batch] = feeds[batch]
 
+    allow_repeated_keys(spark)
     elements = []
     text = F.try_validate_utf8("text")
     if line_feeds:
@@ -131,7 +133,7 @@ def _read_products(spark: SparkSession, files: Files, feeds: Mapping[int, Feed])
         return FeedRows(None, unreadable)
     shaped = shape_products(stack(*elements), F.col("element"))
     kept = shaped.where(~among("reason", DROPPED_PRODUCT_REASONS))
-    rows = kept.select(*PRODUCTS.names, "batch", "load_ts", *_fault(F.to_json("element")))
+    rows = kept.select(*PRODUCTS.names, "batch", "load_ts", *_fault(compact_json("element")))
     return FeedRows(rows, unreadable)
 
 
@@ -144,8 +146,7 @@ def _read_prices(spark: SparkSession, files: Files, feeds: Mapping[int, Feed]) -
         if source is None:
             unreadable[batch] = _NOT_DELIVERED
             continue
-        found = re.search(_CSV_RECORD, _opening(files, source))
-        header = found[0] if found else None
+        header = _header(files, source)
         repeated = None if source == header_file else header
         described.append({**vars(feed), "batch": batch, "header": header, "repeated": repeated})
 
@@ -176,8 +177,24 @@ def _fault(record: Column) -> tuple[str, Column]:
     return "reason", F.when(F.isnotnull("reason"), record).alias("faulty_record")
 
 
-def _opening(files: Files, path: str) -> str:
-    return files.read(path, _OPENING_BYTES).decode("utf-8-sig", errors="replace")
+def _first_character(files: Files, path: str) -> str:
+    """A file's first character that is not blank, however far in that is; empty without any."""
+    return next(filter(None, map(str.lstrip, files.read_text_blocks(path))), "")[:1]
+
+
+def _header(files: Files, path: str) -> str | None:
+    """A file's first CSV record, however long. A quote that never closes stands for all that follows it."""
+    blocks, unfinished = 0, ""
+    for blocks, text in enumerate(files.read_text_blocks(path), start=1):
+        if found := re.search(_CSV_RECORD, unfinished + text):
+            unfinished = '"' if found[0].count('"') % 2 else ","
+            if found.end() < len(found.string):
+                break
+    if unfinished != ",":
+        return unfinished or None
+    if blocks > 1:
+        found = re.search(_CSV_RECORD, "".join(islice(files.read_text_blocks(path), blocks)))
+    return found[0]
 
 
 def _tag(read, spark: SparkSession, files: Files, feeds: Mapping[int, Feed]) -> DataFrame:
@@ -191,4 +208,6 @@ def _tag(read, spark: SparkSession, files: Files, feeds: Mapping[int, Feed]) ->
         columns(uri=TEXT, batch=LONG, load_ts=TIME),
     )
     folder = F.expr("left(file, length(file) - length(substring_index(file, '/', -1)) - 1)")
-    return rows.withColumn("uri", F.explode(F.array("file", folder))).join(F.broadcast(owners), "uri")
+    if sum(len(uris[feed.path]) for feed in feeds.values()) <= settings.BROADCAST_BYTES.of(spark):
+        owners = F.broadcast(owners)
+    return rows.withColumn("uri", F.explode(F.array("file", folder))).join(owners, "uri")

@@ -1,11 +1,15 @@
 """Small file operations on any file system that the session can reach."""
 
+import codecs
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_BLOCK_BYTES = 64 * 1024
+
 
 def literal_path(path: str) -> str:
     """A path with its wildcard characters escaped, for Spark's readers."""
@@ -16,7 +20,7 @@ class Files:
     """Hadoop's file system API, for markers, headers and listings. Table data never passes here."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
@@ -62,13 +66,22 @@ class Files:
         parts = (entry for entry in entries if entry.isFile() and entry.getLen())
         return next((entry.getPath().toString() for entry in parts), None)
 
-    def read(self, path: str, limit: int = 2**31 - 1) -> bytes:
-        """Up to `limit` bytes from the start of a file, decompressed if its name says so."""
+    def read(self, path: str) -> bytes:
+        return b"".join(self._blocks(path))
+
+    def read_text_blocks(self, path: str) -> Iterator[str]:
+        """A file's text bit by bit, without a byte order mark, for a reader that may stop early."""
+        return codecs.iterdecode(self._blocks(path), "utf-8-sig", errors="replace")
+
+    def _blocks(self, path: str) -> Iterator[bytes]:
+        """A file's bytes, decompressed if its name says so."""
         system, located = self._locate(path)
         with closing(system.open(located)) as stored:
             codec = self._codec(located)
             with closing(codec.createInputStream(stored) if codec else stored) as stream:
-                return bytes(stream.readNBytes(limit))
+                while len(block := bytes(stream.readNBytes(_BLOCK_BYTES))) == _BLOCK_BYTES:
+                    yield block
+                yield block
 
     def _codec(self, located):
         if located.getName().rpartition(".")[2] in ("json", "csv", "txt"):
@@ -96,10 +109,16 @@ class Files:
         if not system.rename(self._path(source), located):
             raise OSError(f"Cannot rename {source} to {target}")
 
-    def copy(self, source: str, target: str) -> None:
-        """Give the target file the content of the source file."""
-        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
-        copy(*self._locate(source), *self._locate(target), False, True, self._conf)
+    def replace(self, source: str, target: str) -> None:
+        """Give the target file the content of the source file. Readers never see a part of it."""
+        system, draft = self._locate(f"{target}.{uuid.uuid4().hex}.draft")
+        hadoop = self._jvm.org.apache.hadoop.fs
+        hadoop.FileUtil.copy(*self._locate(source), system, draft, False, False, self._conf)
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), self._conf).rename(
+            draft, self._path(target), options
+        )
 
     def make_folder(self, path: str) -> str:
         """Make a new folder; it is an error if the path exists."""
@@ -115,3 +134,9 @@ class Files:
         system, located = self._locate(path)
         system.deleteOnExit(located)
         return path
+
+    def free_temporary(self, path: str) -> None:
+        """Let a folder of `make_temporary` go away now. Any other path is left alone."""
+        system, located = self._locate(path)
+        if system.cancelDeleteOnExit(located):
+            system.delete(located, True)

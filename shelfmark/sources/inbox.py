@@ -4,9 +4,10 @@
 hold the files' contents as they were sent.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.csv_values import field_count
 from shelfmark.operators.keyed import stack
 from shelfmark.session import scratch_folder
 from shelfmark.sources.feeds import HEADER_FILE, PRICE_FEED, PRODUCT_FEED, Feed
@@ -21,23 +22,27 @@ def land_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
 
     Each feed becomes a folder of JSON Lines or CSV parts. Tasks write the records they have read,
     so there is no shuffle and a large feed has many parts. An undelivered feed gets no folder. Only
-    the manifest is collected and broadcast: it is the list of files, which a loader is given anyway.
+    the manifest is collected: it is the list of files, which a loader is given anyway.
     """
     manifest = read_table(spark, data_dir, "feed_files").where(F.col("feed").isin(*kinds))
+    listed = manifest.withColumn("header", _one_csv_record(F.col("header"))).collect()
     folder = f"{scratch_folder(spark, 'landing')}/feeds"
-    records = stack(*(_records(spark, data_dir, kind) for kind in kinds))
-    delivered = records.join(F.broadcast(manifest.where("delivered")), ["feed", "file_id"], "left_semi")
-    writer = delivered.drop("feed").write.option("maxRecordsPerFile", RECORDS_PER_PART)
+
+    def delivered(kind: str) -> DataFrame:
+        ids = [file.file_id for file in listed if file.delivered and file.feed == kind]
+        return _records(spark, data_dir, kind).where(F.col("file_id").isin(ids))
+
+    writer = stack(*map(delivered, kinds)).write.option("maxRecordsPerFile", RECORDS_PER_PART)
     writer.partitionBy("file_id").text(folder)
 
     files = Files(spark)
     with_records = set(files.names(folder))
     feeds = []
-    for file in sorted(manifest.collect(), key=lambda file: (file.load_ts, file.file_id)):
+    for file in sorted(listed, key=lambda file: (file.load_ts, file.file_id)):
         name = f"file_id={file.file_id}"
         path = f"{folder}/{name}"
         if file.delivered and file.feed == PRICE_FEED:
-            files.write(f"{path}/{HEADER_FILE}", f"{file.header or ''}\n")
+            files.write(f"{path}/{HEADER_FILE}", f"\n{file.header or ''}\n")
         elif file.delivered and name not in with_records:
             files.write(f"{path}/empty.json", "[]\n")
         feeds.append(
@@ -52,7 +57,17 @@ def _records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
         # It also keeps an empty element, which is invalid, from passing for an empty line.
         table, text = "product_records", F.regexp_replace("json_text", r"[\r\n]|\A\z", "\t")
     else:
-        table, text = "price_lines", F.col("csv_text")
-    return read_table(spark, data_dir, table).select(
-        F.lit(kind).alias("feed"), "file_id", text.alias("text")
-    )
+        table, text = "price_lines", _one_csv_record(F.col("csv_text"))
+    # Any record may come first in a part, where a reader would take U+FEFF for a byte order mark.
+    shielded = F.regexp_replace(text, r"\A(?=\uFEFF)", "\n")
+    return read_table(spark, data_dir, table).select("file_id", shielded.alias("text"))
+
+
+def _one_csv_record(text: Column) -> Column:
+    """A captured line in a form that is read back as exactly one record.
+
+    One with broken quoting or a bare line break could fuse with its neighbours or fall apart. URL-encoded,
+    it is a single field, which is as malformed under any usable header as the line was.
+    """
+    is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
+    return F.when(is_plain | field_count(text).isNotNull(), text).otherwise(F.url_encode(text))

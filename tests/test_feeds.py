@@ -7,13 +7,18 @@ import json
 import random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from shelfmark import Feed, FeedError, check_feeds, read_price_feed, read_product_feed, settings
-from shelfmark.sources import chunks
+from shelfmark import Feed, FeedError, Warehouse, check_feeds, read_price_feed, read_product_feed, settings
+from shelfmark.plans.loads.dry_run import feed_dry_run
+from shelfmark.plans.loads.quarantine import price_feed_quarantine
+from shelfmark.plans.loads.raw import RAW_TABLES, RawLoader, load_prices, load_products
+from shelfmark.sources import chunks, inbox
 from tests import samples
 from tests.samples import HEADER, T1, product_feed, product_record
-from tests.support import assert_rows
+from tests.support import assert_rows, write_tables
 
 
 def tagged(rows, distributor="North"):
@@ -44,7 +49,8 @@ def test_json_lines_in_compressed_parts(spark, write_file, tmp_path):
     assert_rows(read_product_feed(spark, str(tmp_path / "feed")), samples.PRODUCT_ROWS)
 
 
-def test_the_last_value_of_a_repeated_key_counts(spark, write_file):
+def test_the_last_value_of_a_repeated_key_counts_in_any_session(spark, write_file, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": False})
     record = '{"Title": "First", ' + json.dumps(product_record(title="Last"))[1:]
     for name, text in {"lines.json": record, "array.json": f"[{record}]"}.items():
         assert_rows(read_product_feed(spark, write_file(name, text)).select("title"), [("Last",)])
@@ -140,13 +146,88 @@ def test_records_span_blocks_that_may_move_between_scans(spark, write_file, spli
     assert_rows(planned, tagged(rows))
 
 
-def test_a_quote_that_never_closes_does_not_gather_a_large_list(spark, write_file, configure):
-    configure({settings.WHOLE_FILE_BYTES.key: 1})
-    line = "a,b,1,1\n"
-    path = write_file("open.csv", HEADER + '"' + line * (3 * chunks.MAX_LINES_PER_RECORD))
-    lengths = [len(chunk.text) for chunk in chunks.read_csv_chunks(spark, [path]).collect()]
-    assert max(lengths) <= len(line) * chunks.MAX_LINES_PER_RECORD
-    assert check_feeds(spark, [Feed("prices", path, "North")])[0].status == "ERROR"
+def test_a_quote_that_never_closes_does_not_gather_a_large_list(spark, write_file, split_files):
+    path = write_file("open.csv", HEADER + '"' + "a,b,1,1\n" * 500)
+    assert [chunk.text for chunk in chunks.read_csv_chunks(spark, [path]).collect()] == ['"']
+
+
+def product_samples():
+    good, two = product_feed(product_record()), product_feed(product_record(), product_record("}"))
+    loading = [good, two, good + " \n", "\ufeff" + two, " " * 70_000 + good, samples.PRODUCT_FEED]
+    failing = [good + end for end in ("}", "}\n", "}}", ",", "]", "{", '"', good)]
+    failing += ["\ufeff" + good + "}", good[:-1], good[:-2], two.replace("}, {", "}{"), "[}", "["]
+    failing.append(good.replace("Saw", "Säge").encode("latin-1"))
+    return {"SUCCESS": loading, "EMPTY": ["[]", f"[{two}]", "[{}]"], "ERROR": failing}
+
+
+def price_samples():
+    tall = HEADER + 'a,"' + "x\n" * 100_100 + '",1,1'
+    wide = "x" * 70_000 + "," + HEADER + ",a,b,1,1"
+    loading = [
+        samples.NORTH_LIST, tall, wide, "\n" * 70_000 + samples.NORTH_LIST, '"a\nb",' + HEADER + ",a,b,1,1"
+    ]
+    loading += ["\ufeff" + samples.NORTH_LIST.replace("\n", ending) for ending in ("\r", "\r\n")]
+    failing = [HEADER + lines for lines in ('a,"b,1,1\nc,d,1,1', 'a,5",1,1\na,6",1,1', "a,b,1", HEADER)]
+    failing += ['"' + HEADER * 3000, (HEADER + "Säge,b,1,1").encode("latin-1")]
+    return {"SUCCESS": loading, "EMPTY": [HEADER, HEADER.strip()], "ERROR": failing}
+
+
+@pytest.mark.parametrize("kind, by_status", [("products", product_samples()), ("prices", price_samples())])
+def test_the_size_of_a_file_changes_nothing(spark, write_file, configure, kind, by_status):
+    expected, contents = zip(*((status, text) for status, texts in by_status.items() for text in texts))
+    feeds = [Feed(kind, write_file(f"feed-{n}", text), "North", T1) for n, text in enumerate(contents)]
+    tables = []
+    for limit in (1 << 30, 0):
+        configure({settings.WHOLE_FILE_BYTES.key: limit, "spark.sql.files.maxPartitionBytes": 30_000})
+        loader = RawLoader(Warehouse(spark))
+        assert tuple(result.status for result in loader.load(feeds)) == expected
+        tables.append(loader.tables[kind].read())
+    assert_rows(*tables)
+
+
+CAPTURED_LINES = st.sampled_from(
+    [
+        "a,b,1,1",
+        'a,"b\n",1,1',
+        "",
+        'a,"b,1,1',
+        'c",2,2',
+        "a,b,1,1\nc,d,2,2",
+        "\n",
+        "a,b,1,1\r",
+        "\ufeffa,b,1,1",
+    ]
+)
+
+
+@given(st.lists(st.lists(CAPTURED_LINES | st.text('a,1"\n\ufeff', max_size=8), max_size=3), min_size=25))
+def test_a_landed_list_fails_exactly_if_the_quarantine_rejects_a_line(spark, tmp_path_factory, lists):
+    lists = [['a,"b,1,1', 'c",2,2'], ["a,b,1,1\nc,d,2,2"], *lists]
+    lines = [(file_id, text) for file_id, texts in enumerate(lists) for text in texts]
+    tables = {
+        "feed_files": [
+            (n, n, "prices", "list", "North", HEADER.strip(), True, T1) for n in range(len(lists))
+        ],
+        "price_lines": [(line_id, *line) for line_id, line in enumerate(lines)],
+    }
+    data_dir = write_tables(tmp_path_factory.mktemp("inbox"), tables)
+    failed = feed_dry_run(spark, data_dir).where("status = 'ERROR'").select("file_id")
+    assert_rows(failed, price_feed_quarantine(spark, data_dir).select("file_id").distinct())
+
+
+@pytest.mark.parametrize("records_per_part", [1, 100])
+def test_a_byte_order_mark_in_a_record_survives_landing(spark, tmp_path, monkeypatch, records_per_part):
+    monkeypatch.setattr(inbox, "RECORDS_PER_PART", records_per_part)
+    tables = {
+        "feed_files": [
+            (n, n, kind, "f", "North", HEADER.strip(), True, T1) for n, kind in enumerate(RAW_TABLES)
+        ],
+        "product_records": [(0, 0, "\ufeff" + json.dumps(product_record()))],
+        "price_lines": [(n, 1, "\ufeffa,b,1,1") for n in range(3)],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    assert_rows(load_prices(spark, data_dir), tagged([("\ufeffa", "b", 1.0, 1)] * 3))
+    assert load_products(spark, data_dir).isEmpty()
 
 
 def test_a_large_array_is_read_by_many_tasks(spark, write_file, split_files, monkeypatch):
