@@ -1,12 +1,29 @@
-"""Free-form JSON as VARIANT values."""
+"""Free-form JSON as VARIANT values that keep every number exactly.
+
+VARIANT turns a number with an exponent or with over 38 digits into a double. So numbers are written out
+in plain digits before parsing, and one that is still too long travels as a string behind a mark.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.functions.values import bind
+from shelfmark.functions.values import as_column, bind
 
 _END_MARK = "shelfmark: end of text"
 
+# U+FDD0 and U+FFFF are noncharacters, which Unicode sets aside for a program's internal use.
+_NUMBER_MARK = "\ufdd0shelfmark: number "
+
+_MAX_DIGITS = 38
+
+# A number that would need more zeros than this keeps an exponent.
+_MAX_ZEROS = 1000
+
+_MAY_HOLD_AWKWARD_NUMBER = rf"[0-9](?:[eE][-+]?[0-9]++|[.0-9]{{{_MAX_DIGITS},}}+)(?![^\s,\]}}])"
+_STILL_AWKWARD = rf"\A(?:.{{{_MAX_DIGITS + 1},}}|.*e.*)"
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.0-9eE]++(?:\s*+:)?|[^-+.0-9eE"]++'
+_NUMBER = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([-+]?0*[0-9]{1,18}))?\z"
+
 
 def parse_json(text: Column | str) -> Column:
     """Text that is exactly one JSON value as a VARIANT, and any other text as null.
@@ -14,7 +31,7 @@ def parse_json(text: Column | str) -> Column:
     `try_parse_json` stops after the first value and overlooks what follows. Here the text is
     parsed as the first element of an array, and a known mark has to come back as the second.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    framed = F.try_parse_json(F.concat(F.lit("["), _with_plain_numbers(text), F.lit(f',"{_END_MARK}"]')))
     return bind(
         framed,
         lambda pair: F.when(
@@ -30,7 +47,7 @@ def parse_json_array(text: Column | str) -> Column:
     The elements are parsed one by one, so the size limit of a VARIANT doesn't apply to the array.
     """
     framed = F.from_json(
-        F.concat(F.lit('{"items":'), text, F.lit(f',"mark":"{_END_MARK}"}}')),
+        F.concat(F.lit('{"items":'), _with_plain_numbers(text), F.lit(f',"mark":"{_END_MARK}"}}')),
         "items ARRAY<VARIANT>, mark STRING",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
@@ -38,8 +55,17 @@ def parse_json_array(text: Column | str) -> Column:
 
 
 def compact_json(value: Column | str) -> Column:
-    """Canonical JSON text: no spaces, sorted keys, non-ASCII unescaped and 3.0 as 3."""
-    return F.to_json(value)
+    """Canonical JSON text: no spaces, keys sorted by code point, non-ASCII unescaped, 3.0 and 3e0 as 3."""
+
+    def mended(text: Column) -> Column:
+        # Spark sorts keys by UTF-16 units. Behind U+FFFF, the characters beyond it sort last as they should.
+        raised = F.regexp_replace(F.regexp_replace(text, "\uffff", "\uffff!"), r"[^\x00-\uFFFF]", "\uffff$0")
+        in_order = F.regexp_replace(F.to_json(F.parse_json(raised)), "(\uffff)!|\uffff", "$1")
+        return F.regexp_replace(in_order, f'"{_NUMBER_MARK}([-.0-9e]++)"', "$1")
+
+    return bind(
+        F.to_json(value), lambda text: F.when(text.rlike(r"[\uE000-\uFFFF]"), mended(text)).otherwise(text)
+    )
 
 
 def json_type(value: Column | str) -> Column:
@@ -48,12 +74,20 @@ def json_type(value: Column | str) -> Column:
         "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null',"
         " 'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"
     )
-    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+    kind = F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+    is_marked = F.try_variant_get(value, "$", "string").startswith(_NUMBER_MARK)
+    return bind(kind, lambda found: F.when((found == "string") & is_marked, "number").otherwise(found))
 
 
 def json_string(value: Column) -> Column:
     """The content of a JSON string, and null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    text = F.try_variant_get(value, "$", "string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_NUMBER_MARK), text)
+
+
+def json_double(number: Column) -> Column:
+    """The double that is nearest to a JSON number."""
+    return F.coalesce(number.try_cast("double"), compact_json(number).try_cast("double"))
 
 
 def json_text(value: Column) -> Column:
@@ -74,3 +108,36 @@ def json_elements(value: Column | str) -> Column:
 def string_member(text: Column | str, key: str) -> Column:
     """The string under a top-level key of a JSON text, and null if there is none."""
     return bind(F.try_variant_get(parse_json(text), f'$["{key}"]', "variant"), json_string)
+
+
+def _with_plain_numbers(text: Column | str) -> Column:
+    """JSON text in which VARIANT can hold every number. Text that is not JSON stays so."""
+
+    def respell(token: Column) -> Column:
+        parts = F.split(F.regexp_replace(token, _NUMBER, "$1,$2,$3,$4"), ",")
+        marked = F.regexp_replace(bind(parts, _plain_number), _STILL_AWKWARD, f'"{_NUMBER_MARK}$0"')
+        return F.when(token.rlike(_NUMBER), marked).otherwise(token)
+
+    text = as_column(text)
+    respelled = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), respell), "")
+    return F.when(text.rlike(_MAY_HOLD_AWKWARD_NUMBER), respelled).otherwise(text)
+
+
+def _plain_number(parts: Column) -> Column:
+    """The one spelling of the number with the given sign, whole part, fraction and exponent."""
+    zero = F.lit("0")
+    padded = F.ltrim(F.concat(parts[1], parts[2]), zero)
+    digits = F.rtrim(padded, zero)
+
+    def spell(point: Column) -> Column:
+        """`point` is the number of digits before the decimal point."""
+        zeros = point - F.length(digits)
+        return (
+            F.when(F.greatest(zeros, -point) > _MAX_ZEROS, F.concat_ws("e", digits, zeros))
+            .when(zeros >= 0, F.concat(digits, F.repeat(zero, zeros)))
+            .when(point <= 0, F.concat(F.lit("0."), F.repeat(zero, -point), digits))
+            .otherwise(F.concat_ws(".", F.left(digits, point), F.substr(digits, point + 1)))
+        )
+
+    point = F.length(padded) - F.length(parts[2]) + F.coalesce(parts[3].try_cast("long"), F.lit(0))
+    return F.when(digits == "", zero).otherwise(F.concat(parts[0], bind(point, spell)))

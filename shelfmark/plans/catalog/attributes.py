@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.json_values import parse_json
+from shelfmark.functions.json_values import json_double, parse_json
 from shelfmark.functions.values import bind
 from shelfmark.operators.json_tree import json_leaves, nesting_depth
-from shelfmark.operators.keyed import join_on_keys
+from shelfmark.operators.skew import attach
 from shelfmark.operators.versions import current_products, identified
 from shelfmark.schemas import PRODUCT_KEY
 from shelfmark.session import materialize
@@ -55,7 +55,7 @@ def flatten_details(products: DataFrame, depth: int) -> DataFrame:
     return leaves.withColumns(
         {
             "text_value": F.when(kind.isin("string", "boolean"), F.col("value").try_cast("string")),
-            "number_value": F.when(kind == "number", F.col("value").try_cast("double")),
+            "number_value": F.when(kind == "number", json_double(F.col("value"))),
         }
     ).drop("value")
 
@@ -88,7 +88,7 @@ def harmonised_attributes(product_history: DataFrame) -> DataFrame:
     )
     sizes = {unit: float(size) for units in UNITS.values() for unit, size in units.items()}
     factor = _mapped(sizes, F.col("source_unit")) / _mapped(sizes, F.col("unit"))
-    return join_on_keys(attributes, usual, family, "left").select(
+    return attach(attributes, usual, family).select(
         *PRODUCT_KEY,
         "category",
         "attribute",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.functions.csv_values import DIALECT
-from shelfmark.functions.json_values import parse_json
+from shelfmark.functions.json_values import compact_json, parse_json
 from shelfmark.functions.times import format_iso_timestamp, format_micros
 from shelfmark.operators.keyed import with_column_once
 from shelfmark.operators.versions import current_offers, current_products
@@ -46,23 +46,27 @@ def read_price_lists(export: Editions) -> DataFrame:
 
 
 def as_feed_records(products: DataFrame) -> DataFrame:
-    """Products under the feed's six keys, without those whose details are not JSON."""
+    """Each product whose details are JSON as the `text` of a feed's record.
+
+    Nulls are written out, since the loader drops a record that lacks a key.
+    """
     nested = with_column_once(products, "nested", parse_json("details")).where(F.isnotnull("nested"))
+    texts = [*map(F.col, ("manufacturer", "sku", "category", "title")), format_iso_timestamp("updated_on")]
+    *labels, time = (F.coalesce(F.to_json(text.cast("variant")), F.lit("null")) for text in texts)
+    members = ",".join(f'"{key}":%s' for key in PRODUCT_RECORD.names)
     return nested.select(
-        "manufacturer", "sku", "category", "title", "nested", format_iso_timestamp("updated_on")
-    ).toDF(*PRODUCT_RECORD.names)
+        F.format_string(f"{{{members}}}", *labels, compact_json("nested"), time).alias("text")
+    )
 
 
 def write_product_feed(products: DataFrame, export: Editions) -> None:
-    """Write JSON Lines. Nulls are written out, since the loader drops a record that lacks a key."""
-    writer = as_feed_records(products).write
-    export.replace(writer.options(ignoreNullFields=False, maxRecordsPerFile=ROWS_PER_FILE).json)
+    """Write JSON Lines."""
+    export.replace(as_feed_records(products).write.option("maxRecordsPerFile", ROWS_PER_FILE).text)
 
 
 def write_product_arrays(products: DataFrame, export: Editions) -> None:
     """Write files that each hold one JSON array of about `BYTES_PER_ARRAY`. Keys must be unique."""
-    text = F.to_json(F.struct(*PRODUCT_RECORD.names), {"ignoreNullFields": "false"})
-    records = materialize(as_feed_records(products).select(text.alias("text")), "feed-records")
+    records = materialize(as_feed_records(products), "feed-records")
     files = 1 + (records.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_ARRAY
     elements = F.array_join(F.collect_list("text"), ",\n")
     arrays = records.groupBy(F.pmod(F.xxhash64("text"), files).alias("file")).agg(

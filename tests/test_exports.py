@@ -31,7 +31,7 @@ def test_feed_records_have_all_six_keys_and_nested_details(spark, tmp_path):
     export = Editions(spark, str(tmp_path))
     rows = [(None, "1", None, "é", '{"a":[null]}', T1), ("m", "2", "c", "t", "not json", T1)]
     files.write_product_feed(frame(spark, "raw_products", rows), export)
-    text = "".join(part.read_text(encoding="utf-8") for part in Path(export.folder()).glob("*.json"))
+    text = "".join(part.read_text(encoding="utf-8") for part in Path(export.folder()).glob("part-*"))
     assert json.loads(text) == {
         "Manufacturer": None,
         "SKU": "1",

@@ -81,14 +81,42 @@ def test_only_one_whole_json_array_parses(spark):
 
 def test_json_values_as_text_and_their_types(spark):
     texts = ['"null"', "null", "1002", "1.50", "1e2", "true", '{"b": 1, "a": 2}', "[]"]
-    as_text = evaluate(spark, lambda text: json_values.json_text(F.parse_json(text)), texts)
-    assert as_text == ["null", None, "1002", "1.5", "100.0", "true", '{"a":2,"b":1}', "[]"]
+    as_text = evaluate(spark, lambda text: json_values.json_text(json_values.parse_json(text)), texts)
+    assert as_text == ["null", None, "1002", "1.5", "100", "true", '{"a":2,"b":1}', "[]"]
     kinds = evaluate(spark, lambda text: json_values.json_type(F.parse_json(text)), texts)
     assert kinds == ["string", "null", "number", "number", "number", "boolean", "object", "array"]
 
 
+def test_a_number_has_one_spelling(spark):
+    long = "1234567890" * 5
+    spellings = {
+        "3": ["3", "3.0", "3e0", "0.3E+1", "300e-002"],
+        "-150": ["-1.5E2"],
+        "0": ["-0", "0e9", "-0.0", "0." + "0" * 50],
+        "0.0000001": ["1e-7", "0.0000001"],
+        "12.5": ["1.25e1", "12.5" + "0" * 50],
+        long: [long, f"{long}.0", f"0.{long}e50"],
+        "1" + "0" * 999: ["1e999"],
+        "12e4999": ["1.2e5000"],
+        '["1e3",1000,true]': ['["1e3", 1e3 ,true]'],
+        None: ["01e3", "1e", "{1e99:1}", "[1e3 1e3]", "+1e3", '["1e3 ]'],
+    }
+    cases = {text: canonical for canonical, texts in spellings.items() for text in texts}
+    assert_maps(spark, lambda text: json_values.json_text(json_values.parse_json(text)), cases)
+    assert_maps(spark, lambda text: json_values.json_type(json_values.parse_json(text)), {long: "number"})
+    assert_maps(
+        spark, lambda text: json_values.json_double(json_values.parse_json(text)), {long: float(long)}
+    )
+
+
+def test_keys_are_sorted_by_code_point(spark):
+    value = {key: {"😀": 10**40, "Ａ": key} for key in ["😀", "Ａ", "\uffff", "\uffff!", "\uffff😀", "z"]}
+    cases = {json.dumps(value): json.dumps(value, sort_keys=True, ensure_ascii=False, separators=",:")}
+    assert_maps(spark, lambda text: json_values.compact_json(json_values.parse_json(text)), cases)
+
+
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers(-(10**30), 10**30) | st.text(max_size=5),
+    st.none() | st.booleans() | st.integers(-(10**50), 10**50) | st.text(max_size=5),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
     max_leaves=6,
 )
