@@ -1,8 +1,8 @@
 """The type-2 merge: a change closes a key's current rows and adds a new version.
 
 Any number of batches is merged in one pass, with the result of merging them one after another.
-Each batch is first reduced to one winner per key, so a key that floods a feed costs one row. Winners
-and current rows then meet in a single shuffle, where each row finds the winner that closes it.
+Each batch has one winner per key. Staged and current rows meet in a single shuffle, where each row
+finds the winner that closes it. A key that floods a feed is reduced to its winners before that.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.times import instant
 from shelfmark.functions.values import any_of, differs, is_true
 from shelfmark.operators.keyed import greatest_per_key, join_on_keys, repeat_rows, stack
-from shelfmark.operators.skew import HotKeys, look_up
+from shelfmark.operators.skew import HotKeys, fits_broadcast, key_hash
 from shelfmark.schemas import LONG, OFFER_KEY, PRODUCT_KEY, columns
 
 # Beside the history columns, a merge tells which batch closed a row or inserted it for a new key.
@@ -30,7 +30,8 @@ class MergeRules:
 
     `newer_is_change` lets a later `updated_on` make a version by itself. `keeps_older_rows` stores
     the losing rows of a new key too, as never valid. Without `null_safe`, a value that turns null
-    or stops being null is no change, as under SQL's `!=`.
+    or stops being null is no change, as under SQL's `!=`. `partial_feeds` changes no result: it says that
+    feeds tend to name few of the keys, so that it pays to keep the other rows out of the shuffle.
     """
 
     keys: tuple[str, ...]
@@ -38,6 +39,7 @@ class MergeRules:
     newer_is_change: bool = False
     keeps_older_rows: bool = False
     null_safe: bool = True
+    partial_feeds: bool = False
 
     @property
     def rank(self) -> tuple[str, ...]:
@@ -59,6 +61,7 @@ PRODUCT_RULES = MergeRules(
     tracked=("details", "category", "title"),
     newer_is_change=True,
     keeps_older_rows=True,
+    partial_feeds=True,
 )
 
 
@@ -97,15 +100,26 @@ def merge_batches(current: DataFrame, staged: DataFrame, rules: MergeRules) -> D
     The result has the `LINEAGE` columns too.
     """
     winners = greatest_per_key(staged, [*rules.keys, "batch", "load_ts"], rules.rank)
-    stored, parts = current.withColumn("batch", F.lit(_STORED)), []
+    arrivals, parts = winners, []
+    if rules.keeps_older_rows:
+        arrivals = staged.select(*winners.columns)
+        if (floods := HotKeys(staged, rules.keys)).probes:
+            arrivals = stack(arrivals.where(~floods.condition()), winners.where(floods.condition()))
+            parts.append(_older_rows_of_floods(current, staged, winners, floods, rules))
+
+    touched = current
+    if rules.partial_feeds and fits_broadcast(named := staged.select(key_hash(rules.keys).alias("_named"))):
+        is_named = key_hash(rules.keys) == F.col("_named")
+        touched = current.join(F.broadcast(named), is_named, "left_semi")
+        parts.append(current.join(F.broadcast(named), is_named, "left_anti"))
+
+    stored = touched.withColumn("batch", F.lit(_STORED))
     if (hot := HotKeys(current, rules.keys)).probes:
         crowds, stand_ins = _close_crowds(stored, winners, hot, rules)
         stored = stack(stored.where(~hot.condition()), stand_ins)
         parts.append(crowds)
-    parts.append(_close_and_add(stored, winners, rules).where(F.col("batch") != _STAND_IN))
-    if rules.keeps_older_rows:
-        parts.append(_older_rows_of_new_keys(current, staged, winners, rules))
-    return stack(*parts).select(*current.columns, *LINEAGE.names)
+    merged = _close_and_add(stored, arrivals, rules).where(F.col("batch") != _STAND_IN)
+    return stack(merged, *parts).select(*current.columns, *LINEAGE.names)
 
 
 def _winner(rules: MergeRules) -> Column:
@@ -126,11 +140,15 @@ def _close(rows: DataFrame, rules: MergeRules) -> DataFrame:
     )
 
 
-def _close_and_add(stored: DataFrame, winners: DataFrame, rules: MergeRules) -> DataFrame:
-    """The stored rows and those winners that find their key without a current row."""
-    key, batch = Window.partitionBy(*rules.keys), F.col("batch")
-    rows = stack(stored, open_versions(winners, F.col("load_ts")))
-    rows = rows.withColumn("winners", F.sort_array(F.collect_list(_winner(rules)).over(key)))
+def _close_and_add(stored: DataFrame, arrivals: DataFrame, rules: MergeRules) -> DataFrame:
+    """The stored rows, the winners that find their key without a current row, and the losers of new keys."""
+    key, batch, wins = Window.partitionBy(*rules.keys), F.col("batch"), F.lit(True)
+    rows = stack(stored, open_versions(arrivals, F.col("load_ts")))
+    if rules.keeps_older_rows:
+        ranking = Window.partitionBy(*rules.keys, "batch").orderBy(F.struct(*rules.rank).desc())
+        rows = rows.repartition(*rules.keys).withColumn("place", F.row_number().over(ranking))
+        wins = F.col("place") == 1
+    rows = rows.withColumn("winners", F.sort_array(F.collect_list(F.when(wins, _winner(rules))).over(key)))
     free_from = F.max(F.when(batch < 0, F.col("holds_until"))).over(key)
     rows = _close(rows, rules).withColumn("free_from", free_from)
 
@@ -142,7 +160,14 @@ def _close_and_add(stored: DataFrame, winners: DataFrame, rules: MergeRules) ->
     nobody = F.get("winners", -1)
     is_added = F.aggregate("winners", nobody, take_turn)["batch"] == batch
     is_insert = F.isnull("free_from") & (batch == F.get("winners", 0)["batch"])
-    return rows.where((batch < 0) | is_added).withColumn("inserted_by", F.when(is_insert, batch))
+    was_valid = (batch < 0) | wins
+    return rows.where((batch < 0) | F.when(wins, is_added).otherwise(is_insert)).withColumns(
+        {
+            "inserted_by": F.when(is_insert, batch),
+            "is_current": was_valid & F.col("is_current"),
+            **{name: F.when(was_valid, F.col(name)) for name in ("valid_to", "closed_by")},
+        }
+    )
 
 
 def _close_crowds(
@@ -159,16 +184,18 @@ def _close_crowds(
     return crowds, longest.select(*rules.keys, "row.*", F.lit(_STAND_IN).alias("batch"))
 
 
-def _older_rows_of_new_keys(
-    current: DataFrame, staged: DataFrame, winners: DataFrame, rules: MergeRules
+def _older_rows_of_floods(
+    current: DataFrame, staged: DataFrame, winners: DataFrame, floods: HotKeys, rules: MergeRules
 ) -> DataFrame:
-    """All rows of the batch that brings a new key, except for one copy of the winner."""
+    """For the new keys that flood a feed, all rows of their first batch but for one copy of the winner."""
+    is_flood = floods.condition()
+    known = current.where(is_flood).select(*rules.keys).distinct()
     first = (
-        join_on_keys(winners, current.select(*rules.keys).distinct(), rules.keys, "left_anti")
+        join_on_keys(winners.where(is_flood), known, rules.keys, "left_anti")
         .groupBy(*rules.keys)
         .agg(F.min(_winner(rules)).alias("first"))
     )
-    debut = look_up(staged, first, rules.keys, "inner", F.col("batch") == F.col("first.batch"))
+    debut = floods.join(staged.where(is_flood), first, "inner", F.col("batch") == F.col("first.batch"))
     is_winner = (_winner(rules) == F.col("first")).cast("long")
     copies = debut.groupBy(*rules.keys, "batch", "load_ts", *rules.rank).agg(
         (F.count("*") - F.max(is_winner)).alias("copies")

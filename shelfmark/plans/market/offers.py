@@ -1,6 +1,6 @@
 """The current offers against the current catalog. A product has one offer per distributor."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.json_values import parse_json
@@ -67,14 +67,16 @@ def stock_cube(product_history: DataFrame, price_history: DataFrame) -> DataFram
     makes the distinct count a sum. The cube then expands the finest groups instead of the offers.
     """
     offers = current_offers(identified(price_history)).where(buyable())
-    products = (
-        stack(offers.select(*OFFER_KEY), current_categories(product_history))
-        .groupBy(*PRODUCT_KEY)
-        .agg(F.min("distributor").alias("first_distributor"), F.max("category").alias("category"))
-    )
-    dimensions = ("category", "manufacturer", "distributor")
+    product, dimensions = Window.partitionBy(*PRODUCT_KEY), ("category", "manufacturer", "distributor")
     finest = (
-        join_on_keys(offers, products, PRODUCT_KEY)
+        stack(offers, current_categories(product_history))
+        .withColumns(
+            {
+                "first_distributor": F.min("distributor").over(product),
+                "category": F.max("category").over(product),
+            }
+        )
+        .where(F.isnotnull("price"))
         .groupBy(*dimensions)
         .agg(
             F.count("*").alias("offers"),
@@ -96,15 +98,13 @@ def stock_cube(product_history: DataFrame, price_history: DataFrame) -> DataFram
 def outlying_offers(price_history: DataFrame, factor: float = 2.0, min_offers: int = 3) -> DataFrame:
     """The offers that are at least `factor` times dearer or cheaper than their product's median."""
     offers = current_offers(identified(price_history)).where(usable_price())
-    markets = (
-        offers.groupBy(*PRODUCT_KEY)
-        .agg(F.median("price").alias("median_price"), F.count("*").alias("offers"))
-        .where(F.col("offers") >= min_offers)
-    )
+    product = Window.partitionBy(*PRODUCT_KEY)
+    market = {"median_price": F.median("price").over(product), "offers": F.count("*").over(product)}
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price >= median * factor, "high").when(price <= median / factor, "low")
     return (
-        offers.join(markets, list(PRODUCT_KEY))
+        offers.withColumns(market)
+        .where(F.col("offers") >= min_offers)
         .select(*OFFER_KEY, "price", "median_price", "offers", direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )

@@ -2,8 +2,10 @@
 
 import pytest
 
-from shelfmark import read_table, summarize
+from shelfmark import PRICE_RULES, PRODUCT_RULES, read_table, summarize
 from shelfmark.jobs import all_jobs
+from shelfmark.operators import merge
+from tests.samples import T3
 from tests.support import given_tables, physical_plan
 
 
@@ -25,12 +27,37 @@ def plan_of(spark, configure):
         ("product_attribute_changes", 1),
         ("product_attribute_table", 1),
         ("history_integrity_check", 2),
+        ("price_outliers", 2),
+        ("stock_value_cube", 5),
     ],
 )
 def test_number_of_shuffles(plan_of, name, shuffles):
     assert plan_of(name).count("Exchange ") == shuffles
 
 
+@pytest.mark.parametrize(
+    "history, staging, rules, shuffles",
+    [("price_history", "stg_prices", PRICE_RULES, 2), ("product_history", "stg_products", PRODUCT_RULES, 1)],
+)
+def test_number_of_shuffles_in_a_merge(spark, history, staging, rules, shuffles):
+    stored, staged = (read_table(spark, given_tables("sf0.001"), name) for name in (history, staging))
+    plan = physical_plan(merge.merge_batch(stored.where("is_current"), staged, rules, T3))
+    assert plan.count(" Exchange ") == shuffles
+
+
+def test_a_small_feed_shuffles_only_its_own_products(spark, monkeypatch):
+    current = read_table(spark, given_tables("sf0.001"), "product_history").where("is_current")
+    named, shuffled, close_and_add = current.where("sku IS NOT NULL").first().sku, [], merge._close_and_add
+
+    def spy(stored, *rest):
+        shuffled.extend(stored.collect())
+        return close_and_add(stored, *rest)
+
+    monkeypatch.setattr(merge, "_close_and_add", spy)
+    merged = merge.merge_batch(current, current.where(current.sku == named), PRODUCT_RULES, T3)
+    assert {row.sku for row in shuffled} == {named} and merged.count() == current.count()
+
+
 def test_a_top_list_is_cut_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_price_moves")
 
