@@ -13,7 +13,6 @@ from shelfmark.plans.loads.incremental import merge_price_feeds, merge_product_f
 from shelfmark.plans.loads.intake import price_feeds, product_feeds, raise_first_failure
 from shelfmark.plans.loads.raw import run_batch
 from shelfmark.plans.reports.summary import read_report
-from shelfmark.schemas import LOADED_TABLES
 from shelfmark.session import build_session
 from shelfmark.sources.feeds import FeedError
 from shelfmark.sources.warehouse import Warehouse
@@ -61,8 +60,6 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, "products", "prices")
     add("batch", _batch, "warehouse", "products", "prices")
     add("merge", _merge, "warehouse", "products", "prices")
-    add("compact", _compact, "warehouse").add_argument("table", choices=LOADED_TABLES)
-    add("obsolete", _list_obsolete, "warehouse")
     add("jobs", _list_jobs)
     run = add("run", _run_job)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -95,19 +92,6 @@ def _merge(options: argparse.Namespace) -> None:
     merge_price_feeds(warehouse, options.prices)
 
 
-def _compact(options: argparse.Namespace) -> None:
-    """Rewrite a table as one run of well-sized files."""
-    Warehouse(build_session(), options.warehouse).table(options.table).compact()
-
-
-def _list_obsolete(options: argparse.Namespace) -> None:
-    """List the folders that hold no published row any more, for a retention policy to expire."""
-    warehouse = Warehouse(build_session(), options.warehouse)
-    for name in LOADED_TABLES:
-        for folder in warehouse.table(name).obsolete_folders():
-            print(folder)
-
-
 def _list_jobs(options: argparse.Namespace) -> None:
     """List the jobs that `run` knows, with their options."""
     for name, job in all_jobs().items():

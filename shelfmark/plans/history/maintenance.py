@@ -15,9 +15,11 @@ from shelfmark.plans.history.checks import unlisted_offers
 from shelfmark.schemas import DATE, OFFER_KEY, TEXT, columns
 from shelfmark.session import local_rows
 from shelfmark.sources.files import Files, literal_path
-from shelfmark.sources.tables import MERGE, HistoryTable, Run
+from shelfmark.sources.tables import HistoryTable
 from shelfmark.sources.warehouse import Warehouse, read_table
 
+MOVES = columns(move=TEXT)
+
 
 def repaired(history: DataFrame) -> DataFrame:
     """One unbroken chain of differing versions per offer. Stored ends and flags are ignored."""
@@ -52,14 +54,14 @@ def expire_unlisted(
     rows = look_up(current, expired, OFFER_KEY).withColumns(
         {"valid_to": F.coalesce("expired_at", "valid_to"), "is_current": F.isnull("expired_at")}
     )
-    history.publish(Run(MERGE, history.write(rows.drop("expired_at"))))
+    history.publish(*history.write_merge(rows.drop("expired_at")))
 
 
 class Archive:
     """The long-closed versions of a history, in one folder per closing month.
 
-    Each move writes below `closed_month=<month>/move=<id>`. It counts only once the history's own
-    marker names it, the marker that also takes the rows out of the history. A move that stops
+    Each move writes below `closed_month=<month>/move=<id>`. It counts only once the history's
+    ledger names it, by the marker that also takes the rows out of the history. A move that stops
     earlier leaves files that no reader sees, so trying again neither loses nor doubles a row.
     """
 
@@ -76,16 +78,19 @@ class Archive:
         old.withColumns({"closed_month": month_start("valid_to"), "move": F.lit(move)}).write.parquet(
             self.location, mode="append", partitionBy=["closed_month", "move"]
         )
-        self.history.replace(self.history.read().where(~is_old), note={"archived": move})
+        rest = self.history.write(self.history.read().where(~is_old))
+        self.history.publish(
+            rest | self.history.write_few([{"move": move}], MOVES), self.history.partitions()
+        )
 
     def read(self) -> DataFrame:
         """The archived rows with their `closed_month`."""
-        spark, moves = self.history.spark, self.history.notes("archived")
+        spark, moves = self.history.spark, self.history.ledger(MOVES)
         schema = columns(self.history.schema, closed_month=DATE)
-        if not moves or not Files(spark).exists(self.location):
+        if not Files(spark).exists(self.location):
             return local_rows(spark, [], schema)
-        stored = spark.read.schema(columns(schema, move=TEXT)).parquet(literal_path(self.location))
-        return stored.where(F.col("move").isin(moves)).drop("move")
+        stored = spark.read.schema(columns(schema, MOVES)).parquet(literal_path(self.location))
+        return stored.join(moves, "move", "left_semi").drop("move")
 
     def inventory(self) -> DataFrame:
         """What is stored, per tier, closing month and distributor."""

@@ -2,38 +2,43 @@
 
 import logging
 import uuid
-from collections.abc import Iterable
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Sequence
+from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.plans.loads.intake import ERROR, SUCCESS, LoadResult
-from shelfmark.schemas import AUDIT_LOG
-from shelfmark.session import local_rows
-from shelfmark.sources.tables import Table
+from shelfmark.plans.loads.intake import ERROR, SUCCESS, LoadResult, id_text
+from shelfmark.schemas import AUDIT_LOG, LONG, TEXT, columns
+from shelfmark.sources.tables import ROWS, Table
 
 log = logging.getLogger(__name__)
 
+# An audit row as it is stored with its merge, and what the audit log itself remembers of it.
+ENTRY = columns(AUDIT_LOG, entry_id=TEXT, file_id=TEXT)
+RECEIPT = columns(entry_id=TEXT, file_id=TEXT, audit_id=LONG)
 
-def describe_load(table_name: str, results: Iterable[LoadResult], elapsed: timedelta) -> dict:
-    """All that the audit log says about some feeds, as JSON that can be stored with their merge."""
-    rows = [
+
+def describe_load(table_name: str, results: Iterable[LoadResult], elapsed: timedelta) -> list[dict]:
+    """The audit entries of feeds that were loaded together. They share the time taken by their sizes."""
+    audited = [result for result in results if is_audited(result)]
+    work = sum(result.records_processed + 1 for result in audited)
+    return [
         {
-            "file_id": result.feed.file_id,
+            "entry_id": uuid.uuid4().hex,
+            "file_id": id_text(result.feed.file_id),
             "table_name": table_name,
             "operation": "MERGE",
             "records_processed": result.records_processed,
             "records_inserted": result.records_inserted,
             "records_updated": result.records_updated,
-            "start_time": result.feed.load_ts.isoformat(),
-            "end_time": (result.feed.load_ts + elapsed).isoformat(),
+            "start_time": result.feed.load_ts,
+            "end_time": result.feed.load_ts + elapsed * ((result.records_processed + 1) / work),
             "status": result.status,
             "error_message": result.error_message,
         }
-        for result in results
-        if is_audited(result)
+        for result in audited
     ]
-    return {"id": uuid.uuid4().hex, "rows": rows}
 
 
 def is_audited(result: LoadResult) -> bool:
@@ -44,42 +49,28 @@ class AuditLog:
     def __init__(self, table: Table):
         self.table = table
 
-    def record(self, load: dict) -> list[int]:
-        """Append a described load and return its new ids, which continue from the greatest.
+    def record(self, entries: Sequence[dict]) -> list[int]:
+        """Append entries and return their new ids, which continue from the greatest.
 
         A failure is only logged, because the load has happened either way.
         """
         try:
-            return self._append(load) if load["rows"] else []
+            return self._append(entries) if entries else []
         except Exception:
             log.exception("Cannot write to the audit log at %s", self.table.location)
             return []
 
-    def catch_up(self, loads: Iterable[dict]) -> None:
-        """Record those of the loads that a stop or a failed write has left without audit rows."""
-        recorded = {note["id"] for note in self.table.notes("audited")}
-        for load in loads:
-            if load["id"] not in recorded:
-                self.record(load)
+    def catch_up(self, entries: DataFrame) -> None:
+        """Record those of the entries that a stop or a failed write has left without an audit row."""
+        missed = entries.join(self.receipts(), "entry_id", "left_anti").orderBy("start_time", "file_id")
+        self.record([row.asDict() for row in missed.collect()])
 
-    def audited_files(self) -> list[dict]:
-        """The `file_id` behind each `audit_id` that was written here."""
-        return [file for note in self.table.notes("audited") for file in note["files"]]
+    def receipts(self) -> DataFrame:
+        """The entry and the `file_id` behind each `audit_id` that was written here."""
+        return self.table.ledger(RECEIPT)
 
-    def _append(self, load: dict) -> list[int]:
+    def _append(self, entries: Sequence[dict]) -> list[int]:
         greatest = self.table.read().agg(F.max("audit_id")).first()[0] or 0
-        rows = [
-            {
-                **row,
-                "audit_id": audit_id,
-                "start_time": datetime.fromisoformat(row["start_time"]),
-                "end_time": datetime.fromisoformat(row["end_time"]),
-            }
-            for audit_id, row in enumerate(load["rows"], start=greatest + 1)
-        ]
-        files = [{"file_id": row["file_id"], "audit_id": row["audit_id"]} for row in rows]
-        self.table.append(
-            local_rows(self.table.spark, rows, AUDIT_LOG).coalesce(1),
-            note={"audited": {"id": load["id"], "files": files}},
-        )
+        rows = [entry | {"audit_id": number} for number, entry in enumerate(entries, start=greatest + 1)]
+        self.table.publish(self.table.write_few(rows, AUDIT_LOG, ROWS) | self.table.write_few(rows, RECEIPT))
         return [row["audit_id"] for row in rows]

@@ -1,5 +1,6 @@
 """Incremental loads: stage each feed, merge it into its type-2 history and audit the load."""
 
+import logging
 import time
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -12,15 +13,17 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.merge import LINEAGE, PRICE_RULES, PRODUCT_RULES, MergeRules, merge_batches
 from shelfmark.plans.loads import intake
-from shelfmark.plans.loads.audit import AuditLog, describe_load, is_audited
+from shelfmark.plans.loads.audit import ENTRY, AuditLog, describe_load, is_audited
 from shelfmark.plans.loads.intake import SUCCESS, LoadResult, PriceFile, ProductFile
 from shelfmark.schemas import LONG, TEXT, VERSION, columns
 from shelfmark.session import local_rows
 from shelfmark.sources.feeds import PRICE_FEED, PRODUCT_FEED, Feed, FeedError
 from shelfmark.sources.inbox import land_feeds
-from shelfmark.sources.tables import MERGE, REPLACE, Run
+from shelfmark.sources.tables import ROWS, Folders
 from shelfmark.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LOAD_RESULTS = columns(
     file_id=LONG,
     status=TEXT,
@@ -51,8 +54,9 @@ class HistoryLoader:
 
     Up to `files_per_commit` feeds share one scan, one merge and one marker. The tables end up
     exactly as if the feeds had come one by one, but the current rows are rewritten once, and for
-    prices only those of the distributors concerned. The marker also holds the audit rows, so a
-    restart neither merges a feed with a `file_id` again nor loses or doubles an audit row.
+    prices only those of the distributors concerned. The marker also publishes the audit entries, so a
+    restart neither merges a feed with a `file_id` again nor loses or doubles an audit row. Feeds of one
+    commit divide its duration among them; with one file per commit, each is timed by itself.
 
     Unless `allow_backdated` is set, a feed fails if it would close a version at or before the time
     that version began.
@@ -78,11 +82,9 @@ class HistoryLoader:
         A fault of a feed is audited and returned in its result; with `stop_runs` it stops the later
         feeds of its run. Any other error is audited and raised.
         """
-        finished = self.history.notes("load")
-        self.audit.catch_up(finished)
-        merged = {row["file_id"] for load in finished for row in load["rows"] if row["status"] == SUCCESS}
-        merged.discard(None)
-        waiting = [feed for feed in intake.stamped(feeds) if feed.file_id not in merged]
+        entries = self.history.ledger(ENTRY).where(F.isnotnull("entry_id"))
+        self.audit.catch_up(entries)
+        waiting = intake.unsettled(feeds, entries.where(F.col("status") == SUCCESS))
         return self._load_groups(waiting, self.files_per_commit, set() if stop_runs else None)
 
     def _load_groups(self, feeds: Sequence[Feed], size: int, stopped: set | None) -> list[LoadResult]:
@@ -93,47 +95,50 @@ class HistoryLoader:
             results += self._load_group(group, stopped)
         return results
 
-    def _load_group(self, feeds: Sequence[Feed], stopped: set | None) -> list[LoadResult]:
-        started = time.monotonic()
+    def _load_group(self, waiting: Sequence[Feed], stopped: set | None) -> list[LoadResult]:
+        started, feeds = time.monotonic(), intake.stamped(waiting)
         try:
             results = intake.receive(self.staging, feeds, stopped)
-            results, run = self._stage_and_merge(results)
-            load = self._describe(results, started)
-            if run:
-                self.history.publish(replace(run, note={"load": load}))
+            results, entries = self._stage_and_merge(results, started)
         except Exception as error:
             if len(feeds) > 1:
-                return self._load_groups(feeds, 1, stopped)
+                log.warning("Loading %d feeds together failed, so each is tried alone: %s", len(feeds), error)
+                return self._load_groups(waiting, 1, stopped)
             results = [LoadResult.failure(feeds[0], error)]
-            load = self._describe(results, started)
+            entries = self._describe(results, started)
             if not isinstance(error, FeedError):
-                self.audit.record(load)
+                self.audit.record(entries)
                 raise
         intake.log_results(results)
-        ids = iter(self.audit.record(load))
+        ids = iter(self.audit.record(entries))
         return [replace(r, audit_id=next(ids, None)) if is_audited(r) else r for r in results]
 
-    def _describe(self, results: list[LoadResult], started: float) -> dict:
+    def _describe(self, results: list[LoadResult], started: float) -> list[dict]:
         elapsed = timedelta(seconds=time.monotonic() - started)
         return describe_load(self.target.audit_name, results, elapsed)
 
-    def _stage_and_merge(self, results: list[LoadResult]) -> tuple[list[LoadResult], Run | None]:
-        """The results with their merge counts, and the written run that is still to be published."""
+    def _stage_and_merge(
+        self, results: list[LoadResult], started: float
+    ) -> tuple[list[LoadResult], list[dict]]:
+        """Publish the merge of the good feeds; return the counted results and their audit entries."""
         loaded = [result for result in results if result.status == SUCCESS]
         if not loaded:
-            return results, None
+            return results, self._describe(results, started)
         for result in loaded:
-            self.staging.publish(Run(REPLACE, [result.folder]))
+            self.staging.publish({ROWS: [result.folder]}, replaced=[ROWS])
         staged = self.staging.scan(
             [result.folder for result in loaded], columns(self.staging.schema, batch=LONG)
         ).withColumnRenamed("ingestion_timestamp", "load_ts")
 
         scope = list({r.feed.distributor for r in loaded}) if self.history.scope_column else None
         merged = merge_batches(self.history.current(scope), staged, self.target.rules)
-        folders = self.history.write(merged)
-        return self._with_counts(results, folders), Run(MERGE, folders, scope)
+        written, replaced = self.history.write_merge(merged, scope)
+        results = self._with_counts(results, written)
+        entries = self._describe(results, started)
+        self.history.publish(written | self.history.write_few(entries, ENTRY), replaced)
+        return results, entries
 
-    def _with_counts(self, results: list[LoadResult], folders: list[str]) -> list[LoadResult]:
+    def _with_counts(self, results: list[LoadResult], folders: Folders) -> list[LoadResult]:
         """Count in the written files, so that tasks that ran twice cannot count twice."""
         written = self.history.scan(folders, columns(VERSION, LINEAGE))
         backdated = (F.col("valid_to") <= F.col("valid_from")).alias("backdated")

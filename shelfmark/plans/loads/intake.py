@@ -1,5 +1,6 @@
 """The first step of every load: parse the files once, store their rows unseen and check them."""
 
+import json
 import logging
 import reprlib
 from collections import defaultdict
@@ -60,11 +61,22 @@ def price_feeds(files: Iterable[PriceFile]) -> list[Feed]:
     return [file if isinstance(file, Feed) else Feed(PRICE_FEED, *file) for file in files]
 
 
-def stamped(feeds: Sequence[Feed]) -> list[Feed]:
-    """Give each feed its one load time in UTC. Those read from the clock rise in list order."""
-    ids = [(feed.kind, feed.file_id) for feed in feeds if feed.file_id is not None]
+def id_text(identifier: int | str | None) -> str:
+    """The id of a file or a run as a ledger stores it, which keeps 1 and '1' apart."""
+    return json.dumps(identifier)
+
+
+def unsettled(feeds: Sequence[Feed], ledger: DataFrame) -> list[Feed]:
+    """The feeds that have no `file_id`, or one that is not in the ledger."""
+    ids = [id_text(feed.file_id) for feed in feeds if feed.file_id is not None]
     if len(ids) != len(set(ids)):
         raise ValueError("Two feeds have the same file_id.")
+    known = {row.file_id for row in ledger.where(F.col("file_id").isin(ids)).select("file_id").collect()}
+    return [feed for feed in feeds if id_text(feed.file_id) not in known]
+
+
+def stamped(feeds: Sequence[Feed]) -> list[Feed]:
+    """Give each feed its one load time in UTC. Those read from the clock rise in list order."""
     now = utc_now()
     return [
         replace(feed, load_ts=as_utc(feed.load_ts or now + timedelta(microseconds=position)))
@@ -172,9 +184,9 @@ def _write(table: Table, rows: DataFrame, null_text: str | None) -> dict[int, st
     if null_text is not None:
         labels = {"manufacturer", "sku", "category", "title"}.intersection(rows.columns)
         rows = rows.fillna(null_text, subset=sorted(labels))
-    rows = rows.withColumns({"ingestion_timestamp": F.col("load_ts"), "file": F.col("batch")})
-    folders = table.write(rows.select(*table.schema.names, *CHECK_COLUMNS.names, "file"), "file")
-    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+    rows = rows.withColumn("ingestion_timestamp", F.col("load_ts"))
+    folders = table.write(rows.select(*table.schema.names, *CHECK_COLUMNS.names), F.col("batch"))
+    return {int(batch): folder for batch, (folder,) in folders.items()}
 
 
 def _refused(feed: Feed, problem: str) -> LoadResult:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.functions.json_values import parse_json
 from shelfmark.operators.records import PriceLayouts, shape_prices, shape_products
 from shelfmark.schemas import LONG, PRICES, PRODUCTS, TEXT, columns
-from shelfmark.sources.tables import REPLACE, ScreenedTables
+from shelfmark.sources.tables import ScreenedTables
 from shelfmark.sources.warehouse import Warehouse, read_table
 
 
@@ -27,7 +27,7 @@ def product_feed_quarantine(
     """Sort the product records into a clean table and a quarantine, and return the quarantine."""
     records = read_table(spark, data_dir, "product_records")
     tables = screened_products(spark, Warehouse(spark, location).location)
-    tables.write(shape_products(records, parse_json("json_text")), REPLACE)
+    tables.replace(shape_products(records, parse_json("json_text")))
     return tables.quarantine()
 
 
@@ -38,5 +38,5 @@ def price_feed_quarantine(
     lines = read_table(spark, data_dir, "price_lines")
     layouts = PriceLayouts.of(read_table(spark, data_dir, "feed_files"))
     tables = screened_prices(spark, Warehouse(spark, location).location)
-    tables.write(shape_prices(lines, layouts, "file_id"), REPLACE)
+    tables.replace(shape_prices(lines, layouts, "file_id"))
     return tables.quarantine()

@@ -4,23 +4,28 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfmark.operators.keyed import stack
 from shelfmark.plans.loads import intake
-from shelfmark.plans.loads.intake import EMPTY, ERROR, SUCCESS, LoadResult, PriceFile, ProductFile
+from shelfmark.plans.loads.intake import EMPTY, ERROR, SUCCESS, LoadResult, PriceFile, ProductFile, id_text
 from shelfmark.plans.reports.summary import publish_report, summarize
+from shelfmark.schemas import LONG, TEXT, columns
 from shelfmark.sources.feeds import PRICE_FEED, PRODUCT_FEED, Feed
 from shelfmark.sources.inbox import land_feeds
-from shelfmark.sources.tables import APPEND, Run, Table
+from shelfmark.sources.tables import ROWS, Table
 from shelfmark.sources.warehouse import Warehouse
 
 RAW_TABLES = {PRODUCT_FEED: "raw_products", PRICE_FEED: "raw_prices"}
 
+SETTLED_FILES = columns(file_id=TEXT, run_id=TEXT, attempt=LONG, status=TEXT, folder=TEXT, error=TEXT)
+
 
 class RawLoader:
     """Appends feeds to the raw tables, each file wholly or not at all. It writes no audit rows.
 
-    A feed with a `file_id` is settled once it has loaded, proved empty or been set aside. That is
-    noted in the same marker that publishes its rows, and a settled feed is never read again.
+    A feed with a `file_id` is settled once it has loaded, proved empty or been set aside. The table's
+    ledger gets that entry together with the feed's rows, and a settled feed is never read again.
     `null_text` gives, by kind of feed, a placeholder to store for missing text.
     """
 
@@ -33,11 +38,10 @@ class RawLoader:
 
         With `stop_runs`, a failed feed stops the later ones of its run.
         """
-        feeds, attempts = intake.stamped(feeds), self._attempts()
+        feeds, attempts = intake.stamped(feeds), self._attempts(feeds)
         results = []
         for kind, table in self.tables.items():
-            settled = {entry["file_id"] for entry in self.settled(kind)}
-            waiting = [feed for feed in feeds if feed.kind == kind and feed.file_id not in settled]
+            waiting = intake.unsettled([feed for feed in feeds if feed.kind == kind], self.settled(kind))
             stopped = intake.failed_runs(results) if stop_runs else None
             received = intake.receive(table, waiting, stopped, self.null_text.get(kind))
             self._settle(kind, [r for r in received if r.status in (SUCCESS, EMPTY)], attempts)
@@ -47,29 +51,28 @@ class RawLoader:
 
     def set_aside(self, failures: Sequence[LoadResult]) -> None:
         """Note failed feeds with their errors, so that their runs can go on without them."""
-        attempts = self._attempts()
+        attempts = self._attempts([failure.feed for failure in failures])
         for kind in self.tables:
             self._settle(kind, [r for r in failures if r.feed.kind == kind], attempts)
 
-    def settled(self, kind: str) -> list[dict]:
+    def settled(self, kind: str) -> DataFrame:
         """The lasting record of the settled feeds of a kind."""
-        return [entry for entries in self.tables[kind].notes("settled") for entry in entries]
-
-    def _attempts(self) -> dict:
-        """By run, the number of its next start. Each feed that was set aside has ended one."""
-        attempts = {}
-        for entry in (entry for kind in self.tables for entry in self.settled(kind)):
-            if entry["status"] == ERROR:
-                attempts[entry["run_id"]] = attempts.get(entry["run_id"], 1) + 1
-        return attempts
-
-    def _settle(self, kind: str, results: list[LoadResult], attempts: dict) -> None:
-        folders = [result.folder for result in results if result.status == SUCCESS]
+        return self.tables[kind].ledger(SETTLED_FILES)
+
+    def _attempts(self, feeds: Sequence[Feed]) -> dict[str, int]:
+        """The number of the next start of the feeds' runs. Each feed that was set aside has ended one."""
+        runs = list({id_text(feed.run_id) for feed in feeds})
+        ledgers = stack(*map(self.settled, self.tables))
+        set_aside = ledgers.where((F.col("status") == ERROR) & F.col("run_id").isin(runs))
+        return dict(set_aside.groupBy("run_id").agg(F.count("*") + 1).collect())
+
+    def _settle(self, kind: str, results: list[LoadResult], attempts: dict[str, int]) -> None:
+        table, folders = self.tables[kind], [result.folder for result in results if result.status == SUCCESS]
         entries = [
             {
-                "file_id": result.feed.file_id,
-                "run_id": result.feed.run_id,
-                "attempt": attempts.get(result.feed.run_id, 1),
+                "file_id": id_text(result.feed.file_id),
+                "run_id": id_text(result.feed.run_id),
+                "attempt": attempts.get(id_text(result.feed.run_id), 1),
                 "status": result.status,
                 "folder": result.folder,
                 "error": result.error_message,
@@ -78,7 +81,7 @@ class RawLoader:
             if result.feed.file_id is not None
         ]
         if folders or entries:
-            self.tables[kind].publish(Run(APPEND, folders, note={"settled": entries}))
+            table.publish({ROWS: folders} | (table.write_few(entries, SETTLED_FILES) if entries else {}))
 
 
 def append_products(

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.keyed import join_on_keys, stack
@@ -11,11 +11,10 @@ from shelfmark.plans.loads.audit import AuditLog
 from shelfmark.plans.loads.incremental import PRICE_TARGET, HistoryLoader
 from shelfmark.plans.loads.intake import EMPTY, ERROR, SUCCESS
 from shelfmark.plans.loads.raw import RawLoader
-from shelfmark.schemas import LONG, TEXT, columns
-from shelfmark.session import local_rows, scratch_folder
+from shelfmark.session import scratch_folder
 from shelfmark.sources.feeds import PRICE_FEED, PRODUCT_FEED, Feed
 from shelfmark.sources.inbox import land_feeds
-from shelfmark.sources.tables import HistoryTable
+from shelfmark.sources.tables import Folders, HistoryTable
 from shelfmark.sources.warehouse import Warehouse, read_table
 
 log = logging.getLogger(__name__)
@@ -36,18 +35,10 @@ def load_past_failures(open_warehouse: Callable[[], Warehouse], feeds: Sequence[
 def settled_files(warehouse: Warehouse) -> DataFrame:
     """Each settled raw feed with its outcome, its attempt and the rows that the table has from it."""
     loader = RawLoader(warehouse)
-    entries = local_rows(
-        warehouse.spark,
-        (
-            {**entry, "outcome": OUTCOMES[entry["status"]]}
-            for kind in loader.tables
-            for entry in loader.settled(kind)
-        ),
-        columns(file_id=LONG, outcome=TEXT, attempt=LONG, folder=TEXT),
-    )
+    entries = stack(*map(loader.settled, loader.tables)).replace(OUTCOMES, subset="status")
     appended = stack(
         *(
-            table.scan([folder for folder in table.live_folders() if "/file=" in folder])
+            table.scan([folder for folder in table.folders() if "/part=" in folder])
             .select(F.input_file_name().alias("part"))
             .groupBy("part")
             .count()
@@ -57,8 +48,8 @@ def settled_files(warehouse: Warehouse) -> DataFrame:
     folder = F.regexp_extract("part", r"([^/]+/[^/]+)/[^/]+$", 1).alias("folder")
     counts = appended.groupBy(folder).agg(F.sum("count").alias("rows"))
     return entries.join(counts, "folder", "left").select(
-        "file_id",
-        "outcome",
+        F.col("file_id").try_cast("long"),
+        F.col("status").alias("outcome"),
         F.col("attempt").cast("int"),
         F.zeroifnull("rows").alias("rows_appended"),
     )
@@ -81,18 +72,18 @@ class Interruption(BaseException):
 class TornHistory(HistoryTable):
     """Stops after writing the rows that a merge closes and before writing their successors."""
 
-    def write(self, rows: DataFrame, partition_by: str = "state") -> list[str]:
-        super().write(rows.where("NOT is_current"), partition_by)
+    def write(self, rows: DataFrame, partition: Column | None = None) -> Folders:
+        super().write(rows.where("NOT is_current"), partition)
         raise Interruption("while the history was partly written")
 
 
 class UnreachedAuditLog(AuditLog):
     """Stops after a merge is published and before it is audited."""
 
-    def record(self, load: dict) -> list[int]:
-        if any(row["status"] == SUCCESS for row in load["rows"]):
+    def record(self, entries: Sequence[dict]) -> list[int]:
+        if any(entry["status"] == SUCCESS for entry in entries):
             raise Interruption("between a merge and its audit row")
-        return super().record(load)
+        return super().record(entries)
 
 
 def drill_price_restart(open_warehouse: Callable[[], Warehouse], feeds: Sequence[Feed]) -> int:
@@ -137,7 +128,7 @@ def traces_of_price_loads(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         F.expr("count_if(NOT added) AS versions_closed"),
     )
     audit = AuditLog(warehouse.table("etl_audit_log"))
-    owners = local_rows(warehouse.spark, audit.audited_files(), columns(file_id=LONG, audit_id=LONG))
+    owners = audit.receipts().select("audit_id", F.col("file_id").try_cast("long"))
     audits = (
         audit.table.read()
         .where(F.col("status") == SUCCESS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.keyed import greatest_per_key, join_on_keys
 from shelfmark.operators.merge import PRICE_RULES, PRODUCT_RULES, MergeRules, merge_batch, open_versions
 from shelfmark.schemas import PRODUCT_KEY
-from shelfmark.sources.tables import APPEND, MERGE, HistoryTable, Run
+from shelfmark.sources.tables import HistoryTable
 from shelfmark.sources.warehouse import Warehouse, read_table
 
 DEFAULT_LOAD_TIME = datetime(2024, 7, 2)
@@ -17,7 +17,7 @@ DEFAULT_LOAD_TIME = datetime(2024, 7, 2)
 def merge_into(history: HistoryTable, staged: DataFrame, rules: MergeRules, load_ts: datetime) -> None:
     """Merge one batch and publish its closed and its added rows together."""
     merged = merge_batch(history.current(), staged, rules, load_ts)
-    history.publish(Run(MERGE, history.write(merged)))
+    history.publish(*history.write_merge(merged))
 
 
 def merge_staged_prices(
@@ -63,7 +63,7 @@ def finish_merge(history: HistoryTable, staged: DataFrame, rules: MergeRules) ->
     """Append the missing successors and return them as stored. A second call finds none."""
     folders = history.write(missing_successors(history.read(), staged, rules))
     if folders:
-        history.publish(Run(APPEND, folders))
+        history.publish(folders)
     return history.scan(folders)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from shelfmark.schemas import columns
-from shelfmark.sources.tables import REPLACE, Run, Table
+from shelfmark.sources.tables import ROWS, Table
 
 
 class Editions:
@@ -19,10 +19,10 @@ class Editions:
         """Have `write` fill a new folder, and then make that the current edition."""
         folder = self.store.new_folder()
         write(self.store.path(folder))
-        self.store.publish(Run(REPLACE, [folder]))
+        self.store.publish({ROWS: [folder]}, replaced=[ROWS])
 
     def folder(self) -> str:
-        folders = self.store.live_folders()
+        folders = self.store.folders()
         if not folders:
             raise FileNotFoundError(f"Nothing has been published in {self.store.location}")
         return self.store.path(folders[0])

@@ -1,257 +1,254 @@
 """Parquet tables that change wholly or not at all.
 
-Spark can neither update Parquet in place nor overwrite a folder that it is reading. So each change
-is written to a new folder and then published by one small marker file, `_runs/<number>.json`.
-Readers follow the markers, which keeps an unfinished write invisible. A marker also carries the
-writer's note, which is how a restarted job knows what is done already.
-
-A table has one writer at a time. Nothing here deletes data: `obsolete_folders` says what a
-retention job may expire.
+Spark can neither update Parquet in place nor overwrite a folder that it is reading. So a change is
+written to new folders and then published by a small marker file, `_markers/<number>.json`, which names
+all folders that now make up the table. Readers open the last marker only, and never see an unfinished
+write. A table has one writer at a time, and nothing here deletes data.
 """
 
+import hashlib
+import io
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from itertools import chain
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.functions.values import among
-from shelfmark.schemas import LONG, columns
-from shelfmark.session import local_rows
+from shelfmark.operators.keyed import stack
+from shelfmark.session import arrow_rows, local_rows
 from shelfmark.sources.files import Files, literal_path
 
-APPEND, REPLACE, MERGE = "append", "replace", "merge"
+# Folders by the name of the partition that they belong to.
+Folders = dict[str, list[str]]
 
-# Executors read the markers when there are more unread ones than this.
-MARKERS_READ_SINGLY = 64
+# The partition of a table that has no others, and the one for the writer's own records.
+ROWS, LEDGER = "rows", "ledger"
 
-_RUN_FOLDER = re.compile(r"data-[0-9a-f]{32}(/[^/]+)?$")
+_WRITTEN_HERE = re.compile(r"data-[0-9a-f]{32}(/[^/]+)?$")
 
 
 @dataclass(frozen=True)
-class Run:
-    """One published change. `scope` lists the scope values that it concerns; None means all."""
-
-    mode: str
-    folders: list[str]
-    scope: list | None = None
-    note: dict = field(default_factory=dict)
-
-
-def _layers(
-    runs: list[Run], hiding_modes: set[str], scope: Collection | None = None
-) -> dict[frozenset, list[str]]:
-    """The folders worth reading, grouped by the scope values that later runs have rewritten."""
-    layers, hidden = {}, frozenset()
-    for run in reversed(runs):
-        limits = [set(values) for values in (run.scope, scope) if values is not None]
-        if not limits or set.intersection(*limits) - hidden:
-            layers.setdefault(hidden, []).extend(run.folders)
-        if run.mode in hiding_modes:
-            if run.scope is None:
-                break
-            hidden |= set(run.scope)
-    return layers
+class Marker:
+    """The table's `folders`, those that the last change `added`, and the last streaming `batch` in it."""
+
+    folders: Folders = field(default_factory=dict)
+    added: Folders = field(default_factory=dict)
+    batch: int = -1
+    number: int = -1
 
 
 class Table:
     """A table that is appended to or replaced.
 
-    With a `scope_column`, such as the distributor, a replacement can be confined to some of that
-    column's values, and the rest of the table is neither read nor rewritten.
+    `partition` is a text of letters, digits, dots and hyphens for each row. Rows with the same text get
+    folders of their own, which can be read and replaced without the rest.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        scope_column: str | None = None,
+        self, spark: SparkSession, location: str, schema: StructType, partition: Column | None = None
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
-        self.scope_column = scope_column
+        self.partition = partition
         self._files = Files(spark)
-        self._runs: list[Run] = []
-
-    def runs(self) -> list[Run]:
-        """All published changes, oldest first."""
-        if self._files.exists(self._marker(len(self._runs) + MARKERS_READ_SINGLY)):
-            markers = self.spark.read.text(f"{literal_path(self.location)}/_runs/*.json")
-            texts = dict(markers.select("_metadata.file_name", "value").collect())
-            while text := texts.get(self._marker(len(self._runs)).rpartition("/")[2]):
-                self._runs.append(Run(**json.loads(text)))
-        while self._files.exists(marker := self._marker(len(self._runs))):
-            self._runs.append(Run(**json.loads(self._files.read(marker))))
-        return list(self._runs)
-
-    def notes(self, name: str) -> list:
-        """What the published changes noted under a name, oldest first."""
-        return [run.note[name] for run in self.runs() if name in run.note]
+        self._marker = Marker()
+
+    def marker(self) -> Marker:
+        """The last marker, found by doubling and halving steps from the one that is known."""
+
+        def is_missing(step: int) -> bool:
+            return not self._files.exists(self._marker_path(self._marker.number + step))
+
+        steps = 1
+        while not is_missing(steps):
+            steps *= 2
+        if newer := bisect_left(range(steps), True, lo=steps // 2 + 1, key=is_missing) - 1:
+            stored = self._files.read(self._marker_path(self._marker.number + newer))
+            self._marker = Marker(**json.loads(stored))
+        return self._marker
+
+    def exists(self) -> bool:
+        return self.marker().number >= 0
 
     def create(self, seed: "Table | str | None" = None) -> Self:
         """Create the table if it is absent, empty or with the rows of a table or a Parquet path.
 
         The seed's files are referred to, not copied, and are never changed.
         """
-        if self.notes("schema"):
+        if self.exists():
             return self
         if isinstance(seed, Table):
-            inherited = [seed._as_seen_from_outside(run) for run in seed.runs() if "schema" not in run.note]
+            paths = {name: map(seed.path, folders) for name, folders in seed.marker().folders.items()}
         else:
-            inherited = [Run(APPEND, [self._files.absolute(seed)])] if seed else []
-        for run in inherited[len(self.runs()) :]:
-            self.publish(run)
-        self.publish(Run(APPEND, [], note={"schema": self.schema.simpleString()}))
+            paths = {name: [seed] for name in self._partitions_of_a_seed() if seed}
+        self.publish({name: list(map(self._files.absolute, found)) for name, found in paths.items()})
         return self
 
-    def read(self, scope: Collection | None = None) -> DataFrame:
-        """The published rows, or those with the given values of the scope column."""
-        return self._read(self.runs(), {REPLACE}, scope)
+    def partitions(self) -> list[str]:
+        return [name for name in self.marker().folders if name != LEDGER]
 
-    def append(self, rows: DataFrame, note: dict | None = None) -> None:
-        self.publish(Run(APPEND, self.write(self._conform(rows)), note=note or {}))
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The published folders with rows, or those of some partitions."""
+        listed = self.marker().folders
+        names = listed.keys() - {LEDGER} if partitions is None else listed.keys() & set(partitions)
+        return [folder for name in sorted(names) for folder in listed[name]]
 
-    def replace(
-        self, rows: DataFrame, note: dict | None = None, scope: Iterable | None = None
-    ) -> None:
-        """Replace all rows, or those with the given values of the scope column."""
-        scope = None if scope is None else list(scope)
-        self.publish(Run(REPLACE, self.write(self._conform(rows)), scope, note or {}))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self.scan(self.folders(partitions))
 
-    def compact(self) -> None:
-        """Rewrite the table as one run of well-sized files."""
-        self.replace(self.read().hint("rebalance"))
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        self.publish(self.write(self.conform(rows)), batch=batch)
 
-    def new_folder(self) -> str:
-        return f"data-{uuid.uuid4().hex}"
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        self.publish(self.write(self.conform(rows)), self.partitions(), batch)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Bind columns by name. Unlike `DataFrame.to` alone, this rejects a missing column."""
+        return rows.select(*self.schema.names).to(self.schema)
 
-    def write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        """Write rows that stay invisible until a run publishes the returned folders."""
-        folder = self.new_folder()
-        rows.write.parquet(self.path(folder), partitionBy=partition_by)
-        if partition_by is None:
-            return [folder]
-        names = self._files.names(self.path(folder))
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{partition_by}=")]
+    def write(self, rows: DataFrame, partition: Column | None = None) -> Folders:
+        """Write rows that stay invisible until the returned folders are published."""
+        folder, partition = self.new_folder(), self.partition if partition is None else partition
+        if partition is None:
+            rows.write.parquet(self.path(folder))
+            return {ROWS: [folder]}
+        rows.withColumn("part", partition).write.parquet(self.path(folder), partitionBy="part")
+        names = (name for name in self._files.names(self.path(folder)) if name.startswith("part="))
+        return {name.removeprefix("part="): [f"{folder}/{name}"] for name in names}
 
-    def publish(self, run: Run) -> None:
-        self._files.write_atomically(self._marker(len(self.runs())), json.dumps(asdict(run)))
+    def write_few(self, rows: Iterable[Mapping], schema: StructType, partition: str = LEDGER) -> Folders:
+        """`write` for a handful of dicts, which takes no Spark job. By default they go to the ledger.
 
-    def scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        Ledger rows that are published together with a change tell a restarted job that it is done.
+        """
+        folder, content = self.new_folder(), io.BytesIO()
+        pq.write_table(arrow_rows(rows, schema), content)
+        self._files.write(f"{self.path(folder)}/rows.parquet", content.getvalue())
+        return {partition: [folder]}
+
+    def ledger(self, schema: StructType) -> DataFrame:
+        return self.scan(self.folders([LEDGER]), schema)
+
+    def publish(self, added: Folders, replaced: Collection[str] = (), batch: int | None = None) -> None:
+        """In one step, empty the `replaced` partitions and add written folders."""
+        last = self.marker()
+        folders = {name: listed for name, listed in last.folders.items() if name not in replaced}
+        folders |= {name: folders.get(name, []) + listed for name, listed in added.items()}
+        marker = Marker(folders, added, last.batch if batch is None else batch, last.number + 1)
+        self._files.write_atomically(self._marker_path(marker.number), json.dumps(asdict(marker)))
+        self._marker = marker
+        if self.spark.conf.get(self._view_setting(), None) == self.location:
+            self.register_view()
+
+    def register_view(self) -> None:
+        """Show the table to `spark.sql` by its folder's name, anew after each change in this session."""
+        self.read().createOrReplaceTempView(self.location.rpartition("/")[2])
+        self.spark.conf.set(self._view_setting(), self.location)
+
+    def scan(self, folders: Sequence[str] | Folders, schema: StructType | None = None) -> DataFrame:
         """The rows in some folders, published or not."""
         schema = schema or self.schema
-        written = [literal_path(self.path(folder)) for folder in folders if _RUN_FOLDER.search(folder)]
+        folders = dict.fromkeys(chain(*folders.values()) if isinstance(folders, dict) else folders)
+        written = [literal_path(self.path(folder)) for folder in folders if _WRITTEN_HERE.search(folder)]
         # A seed may keep some of its columns in folder names, so it needs a scan of its own.
-        seeds = [[literal_path(folder)] for folder in folders if not _RUN_FOLDER.search(folder)]
+        seeds = [[literal_path(folder)] for folder in folders if not _WRITTEN_HERE.search(folder)]
         scans = [self.spark.read.schema(schema).parquet(*paths) for paths in (written, *seeds) if paths]
         if not scans:
             return local_rows(self.spark, [], schema)
         return reduce(DataFrame.unionByName, scans).select(*schema.names)
 
+    def new_folder(self) -> str:
+        return f"data-{uuid.uuid4().hex}"
+
     def path(self, folder: str) -> str:
         """Where a folder lies. The table's own folders are relative, so that it can be moved."""
         return f"{self.location}/{folder}" if folder.startswith("data-") else folder
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that hold no published row any more. Ask while no write is under way."""
-        live = set(self.live_folders())
-        obsolete = []
-        for folder in self._files.names(self.location):
-            if not folder.startswith("data-") or folder in live:
-                continue
-            parts = [f"{folder}/{n}" for n in self._files.names(self.path(folder)) if "=" in n]
-            obsolete += [folder] if live.isdisjoint(parts) else sorted(set(parts) - live)
-        return [self.path(folder) for folder in obsolete]
-
-    def live_folders(self) -> list[str]:
-        return list(chain(*_layers(self.runs(), {REPLACE}).values()))
-
-    def _as_seen_from_outside(self, run: Run) -> Run:
-        return replace(run, folders=[self._files.absolute(self.path(folder)) for folder in run.folders])
+    def _partitions_of_a_seed(self) -> list[str]:
+        return [ROWS]
 
-    def _marker(self, number: int) -> str:
-        return f"{self.location}/_runs/{number:08d}.json"
+    def _marker_path(self, number: int) -> str:
+        return f"{self.location}/_markers/{number:08d}.json"
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Bind columns by name. Unlike `DataFrame.to` alone, this rejects a missing column."""
-        return rows.select(*self.schema.names).to(self.schema)
-
-    def _read(
-        self,
-        runs: list[Run],
-        hiding_modes: set[str],
-        scope: Collection | None,
-        wanted: Callable[[str], bool] = bool,
-    ) -> DataFrame:
-        scans = []
-        for hidden, folders in _layers(runs, hiding_modes, scope).items():
-            if folders := list(filter(wanted, folders)):
-                rows = self.scan(folders)
-                scans.append(rows.where(~among(self.scope_column, hidden)) if hidden else rows)
-        rows = reduce(DataFrame.unionByName, scans) if scans else self.scan([])
-        return rows if scope is None else rows.where(among(self.scope_column, scope))
+    def _view_setting(self) -> str:
+        return f"spark.shelfmark.view.{self.location.rpartition('/')[2]}"
 
 
 class HistoryTable(Table):
-    """A type-2 history that keeps current and closed rows in separate folders.
+    """A type-2 history whose current and closed rows lie apart, so that a merge never reads the latter.
 
-    A `MERGE` run replaces the current rows of its scope and adds to the closed rows, so a load
-    never reads or rewrites the closed part of the history.
+    With a `scope_column`, such as the distributor, a merge can be confined to some of its values. The
+    first such merge gives each value's current rows a folder, and later ones rewrite only their own.
     """
 
-    def current(self, scope: Collection | None = None) -> DataFrame:
-        return self._current(self.runs(), scope)
-
-    def closed(self, scope: Collection | None = None) -> DataFrame:
-        return self._closed(self.runs(), scope)
+    CURRENT, CLOSED = "current", "closed"
 
-    def read(self, scope: Collection | None = None) -> DataFrame:
-        runs = self.runs()
-        if all(run.mode != MERGE for run in runs):
-            return self._read(runs, {REPLACE}, scope)
-        return self._current(runs, scope).unionByName(self._closed(runs, scope))
-
-    def write(self, rows: DataFrame, partition_by: str = "state") -> list[str]:
-        state = F.when(F.col("is_current"), "current").otherwise("closed")
-        return super().write(rows.withColumn(partition_by, state), partition_by)
-
-    def live_folders(self) -> list[str]:
-        runs = self.runs()
-        closed = filter(self._may_be_closed, chain(*_layers(runs, {REPLACE}).values()))
-        return list(dict.fromkeys(chain(closed, *_layers(runs, {REPLACE, MERGE}).values())))
-
-    def _current(self, runs: list[Run], scope: Collection | None) -> DataFrame:
-        return self._read(runs, {REPLACE, MERGE}, scope, self._may_be_current).where("is_current")
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType, scope_column: str | None = None
+    ):
+        super().__init__(spark, location, schema, self._by_state(F.lit(self.CURRENT)))
+        self.scope_column = scope_column
 
-    def _closed(self, runs: list[Run], scope: Collection | None) -> DataFrame:
-        return self._read(runs, {REPLACE}, scope, self._may_be_closed).where("NOT is_current")
+    def current(self, scope: Collection | None = None) -> DataFrame:
+        """The current rows, or those with the given values of the scope column."""
+        rows = super().read(self._current_partitions(scope)).where("is_current")
+        return rows if scope is None else rows.where(among(self.scope_column, scope))
 
-    @staticmethod
-    def _may_be_current(folder: str) -> bool:
-        return not folder.endswith("/state=closed")
+    def closed(self) -> DataFrame:
+        return super().read([self.CLOSED]).where("NOT is_current")
 
-    @staticmethod
-    def _may_be_closed(folder: str) -> bool:
-        return not folder.endswith("/state=current")
+    def read(self) -> DataFrame:
+        current = dict(self.marker().folders)
+        closed = current.pop(self.CLOSED, [])
+        current.pop(LEDGER, None)
+        if current == {self.CURRENT: closed}:
+            return self.scan(closed)
+        # A seed holds rows of both states, and its current ones may have been replaced since.
+        return self.scan(current).where("is_current").union(self.scan(closed).where("NOT is_current"))
+
+    def write_merge(self, rows: DataFrame, scope: Collection | None = None) -> tuple[Folders, list[str]]:
+        """Write the rows that take the place of `current(scope)`; return the arguments for `publish`."""
+        if scope is None:
+            return self.write(rows), self._current_partitions(scope)
+        if unsplit := self.folders([self.CURRENT]):
+            rows = stack(
+                rows, self.scan(unsplit).where(F.col("is_current") & ~among(self.scope_column, scope))
+            )
+        own = F.concat(F.lit(f"{self.CURRENT}."), F.coalesce(F.sha1(self.scope_column), F.lit("null")))
+        return self.write(rows, self._by_state(own)), self._current_partitions(scope)
+
+    def _current_partitions(self, scope: Collection | None) -> list[str]:
+        if scope is None:
+            return [name for name in self.partitions() if name != self.CLOSED]
+        owners = ("null" if value is None else hashlib.sha1(value.encode()).hexdigest() for value in scope)
+        return [self.CURRENT, *(f"{self.CURRENT}.{owner}" for owner in owners)]
+
+    def _by_state(self, if_current: Column) -> Column:
+        return F.when(F.col("is_current"), if_current).otherwise(self.CLOSED)
+
+    def _partitions_of_a_seed(self) -> list[str]:
+        return [self.CURRENT, self.CLOSED]
 
 
 class ScreenedTables:
     """A clean table and a quarantine table that are filled in one pass and published together."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, clean: StructType, quarantine: StructType
-    ):
+    def __init__(self, spark: SparkSession, location: str, clean: StructType, quarantine: StructType):
         self._schemas = {"clean": clean, "quarantine": quarantine}
-        self.store = Table(spark, location, clean)
+        self.store = Table(
+            spark, location, clean, F.when(F.isnull("reason"), "clean").otherwise("quarantine")
+        )
 
     def clean(self) -> DataFrame:
         return self._read("clean")
@@ -259,58 +256,22 @@ class ScreenedTables:
     def quarantine(self) -> DataFrame:
         return self._read("quarantine")
 
-    def write(self, rows: DataFrame, mode: str, note: dict | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Send the rows that have a `reason` to the quarantine and the others to the clean table."""
+        self.store.publish(self._write(rows), batch=batch)
+
+    def replace(self, rows: DataFrame) -> None:
+        self.store.publish(self._write(rows), self._schemas)
+
+    def _write(self, rows: DataFrame) -> Folders:
         is_clean = F.isnull("reason")
         clean, quarantine = (set(schema.names) for schema in self._schemas.values())
         routed = rows.select(
             *sorted(clean & quarantine),
             *(F.when(is_clean, F.col(name)).alias(name) for name in sorted(clean - quarantine)),
             *(F.when(~is_clean, F.col(name)).alias(name) for name in sorted(quarantine - clean)),
-            F.when(is_clean, "clean").otherwise("quarantine").alias("table"),
         )
-        self.store.publish(Run(mode, self.store.write(routed, "table"), note=note or {}))
+        return self.store.write(routed)
 
     def _read(self, name: str) -> DataFrame:
-        folders = [f for f in self.store.live_folders() if f.endswith(f"/table={name}")]
-        return self.store.scan(folders, self._schemas[name])
-
-
-class KeyedTable:
-    """A table with one row per key, where an upsert costs no more than the rows it brings.
-
-    Upserts are appended and the newest row of a key wins on reading. After `compact_after` of them
-    they are folded into one run, which bounds the work of a reader.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        keys: Sequence[str],
-        compact_after: int = 16,
-    ):
-        self.schema = schema
-        self.keys = keys
-        self.compact_after = compact_after
-        self.revisions = Table(spark, location, columns(schema, revision=LONG))
-
-    def read(self) -> DataFrame:
-        rows = self.revisions.read()
-        if self._runs_to_merge() > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-            newest = rows.groupBy(*self.keys).agg(F.max_by(values, "revision").alias("newest"))
-            rows = newest.select(*self.keys, "newest.*")
-        return rows.select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame, note: dict | None = None) -> None:
-        """Insert or replace rows, which must be unique by key."""
-        revision = F.lit(len(self.revisions.runs()))
-        self.revisions.append(rows.withColumn("revision", revision), note)
-        if self._runs_to_merge() > self.compact_after:
-            self.revisions.replace(self.read().withColumn("revision", revision))
-
-    def _runs_to_merge(self) -> int:
-        modes = [run.mode for run in reversed(self.revisions.runs())]
-        return modes.index(REPLACE) + 1 if REPLACE in modes else len(modes)
+        return self.store.scan(self.store.folders([name]), self._schemas[name])

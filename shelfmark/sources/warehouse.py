@@ -32,9 +32,12 @@ class Warehouse:
         return self.table(name).read()
 
     def register_views(self) -> None:
-        """Make the tables, as they are now, available to `spark.sql` under their names."""
+        """Make the tables available to `spark.sql` under their names.
+
+        The views follow every load in this session. Call this again to see those of other applications.
+        """
         for name in LOADED_TABLES:
-            self.read(name).createOrReplaceTempView(name)
+            self.table(name).register_view()
 
     def save(self, name: str, rows: DataFrame, kind: type[Table] = Table) -> DataFrame:
         """Store a job's result as a table, replacing the last one, and return it as read back."""
@@ -58,11 +61,12 @@ def _find_table(spark: SparkSession, data_dir: str, name: str) -> Table | str |
     if Files(spark).exists(plain):
         return plain
     stored = _stored_table(spark, data_dir, name)
-    return stored if stored.runs() else None
+    return stored if stored.exists() else None
 
 
 def _stored_table(spark: SparkSession, location: str, name: str) -> Table:
     schema = TABLES[name]
-    kind = HistoryTable if "is_current" in schema.names else Table
+    if "is_current" not in schema.names:
+        return Table(spark, f"{location}/{name}", schema)
     scope_column = "distributor" if "distributor" in schema.names else None
-    return kind(spark, f"{location}/{name}", schema, scope_column)
+    return HistoryTable(spark, f"{location}/{name}", schema, scope_column)

@@ -1,6 +1,7 @@
 """Streams that call for attention: sudden price moves, and products that nobody prices."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 from shelfmark.functions.times import instant, week_start
 from shelfmark.functions.values import usable_price
 from shelfmark.operators.keyed import stack
-from shelfmark.operators.skew import look_up
+from shelfmark.operators.skew import attach, look_up
 from shelfmark.operators.versions import current_offers, identified
 from shelfmark.schemas import DATE, DOUBLE, LONG, OFFER_KEY, PRODUCT_KEY, TEXT, TIME, columns
 from shelfmark.session import materialize
 from shelfmark.sources.tables import Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import StreamJob, batch_note, has_batch, run_of_batch
+from shelfmark.streaming.job import StreamJob, exchange_rows, has_batch
 from shelfmark.streaming.repeats import time_span, unseen_rows
 from shelfmark.streaming.replay import replay
 
@@ -70,7 +71,7 @@ class PriceAlerts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not has_batch(self.alerts, batch_id):
             fresh = unseen_rows(price_alerts(batch, self.offers), self.alerts, time_span(batch))
-            self.alerts.append(fresh, batch_note(batch_id))
+            self.alerts.append(fresh, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -83,8 +84,8 @@ def priced_weeks(prices: DataFrame) -> DataFrame:
     )
 
 
-def still_unpriced(updates: DataFrame, weeks: DataFrame) -> DataFrame:
-    """The updates that have no price in the seven days up to their `deadline`.
+def priced_in_time(updates: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The updates that have a price in the seven days up to their `deadline`, some of them twice.
 
     Those days are the end of one calendar week and the start of the next. So it is enough to know
     each week's first and last price, and an update meets two rows however often it is priced.
@@ -95,22 +96,28 @@ def still_unpriced(updates: DataFrame, weeks: DataFrame) -> DataFrame:
     start = F.expr("deadline - INTERVAL 7 DAYS")
     touched = updates.withColumn("week", F.explode(F.array(week_start(start), week_start("deadline"))))
     in_time = (F.col("first") <= F.col("deadline")) & (F.col("last") >= start)
-    priced = look_up(touched, weeks, [*PRODUCT_KEY, "week"], "inner", in_time)
-    return updates.join(priced, UNPRICED.names, "left_anti")
+    return attach(touched, weeks, [*PRODUCT_KEY, "week"], "inner").where(in_time).select(*UNPRICED.names)
+
+
+def _with_neighbours(weeks: Iterable[str], step: int) -> set[str]:
+    """Some weeks, given as ISO dates, and those `step` weeks on from each."""
+    return {str(date.fromisoformat(week) + timedelta(weeks=n)) for week in weeks for n in (0, step)}
 
 
 class UnpricedProducts(StreamJob):
     """Flags the product updates that no distributor prices within a week.
 
     An update is flagged as it arrives and stays so until a price for its week turns up, which may
-    be at any time. The week of an update from before `prices_began` starts then.
+    be at any time. The week of an update from before `prices_began` starts then. Both tables are
+    partitioned by week. A batch reads the weeks next to its own rows and rewrites those that lose a flag.
     """
 
     def __init__(self, spark: SparkSession, location: str, prices_began: datetime):
         super().__init__(spark, location)
         self.prices_began = prices_began
-        self.priced = Table(spark, f"{location}/priced_weeks", PRICED_WEEKS)
-        self.flagged = Table(spark, f"{location}/unpriced_updates", UNPRICED)
+        week, due_week = F.col("week").cast("string"), week_start("deadline").cast("string")
+        self.priced = Table(spark, f"{location}/priced_weeks", PRICED_WEEKS, week)
+        self.flagged = Table(spark, f"{location}/unpriced_updates", UNPRICED, due_week)
 
     def transform(self, products: DataFrame, prices: DataFrame) -> DataFrame:
         deadline = F.greatest("updated_on", instant(self.prices_began)) + F.expr("INTERVAL 7 DAYS")
@@ -122,30 +129,39 @@ class UnpricedProducts(StreamJob):
         if has_batch(self.flagged, batch_id):
             return
         if not has_batch(self.priced, batch_id):
-            self.priced.append(priced_weeks(batch.where(F.isnotnull("priced_at"))), batch_note(batch_id))
-        updates = batch.where(F.isnotnull("updated_on")).select(*UNPRICED.names)
-        # Updates that were flagged before have seen the earlier prices. Only new ones need those.
-        earliest = updates.agg(F.min(week_start("deadline")) - 7).first()[0]
-        weeks = self.priced.scan(run_of_batch(self.priced, batch_id).folders)
-        if earliest is not None:
-            is_needed = F.col("week") >= earliest
-            weeks = stack(weeks.where(~is_needed), self.priced.read().where(is_needed))
-        waiting = self.flagged.scan(self.flagged.write(stack(self.flagged.read(), updates).distinct()))
-        self.flagged.replace(still_unpriced(waiting, weeks), batch_note(batch_id))
+            self.priced.append(priced_weeks(batch.where(F.isnotnull("priced_at"))), batch_id)
+        new_prices = self.priced.marker().added
+        waiting = self.flagged.read(_with_neighbours(new_prices, 1))
+        cleared = materialize(priced_in_time(waiting, self.priced.scan(new_prices)), "cleared")
+        updates = batch.where(F.isnotnull("updated_on")).select(*UNPRICED.names).distinct()
+        fresh = self._new_flags(materialize(updates, "updates"))
+        exchange_rows(self.flagged, cleared, fresh, UNPRICED.names, batch_id)
+
+    def _new_flags(self, updates: DataFrame) -> DataFrame:
+        """The updates that are neither flagged already nor priced by what has arrived so far."""
+        due_weeks = [row[0] for row in updates.select(self.flagged.partition).distinct().collect()]
+        products = updates.select(*PRODUCT_KEY).distinct()
+        weeks = attach(self.priced.read(_with_neighbours(due_weeks, -1)), products, PRODUCT_KEY, "left_semi")
+        known = attach(self.flagged.read(due_weeks), updates, UNPRICED.names, "left_semi")
+        return updates.join(stack(priced_in_time(updates, weeks), known), UNPRICED.names, "left_anti")
 
     def result(self) -> DataFrame:
         return self.flagged.read()
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_alerts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stream the staged prices through `PriceAlerts` and return the alerts."""
     offers = materialize(current_offers(read_table(spark, data_dir, "price_history")), "offers")
-    return replay(partial(PriceAlerts, offers=offers), read_table(spark, data_dir, "stg_prices"))
+    prices = read_table(spark, data_dir, "stg_prices")
+    return replay(partial(PriceAlerts, offers=offers), prices, location=location)
 
 
 def stream_unpriced_products(
-    spark: SparkSession, data_dir: str, prices_began: datetime = datetime(2024, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    prices_began: datetime = datetime(2024, 4, 1),
+    location: str | None = None,
 ) -> DataFrame:
     """Stream both raw tables through `UnpricedProducts` and return the updates left flagged."""
     tables = (read_table(spark, data_dir, name) for name in ("raw_products", "raw_prices"))
-    return replay(partial(UnpricedProducts, prices_began=prices_began), *tables)
+    return replay(partial(UnpricedProducts, prices_began=prices_began), *tables, location=location)

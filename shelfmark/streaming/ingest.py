@@ -11,9 +11,10 @@ from shelfmark.operators.merge import PRODUCT_RULES
 from shelfmark.operators.records import PriceLayouts, shape_prices, shape_products
 from shelfmark.plans.loads.quarantine import screened_prices
 from shelfmark.schemas import LONG, PRODUCT_KEY, PRODUCTS, columns
-from shelfmark.sources.tables import APPEND, KeyedTable
+from shelfmark.session import materialize
+from shelfmark.sources.tables import Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import StreamJob, batch_note, drain, has_batch
+from shelfmark.streaming.job import StreamJob, drain, exchange_rows, has_batch
 from shelfmark.streaming.replay import replay
 
 
@@ -30,7 +31,7 @@ class PriceIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not has_batch(self.tables.store, batch_id):
-            self.tables.write(batch, APPEND, batch_note(batch_id))
+            self.tables.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.tables.clean().drop("file_id")
@@ -39,15 +40,17 @@ class PriceIngest(StreamJob):
 class ProductUpsert(StreamJob):
     """Keeps each product's greatest record and its number of records. Bad records are left out.
 
-    The state holds one row per product, and a batch writes only the products that it touched.
+    The state holds one row per product. The table is dealt into `buckets` by a hash of the product, and
+    a batch rewrites only those that it touches. Their number must stay the same for a location.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = 8):
         super().__init__(spark, location)
         schema = columns(PRODUCTS, records_seen=LONG)
-        self.products = KeyedTable(spark, f"{location}/latest_products", schema, PRODUCT_KEY)
+        bucket = F.pmod(F.xxhash64(*PRODUCT_KEY), F.lit(buckets)).cast("string")
+        self.products = Table(spark, f"{location}/latest_products", schema, bucket)
 
     def transform(self, records: DataFrame) -> DataFrame:
         accepted = shape_products(records, parse_json("json_text")).where(F.isnull("reason"))
@@ -55,21 +58,23 @@ class ProductUpsert(StreamJob):
         return greatest_per_key(accepted, PRODUCT_KEY, PRODUCT_RULES.rank, seen)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.products.revisions, batch_id):
+        if has_batch(self.products, batch_id):
             drain(batch)
         else:
-            self.products.upsert(batch, batch_note(batch_id))
+            latest = materialize(batch, "latest")
+            exchange_rows(self.products, latest, latest, PRODUCT_KEY, batch_id)
 
     def result(self) -> DataFrame:
         return self.products.read()
 
 
-def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stream the inbox's price lines through `PriceIngest` and return the accepted rows."""
     job = partial(PriceIngest, files=read_table(spark, data_dir, "feed_files"))
-    return replay(job, read_table(spark, data_dir, "price_lines"), order="line_id")
+    return replay(job, read_table(spark, data_dir, "price_lines"), location=location, order="line_id")
 
 
-def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stream the inbox's product records through `ProductUpsert` and return the latest states."""
-    return replay(ProductUpsert, read_table(spark, data_dir, "product_records"), order="record_id")
+    records = read_table(spark, data_dir, "product_records")
+    return replay(ProductUpsert, records, location=location, order="record_id")

@@ -1,13 +1,15 @@
 """What the streaming jobs share: a checkpoint, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.sources.tables import Run, Table
+from shelfmark.operators.keyed import stack
+from shelfmark.operators.skew import attach
+from shelfmark.sources.tables import Table
 
 # State can outgrow the heap, so it goes to RocksDB unless the session has chosen otherwise.
 STATE_SETTINGS = {
@@ -56,16 +58,21 @@ class StreamJob(ABC):
             return writer.start()
 
 
-def batch_note(batch_id: int) -> dict:
-    return {"batch": batch_id}
-
+def has_batch(table: Table, batch_id: int) -> bool:
+    return table.marker().batch >= batch_id
 
-def run_of_batch(table: Table, batch_id: int) -> Run | None:
-    return next((run for run in reversed(table.runs()) if run.note.get("batch") == batch_id), None)
 
+def exchange_rows(
+    table: Table, stale: DataFrame, fresh: DataFrame, keys: Sequence[str], batch_id: int
+) -> None:
+    """Remove the rows with the keys of the `stale` ones from a partitioned table, and add `fresh` ones.
 
-def has_batch(table: Table, batch_id: int) -> bool:
-    return run_of_batch(table, batch_id) is not None
+    Only the partitions of stale rows are rewritten. The stale rows are read twice.
+    """
+    touched = [row[0] for row in stale.select(table.partition).distinct().collect()]
+    if table.folders(touched):
+        fresh = stack(attach(table.read(touched), stale.select(*keys), keys, "left_anti"), fresh)
+    table.publish(table.write(table.conform(fresh)), touched, batch_id)
 
 
 def drain(batch: DataFrame) -> None:

@@ -1,18 +1,20 @@
 """A type-2 price history in the order of the rows' own times, however late they arrive."""
 
-import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.times import epoch_micros
+from shelfmark.functions.times import instant, week_start
 from shelfmark.operators.keyed import stack
+from shelfmark.operators.skew import attach
 from shelfmark.operators.timeline import following, previous
 from shelfmark.operators.versions import OFFER_VALUES, offer_versions
 from shelfmark.schemas import DOUBLE, FLAG, LONG, OFFER_KEY, PRICES, TEXT, TIME, columns
-from shelfmark.sources.tables import APPEND, MERGE, REPLACE, HistoryTable, Run, Table
+from shelfmark.session import materialize
+from shelfmark.sources.tables import Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import StreamJob, batch_note, has_batch, run_of_batch
+from shelfmark.streaming.job import StreamJob, exchange_rows, has_batch
 from shelfmark.streaming.replay import replay
 
 CONFIRMED_HISTORY = columns(
@@ -27,8 +29,7 @@ CONFIRMED_HISTORY = columns(
     is_current=FLAG,
 )
 
-# A batch from more distributors than this is handled as if it came from all.
-MAX_SCOPE = 1000
+_CLOSED = "closed."
 
 
 def confirmed_versions(sightings: DataFrame) -> DataFrame:
@@ -56,15 +57,18 @@ def confirmed_versions(sightings: DataFrame) -> DataFrame:
 class LivePriceHistory(StreamJob):
     """Keeps every sighting of an offer, because a late row may split any version, and the history.
 
-    A batch that is later than all its distributors have sent touches only their current versions.
-    Otherwise their histories are rebuilt from their sightings. Other distributors are left alone.
+    An offer's rows that are later than all before them extend its current version. An offer with a late
+    row is worked out again from the version before that row on. Sightings and current versions are
+    partitioned by distributor and closed versions by week, and only partitions that change are rewritten.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.sightings = Table(spark, f"{location}/sightings", PRICES, "distributor")
-        self.history = HistoryTable(
-            spark, f"{location}/price_history", CONFIRMED_HISTORY, "distributor"
+        sender = F.coalesce(F.sha1("distributor"), F.lit("null"))
+        closing_week = F.concat(F.lit(_CLOSED), week_start("valid_to").cast("string"))
+        self.sightings = Table(spark, f"{location}/sightings", PRICES, sender)
+        self.history = Table(
+            spark, f"{location}/live_price_history", CONFIRMED_HISTORY, F.coalesce(closing_week, sender)
         )
 
     def transform(self, prices: DataFrame) -> DataFrame:
@@ -74,39 +78,46 @@ class LivePriceHistory(StreamJob):
         if has_batch(self.history, batch_id):
             return
         if not has_batch(self.sightings, batch_id):
-            self._keep_sightings(batch, batch_id)
-        latest = run_of_batch(self.sightings, batch_id)
-        if self._latest_is_in_order():
-            ends = F.explode(F.array("valid_from", "last_confirmed")).alias("updated_on")
-            current = self.history.current(latest.scope).select(*OFFER_KEY, *OFFER_VALUES, ends)
-            mode, sightings = MERGE, stack(self.sightings.scan(latest.folders), current)
-        else:
-            mode, sightings = REPLACE, self.sightings.read(latest.scope)
-        folders = self.history.write(confirmed_versions(sightings))
-        self.history.publish(Run(mode, folders, latest.scope, batch_note(batch_id)))
+            self.sightings.append(batch, batch_id)
+        senders = self.sightings.marker().added
+        arrived = self.sightings.scan(senders)
+        offers = arrived.groupBy(*OFFER_KEY).agg(F.min("updated_on").alias("since"))
+        current = materialize(attach(self.history.read(senders), offers, OFFER_KEY, "inner"), "current")
+        closed, earlier = self._past_of(current.where("since <= last_confirmed"))
+
+        ends = F.explode(F.array("valid_from", "last_confirmed")).alias("updated_on")
+        versions = confirmed_versions(
+            stack(arrived, current.select(*OFFER_KEY, *OFFER_VALUES, ends), earlier)
+        )
+        both = stack(
+            versions.withColumn("sign", F.lit(1)), stack(current, closed).withColumn("sign", F.lit(-1))
+        )
+        balance = both.groupBy(*CONFIRMED_HISTORY.names).agg(F.sum("sign").alias("sign"))
+        changes = materialize(balance.where("sign <> 0"), "changes")
+        stale, fresh = changes.where("sign < 0"), changes.where("sign > 0")
+        exchange_rows(self.history, stale, fresh, [*OFFER_KEY, "valid_from"], batch_id)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
-    def _keep_sightings(self, batch: DataFrame, batch_id: int) -> None:
-        """Append a batch, noting each distributor's first and last time in it."""
-        folders = self.sightings.write(batch)
-        per_distributor = self.sightings.scan(folders).groupBy("distributor")
-        bounds = (epoch_micros(bound("updated_on")) for bound in (F.min, F.max))
-        spans = [list(span) for span in per_distributor.agg(*bounds).take(MAX_SCOPE + 1)]
-        scope = [distributor for distributor, _, _ in spans]
-        if len(spans) > MAX_SCOPE:
-            spans = scope = None
-        self.sightings.publish(Run(APPEND, folders, scope, batch_note(batch_id) | {"spans": spans}))
-
-    def _latest_is_in_order(self) -> bool:
-        *earlier, latest = batches = self.sightings.notes("spans")
-        if None in batches:
-            return False
-        starts = {distributor: first for distributor, first, _ in latest}
-        return all(last < starts.get(name, math.inf) for spans in earlier for name, _, last in spans)
-
-
-def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    def _past_of(self, late: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The closed versions that rows from `since` on may change, and the sightings behind them."""
+        since, senders = late.agg(F.min("since"), F.collect_set(self.sightings.partition)).first()
+        if since is None:
+            return self.history.read([]), self.sightings.read([])
+        first_week = f"{_CLOSED}{since.date() - timedelta(days=since.weekday())}"
+        weeks = [
+            name for name in self.history.partitions() if name.startswith(_CLOSED) and name >= first_week
+        ]
+        closed = attach(self.history.read(weeks), late.select(*OFFER_KEY, "since"), OFFER_KEY, "inner")
+        closed = materialize(closed.where("valid_to >= since"), "closed")
+
+        starts = stack(late, closed).groupBy(*OFFER_KEY).agg(F.min("valid_from").alias("start"))
+        earliest = starts.agg(F.min("start")).first()[0]
+        recent = self.sightings.read(senders).where(F.col("updated_on") >= instant(earliest))
+        return closed, attach(recent, starts, OFFER_KEY, "inner").where("updated_on >= start").drop("start")
+
+
+def stream_price_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stream the raw prices through `LivePriceHistory` and return the history."""
-    return replay(LivePriceHistory, read_table(spark, data_dir, "raw_prices"))
+    return replay(LivePriceHistory, read_table(spark, data_dir, "raw_prices"), location=location)

@@ -1,5 +1,6 @@
 """Sending stored tables through a streaming job as if their rows were arriving now."""
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -11,39 +12,48 @@ from shelfmark.session import scratch_folder
 from shelfmark.sources.files import Files
 from shelfmark.streaming.job import StreamJob
 
+# One row in so many is held back until the last wave.
+LATE_ONE_IN = 10
+
 
 def replay(
     open_job: Callable[[SparkSession, str], StreamJob],
     *tables: DataFrame,
+    location: str | None = None,
     order: str = "updated_on",
     waves: int = 3,
 ) -> DataFrame:
-    """Deliver each table in several waves, by its `order` column, and return the job's result.
+    """Deliver each table in waves, by its `order` column but some rows late, and return the job's result.
 
-    The job is stopped after each wave and opened again from its location.
+    The job is stopped after each wave and opened again from its `location`, which must be its own and
+    by default is scratch space. A second replay there goes on where the first has stopped.
     """
     spark = tables[0].sparkSession
-    files, folder = Files(spark), scratch_folder(spark, "replay")
-    inboxes = [files.make_temporary(folder, f"inbox-{number}") for number in range(len(tables))]
-    for table, inbox in zip(tables, inboxes):
-        dealt = table.withColumn("wave", _wave(table, order, waves))
-        dealt.write.partitionBy("wave").parquet(f"{inbox}-waiting")
+    files, location = Files(spark), location or scratch_folder(spark, "replay")
+    queues = [f"{location}/replayed-{number}" for number in range(len(tables))]
+    for table, queue in zip(tables, queues):
+        if not files.exists(queue):
+            draft = f"{queue}-{uuid.uuid4().hex}"
+            table.withColumn("wave", _wave(table, order, waves)).write.partitionBy("wave").parquet(draft)
+            files.make_folder(f"{draft}/inbox")
+            files.move(draft, queue)
 
     for wave in range(waves):
-        for inbox in inboxes:
-            if files.exists(waiting := f"{inbox}-waiting/wave={wave}"):
-                files.move(waiting, f"{inbox}/wave-{wave}")
+        for queue in queues:
+            if files.exists(waiting := f"{queue}/wave={wave}"):
+                files.move(waiting, f"{queue}/inbox/wave-{wave}")
         streams = (
-            spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-            for table, inbox in zip(tables, inboxes)
+            spark.readStream.schema(table.schema).parquet(f"{queue}/inbox", recursiveFileLookup=True)
+            for table, queue in zip(tables, queues)
         )
-        open_job(spark, f"{folder}/job").start(*streams).awaitTermination()
-    return open_job(spark, f"{folder}/job").result()
+        open_job(spark, location).start(*streams).awaitTermination()
+    return open_job(spark, location).result()
 
 
 def _wave(table: DataFrame, order: str, waves: int) -> Column:
-    """Which of several equal stretches of a numeric or time column a row lies in."""
+    """Which of several equal stretches of a numeric or time column a row lies in, unless it is late."""
     first, last = table.agg(F.min(order), F.max(order)).first()
     literal = instant if isinstance(first, datetime) else F.lit
     bounds = [] if first is None else [first + (last - first) * n // waves for n in range(1, waves)]
-    return sum((F.when(F.col(order) > literal(bound), 1).otherwise(0) for bound in bounds), F.lit(0))
+    due = sum((F.when(F.col(order) > literal(bound), 1).otherwise(0) for bound in bounds), F.lit(0))
+    return F.when(F.xxhash64(*table.columns) % LATE_ONE_IN == 0, waves - 1).otherwise(due)

@@ -10,7 +10,7 @@ from shelfmark.plans.reports.summary import COUNTED, MENTION, REPORT, mentions,
 from shelfmark.schemas import DATE, DOUBLE, LONG, PRICES, TEXT, columns
 from shelfmark.sources.tables import Table
 from shelfmark.sources.warehouse import read_table
-from shelfmark.streaming.job import StreamJob, batch_note, drain, has_batch, run_of_batch
+from shelfmark.streaming.job import StreamJob, drain, has_batch
 from shelfmark.streaming.repeats import time_span, track_arrivals, unseen_rows
 from shelfmark.streaming.replay import replay
 
@@ -46,11 +46,11 @@ class LiveReport(StreamJob):
             .groupBy("metric", "group_key")
             .agg((F.max("value") + F.count_if("is_added")).alias("value"))
         )
-        self.report.replace(with_totals(counts), batch_note(batch_id))
+        self.report.replace(with_totals(counts), batch_id)
 
     def result(self) -> DataFrame:
         stored = self.report.read()
-        return stored if self.report.runs() else with_totals(stored)
+        return stored if self.report.exists() else with_totals(stored)
 
 
 class WeeklyPriceStats(StreamJob):
@@ -83,10 +83,10 @@ class WeeklyPriceStats(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not has_batch(self.seen, batch_id):
-            self.seen.append(unseen_rows(batch, self.seen, time_span(batch)), batch_note(batch_id))
+            self.seen.append(unseen_rows(batch, self.seen, time_span(batch)), batch_id)
         if not has_batch(self.windows, batch_id):
-            unseen = self.seen.scan(run_of_batch(self.seen, batch_id).folders)
-            self.windows.replace(self._with_rows_added(unseen), batch_note(batch_id))
+            unseen = self.seen.scan(self.seen.marker().added)
+            self.windows.replace(self._with_rows_added(unseen), batch_id)
 
     def _with_rows_added(self, rows: DataFrame) -> DataFrame:
         price = F.when(usable_price(), F.col("price"))
@@ -114,12 +114,12 @@ class WeeklyPriceStats(StreamJob):
         return self.windows.read().withColumn("avg_price", average).drop("price_sum", "priced_rows")
 
 
-def stream_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_summary_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stream both raw tables through `LiveReport` and return the report."""
     tables = (read_table(spark, data_dir, name) for name in ("raw_products", "raw_prices"))
-    return replay(LiveReport, *tables)
+    return replay(LiveReport, *tables, location=location)
 
 
-def stream_weekly_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_price_stats(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stream the raw prices through `WeeklyPriceStats` and return the windows."""
-    return replay(WeeklyPriceStats, read_table(spark, data_dir, "raw_prices"))
+    return replay(WeeklyPriceStats, read_table(spark, data_dir, "raw_prices"), location=location)

@@ -1,15 +1,12 @@
 """The command line. The faulty list is made up for these tests."""
 
 import json
-from pathlib import Path
 
 import pytest
 
-from shelfmark import append_products
 from shelfmark.cli import main
 from shelfmark.jobs import all_jobs
 from tests import samples
-from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -23,15 +20,6 @@ def test_batch_prints_the_report(warehouse, feeds, capsys):
     assert json.loads(capsys.readouterr().out)["price_records_per_distributor"] == [["North", 2]]
 
 
-def test_compacting_keeps_the_rows_and_frees_the_old_folder(warehouse, feeds, capsys):
-    append_products(warehouse, feeds[1])
-    (loaded,) = Path(warehouse.location, "raw_products").glob("data-*")
-    assert main(["compact", warehouse.location, "raw_products"]) == 0
-    assert main(["obsolete", warehouse.location]) == 0
-    assert capsys.readouterr().out.splitlines() == [str(loaded)]
-    assert_rows(warehouse.read("raw_products"), samples.PRODUCT_ROWS)
-
-
 def test_jobs_run_on_a_merged_warehouse(spark, warehouse, feeds, tmp_path):
     assert main(["merge", warehouse.location, *feeds]) == 0
     output = str(tmp_path / "offers")

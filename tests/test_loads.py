@@ -4,6 +4,7 @@ import gzip
 import json
 import logging
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ from shelfmark import (
 from shelfmark.functions.times import utc_now
 from shelfmark.plans.loads.raw import RawLoader
 from shelfmark.plans.loads.recovery import drill_price_restart, load_past_failures, settled_files
-from shelfmark.sources.tables import HistoryTable
+from shelfmark.sources.tables import LEDGER, HistoryTable
 from tests import samples
 from tests.samples import HEADER, T1, T2, T3, product_feed, product_record
 from tests.support import assert_rows
@@ -127,7 +128,7 @@ def test_restarts_go_past_failed_files_and_append_once(spark, warehouse, price_l
         [(1, "loaded", 1, 2), (2, "failed", 1, 0), (3, "loaded", 2, 2), (4, "empty", 1, 0)],
     )
     assert warehouse.read("raw_prices").count() == 4
-    errors = [entry["error"] for entry in RawLoader(warehouse).settled("prices") if entry["error"]]
+    errors = [entry.error for entry in RawLoader(warehouse).settled("prices").collect() if entry.error]
     assert len(errors) == 1 and "malformed" in errors[0]
 
 
@@ -184,14 +185,29 @@ def test_a_merge_rewrites_only_its_own_distributor(warehouse, price_list):
     merge_price_feeds(warehouse, [price_list(1, "a,x,1,1", T1), price_list(2, "a,x,1,1", T1, "South")])
     merge_price_feeds(warehouse, [price_list(3, "a,x,2,1", T2, "South")])
     history = warehouse.table("price_history")
-    assert_rows(history.scan(history.runs()[-1].folders).select("distributor"), [("South",)] * 2)
+    rewritten = history.scan(
+        {name: added for name, added in history.marker().added.items() if name != LEDGER}
+    )
+    assert_rows(rewritten.select("distributor"), [("South",)] * 2)
     assert_rows(history.current().select("distributor", "price"), [("North", 1.0), ("South", 2.0)])
 
 
-def test_a_backdated_list_is_refused_alone(warehouse, price_list):
+@pytest.mark.parametrize("files_per_commit", [1, 32])
+def test_audited_durations_add_up_to_the_time_taken(warehouse, price_list, files_per_commit):
+    before = utc_now()
+    merge_price_feeds(
+        warehouse, [price_list(n, f"a,x,{n},1") for n in range(3)], files_per_commit=files_per_commit
+    )
+    taken, rows = utc_now() - before, sorted(warehouse.read("etl_audit_log").collect())
+    assert sum((row.end_time - row.start_time for row in rows), timedelta()) <= taken
+    assert files_per_commit > 1 or all(one.end_time <= later.start_time for one, later in pairwise(rows))
+
+
+def test_a_backdated_list_is_refused_alone(warehouse, price_list, caplog):
     feeds = [price_list(1, "a,x,1,1", T2), price_list(2, "a,x,2,1", T1)]
     results = merge_price_feeds(warehouse, feeds, check=False)
     assert [result.status for result in results] == ["SUCCESS", "ERROR"]
+    assert "each is tried alone" in caplog.text
     assert_rows(versions(warehouse), [("x", 1.0, T2, None)])
 
 
@@ -211,6 +227,16 @@ def test_reordered_details_are_no_change(warehouse, write_file):
     )
 
 
+def test_a_respelled_number_is_no_change_and_long_numeric_skus_stay_apart(warehouse, write_file):
+    feed = product_feed(*(product_record(10**39 + n, details={"watts": "?"}) for n in (1, 2)))
+    spellings = ["1500", "1.5E3", "1500.00", "15000e-1"]
+    merge_product_feeds(
+        warehouse, [write_file(f"{text}.json", feed.replace('"?"', text)) for text in spellings]
+    )
+    expected = [(str(10**39 + n), '{"watts":1500}') for n in (1, 2)]
+    assert_rows(warehouse.read("product_history").select("sku", "details"), expected)
+
+
 def test_a_failing_merge_is_audited_and_passed_on(warehouse, write_file, monkeypatch):
     monkeypatch.setattr(HistoryTable, "write", fail)
     with pytest.raises(OSError, match="disk is full"):
@@ -224,7 +250,7 @@ def test_a_failing_merge_is_audited_and_passed_on(warehouse, write_file, monkeyp
 
 def test_a_failed_audit_write_leaves_the_load_and_is_made_up_for(warehouse, price_list, monkeypatch):
     with monkeypatch.context() as patched:
-        patched.setattr(warehouse.table("etl_audit_log"), "append", fail)
+        patched.setattr(warehouse.table("etl_audit_log"), "write_few", fail)
         (result,) = merge_price_feeds(warehouse, [price_list(1, "a,x,1,1", T1)])
     assert (result.status, result.audit_id) == ("SUCCESS", None)
     assert_rows(versions(warehouse), [("x", 1.0, T1, None)])

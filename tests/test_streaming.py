@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfmark import read_table
-from shelfmark.sources.tables import MERGE, REPLACE, Table
+from shelfmark.sources.tables import Table
 from shelfmark.streaming import alerts, ingest, price_history, statistics
 from tests.samples import T1, T2, T3
 from tests.support import assert_matches_statement, assert_rows, frame
@@ -65,8 +65,8 @@ def test_rows_in_any_order_and_a_crash_after_the_first_write(spark, awkward_dir,
     def run():
         open_job(spark, location).start(*(inbox.stream for inbox in inboxes)).awaitTermination()
 
-    def publish_and_crash(table, published):
-        publish(table, published)
+    def publish_and_crash(*args, **kwargs):
+        publish(*args, **kwargs)
         raise OSError("the power is off")
 
     for inbox, (first, _) in zip(inboxes, halves):
@@ -96,10 +96,50 @@ def test_loads_in_order_are_merged_and_a_late_one_splits_a_version(spark, tmp_pa
         deliver(("N", T2, 5.0), ("N", T3, 2.0)),
         [(1.0, T1, T1, T2), (5.0, T2, T2, T3), (2.0, T3, t4, None)],
     )
-    assert [(run.mode, run.scope) for run in job.history.runs()[1:]] == [(MERGE, ["N"]), (REPLACE, ["N"])]
     assert job.result().where("distributor = 'S' AND is_current").count() == 1
 
 
+def test_a_batch_recomputes_only_its_own_offers_from_its_own_time_on(spark, tmp_path, monkeypatch):
+    job, recomputed = price_history.LivePriceHistory(spark, str(tmp_path)), []
+    versions = price_history.confirmed_versions
+
+    def spy(sightings):
+        recomputed.append({(row.sku, row.updated_on.month) for row in sightings.collect()})
+        return versions(sightings)
+
+    def store(batch_id, skus, months, day=1):
+        rows = [("m", sku, n + day / 100, 1, "N", datetime(2024, n, day)) for sku in skus for n in months]
+        job.store(frame(spark, "raw_prices", rows), batch_id)
+
+    monkeypatch.setattr(price_history, "confirmed_versions", spy)
+    store(0, "abc", range(1, 6))
+    store(1, "a", [6])
+    store(2, "bc", [6])
+    assert recomputed[-1] == {(sku, month) for sku in "bc" for month in (5, 6)}
+    store(3, "b", [4], day=15)
+    assert recomputed[-1] == {("b", 4), ("b", 5), ("b", 6)}
+    assert job.history.scan(job.history.marker().added).count() == 4
+    assert job.result().count() == 19
+
+
+def test_flagged_weeks_that_a_batch_does_not_touch_stay_where_they_are(spark, tmp_path):
+    job = alerts.UnpricedProducts(spark, str(tmp_path), prices_began=T1)
+    products = frame(spark, "raw_products", [("m", "s", None, None, "{}", time) for time in (T1, T2, T3)])
+    prices = frame(spark, "raw_prices", [("m", "s", 1.0, 1, "North", T2)])
+    job.store(job.transform(products, prices.limit(0)), 0)
+    before = set(job.flagged.folders())
+    job.store(job.transform(products, prices), 1)
+    assert len(before) == 3 and set(job.flagged.folders()) < before
+    assert_rows(job.result().select("updated_on"), [(T1,), (T3,)])
+
+
+def test_a_replay_keeps_its_tables_and_adds_nothing_the_second_time(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        ingest.stream_price_ingest(spark, awkward_dir, str(tmp_path))
+    job = ingest.PriceIngest(spark, str(tmp_path), read_table(spark, awkward_dir, "feed_files"))
+    assert_matches_statement(job.result(), "stream_price_ingest", awkward_dir)
+
+
 def test_a_late_price_clears_a_flag_and_an_earlier_one_prevents_it(spark, tmp_path):
     job = alerts.UnpricedProducts(spark, str(tmp_path / "job"), prices_began=T1)
     product, price = ("m", "s", None, None, "{}"), ("m", "s", 1.0, 1, "North")

@@ -6,13 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from shelfmark import Warehouse, read_table
 from shelfmark.schemas import FLAG, LONG, TABLES, TEXT, columns
-from shelfmark.session import materialize, scratch_folder
-from shelfmark.sources.tables import MARKERS_READ_SINGLY, MERGE, HistoryTable, KeyedTable, Run, Table
+from shelfmark.session import materialize, materialize_alone, scratch_folder
+from shelfmark.sources.files import Files
+from shelfmark.sources.tables import HistoryTable, Table
 from tests.samples import T1
-from tests.support import assert_rows, frame, write_tables
+from tests.support import assert_rows, frame, physical_plan, write_tables
 
 SCHEMA = columns(sender=TEXT, amount=LONG)
 VERSIONS = columns(SCHEMA, is_current=FLAG)
@@ -20,82 +22,81 @@ VERSIONS = columns(SCHEMA, is_current=FLAG)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table [1]"), SCHEMA, "sender").create()
+    return Table(spark, str(tmp_path / "table [1]"), SCHEMA).create()
 
 
 def reopened(table):
-    return type(table)(table.spark, table.location, table.schema, table.scope_column)
+    return Table(table.spark, table.location, table.schema)
 
 
 def test_appends_bind_by_name_and_add_up(spark, table):
     assert table.read().schema == SCHEMA
     table.append(frame(spark, "amount INT, extra INT, sender STRING", [(1, 0, "a")]))
-    table.append(frame(spark, SCHEMA, [("a", 1)]), note={"file": 7})
+    table.append(frame(spark, SCHEMA, [("a", 1)]), batch=7)
     assert_rows(reopened(table).create().read(), [("a", 1), ("a", 1)])
-    assert reopened(table).notes("file") == [7]
+    assert reopened(table).marker().batch == 7
     with pytest.raises(AnalysisException):
         table.append(frame(spark, "sender STRING", [("a",)]))
 
 
 def test_an_unfinished_write_stays_invisible(spark, table):
     table.append(frame(spark, SCHEMA, [("a", 1)]))
-    (unpublished,) = table.write(frame(spark, SCHEMA, [("b", 2)]))
+    table.write(frame(spark, SCHEMA, [("b", 2)]))
     assert_rows(reopened(table).read(), [("a", 1)])
-    assert table.obsolete_folders() == [table.path(unpublished)]
 
 
-def test_a_table_can_be_replaced_by_a_query_over_itself(spark, table):
-    table.append(frame(spark, SCHEMA, [("a", 1), ("b", 2)]), note={"file": 7})
+def test_a_table_can_be_replaced_by_a_query_over_itself_and_keeps_its_ledger(spark, table):
+    files = columns(file=LONG)
+    table.publish(
+        table.write(frame(spark, SCHEMA, [("a", 1), ("b", 2)])) | table.write_few([{"file": 7}], files)
+    )
     table.replace(table.read().where("amount > 1"))
-    table.compact()
     assert_rows(table.read(), [("b", 2)])
-    assert len(table.obsolete_folders()) == 2
-    assert table.notes("file") == [7]
+    assert_rows(reopened(table).ledger(files), [(7,)])
 
 
-def test_a_scoped_replacement_leaves_the_rest(spark, table):
-    table.append(frame(spark, SCHEMA, [("a", 1), ("b", 1), (None, 1), ("", 1)]))
-    table.replace(frame(spark, SCHEMA, [("a", 2)]), scope=["a", None])
-    table.append(frame(spark, SCHEMA, [("a", 3), ("b", 3)]))
-    table.replace(frame(spark, SCHEMA, [("b", 4)]), scope=["b"])
-    assert_rows(table.read(), [("", 1), ("a", 2), ("a", 3), ("b", 4)])
-    assert_rows(table.read(["a", None]), [("a", 2), ("a", 3)])
+def test_replacing_a_partition_leaves_the_rest(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, F.col("sender"))
+    table.append(frame(spark, SCHEMA, [("a", 1), ("b", 1), ("c", 1)]))
+    table.publish(table.write(frame(spark, SCHEMA, [("a", 2), ("b", 2)])), replaced=["a", "c"])
+    assert_rows(table.read(), [("a", 2), ("b", 1), ("b", 2)])
+    assert len(table.read(["a"]).inputFiles()) == 1
 
 
 def test_current_rows_come_from_the_last_merge_of_their_scope_alone(spark, tmp_path):
     history = HistoryTable(spark, str(tmp_path / "history"), VERSIONS, "sender")
-    for rows in ([("a", 1, True)], [("a", 1, False), ("a", 2, True)], [("b", 1, True)]):
-        history.publish(Run(MERGE, history.write(frame(spark, VERSIONS, rows)), [rows[0][0]]))
-    assert_rows(history.read(), [("a", 1, False), ("a", 2, True), ("b", 1, True)])
-    assert len(history.current(["a"]).inputFiles()) == 1
-    assert len(history.obsolete_folders()) == 1
+    history.append(frame(spark, VERSIONS, [("a", 1, True), (None, 1, True), ("", 1, True)]))
+    for rows in ([("a", 1, False), ("a", 2, True)], [("é/b", 1, True)], [(None, 1, False)]):
+        history.publish(*history.write_merge(frame(spark, VERSIONS, rows), [rows[0][0]]))
+    assert_rows(history.current(), [("", 1, True), ("a", 2, True), ("é/b", 1, True)])
+    assert_rows(history.closed(), [("a", 1, False), (None, 1, False)])
+    assert len(history.current(["é/b"]).inputFiles()) == 1
 
 
-def test_upserts_win_in_order_and_are_folded(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["sender"], compact_after=2)
-    keyed.upsert(frame(spark, SCHEMA, [("a", 1), (None, 1)]))
-    keyed.upsert(frame(spark, SCHEMA, [(None, None), ("b", 2)]))
-    assert_rows(keyed.read(), [("a", 1), ("b", 2), (None, None)])
-    keyed.upsert(frame(spark, SCHEMA, [("a", 3)]))
-    assert len(keyed.revisions.live_folders()) == 1
-    keyed.upsert(frame(spark, SCHEMA, [("b", 0)]))
-    assert_rows(keyed.read(), [("a", 3), ("b", 0), (None, None)])
+def test_current_rows_are_one_scan_after_many_scoped_merges(spark, tmp_path):
+    history = HistoryTable(spark, str(tmp_path / "history"), VERSIONS, "sender")
+    for sender in map(str, range(200)):
+        history.publish(*history.write_merge(frame(spark, VERSIONS, [(sender, 1, True)]), [sender]))
+    assert physical_plan(history.current()).count("FileScan") == 1
+    assert history.current().count() == 200
 
 
-def test_many_markers_are_read_in_order(table):
-    numbers = list(range(MARKERS_READ_SINGLY + 5))
-    for number in numbers:
-        table.publish(Run(MERGE, [], note={"number": number}))
-    assert reopened(table).notes("number") == numbers
+def test_opening_a_table_reads_one_marker(table, monkeypatch):
+    opened, read = [], Files.read
+    monkeypatch.setattr(Files, "read", lambda files, path: opened.append(path) or read(files, path))
+    for number in range(20):
+        table.publish({}, batch=number)
+        assert reopened(table).marker().batch == number
+    assert len(opened) == 20
 
 
-def test_a_second_writer_cannot_take_the_same_run_number(table, monkeypatch):
+def test_a_second_writer_cannot_take_the_same_marker(table, monkeypatch):
     rival = reopened(table)
-    seen = rival.runs()
-    table.publish(Run(MERGE, []))
-    monkeypatch.setattr(rival, "runs", lambda: seen)
+    seen = rival.marker()
+    table.publish({})
+    monkeypatch.setattr(rival, "marker", lambda: seen)
     with pytest.raises(FileExistsError):
-        rival.publish(Run(MERGE, []))
+        rival.publish({})
 
 
 def test_a_warehouse_starts_with_typed_empty_tables(warehouse):
@@ -104,10 +105,11 @@ def test_a_warehouse_starts_with_typed_empty_tables(warehouse):
         assert warehouse.read(name).isEmpty()
 
 
-def test_the_tables_can_be_queried_with_sql(spark, warehouse):
+def test_sql_sees_the_latest_load(spark, warehouse):
     rows = [("Acme", sku, 1.0, 1, "North", T1) for sku in ("A-1", "A-1", None)]
-    warehouse.table("raw_prices").append(frame(spark, "raw_prices", rows))
     warehouse.register_views()
+    Warehouse(spark, warehouse.location).table("raw_prices").append(frame(spark, "raw_prices", rows))
+    Warehouse(spark).table("raw_prices").append(frame(spark, "raw_prices", []))
     assert spark.sql("SELECT count(DISTINCT sku, distributor) FROM raw_prices").first()[0] == 1
 
 
@@ -150,6 +152,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_only_the_scratch_folders_made_on_the_way_are_freed(spark, tmp_path):
+    earlier, made = materialize(spark.range(3), "earlier"), []
+
+    def compute():
+        made.append(Path(scratch_folder(spark, "step")))
+        return materialize(earlier, "step")
+
+    assert_rows(materialize_alone(compute, "result"), earlier)
+    Files(spark).free_temporary(str(tmp_path))
+    assert tmp_path.exists() and not made[0].exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
