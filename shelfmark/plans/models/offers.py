@@ -19,6 +19,23 @@ from shelfmark.schemas import OFFER_KEY
 from shelfmark.session import materialize
 from shelfmark.sources.warehouse import Warehouse, read_table
 
+# Counts become smoothed rates, as they would otherwise grow between training and use.
+STOCK_FEATURES = (
+    "ln(quantity)",
+    "pow(ln(quantity), 2)",
+    "1 / quantity",
+    "usual_level",
+    "top_level",
+    "log1p(idle)",
+    "ln(versions / months)",
+    "ln((stockouts + 0.3) / months)",
+    "ln((repricings + 0.5) / months)",
+    "ln((sales + 0.5) / months)",
+    "log1p(sold / months / quantity)",
+    "log1p(shares_sold / months)",
+    "(shares_sold + 0.3) / (sales + 1)",
+)
+
 ACTIVITY = ("price_changes", "quantity_changes", "stockout_versions")
 POINT_COPIES = 5_000
 
@@ -72,19 +89,12 @@ def stock_snapshots(price_history: DataFrame, moment: datetime, horizon: timedel
         )
         .where("quantity > 0")
     )
-    # Counts become smoothed rates, as they would otherwise grow between training and use.
-    features = """array(
-        ln(quantity), pow(ln(quantity), 2), 1 / quantity, usual_level, top_level, log1p(idle),
-        ln(versions / months), ln((stockouts + 0.3) / months), ln((repricings + 0.5) / months),
-        ln((sales + 0.5) / months), log1p(sold / months / quantity), log1p(shares_sold / months),
-        (shares_sold + 0.3) / (sales + 1)
-    )"""
     return snapshots.select(
         *OFFER_KEY,
         "quantity",
         "ran_out",
         (F.col("cutoff") < instant(moment)).alias("is_training"),
-        F.expr(features).alias("features"),
+        F.array(*map(F.expr, STOCK_FEATURES)).alias("features"),
     )
 
 
@@ -93,15 +103,20 @@ def predict_stockouts(snapshots: DataFrame, store: ModelStore) -> DataFrame:
     snapshots = materialize(snapshots, "snapshots").withColumn("features", array_to_vector("features"))
     training, offers = snapshots.where("is_training"), snapshots.where("NOT is_training")
     rows, ran_out = training.agg(F.count("*"), F.count_if("ran_out")).first()
-    if 0 < ran_out < rows:
-        regression = LogisticRegression(regParam=1 / rows, maxIter=20, tol=1e-5)
-        labelled = training.withColumn("label", F.col("ran_out").cast("double"))
-        store.save(PipelineModel([regression.fit(labelled)]))
-        offers, risk = store.load().transform(offers), vector_to_array("probability")[1]
-    else:
-        # With only one outcome there is nothing to tell apart; Laplace's rule gives the risk.
-        risk = F.lit((ran_out + 1) / (rows + 2))
-    return offers.select(*OFFER_KEY, "quantity", "ran_out", risk.alias("risk"))
+    labelled = training.select(
+        "features", F.col("ran_out").cast("double").alias("label"), F.lit(1).alias("weight")
+    )
+    if not 0 < ran_out < rows:
+        # With only one outcome there is nothing to tell apart. Two blank rows teach Laplace's rule instead.
+        labelled = snapshots.sparkSession.range(2).select(
+            array_to_vector(F.array_repeat(F.lit(0.0), len(STOCK_FEATURES))).alias("features"),
+            F.col("id").cast("double").alias("label"),
+            F.when(F.col("id") == 1, ran_out + 1).otherwise(rows - ran_out + 1).alias("weight"),
+        )
+    regression = LogisticRegression(regParam=1 / max(rows, 1), maxIter=20, tol=1e-5, weightCol="weight")
+    store.save(PipelineModel([regression.fit(labelled)]))
+    risk = vector_to_array("probability")[1].alias("risk")
+    return store.load().transform(offers).select(*OFFER_KEY, "quantity", "ran_out", risk)
 
 
 def offer_activity(price_history: DataFrame) -> DataFrame:

@@ -2,11 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +10,13 @@ from shelfmark.functions.text import fold, words
 from shelfmark.functions.times import instant
 from shelfmark.functions.values import is_true, usable_price
 from shelfmark.operators.versions import PRODUCT_RANK, current_offers, identified
-from shelfmark.plans.models.store import ModelStore
+from shelfmark.plans.models import token_weights
 from shelfmark.schemas import PRODUCT_KEY
 from shelfmark.session import materialize
 from shelfmark.sources.warehouse import Warehouse, read_table
 
 DEFAULT_NEW_SINCE = datetime(2024, 3, 1)
 
-# These bound the size of a model, however large the catalog is.
-MAX_VOCABULARY = 2**14
-MAX_WEIGHTS = 2**22
-
-MIN_PRODUCTS_PER_TOKEN = 3
-
 # A token's effect on the price is shrunk as if this many products had shown none.
 PRICE_PRIOR_PRODUCTS = 5
 
@@ -44,8 +33,7 @@ def product_tokens() -> Column:
             F.concat(member["key"], F.lit(":"), compact_json(member["value"])),
         ),
     )
-    # One token is common to all products, so that a vocabulary is never empty.
-    maker = F.array(F.concat(F.lit("by "), fold("manufacturer")), F.lit("a product"))
+    maker = F.array(F.concat(F.lit("by "), fold("manufacturer")))
     return F.array_distinct(F.concat(title, shapes, F.coalesce(F.flatten(attributes), F.array()), maker))
 
 
@@ -64,35 +52,17 @@ def described_products(product_history: DataFrame, new_since: datetime) -> DataF
     return products.select(*PRODUCT_KEY, "is_new", "category", product_tokens().alias("tokens"))
 
 
-def _vectorizer(training_rows: int, outputs: int = 1) -> CountVectorizer:
-    return CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        minDF=min(MIN_PRODUCTS_PER_TOKEN, training_rows),
-        vocabSize=max(1, min(MAX_VOCABULARY, MAX_WEIGHTS // outputs)),
-    )
-
-
-def predict_categories(products: DataFrame, store: ModelStore) -> DataFrame:
+def predict_categories(products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train naive Bayes on the labelled, established products and apply it to all the others.
 
-    Training is counting, so it takes a fixed number of passes. Nothing is predicted without labels.
+    The model is stored as the table `category_model`. Nothing is predicted without labels.
     """
-    products = materialize(products, "products")
+    products = _numbered(products)
     trains = ~F.col("is_new") & is_true(F.col("category") != "")
-    training, others = products.where(trains), products.where(~trains)
-    rows, categories = training.agg(F.count("*"), F.count_distinct("category")).first()
-    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if rows:
-        labels = StringIndexer(inputCol="known_category", outputCol="label")
-        stages = [labels, _vectorizer(rows, categories), NaiveBayes(smoothing=0.1)]
-        store.save(Pipeline(stages=stages).fit(training.withColumnRenamed("category", "known_category")))
-        indexer, vectorizer, classifier = store.load().stages
-        others = classifier.transform(vectorizer.transform(others))
-        predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array("probability"))
-    return others.select(
-        *PRODUCT_KEY, "category", predicted.alias("predicted_category"), confidence.alias("confidence")
+    training, others = products.where(trains).withColumnRenamed("category", "label"), products.where(~trains)
+    model = warehouse.save("category_model", token_weights.fit_naive_bayes(training))
+    return others.join(token_weights.classify(others, model), "example", "left").select(
+        *PRODUCT_KEY, "category", F.col("label").alias("predicted_category"), "confidence"
     )
 
 
@@ -102,23 +72,27 @@ def market_prices(price_history: DataFrame) -> DataFrame:
     return offers.groupBy(*PRODUCT_KEY).agg(F.median("price").alias("market_price"))
 
 
-def estimate_prices(products: DataFrame, prices: DataFrame, store: ModelStore) -> DataFrame:
-    """Fit a ridge regression of the log price to priced, established products; apply it to the rest."""
+def estimate_prices(products: DataFrame, prices: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Fit a ridge regression of the log price to priced, established products; apply it to the rest.
+
+    The model is stored as the table `price_model`. Nothing is estimated without prices.
+    """
     shelf = F.concat_ws(" ", F.lit("in"), F.lower(F.trim("category")))
     products = products.join(prices, list(PRODUCT_KEY), "left")
-    products = materialize(products.withColumn("tokens", F.array_append("tokens", shelf)), "products")
+    products = _numbered(products.withColumn("tokens", F.array_union("tokens", F.array(shelf))))
     trains = ~F.col("is_new") & F.isnotnull("market_price")
-    training, others = products.where(trains), products.where(~trains)
-    estimate = F.lit(None).cast("double")
-    if rows := training.count():
-        regression = LinearRegression(
-            regParam=PRICE_PRIOR_PRODUCTS / rows, standardization=False, solver="l-bfgs", maxIter=20
-        )
-        pipeline = Pipeline(stages=[_vectorizer(rows), regression])
-        store.save(pipeline.fit(training.withColumn("label", F.ln("market_price"))))
-        others = store.load().transform(others)
-        estimate = F.expr("exp(least(greatest(prediction, -700), 700))")
-    return others.select(*PRODUCT_KEY, "market_price", estimate.alias("estimated_price"))
+    training, others = products.where(trains).withColumn(
+        "label", F.ln("market_price")
+    ), products.where(~trains)
+    model = warehouse.save("price_model", token_weights.fit_ridge(training, PRICE_PRIOR_PRODUCTS))
+    estimate = F.expr("IF(estimate IS NULL, NULL, exp(least(greatest(estimate, -700), 700)))")
+    return others.join(token_weights.estimate(others, model), "example", "left").select(
+        *PRODUCT_KEY, "market_price", estimate.alias("estimated_price")
+    )
+
+
+def _numbered(products: DataFrame) -> DataFrame:
+    return materialize(products.withColumn("example", F.monotonically_increasing_id()), "products")
 
 
 def category_prediction(
@@ -129,7 +103,7 @@ def category_prediction(
 ) -> DataFrame:
     """Learn categories from the established catalog; predict them for new and unlabelled products."""
     products = described_products(read_table(spark, data_dir, "product_history"), new_since)
-    return predict_categories(products, ModelStore(Warehouse(spark, location), "category"))
+    return predict_categories(products, Warehouse(spark, location))
 
 
 def price_estimation(
@@ -142,5 +116,5 @@ def price_estimation(
     return estimate_prices(
         described_products(read_table(spark, data_dir, "product_history"), new_since),
         market_prices(read_table(spark, data_dir, "price_history")),
-        ModelStore(Warehouse(spark, location), "price"),
+        Warehouse(spark, location),
     )

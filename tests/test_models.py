@@ -2,16 +2,17 @@
 
 import math
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark import read_table
-from shelfmark.plans.models import offers, products
+from shelfmark.plans.models import offers, products, token_weights
 from shelfmark.plans.models.store import ModelStore
 from tests.samples import T1, T3
-from tests.support import assert_matches_statement, assert_rows, given_tables, write_tables
+from tests.support import assert_matches_statement, assert_rows, frame, given_tables, write_tables
 
 
 def test_categories_of_new_products(spark, warehouse):
@@ -21,10 +22,43 @@ def test_categories_of_new_products(spark, warehouse):
     labelled = [row.category == row.predicted_category for row in rows if row.category]
     assert len(labelled) > 100 and np.mean(labelled) >= 0.7
     assert all(row.predicted_category and 0 <= row.confidence <= 1 for row in rows)
-    assert len(ModelStore(warehouse, "category").load().stages) == 3
+    assert list(Path(warehouse.location, "category_model").rglob("*.parquet"))
     assert_matches_statement(predicted.select(predicted.columns[:3]), "products_to_categorise", data_dir)
 
 
+def test_thousands_of_small_categories_keep_their_rare_words(spark, tmp_path):
+    history = [
+        (
+            "Acme",
+            f"{category}-{n}",
+            f"c{category}",
+            f"kind{category} size{n}",
+            "null",
+            T1,
+            since,
+            None,
+            True,
+            T1,
+        )
+        for category in range(3000)
+        for n, since in enumerate((T1, T1, T1, T3))
+        if since == T1 or category % 15 == 0
+    ]
+    rows = products.category_prediction(spark, write_tables(tmp_path, {"product_history": history})).collect()
+    assert [row.predicted_category for row in rows] == [row.category for row in rows] and len(rows) == 200
+
+
+def test_ridge_weights_solve_the_normal_equations(spark):
+    rng = np.random.default_rng(1)
+    has_token = np.c_[np.ones(200), rng.random((200, 30)) < np.geomspace(0.9, 0.02, 30)]
+    labels, names = has_token @ rng.normal(size=31), np.array([token_weights.BIAS, *map(str, range(30))])
+    rows = [(n, names[1:][row[1:] > 0].tolist(), labels[n]) for n, row in enumerate(has_token)]
+    examples = frame(spark, "example BIGINT, tokens ARRAY<STRING>, label DOUBLE", rows)
+    exact = np.linalg.solve(has_token.T @ has_token + 5 * np.eye(31), has_token.T @ (labels - labels.mean()))
+    estimates = dict(token_weights.estimate(examples, token_weights.fit_ridge(examples, 5)).collect())
+    assert [estimates[n] for n in range(200)] == pytest.approx(has_token @ exact + labels.mean(), abs=0.1)
+
+
 def test_prices_of_new_products(spark):
     data_dir = given_tables("sf0.01")
     estimated = products.price_estimation(spark, data_dir)
@@ -58,6 +92,16 @@ def test_stockout_risk_ranks_and_is_calibrated(spark):
     assert 0.5 <= rows.risk.mean() / rows.ran_out.mean() <= 2
 
 
+def test_with_one_outcome_the_stored_model_follows_laplaces_rule(spark, warehouse):
+    features = [1.0] * len(offers.STOCK_FEATURES)
+    schema = "manufacturer STRING, sku STRING, distributor STRING, quantity BIGINT, ran_out BOOLEAN"
+    rows = [("m", str(n), "d", 1, False, n < 8, features) for n in range(9)]
+    snapshots = frame(spark, f"{schema}, is_training BOOLEAN, features ARRAY<DOUBLE>", rows)
+    store = ModelStore(warehouse, "stockout")
+    assert offers.predict_stockouts(snapshots, store).first().risk == pytest.approx(1 / 10)
+    assert len(store.load().stages) == 1
+
+
 def test_stockout_features_and_training_labels_ignore_the_future(spark):
     history, moment = read_table(spark, given_tables("sf0.001"), "price_history"), datetime(2024, 6, 1)
     blinded = history.where("valid_from < TIMESTAMP_NTZ '2024-06-01'").drop("valid_to", "is_current")
