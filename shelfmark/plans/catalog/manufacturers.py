@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import words
 from shelfmark.operators.graph import connected_components
 from shelfmark.operators.keyed import join_on_keys, stack
+from shelfmark.operators.skew import attach
 from shelfmark.schemas import PRODUCT_KEY
 from shelfmark.session import materialize
 from shelfmark.sources.warehouse import read_table
@@ -16,6 +17,9 @@ LEGAL_FORMS = "ag bv co company corp corporation gmbh inc incorporated kg limite
 # The share of a name's SKUs that a similar name must list too for both to be one manufacturer.
 MIN_SHARED_SKUS = 0.5
 
+# A bare first word is a short form of a name that has this many times its products in the catalog.
+SHORT_FORM_RATIO = 10
+
 # Shorter names are one letter apart by chance.
 MIN_LENGTH_FOR_TYPO = 5
 
@@ -39,8 +43,8 @@ def canonical_names(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Each spelling with its `canonical_name`, the way it was `matched_by` and its row counts.
 
     Spellings with the same core name are one manufacturer. Different core names are joined if they
-    look alike and mostly list the same SKUs, or if one is the bare first word of just one other. The
-    canonical name is the spelling under which the catalog has the most products.
+    look alike and mostly list the same SKUs, or if one is the bare first word of just one other and
+    has far fewer catalog products. The canonical name is the spelling with the most of those.
     """
     mentions = stack(
         products.select(*PRODUCT_KEY, F.lit(True).alias("in_catalog")),
@@ -88,7 +92,7 @@ def _sharing_skus(listings: DataFrame) -> DataFrame:
     """
     skus = listings.where(F.isnotnull("sku")).select("core", "sku").distinct()
     ranges = skus.groupBy("core").agg(F.count("*").alias("range"))
-    entries = join_on_keys(skus, ranges, ["core"]).withColumn(
+    entries = attach(skus, ranges, ["core"]).withColumn(
         "family", F.explode(F.array(_first_word("core"), F.lit(None)))
     )
     widest = entries.groupBy("sku", "family").agg(
@@ -107,14 +111,15 @@ def _sharing_skus(listings: DataFrame) -> DataFrame:
 
 
 def _short_forms(spellings: DataFrame) -> DataFrame:
-    """Links from a one-word core name to the only longer one that starts with that word."""
+    """Links from a one-word core name to the only longer one that starts with that word and dwarfs it."""
     is_short = F.col("core") == _first_word("core")
     families = spellings.groupBy(_first_word("core").alias("node")).agg(
         F.bool_or(is_short).alias("has_short_form"),
         F.min(F.when(~is_short, F.col("core"))).alias("other"),
         F.max("core").alias("last"),
+        F.sum(F.col("products") * F.when(is_short, -SHORT_FORM_RATIO).otherwise(1)).alias("lead"),
     )
-    return families.where("has_short_form AND other = last").select("node", "other")
+    return families.where("has_short_form AND other = last AND lead > 0").select("node", "other")
 
 
 def manufacturer_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions.times import epoch_micros
 from shelfmark.functions.values import is_true
 from shelfmark.operators.intervals import as_of_join
-from shelfmark.operators.keyed import join_on_keys, stack
+from shelfmark.operators.keyed import stack
+from shelfmark.operators.skew import attach
 from shelfmark.operators.timeline import Timeline, greatest_before, previous, sum_before
 from shelfmark.operators.versions import product_versions, was_valid
 from shelfmark.schemas import OFFER_KEY, PRODUCT_KEY
@@ -95,7 +96,7 @@ def unlisted_offers(history: DataFrame, raw_prices: DataFrame, min_missed: int =
     totals = loads.groupBy("distributor").agg(
         F.count("*").alias("loads"), F.max("updated_on").alias("last_load")
     )
-    behind = join_on_keys(offers, totals, ["distributor"], condition=F.expr("last_seen < last_load"))
+    behind = attach(offers, totals, ["distributor"], "inner").where("last_seen < last_load")
     behind = materialize(behind, "unlisted-offers")
     return (
         as_of_join(behind, numbered, ["distributor"], at="last_seen", since="updated_on")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.values import usable_price
+from shelfmark.operators.skew import broadcast_if_small
 from shelfmark.operators.slots import Slots
 from shelfmark.operators.versions import current_offers, identified
 from shelfmark.schemas import OFFER_KEY, PRODUCT_KEY
@@ -96,7 +97,7 @@ def price_levels(price_history: DataFrame, iterations: int = 10) -> DataFrame:
                 .agg(F.count("*").alias("offers"), F.expr("avg(y - product_effect) AS effect")),
                 "effects",
             )
-            adjusted = offers.join(effects.drop("offers"), "distributor", "left")
+            adjusted = offers.join(broadcast_if_small(effects.drop("offers")), "distributor", "left")
     finally:
         offers.unpersist()
     centre = effects.agg(F.avg("effect")).scalar()

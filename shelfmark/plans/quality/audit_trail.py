@@ -8,6 +8,7 @@ from shelfmark.operators.intervals import span_join
 from shelfmark.operators.keyed import stack
 from shelfmark.plans.loads.incremental import PRICE_TARGET, PRODUCT_TARGET
 from shelfmark.plans.loads.intake import ERROR, SUCCESS
+from shelfmark.operators.skew import attach
 from shelfmark.schemas import OFFER_KEY
 from shelfmark.session import materialize
 from shelfmark.sources.warehouse import read_table
@@ -59,7 +60,7 @@ def recover_counts(audit_log: DataFrame, stamps: DataFrame) -> DataFrame:
     """
     owners = _with_enclosing_loads(stamps.select(*MOMENT).distinct(), audit_log)
     per_key = (
-        stamps.join(materialize(owners, "load-times"), MOMENT)
+        attach(stamps, owners, MOMENT, "inner")
         .groupBy("audit_id", *OFFER_KEY)
         .agg(F.expr("count_if(is_added) AS added"), F.expr("count_if(NOT is_added) AS closed"))
     )

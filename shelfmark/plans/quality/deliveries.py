@@ -1,36 +1,39 @@
 """Price lists that did not come, and lists that came in the wrong unit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.times import SECONDS_PER_DAY, seconds_between
 from shelfmark.functions.values import usable_price
-from shelfmark.operators.keyed import join_on_keys
-from shelfmark.operators.timeline import Timeline, following
-from shelfmark.schemas import OFFER_KEY, PRICE_LOAD_KEY
+from shelfmark.operators.versions import identified
+from shelfmark.schemas import OFFER_KEY, PRICE_LOAD_KEY, PRODUCT_KEY
 from shelfmark.session import materialize
 from shelfmark.sources.warehouse import read_table
 
+# A load is a repeat or a correction if it follows the last one within so many days, and also within this
+# share of the distributor's longer pauses, which are those at the given quantile.
+FOLLOW_UP_DAYS, FOLLOW_UP_SHARE, LONGER_PAUSES = 2, 0.25, 0.875
+
 
 def delivery_gaps(prices: DataFrame) -> DataFrame:
     """The pauses in which a distributor, going by its usual interval, should have sent a list.
 
-    A pause without a `next_load` is measured up to the last list that anyone has sent.
+    Repeats and corrections belong to the delivery that they follow. A pause without a `next_load` is
+    measured up to the last list that anyone has sent.
     """
+    sender = Window.partitionBy("distributor")
+    in_order = sender.orderBy("updated_on")
     loads = materialize(prices.select(*PRICE_LOAD_KEY).distinct(), "loads")
     end = F.coalesce("next_load", loads.agg(F.max("updated_on")).scalar())
-    pauses = (
-        Timeline(loads, ["distributor"], "updated_on")
-        .scan(loads, next_load=following("updated_on"))
-        .withColumn("days", seconds_between("updated_on", end).cast("double") / SECONDS_PER_DAY)
-    )
-    usual = (
-        pauses.where(F.isnotnull("next_load"))
-        .groupBy("distributor")
-        .agg(F.percentile_approx("days", 0.5).alias("usual_days"))
-    )
     return (
-        join_on_keys(pauses, usual, ["distributor"])
+        loads.withColumn("waited", _days_between(F.lag("updated_on").over(in_order), "updated_on"))
+        .withColumn("longer", F.percentile_approx("waited", LONGER_PAUSES).over(sender))
+        .where(f"waited IS NULL OR waited >= least({FOLLOW_UP_DAYS}, {FOLLOW_UP_SHARE} * longer)")
+        .withColumn("next_load", F.lead("updated_on").over(in_order))
+        .withColumn("days", _days_between("updated_on", end))
+        .withColumn(
+            "usual_days", F.expr("percentile_approx(IF(next_load IS NULL, NULL, days), 0.5)").over(sender)
+        )
         .selectExpr(
             "distributor",
             "updated_on AS last_load",
@@ -45,14 +48,19 @@ def delivery_gaps(prices: DataFrame) -> DataFrame:
 def loads_in_another_unit(prices: DataFrame) -> DataFrame:
     """The loads in which most offers are off their usual price by one and the same power of ten.
 
-    Each offer has one vote per load, so a key that floods a list doesn't decide the matter.
+    The usual price is the lower median over the distributors of the product, so a distributor is found
+    out even if it never sent another unit. Each of them enters with the lower quartile of its own prices,
+    as wrong units nearly always inflate. An offer has one vote per load, however often it is listed.
     """
-    listings = prices.where(usable_price()).groupBy(*OFFER_KEY, "updated_on").agg(
+    listings = identified(prices).where(usable_price()).groupBy(*OFFER_KEY, "updated_on").agg(
         F.max("price").alias("price")
     )
-    usual = listings.groupBy(*OFFER_KEY).agg(F.percentile_approx("price", 0.5).alias("usual_price"))
+    offer, product = Window.partitionBy(*OFFER_KEY), Window.partitionBy(*PRODUCT_KEY)
+    is_debut = F.col("updated_on") == F.min("updated_on").over(offer)
     votes = (
-        join_on_keys(listings, usual, OFFER_KEY)
+        listings.repartition(*PRODUCT_KEY)
+        .withColumn("own_price", F.when(is_debut, F.percentile_approx("price", 0.25).over(offer)))
+        .withColumn("usual_price", F.percentile_approx("own_price", 0.5).over(product))
         .groupBy(*PRICE_LOAD_KEY, F.expr("floor(log10(price) - log10(usual_price) + 0.5) AS shift"))
         .count()
     )
@@ -67,6 +75,10 @@ def loads_in_another_unit(prices: DataFrame) -> DataFrame:
     )
 
 
+def _days_between(start: Column | str, end: Column | str) -> Column:
+    return seconds_between(start, end).cast("double") / SECONDS_PER_DAY
+
+
 def missed_price_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the price lists that never came, and the distributors that have gone silent."""
     return delivery_gaps(read_table(spark, data_dir, "raw_prices"))

@@ -1,10 +1,18 @@
--- The pauses of at least one and a half times a distributor's median interval.
-WITH pauses AS (
+-- The pauses of at least one and a half times the median interval between a distributor's deliveries.
+WITH loads AS (
+    SELECT distributor, updated_on, max(updated_on) OVER () AS last_of_all,
+        (epoch_us(updated_on) - epoch_us(lag(updated_on) OVER (PARTITION BY distributor ORDER BY updated_on)))
+            / 1e6 / 86400 AS waited
+    FROM (SELECT DISTINCT distributor, updated_on FROM raw_prices)
+), deliveries AS (
+    FROM loads
+    QUALIFY waited IS NULL
+        OR waited >= least(2, quantile_disc(waited, 0.875) OVER (PARTITION BY distributor) / 4)
+), pauses AS (
     SELECT distributor, updated_on AS last_load,
         lead(updated_on) OVER (PARTITION BY distributor ORDER BY updated_on) AS next_load,
-        (epoch_us(coalesce(next_load, max(updated_on) OVER ())) - epoch_us(updated_on)) / 1e6 / 86400
-            AS days
-    FROM (SELECT DISTINCT distributor, updated_on FROM raw_prices)
+        (epoch_us(coalesce(next_load, last_of_all)) - epoch_us(updated_on)) / 1e6 / 86400 AS days
+    FROM deliveries
 )
 SELECT distributor, last_load, next_load,
     quantile_disc(days, 0.5) FILTER (next_load IS NOT NULL) OVER (PARTITION BY distributor)

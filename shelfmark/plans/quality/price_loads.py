@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.values import any_of, has_product_key, is_true, usable_price
 from shelfmark.operators.intervals import CrowdedKeys
-from shelfmark.operators.keyed import join_on_keys, stack
-from shelfmark.operators.skew import look_up
+from shelfmark.operators.keyed import stack
+from shelfmark.operators.skew import attach, look_up
 from shelfmark.operators.timeline import Timeline, sum_before
 from shelfmark.operators.versions import OFFER_VALUES, has_period, period_end
 from shelfmark.schemas import OFFER_KEY, PRICE_LIST, PRICE_LOAD_KEY, PRODUCT_KEY
@@ -84,7 +84,7 @@ def _unequal_rows(prices: DataFrame, suspects: DataFrame) -> DataFrame:
         "stack(2, updated_on, 1, first_loaded_at, -1) AS (updated_on, sign)",
     )
     return (
-        join_on_keys(prices, sides, PRICE_LOAD_KEY)
+        attach(prices, sides, PRICE_LOAD_KEY, "inner")
         .groupBy("distributor", "suspect", *PRICE_LIST.names)
         .agg(F.sum("sign").alias("surplus"))
         .where("surplus <> 0")

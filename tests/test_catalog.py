@@ -21,6 +21,8 @@ def test_spellings_are_resolved_and_namesakes_kept_apart(spark):
         "Nord Lights": "hij",
         'The "Best" Co': "kl",
         "Besk": "m",
+        "Delta": "pqr",
+        "Delta Faucet": "stu",
         "Zeta 工房": "an",
         "?": "o",
     }

@@ -10,7 +10,7 @@ from shelfmark import settings
 from shelfmark.operators import intervals, keyed
 from shelfmark.operators.graph import connected_components, follow_pointers
 from shelfmark.operators.json_tree import json_leaves, nesting_depth
-from shelfmark.operators.skew import HotKeys, look_up
+from shelfmark.operators.skew import HotKeys, attach, look_up
 from shelfmark.operators.slots import Slots
 from shelfmark.operators.timeline import Timeline, following, greatest_before, previous, sum_before
 from tests.support import assert_rows, frame, physical_plan
@@ -81,6 +81,15 @@ def test_rows_of_hot_keys_are_joined_without_a_shuffle(spark, configure):
     assert_rows(joined, [(key, labels.get(key)) for key in keys])
 
 
+def test_hundreds_of_hot_keys_are_salted_if_their_partners_are_too_large(spark, configure, tiny_thresholds):
+    configure({settings.BROADCAST_BYTES.key: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(3000, numPartitions=7).selectExpr("id % 300 AS key")
+    assert len(HotKeys(rows, ["key"]).probes) == 300
+    joined = attach(rows, spark.range(299).selectExpr("id AS key", "-id AS label"), ["key"])
+    assert "Broadcast" not in physical_plan(joined) and "_hot_salt" in physical_plan(joined)
+    assert_rows(joined, [(key, -key if key < 299 else None) for key in range(300)] * 10)
+
+
 def test_rows_are_repeated_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(keyed, "COPIES_PER_TASK", 4)
     counts = [("none", 0), ("one", 1), ("even", 8), (None, 9)]

@@ -42,6 +42,32 @@ def test_a_list_in_cents_is_found_despite_a_flooding_key(spark):
     assert_rows(loads_in_another_unit(loads(spark, contents)), [("North", week(2), 100.0, 6, 5)])
 
 
+def test_lists_in_cents_are_found_by_what_others_charge(spark):
+    factors = {"mostly cents": (1, 100, 100), "new": (100,), "a": (1.1, 1.1), "b": (0.9,)}
+    rows = [
+        ("m", str(sku), factor * sku, 1, distributor, week(n))
+        for distributor, lists in factors.items()
+        for n, factor in enumerate(lists)
+        for sku in (1.0, 2.0, 3.0)
+    ]
+    prices, in_cents = frame(spark, "raw_prices", rows), [
+        ("mostly cents", week(n), 100.0, 3, 3) for n in (1, 2)
+    ]
+    assert_rows(loads_in_another_unit(prices), [*in_cents, ("new", week(0), 100.0, 3, 3)])
+    assert_rows(loads_in_another_unit(prices.where("distributor = 'mostly cents'")), in_cents)
+
+
+def test_reloads_and_corrections_are_no_deliveries_of_their_own(spark):
+    times = {
+        "twice": [week(n) + timedelta(minutes=late) for n in range(6) for late in (0, 10)],
+        "corrected": [week(n) + timedelta(days=late) for n in (0, 1, 2, 4, 5) for late in (0, 1)],
+        "hourly": [week(5) + timedelta(hours=n) for n in range(25) if n != 7],
+    }
+    rows = [("m", "s", 1.0, 1, name, time) for name, sent in times.items() for time in sent]
+    gaps = delivery_gaps(frame(spark, "raw_prices", rows)).select("distributor", "usual_days", "missed_loads")
+    assert_rows(gaps, [("corrected", 7.0, 1), ("hourly", 1 / 24, 1)])
+
+
 def test_missed_lists_and_silence(spark):
     weeks = {"steady": range(8), "gap": [0, 1, 2, 5, 6, 7], "silent": [0, 1, 2], "once": [0]}
     rows = [("m", "s", 1.0, 1, name, week(n)) for name, sent in weeks.items() for n in sent]
