@@ -1,11 +1,12 @@
 import pytest
 from hypothesis import HealthCheck, Phase
 from hypothesis import settings as hypothesis_settings
+from pyspark.sql import DataFrameWriter
 
 from shelfmark import Warehouse, build_session, settings
 from shelfmark.operators import skew
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 
 # One example is a whole table, so a few of them cover many cases.
 hypothesis_settings.register_profile(
@@ -70,6 +71,19 @@ def tiny_thresholds(configure, monkeypatch):
     )
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all frames that are written during a test."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(physical_plan(rows))
+        open_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))

@@ -1,5 +1,7 @@
 """Every job with a fixed result against the DuckDB statement beside it."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfmark import sql
@@ -45,13 +47,20 @@ def check(spark, name, data_dir):
     statement, free_columns = PARTLY_FIXED.get(name, (name, []))
     result = JOBS[name](spark, data_dir)
     assert_matches_statement(result.drop(*free_columns), statement, data_dir)
-    plan = physical_plan(result)
-    assert [step for step in UNWANTED_STEPS if step in plan] == []
+    return result
 
 
 @pytest.mark.parametrize("name", [*WITH_STATEMENT, *PARTLY_FIXED])
-def test_on_the_given_tables(spark, name):
-    check(spark, name, given_tables("sf0.01"))
+def test_on_the_given_tables(spark, name, written_plans):
+    plans = [physical_plan(check(spark, name, given_tables("sf0.01"))), *written_plans]
+    assert [step for step in UNWANTED_STEPS for plan in plans if step in plan] == []
+
+
+@pytest.mark.parametrize("name", [*WITH_STATEMENT, *PARTLY_FIXED])
+def test_on_the_given_tables_with_nulls_and_repeats(spark, name):
+    if not Path(data_dir := given_tables("odd")).exists():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    check(spark, name, data_dir)
 
 
 @pytest.mark.parametrize("name", [*WITH_STATEMENT, *PARTLY_FIXED])
@@ -60,8 +69,9 @@ def test_on_awkward_tables(spark, name, awkward_dir):
 
 
 @pytest.mark.parametrize("name", WITH_SECOND_PLAN)
-def test_with_the_plans_for_hot_keys(spark, name, awkward_dir, tiny_thresholds):
-    check(spark, name, awkward_dir)
+def test_with_the_plans_for_hot_keys(spark, name, awkward_dir, tiny_thresholds, written_plans):
+    plans = [physical_plan(check(spark, name, awkward_dir)), *written_plans]
+    assert [step for step in UNWANTED_STEPS for plan in plans if step in plan] == []
 
 
 @pytest.mark.parametrize("name", JOBS)
