@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.corpus import SHARDS, read_corpus_table, training_mixture
 from shelfmark.llm.decontamination import drop_contaminated
-from shelfmark.llm.jaccard import JaccardJoin
+from shelfmark.llm.jaccard import deduplicate
 from shelfmark.llm.language import identify_language, train_language_model
 from shelfmark.llm.rows import packed
 from shelfmark.llm.sharding import assign_shards
@@ -35,11 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words and rows without an id are nobody's copy.
     """
-    return JaccardJoin(docs).deduplicated()
+    return deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of the folder's `benchmark`. Null texts and ids are no reason."""
+    """Drop every row whose text holds an item of the folder's `benchmark`, and no other, null or not."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

@@ -43,17 +43,23 @@ def is_held_out() -> Column:
 
 def training_mixture(documents: DataFrame) -> Mixture:
     """One and a half times the corpus by `SOURCE_WEIGHTS`, with no source more than twice."""
-    return Mixture(documents, lambda names: list(islice(cycle(SOURCE_WEIGHTS), len(names))), volume=1.5, max_repeats=2)
+    return Mixture(
+        documents, lambda names: list(islice(cycle(SOURCE_WEIGHTS), len(names))), volume=1.5, max_repeats=2
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that has not seen those that are `held_out`."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model = train_language_model(documents.where(~is_held_out()))
-    return identify_language(documents, model).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+    return identify_language(documents, model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
+    )
 
 
-def token_file_index(spark: SparkSession, data_dir: str, location: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, data_dir: str, location: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and list from those where each lies and what its checksum is.
 
     The files are kept only if a `location` is given. The vocabulary is looked for in `TOKENIZER_DIR`
@@ -67,17 +73,21 @@ def token_file_index(spark: SparkSession, data_dir: str, location: str | None =
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether an item of the benchmark has leaked into it, and which."""
-    return flag_contaminated(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return flag_contaminated(
+        *(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    )
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data as `kind:start:end`, with counts and a hash of the main kinds."""
+    """Each document's personal data as `kind:start:end`, with counts and a hash of the main kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -101,7 +111,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_corpus_table(spark, data_dir, "labels").where(F.isnotnull("doc_id") & ~is_held_out())
-    labelled = attach(documents, labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), ["doc_id"], "inner")
+    labelled = attach(
+        documents, labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), ["doc_id"], "inner"
+    )
     scored = score_toxicity(documents, train_toxicity_model(labelled))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 

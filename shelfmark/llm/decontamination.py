@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.bloom import BlockedBloomFilter
 from shelfmark.llm.tasks import map_batches, slices
 from shelfmark.llm.words import Words, lists_of, owners_of
+from shelfmark.operators.keyed import stack
 from shelfmark.operators.skew import attach
 from shelfmark.session import materialize
 
@@ -32,8 +33,9 @@ _ALIGNMENTS = """
 class LeakRules:
     """What makes a seed and what makes a leak.
 
-    A seed has `seed_words` words. It is rare if it occurs at most `rare_count` times in the corpus, or
-    no more often than three quarters of its item's seeds, so that a much-copied item keeps its seeds.
+    A seed has `seed_words` words. It is rare if it occurs at most `rare_count` times in the corpus. So
+    that a much-copied item keeps its seeds, the rarer three quarters of each item's count too, unless
+    more than `rare_count` items have them, as they would the words of a template.
 
     An alignment is a leak if it earns as much as copying `min_share` of the item would, but never less
     than `min_words` words and never more than `enough_words`. A shorter item must be there in full, and
@@ -66,16 +68,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
         .where("size(seeds) > 1 OR has_only_seed")
     )
     tasks = attach(materialize(candidates, "candidates"), items.drop("seeds"), ["item"], "inner")
-    aligned = map_batches(attach(texts, tasks, _ROW_KEY, "inner"), lambda batch: _align(batch, rules), _ALIGNMENTS)
+    aligned = map_batches(
+        attach(texts, tasks, _ROW_KEY, "inner"), lambda batch: _align(batch, rules), _ALIGNMENTS
+    )
 
     length = F.col("item_words")
-    needed = F.least(F.greatest(length * rules.min_share, F.lit(rules.min_words)), F.lit(rules.enough_words), length)
+    needed = F.least(
+        F.greatest(length * rules.min_share, F.lit(rules.min_words)), F.lit(rules.enough_words), length
+    )
     score = (F.col("points") / (MATCH * length)).alias("score")
     leaks = aligned.where(F.col("points") >= MATCH * needed)
     return leaks.select(*_ROW_KEY, "item_id", score, "first_word", "end_word").distinct()
 
 
-def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def flag_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """For every row: `doc_id`, whether it is `contaminated`, and the `item_id` and `score` of its worst leak.
 
     Of equal leaks the smaller item is named. A clean row has a null item and the score 0.
@@ -87,7 +95,9 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The rows into which no item has leaked, with all their columns."""
     leaks = find_leaks(documents, benchmark, rules).select(*_ROW_KEY).distinct()
     return attach(_keyed_texts(documents), leaks, _ROW_KEY, "left_anti").select("row.*")
@@ -136,7 +146,9 @@ def _split_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """Pairs of `item` and `seed`, chosen by counts over all texts."""
     distinct = F.array_distinct("seeds")
-    seeds = items.select("item", F.explode(distinct).alias("seed"), (F.size(distinct) == 1).alias("is_only_seed"))
+    seeds = items.select(
+        "item", F.explode(distinct).alias("seed"), (F.size(distinct) == 1).alias("is_only_seed")
+    )
     bloom = BlockedBloomFilter.of(seeds.select("seed"))
 
     def count(batch):
@@ -146,9 +158,13 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
             yield {"seed": found.view(np.int64), "count": counts}
 
     counts = map_batches(texts.select("text"), count, "seed BIGINT, count BIGINT")
-    counted = seeds.join(counts.groupBy("seed").agg(F.sum("count").alias("count")), "seed", "left").fillna(0)
+    totals = stack(counts, seeds).groupBy("seed").agg(
+        F.zeroifnull(F.sum("count")).alias("count"), F.count("item").alias("items")
+    )
+    counted = attach(seeds, totals.where("items > 0"), ["seed"])
     commonness = F.percent_rank().over(Window.partitionBy("item").orderBy("count"))
-    is_rare = (F.col("count") <= rules.rare_count) | (commonness <= 0.75)
+    is_distinctive = (commonness <= 0.75) & (F.col("items") <= rules.rare_count)
+    is_rare = (F.col("count") <= rules.rare_count) | is_distinctive
     return counted.withColumn("is_rare", is_rare).where("is_rare").select(*seeds.columns)
 
 

@@ -23,7 +23,7 @@ from shelfmark.llm.shingles import ShingleOrder, fold_parity, parity_map
 from shelfmark.llm.tasks import map_batches, slices
 from shelfmark.operators.graph import connected_components
 from shelfmark.operators.skew import attach, look_up
-from shelfmark.session import materialize
+from shelfmark.session import materialize, materialize_alone
 
 # A prefix is longer than it must be by one shingle in so many, and linked sets share as many more.
 PREFIX_SURPLUS = 25
@@ -45,11 +45,16 @@ class JaccardJoin:
     """
 
     def __init__(
-        self, documents: DataFrame, words: int = 5, threshold: float = 0.8, fragments: int = 8, cell_bits: int = 21
+        self,
+        documents: DataFrame,
+        words: int = 5,
+        threshold: float = 0.8,
+        fragments: int = 8,
+        cell_bits: int = 21,
     ):
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
-        self._documents, self._threshold = documents, Fraction(threshold).limit_denominator(10**6)
+        self._threshold = Fraction(threshold).limit_denominator(10**6)
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
         order = ShingleOrder.of(texts, words, fragments, cell_bits)
         self._profiles = materialize(_profiles(texts, order, self._threshold), "profiles")
@@ -78,21 +83,13 @@ class JaccardJoin:
         near copies at linear cost. After that, only pairs from different components are looked at.
         """
         first_links = self._verify(_pairs_with_leaders(self._buckets))
-        roots = connected_components(self.copies().union(first_links.drop("similarity")).toDF("node", "other"))
+        roots = connected_components(
+            self.copies().union(first_links.drop("similarity")).toDF("node", "other")
+        )
         more_links = self._cross_links(_with_component(self._sets, roots, "component"))
         roots = connected_components(roots.union(more_links.drop("similarity")).toDF("node", "other"))
         return _with_component(self._profiles.select("doc_id", "n_shingles"), roots, "component_id")
 
-    def deduplicated(self) -> DataFrame:
-        """One whole row of each component, the one with the smallest id. Rows without an id all stay."""
-        plan = (
-            self.components()
-            .where("doc_id IS NOT NULL")
-            .groupBy("doc_id")
-            .agg(F.count("*").alias("rows"), F.expr("max(int(doc_id = component_id)) AS copies"))
-        )
-        return keep_copies(packed(self._documents, F.col("doc_id").cast("long")), plan, ["doc_id"])
-
     def _cross_links(self, sets: DataFrame) -> DataFrame:
         """The links between sets whose `component` differs."""
         members = self._buckets.join(sets.select("node", "size", "parity", "component"), "node")
@@ -112,13 +109,30 @@ class JaccardJoin:
         partial = F.size(F.array_intersect("left_segment", "right_segment"))
         overlaps = both.groupBy("node", "other", "left", "right").agg(F.sum(partial).alias("overlap"))
         overlap, union = F.col("overlap"), F.expr("left.size + right.size - overlap")
-        return overlaps.where(overlap * self._threshold.denominator >= union * self._threshold.numerator).select(
+        return overlaps.where(
+            overlap * self._threshold.denominator >= union * self._threshold.numerator
+        ).select(
             F.least("left.doc_id", "right.doc_id").alias("doc_id"),
             F.greatest("left.doc_id", "right.doc_id").alias("other_id"),
             (overlap / union).alias("similarity"),
         )
 
 
+def deduplicate(documents: DataFrame, **options) -> DataFrame:
+    """One whole row of each component, the one with the smallest id. Rows without an id all stay.
+
+    The `options` go to `JaccardJoin`. Only the list of rows to drop outlasts the call.
+    """
+
+    def plan() -> DataFrame:
+        components = JaccardJoin(documents, **options).components().where("doc_id IS NOT NULL")
+        stays = F.expr("max(int(doc_id = component_id))")
+        return components.groupBy("doc_id").agg(F.count("*").alias("rows"), stays.alias("copies"))
+
+    rows = packed(documents, F.col("doc_id").cast("long"))
+    return keep_copies(rows, materialize_alone(plan, "survivors"), ["doc_id"])
+
+
 def _with_component(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
     rooted = attach(rows, roots.toDF("doc_id", "root"), ["doc_id"])
     return rooted.select(*rows.columns, F.coalesce("root", "doc_id").alias(name))
@@ -164,7 +178,9 @@ def _shared_postings(profiles: DataFrame, hot_from: int) -> DataFrame:
     is_hot = F.col("shingle") >= hot_from
     holders = F.count("*").over(Window.partitionBy("shingle", F.when(is_hot, F.col("node"))))
     shared = postings.withColumn("holders", holders).where(is_hot | (F.col("holders") > 1))
-    enough = shared.withColumn("shared", F.count("*").over(Window.partitionBy("node"))).where("shared >= needed")
+    enough = (
+        shared.withColumn("shared", F.count("*").over(Window.partitionBy("node"))).where("shared >= needed")
+    )
     return enough.select("node", "place", "shingle")
 
 
@@ -224,14 +240,18 @@ def _tiles(members: DataFrame) -> DataFrame:
         F.ceil(F.max("count") / BLOCK_NODES).alias("united_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / BLOCK_NODES).alias("open_blocks"),
     )
-    united, united_blocks, open_blocks = F.expr("component = largest"), F.col("united_blocks"), F.col("open_blocks")
+    united, united_blocks, open_blocks = F.expr(
+        "component = largest"
+    ), F.col("united_blocks"), F.col("open_blocks")
     draw = F.xxhash64("node")
     block = F.when(united, open_blocks + F.pmod(draw, united_blocks)).otherwise(F.pmod(draw, open_blocks))
     partners = F.sequence(F.lit(0), open_blocks + F.when(united, 0).otherwise(united_blocks) - 1)
     return (
         attach(members, shapes.where("open_blocks > 0"), ["bucket"], "inner")
         .withColumns({"block": block, "partner": F.explode(partners)})
-        .groupBy("bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+        .groupBy(
+            "bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+        )
         .agg(F.collect_list(F.struct("node", "size", "component", "block", "parity")).alias("members"))
         .where("size(members) > 1")
         .selectExpr("low = high AS single_block", "members")
@@ -254,7 +274,9 @@ def _plausible_pairs(tiles: DataFrame, threshold: Fraction) -> DataFrame:
             others, own, maps = by_width[place + 1 :], maps[0], maps[1:]
             differing = np.bitwise_count(maps ^ own).sum(axis=1, dtype=np.int64)
             allowed = (sizes[others] + sizes[one]) * differing_share.numerator // differing_share.denominator
-            is_open = (components[others] != components[one]) & (single_block | (blocks[others] != blocks[one]))
+            is_open = (components[others] != components[one]) & (
+                single_block | (blocks[others] != blocks[one])
+            )
             is_near = np.maximum(differing, abs(sizes[others] - sizes[one])) <= allowed
             yield from ((nodes[one], other) for other in nodes[others[is_open & is_near]])
 

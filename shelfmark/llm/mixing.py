@@ -38,7 +38,9 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], volume: float, max_repeats: float) -> list[Fraction]:
+def capped_targets(
+    sizes: Sequence[int], weights: Sequence[float], volume: float, max_repeats: float
+) -> list[Fraction]:
     """Share `volume` times all sizes by weight. What exceeds a source's `max_repeats` is shared again."""
     weights, caps = list(map(Fraction, weights)), [size * Fraction(max_repeats) for size in sizes]
     left, weight_left, targets = sum(sizes) * Fraction(volume), sum(weights), [Fraction(0)] * len(sizes)
@@ -128,12 +130,19 @@ class Mixture:
     ):
         spark = documents.sparkSession
         self._packed = packed(
-            documents, F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size")
+            documents,
+            F.col("doc_id").cast("long"),
+            F.col("source").cast("string"),
+            word_count(F.col("text")).alias("size"),
+        )
+        sized = materialize(
+            self._packed.drop("row").withColumn("draw", F.xxhash64("row_hash", F.lit(seed))), "sizes"
         )
-        sized = materialize(self._packed.drop("row").withColumn("draw", F.xxhash64("row_hash", F.lit(seed))), "sizes")
         laid_out = materialize(with_offsets(sized, ["source", "draw"], "size"), "layout")
 
-        totals = laid_out.groupBy("source").agg(F.min("offset").alias("source_start"), F.sum("size").alias("source_size"))
+        totals = laid_out.groupBy("source").agg(
+            F.min("offset").alias("source_start"), F.sum("size").alias("source_size")
+        )
         sources = sorted(totals.collect(), key=lambda row: (row.source is None, row.source))
         names, sizes = [row.source for row in sources], [row.source_size for row in sources]
         shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
@@ -157,14 +166,20 @@ class Mixture:
         # Empty texts share the offset of their neighbour, and would be one hot key.
         used = self._rows.where("size > 0").join(taken, ["offset", "size"], "left")
         rows = used.unionByName(self._rows.where("size = 0"), allowMissingColumns=True)
-        return rows.selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
+        return rows.selectExpr(
+            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
+        )
 
     def whole_documents(self) -> DataFrame:
         """The mix without cutting any text: a whole row for each time that its first word is drawn."""
         keys = ["doc_id", "row_hash"]
         present = self._rows.selectExpr(*keys, "1 AS rows", "0 AS copies")
         drawn = self._spans().where("first_word = 0").selectExpr(*keys, "0 AS rows", "1 AS copies")
-        plan = present.union(drawn).groupBy(*keys).agg(F.sum("rows").alias("rows"), F.sum("copies").alias("copies"))
+        plan = (
+            present.union(drawn)
+            .groupBy(*keys)
+            .agg(F.sum("rows").alias("rows"), F.sum("copies").alias("copies"))
+        )
         return keep_copies(self._packed, plan, keys)
 
     def _spans(self) -> DataFrame:
@@ -177,11 +192,17 @@ class Mixture:
         pieces = (
             self._rows.where("size > 0")
             .withColumn("start", F.expr("offset - source_start"))
-            .withColumn("block", F.expr(f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length}))"))
+            .withColumn(
+                "block", F.expr(f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length}))")
+            )
         )
         block_start = F.col("block") * length
-        first, end = F.greatest("start", block_start), F.least(F.expr("start + size"), block_start + F.col("words"))
-        spans = {"position": first - block_start, "first_word": first - F.col("start"), "n_words": end - first}
+        first, end = F.greatest("start", block_start), F.least(
+            F.expr("start + size"), block_start + F.col("words")
+        )
+        spans = {
+            "position": first - block_start, "first_word": first - F.col("start"), "n_words": end - first
+        }
         return pieces.join(draws, ["source_number", "block"]).where(first < end).withColumns(spans)
 
 

@@ -62,7 +62,7 @@ def top_k_join(
 
     queries = _in_cells(queries, pivots, tiling.queries, "group")
     data = _in_cells(data, pivots, tiling.rows, "block")
-    summary = _Summary.of(data, pivots, k + skip_own_id)
+    summary = CellSummary.of(data, pivots, k + skip_own_id)
     bounds = queries.groupBy("group").applyInArrow(
         lambda group: summary.bounds(group), "group BIGINT, cell BIGINT, from_distance DOUBLE"
     )
@@ -85,7 +85,7 @@ def top_k_join(
 
 
 @dataclass(frozen=True)
-class _Summary:
+class CellSummary:
     """Per cell: its pivot, the greatest norm in it, and its `wanted` least distances to the pivot."""
 
     pivots: np.ndarray
@@ -93,12 +93,14 @@ class _Summary:
     nearest: np.ndarray
 
     @classmethod
-    def of(cls, data: DataFrame, pivots: np.ndarray, wanted: int) -> "_Summary":
+    def of(cls, data: DataFrame, pivots: np.ndarray, wanted: int) -> "CellSummary":
         norms, nearest = np.zeros(len(pivots)), np.full((len(pivots), wanted), np.inf)
         for cell, norm in data.groupBy("cell").agg(F.max("norm")).collect():
             norms[cell] = norm
         place = F.row_number().over(Window.partitionBy("cell").orderBy("distance")).alias("place")
-        for cell, number, distance in data.select("cell", place, "distance").where(f"place <= {wanted}").collect():
+        for cell, number, distance in data.select("cell", place, "distance").where(
+            f"place <= {wanted}"
+        ).collect():
             nearest[cell, number - 1] = distance
         return cls(pivots, norms, nearest)
 
@@ -110,11 +112,15 @@ class _Summary:
             lengths = np.linalg.norm(vectors[part], axis=1, keepdims=True) + _ROUNDING
             at_pivots = vectors[part] @ self.pivots.T
             assured = (at_pivots[:, :, None] - lengths[:, :, None] * self.nearest).reshape(len(lengths), -1)
-            to_beat = np.partition(assured, -wanted, axis=1)[:, [-wanted]] - _ROUNDING * lengths * self.norms.max()
+            to_beat = np.partition(
+                assured, -wanted, axis=1
+            )[:, [-wanted]] - _ROUNDING * lengths * self.norms.max()
             distances = np.where(lengths * self.norms >= to_beat, (to_beat - at_pivots) / lengths, np.inf)
             least = np.minimum(least, distances.min(axis=0))
         cells = np.flatnonzero(least < np.inf)
-        return pa.table({"group": pa.repeat(group["group"][0], len(cells)), "cell": cells, "from_distance": least[cells]})
+        return pa.table(
+            {"group": pa.repeat(group["group"][0], len(cells)), "cell": cells, "from_distance": least[cells]}
+        )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -125,7 +131,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = (
+        pc.list_flatten(vectors).to_numpy()
+    )
     return matrix
 
 
@@ -162,7 +170,9 @@ def _in_cells(rows: DataFrame, pivots: np.ndarray, run_length: int, run: str) ->
                 "norm": np.linalg.norm(vectors[part], axis=1),
             }
 
-    placed = map_batches(rows, place, "vec_id BIGINT, vector ARRAY<BIGINT>, cell BIGINT, distance DOUBLE, norm DOUBLE")
+    placed = map_batches(
+        rows, place, "vec_id BIGINT, vector ARRAY<BIGINT>, cell BIGINT, distance DOUBLE, norm DOUBLE"
+    )
     numbered = with_offsets(placed, ["cell", "distance", "vec_id"])
     return numbered.withColumn(run, F.expr(f"offset DIV {run_length}")).drop("offset")
 
@@ -186,6 +196,12 @@ def _solve(asked: pa.Table, offered: pa.Table, width: int, k: int, skip_own_id:
         values = scores[rows, columns].astype(np.int64)
         best = np.lexsort((~values, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         found.append(
-            pa.table({"query_id": query_ids[part][rows[best]], "vec_id": vec_ids[columns[best]], "score": values[best]})
+            pa.table(
+                {
+                    "query_id": query_ids[part][rows[best]],
+                    "vec_id": vec_ids[columns[best]],
+                    "score": values[best],
+                }
+            )
         )
     return pa.concat_tables(found)

@@ -40,9 +40,15 @@ def passes_luhn(digits: Column) -> Column:
     """Whether a string of digits ends in the right Luhn check digit."""
 
     def worth(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+        return (
+            F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579"))
+            .otherwise(digit)
+            .cast("int")
+        )
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda a, b: a + b) % 10 == 0
+    return F.aggregate(
+        F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda a, b: a + b
+    ) % 10 == 0
 
 
 def passes_mod_97(account: Column) -> Column:
@@ -94,8 +100,12 @@ RECOGNIZERS = (
         0.8,
         "e?mail|contact|write|reply",
     ),
-    Recognizer("ip", r"\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, 0.7, "ip|address|host|client"),
-    Recognizer("card", "[0-9]", "[0-9](?:[ -]?[0-9])++", _is_card, 0.7, "card|credit|debit|visa|mastercard|amex"),
+    Recognizer(
+        "ip", r"\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, 0.7, "ip|address|host|client"
+    ),
+    Recognizer(
+        "card", "[0-9]", "[0-9](?:[ -]?[0-9])++", _is_card, 0.7, "card|credit|debit|visa|mastercard|amex"
+    ),
     Recognizer("phone", r"\+", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, "phone|tel|call|mobile|fax"),
     Recognizer(
         "iban",
@@ -150,12 +160,16 @@ def redact(text: Column, spans: Column) -> Column:
 
     def mask(done: Column, span: Column) -> Column:
         before = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        addition = F.when(span["start"] >= done["end"], F.concat(before, F.format_string("[%s]", span["kind"])))
+        addition = F.when(
+            span["start"] >= done["end"], F.concat(before, F.format_string("[%s]", span["kind"]))
+        )
         masked = F.concat_ws("", done["text"], addition)
         return F.struct(masked.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, start, mask, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    return F.aggregate(
+        spans, start, mask, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
+    )
 
 
 def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
@@ -205,7 +219,9 @@ def _running_totals(numbers: Column) -> Column:
 
     def in_blocks(values: Column) -> Column:
         width = F.ceil(F.sqrt(F.size(values))).cast("int")
-        blocks = F.transform(F.sequence(F.lit(1), F.size(values), width), lambda at: F.slice(values, at, width))
+        blocks = F.transform(
+            F.sequence(F.lit(1), F.size(values), width), lambda at: F.slice(values, at, width)
+        )
         return F.aggregate(blocks, F.array().cast("array<int>"), extend)
 
     return bind(numbers, in_blocks)

@@ -22,6 +22,8 @@ def keep_copies(rows: DataFrame, plan: DataFrame, keys: Sequence[str]) -> DataFr
     of its row with the least hash. The rows of a key that the plan lacks stay as they are.
     """
     planned = attach(rows, plan.where("rows > 1 OR copies <> 1"), keys).fillna({"rows": 1, "copies": 1})
-    single = planned.where("rows = 1").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    single = planned.where("rows = 1").select(
+        "row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    )
     several = planned.where("rows > 1").groupBy(*keys, "copies").agg(F.min_by("row", "row_hash").alias("row"))
     return single.select("row").union(repeat_rows(several, "copies", keys).select("row")).select("row.*")

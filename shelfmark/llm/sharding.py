@@ -74,7 +74,9 @@ def assign_shards(
     if shards < 1 or slack < 0:
         raise ValueError("There must be a shard, and the slack cannot be negative.")
     ring = Ring.of(shards, virtual_nodes)
-    ranked = with_offsets(packed(rows.drop("shard", "slot"), F.xxhash64(key).alias("hash")), ["hash", "row_hash"])
+    ranked = with_offsets(
+        packed(rows.drop("shard", "slot"), F.xxhash64(key).alias("hash")), ["hash", "row_hash"]
+    )
 
     def add(counts, batch):
         np.add.at(counts, ring.arcs(batch["hash"].to_numpy()), 1)

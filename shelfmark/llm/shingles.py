@@ -35,7 +35,9 @@ class ShingleOrder:
     def of(cls, texts: DataFrame, words: int, fragments: int, cell_bits: int) -> "ShingleOrder":
         def add(counts, batch):
             for part in slices(batch):
-                np.add.at(counts, (_hashed_shingles(part["text"], words)[0] >> 64 - cell_bits).view(np.int64), 1)
+                np.add.at(
+                    counts, (_hashed_shingles(part["text"], words)[0] >> 64 - cell_bits).view(np.int64), 1
+                )
 
         counts = fold(texts.select("text"), add, 1 << cell_bits)
         rarest_first = np.argsort(counts, kind="stable")

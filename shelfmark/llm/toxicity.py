@@ -118,7 +118,9 @@ class Training:
 
 
 def train_toxicity_model(
-    labelled: DataFrame, sample_size: SampleSize = SampleSize(rows=3000, bytes=16 << 20), training: Training = Training()
+    labelled: DataFrame, sample_size: SampleSize = SampleSize(
+        rows=3000, bytes=16 << 20
+    ), training: Training = Training()
 ) -> ToxicityModel:
     """Learn from a sample of at most `sample_size` of the rows with a `text` and a `toxic` of 0 or 1.
 

@@ -70,20 +70,25 @@ def filter_urls(
     parts = {"host": url_host(url), "path": url_path(url), "canonical_url": canonical_url(url)}
     others = pages.drop("rule", "verdict", "listed", *parts)
     parsed = others.select(F.struct("*").alias("page"), *(part.alias(name) for name, part in parts.items()))
-    keys = F.array_compact(F.array_append(_rule_keys(labels or 0, path_lengths), _listed_key("canonical_url")))
+    keys = F.array_compact(
+        F.array_append(_rule_keys(labels or 0, path_lengths), _listed_key("canonical_url"))
+    )
     probed = materialize(_with_possible_hits(parsed, keys, bloom), "probed-urls")
 
     # Pages with the same hits share one decision, so a host with most of the pages costs a few rows.
     hits = probed.select("hits").where("size(hits) > 0").distinct().withColumn("key", F.explode("hits"))
     confirmed = hits.join(entries.hint("broadcast" if fits_broadcast(entries) else "shuffle_hash"), "key")
-    decisions = confirmed.groupBy("hits").agg(F.max("ruling").alias("ruling"), F.max("listed").alias("listed"))
-    judged = stack(attach(probed.where("size(hits) > 0"), decisions, ["hits"]), probed.where("size(hits) = 0"))
+    decisions = confirmed.groupBy("hits").agg(
+        F.max("ruling").alias("ruling"), F.max("listed").alias("listed")
+    )
+    judged = stack(
+        attach(probed.where("size(hits) > 0"), decisions, ["hits"]), probed.where("size(hits) = 0")
+    )
 
     listed = F.coalesce("listed", F.lit(False))
     verdict = F.coalesce("ruling.verdict", F.when(listed, BLOCK).otherwise(ALLOW))
-    return judged.select(
-        "page.*", "host", "path", "ruling.rule", verdict.alias("verdict"), "canonical_url", listed.alias("listed")
-    )
+    decided = judged.withColumns({"verdict": verdict, "listed": listed})
+    return decided.select("page.*", "host", "path", "ruling.rule", "verdict", "canonical_url", "listed")
 
 
 def _url_part(url: Column, group: int) -> Column:
@@ -119,7 +124,9 @@ def _rule_keys(labels: int, path_lengths: list[int]) -> Column:
     """The ends of the `host` with the starts of the `path`, as far as any rule has that shape."""
     host, path = F.col("host"), F.col("path")
     hosts = F.array_distinct(F.array(*(F.substring_index(host, ".", -1 - count) for count in range(labels))))
-    lengths = F.filter(F.lit(sorted(path_lengths)).cast("array<int>"), lambda length: length <= F.length(path))
+    lengths = F.filter(
+        F.lit(sorted(path_lengths)).cast("array<int>"), lambda length: length <= F.length(path)
+    )
     return F.flatten(
         F.transform(
             hosts.cast("array<string>"),

@@ -43,7 +43,7 @@ def lists_of(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offsets between the texts. A null text is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
