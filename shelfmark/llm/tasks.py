@@ -28,17 +28,20 @@ SLICE_ROWS = 4096
 FAN_IN = 8
 
 _ARCHIVE = "shelfmark-modules.zip"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on all executors, and keep Arrow batches small unless told otherwise."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
     if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{scratch_folder(spark, 'modules')}/{_ARCHIVE}"
+    path = f"{scratch_folder(spark, 'modules', may_be_freed=False)}/{_ARCHIVE}"
     Files(spark).write(path, content.getvalue())
     spark.sparkContext.addPyFile(Files(spark).absolute(path))
 
@@ -52,7 +55,7 @@ def map_tasks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
 ) -> DataFrame:
     """`map_batches` for a function that sees all batches of a task in turn. Empty tasks skip it."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large_types)
 
@@ -66,7 +69,7 @@ def map_tasks(
 
 def map_texts(spark: SparkSession, work: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column with one value of type `kind` for each `text`, worked out slice by slice."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(kind)
     def of_texts(texts: pa.Array) -> pa.Array:
