@@ -74,7 +74,9 @@ class HotKeys:
         cases = (F.when(has_key_hash(self._keys, hashes), tasks) for tasks, hashes in by_tasks.items())
         return F.coalesce(*cases, F.lit(1))
 
-    def join(self, rows: DataFrame, partners: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, partners: DataFrame, how: str, condition: Column | None = None
+    ) -> DataFrame:
         """Join rows of the hot keys to their few partners without gathering any key in one task.
 
         The partners are broadcast if their size allows. Otherwise the rows are salted with the
