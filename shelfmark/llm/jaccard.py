@@ -10,6 +10,7 @@ which pairs are counted at all:
 3. Within a bucket, sizes and parity maps rule out nearly all other pairs, in tiles of bounded size.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -17,9 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.llm import tiles
 from shelfmark.llm.bloom import BlockedBloomFilter
 from shelfmark.llm.rows import keep_copies, packed
-from shelfmark.llm.shingles import ShingleOrder, fold_parity, parity_map
+from shelfmark.llm.shingles import ShingleOrder
 from shelfmark.llm.tasks import map_batches, slices
 from shelfmark.operators.graph import connected_components
 from shelfmark.operators.skew import attach, look_up
@@ -28,8 +30,8 @@ from shelfmark.session import materialize, materialize_alone
 # A prefix is longer than it must be by one shingle in so many, and linked sets share as many more.
 PREFIX_SURPLUS = 25
 
-# A tile compares two blocks of a bucket, each of about so many nodes.
-BLOCK_NODES = 512
+# A bucket with more nodes than this outside its largest component gets further leaders before its tiles.
+CROWD_NODES = 1024
 
 
 class JaccardJoin:
@@ -38,7 +40,8 @@ class JaccardJoin:
     A text is split at ASCII white space, with A to Z in lower case. Its set has the distinct runs of
     `words` words, or the whole sequence if that is shorter. A text that is null or has no words has an
     empty set and links with nothing; so does a row without a `doc_id`. Rows with the same id are one
-    document, which has the links of all of them. Shingles are compared by 63-bit hashes.
+    document, which has the links of all of them. Shingles are compared by 63-bit hashes. Texts of any
+    length count in full, other columns are ignored, and an empty table gives empty results.
 
     `fragments` and `cell_bits`, the size of the frequency table, affect only the cost. Give the table
     a few more bits for a corpus of many terabytes.
@@ -74,26 +77,34 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """All links between representatives, as `doc_id`, the greater `other_id` and their `similarity`."""
-        return self._cross_links(self._sets.withColumn("component", F.col("node")))
+        return self._cross_links(self._members(self._sets.withColumn("component", F.col("node"))))
 
     def components(self) -> DataFrame:
         """For every row: `doc_id`, `n_shingles` and the smallest id that links reach, `component_id`.
 
-        Each node is first compared with one central node of its buckets, which unites a large group of
-        near copies at linear cost. After that, only pairs from different components are looked at.
+        Each node is first compared with one leader of its buckets, which unites a large group of near
+        copies at linear cost. Crowds that are left get new leaders for as long as that thins them out.
+        After that, only pairs from different components are looked at.
         """
-        first_links = self._verify(_pairs_with_leaders(self._buckets))
-        roots = connected_components(
-            self.copies().union(first_links.drop("similarity")).toDF("node", "other")
-        )
-        more_links = self._cross_links(_with_component(self._sets, roots, "component"))
-        roots = connected_components(roots.union(more_links.drop("similarity")).toDF("node", "other"))
+        roots, led, last_count = self.copies(), self._buckets, math.inf
+        while True:
+            roots = _united(roots, self._verify(_pairs_with_leaders(led)))
+            members = self._members(_with_component(self._sets, roots, "component"))
+            crowds = members.where(f"NOT united AND open_nodes > {CROWD_NODES}")
+            if not 0 < (count := crowds.count()) < 0.9 * last_count:
+                break
+            leaders = crowds.groupBy("bucket").agg(F.expr(f"min_by(node, xxhash64(node, {count})) AS leader"))
+            led, last_count = attach(crowds, leaders, ["bucket"]), count
+        roots = _united(roots, self._cross_links(members))
         return _with_component(self._profiles.select("doc_id", "n_shingles"), roots, "component_id")
 
-    def _cross_links(self, sets: DataFrame) -> DataFrame:
-        """The links between sets whose `component` differs."""
-        members = self._buckets.join(sets.select("node", "size", "parity", "component"), "node")
-        return self._verify(_plausible_pairs(_tiles(materialize(members, "members")), self._threshold))
+    def _members(self, sets: DataFrame) -> DataFrame:
+        described = sets.select("node", "size", "parity", "component")
+        return tiles.with_shapes(materialize(self._buckets.drop("leader").join(described, "node"), "members"))
+
+    def _cross_links(self, members: DataFrame) -> DataFrame:
+        """The links between members of a bucket whose `component` differs."""
+        return self._verify(tiles.plausible_pairs(members, self._threshold))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it up and keep the pairs that link."""
@@ -109,9 +120,8 @@ class JaccardJoin:
         partial = F.size(F.array_intersect("left_segment", "right_segment"))
         overlaps = both.groupBy("node", "other", "left", "right").agg(F.sum(partial).alias("overlap"))
         overlap, union = F.col("overlap"), F.expr("left.size + right.size - overlap")
-        return overlaps.where(
-            overlap * self._threshold.denominator >= union * self._threshold.numerator
-        ).select(
+        is_link = overlap * self._threshold.denominator >= union * self._threshold.numerator
+        return overlaps.where(is_link).select(
             F.least("left.doc_id", "right.doc_id").alias("doc_id"),
             F.greatest("left.doc_id", "right.doc_id").alias("other_id"),
             (overlap / union).alias("similarity"),
@@ -133,6 +143,10 @@ def deduplicate(documents: DataFrame, **options) -> DataFrame:
     return keep_copies(rows, materialize_alone(plan, "survivors"), ["doc_id"])
 
 
+def _united(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(roots.union(links.drop("similarity")).toDF("node", "other"))
+
+
 def _with_component(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
     rooted = attach(rows, roots.toDF("doc_id", "root"), ["doc_id"])
     return rooted.select(*rows.columns, F.coalesce("root", "doc_id").alias(name))
@@ -178,10 +192,8 @@ def _shared_postings(profiles: DataFrame, hot_from: int) -> DataFrame:
     is_hot = F.col("shingle") >= hot_from
     holders = F.count("*").over(Window.partitionBy("shingle", F.when(is_hot, F.col("node"))))
     shared = postings.withColumn("holders", holders).where(is_hot | (F.col("holders") > 1))
-    enough = (
-        shared.withColumn("shared", F.count("*").over(Window.partitionBy("node"))).where("shared >= needed")
-    )
-    return enough.select("node", "place", "shingle")
+    counted = shared.withColumn("shared", F.count("*").over(Window.partitionBy("node")))
+    return counted.where("shared >= needed").select("node", "place", "shingle")
 
 
 def _distinct_buckets(postings: DataFrame) -> DataFrame:
@@ -214,7 +226,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, order: ShingleOrder) -> DataF
             yield {
                 "digest": list(map(xxhash.xxh3_128_digest, sets)),
                 "size": list(map(len, sets)),
-                "parity": list(map(parity_map, sets)),
+                "parity": list(map(tiles.parity_map, sets)),
                 "segments": list(map(order.segments, sets)),
             }
 
@@ -227,62 +239,3 @@ def _pairs_with_leaders(buckets: DataFrame) -> DataFrame:
     """Each node with the one leader that it shares most prefix shingles with."""
     votes = buckets.where("node <> leader").groupBy("node", "leader").agg(F.sum("weight").alias("votes"))
     return votes.groupBy("node").agg(F.max_by("leader", F.struct("votes", "leader")).alias("other"))
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Cut each bucket that spans components into blocks, and list the `members` of each pair of blocks.
-
-    The bucket's largest component has the last blocks, and those are not paired with each other.
-    """
-    sizes = members.groupBy("bucket", "component").count()
-    shapes = sizes.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.ceil(F.max("count") / BLOCK_NODES).alias("united_blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / BLOCK_NODES).alias("open_blocks"),
-    )
-    united, united_blocks, open_blocks = F.expr(
-        "component = largest"
-    ), F.col("united_blocks"), F.col("open_blocks")
-    draw = F.xxhash64("node")
-    block = F.when(united, open_blocks + F.pmod(draw, united_blocks)).otherwise(F.pmod(draw, open_blocks))
-    partners = F.sequence(F.lit(0), open_blocks + F.when(united, 0).otherwise(united_blocks) - 1)
-    return (
-        attach(members, shapes.where("open_blocks > 0"), ["bucket"], "inner")
-        .withColumns({"block": block, "partner": F.explode(partners)})
-        .groupBy(
-            "bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-        )
-        .agg(F.collect_list(F.struct("node", "size", "component", "block", "parity")).alias("members"))
-        .where("size(members) > 1")
-        .selectExpr("low = high AS single_block", "members")
-    )
-
-
-def _plausible_pairs(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs from different components that neither their sizes nor their parity maps rule out."""
-    differing_share = (1 - threshold) / (1 + threshold)
-
-    def search_tile(single_block, members):
-        nodes, sizes, components, blocks, parities = (
-            field.to_numpy(zero_copy_only=False) for field in members.flatten()
-        )
-        widths = np.fromiter(map(len, parities), np.int64)
-        by_width = np.argsort(widths)
-        for place, one in enumerate(by_width[:-1]):
-            if not place or widths[one] > widths[by_width[place - 1]]:
-                maps = np.stack([fold_parity(parity, widths[one]) for parity in parities[by_width[place:]]])
-            others, own, maps = by_width[place + 1 :], maps[0], maps[1:]
-            differing = np.bitwise_count(maps ^ own).sum(axis=1, dtype=np.int64)
-            allowed = (sizes[others] + sizes[one]) * differing_share.numerator // differing_share.denominator
-            is_open = (components[others] != components[one]) & (
-                single_block | (blocks[others] != blocks[one])
-            )
-            is_near = np.maximum(differing, abs(sizes[others] - sizes[one])) <= allowed
-            yield from ((nodes[one], other) for other in nodes[others[is_open & is_near]])
-
-    def search(batch):
-        for single_block, members in zip(batch["single_block"].to_pylist(), batch["members"]):
-            if pairs := list(search_tile(single_block, members.values)):
-                yield {"node": np.max(pairs, axis=1), "other": np.min(pairs, axis=1)}
-
-    return map_batches(tiles, search, "node BIGINT, other BIGINT").distinct()

@@ -12,9 +12,6 @@ from shelfmark import settings
 from shelfmark.llm.tasks import fold, slices
 from shelfmark.llm.words import Words, offsets_of
 
-# A parity map has at least this many bits for each shingle.
-PARITY_BITS = 4
-
 
 @dataclass(frozen=True)
 class ShingleOrder:
@@ -65,19 +62,5 @@ class ShingleOrder:
         return np.split(shingles, np.searchsorted(shingles, self.pivots))
 
 
-def parity_map(shingles: np.ndarray) -> bytes:
-    """A power of two of bits, each of which says whether an odd number of the shingles falls on it.
-
-    Two sets differ in at least as many shingles as their maps differ in bits (Sandes et al., 2020).
-    """
-    bits = max(256, 1 << (PARITY_BITS * len(shingles)).bit_length())
-    return np.packbits(np.bincount(shingles & bits - 1, minlength=bits) & 1).tobytes()
-
-
-def fold_parity(parity: bytes, size: int) -> np.ndarray:
-    """The parity map of `size` bytes of the same set, as 64-bit words."""
-    return np.bitwise_xor.reduce(np.frombuffer(parity, np.uint64).reshape(-1, size // 8))
-
-
 def _hashed_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return Words.between_spaces(pc.ascii_lower(texts)).ngrams(words)

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from shelfmark import settings
-from shelfmark.llm import jaccard
+from shelfmark.llm import jaccard, tiles
 from shelfmark.llm.corpus import near_duplicate_components
 from shelfmark.llm.jaccard import JaccardJoin, deduplicate
 from tests.llm.corpora import by_statement, edited, prose, texts_frame, with_clashing_columns
@@ -68,12 +68,31 @@ def test_no_link_is_lost_and_none_is_added(spark, words, threshold):
 
 def test_hot_shingles_small_tiles_and_a_blurred_order(spark, tiny_thresholds, configure, monkeypatch):
     configure({settings.BROADCAST_BYTES.key: 0, settings.HOT_KEY_ROWS.key: 30})
-    monkeypatch.setattr(jaccard, "BLOCK_NODES", 6)
+    monkeypatch.setattr(tiles, "BLOCK_NODES", 6)
     texts = tangled_texts()
     found = JaccardJoin(texts_frame(spark, texts), fragments=3, cell_bits=6).components()
     assert_rows(found, all_components([shingles(text, 5) for text in texts], 0.8))
 
 
+def test_crowds_with_a_misleading_leader_are_united_without_listing_their_pairs(spark, monkeypatch):
+    rng, compared, verify = random.Random(2), [], JaccardJoin._verify
+    start, end = prose(rng, 1400), prose(rng, 600)
+    texts = [
+        " ".join(start.split()[:900]), *(edited(rng, text, 1) for text in [start, f"{start} {end}"] * 150)
+    ]
+
+    def spy(join, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(jaccard, "CROWD_NODES", 20)
+    monkeypatch.setattr(JaccardJoin, "_verify", spy)
+    found = JaccardJoin(texts_frame(spark, texts), cell_bits=6).components()
+    assert_rows(found.groupBy("component_id").count(), [(0, 1), (1, 150), (2, 150)])
+    # The two crowds have 22,350 pairs.
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_a_similarity_of_exactly_the_threshold_links_even_very_long_texts(spark):
     words = [f"w{n}" for n in range(200_003)]
     texts = [" ".join(words), " ".join(words[:170_003]), " ".join(words[30_001:])]
