@@ -7,7 +7,7 @@ text) and `embeddings` (vec_id, embedding), each as `<name>.parquet`.
 import os
 from itertools import cycle, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.decontamination import flag_contaminated
@@ -18,7 +18,7 @@ from shelfmark.llm.nearest import quantize, top_k_join
 from shelfmark.llm.pii import find_personal_data
 from shelfmark.llm.sharding import assign_shards
 from shelfmark.llm.token_files import read_token_files, write_token_files
-from shelfmark.llm.toxicity import score_toxicity, train_toxicity_model
+from shelfmark.llm.toxicity import SAMPLE_SIZE, score_toxicity, train_toxicity_model
 from shelfmark.operators.skew import attach
 from shelfmark.session import scratch_folder
 
@@ -111,9 +111,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_corpus_table(spark, data_dir, "labels").where(F.isnotnull("doc_id") & ~is_held_out())
-    labelled = attach(
-        documents, labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), ["doc_id"], "inner"
-    )
+    # No more labels than a sample can use are joined to the texts, so those are never shuffled.
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
+    ranked = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("place", place)
+    labelled = attach(documents, ranked.where(F.col("place") <= SAMPLE_SIZE.rows), ["doc_id"], "inner")
     scored = score_toxicity(documents, train_toxicity_model(labelled))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 

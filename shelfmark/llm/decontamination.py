@@ -55,7 +55,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
 
     The columns are `doc_id`, `text_hash`, `item_id`, the `score`, which is 1 for a full copy, and the
     passage's `first_word` and exclusive `end_word`. Case and punctuation play no part. Null and empty
-    texts match nothing, repeated rows count once, and of equally good passages the first is given.
+    texts match nothing, repeated rows count once, and of equally good passages the first is given. Texts
+    of any length are searched in full, other columns are ignored, and an empty table has no leaks.
     """
     texts = _keyed_texts(documents).select(*_ROW_KEY, "text")
     items = materialize(_split_items(benchmark, rules), "items")

@@ -107,7 +107,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each whole text's likeliest language, `lang_pred`, and its probability, `score`.
 
     A text that is null or has no letter is `und` with score 0, and so is every text if the model knows
-    no language. Ties go to the first language by name. Every row stays, and nothing is shuffled.
+    no language. Ties go to the first language by name. Every row stays, repeats included, and nothing is
+    shuffled. Columns with the added names are replaced, and an empty table stays empty.
     """
     found = map_texts(documents.sparkSession, model.predict, "lang_pred STRING, score DOUBLE")
     return documents.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})

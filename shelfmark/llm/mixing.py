@@ -115,7 +115,8 @@ class Mixture:
     No source, and no document, is taken more than `max_repeats` times. Each source gives its target,
     rounded down to a whole word. Null is a source like any other, and a source without a weight gives
     nothing. A null or empty text has no words and is never taken. Repeated rows each count. The result
-    depends on the rows and the `seed` only. One row per source is gathered to work out the targets.
+    depends on the rows, with all their columns, and the `seed` only. A long text spans many blocks, and an
+    empty table gives an empty mix. One row per source is gathered to work out the targets.
     """
 
     def __init__(
@@ -189,21 +190,15 @@ class Mixture:
             lambda batch: map(tree.draw, batch["id"].to_pylist()),
             "shard BIGINT, slot BIGINT, source_number BIGINT, block BIGINT, words BIGINT",
         )
-        pieces = (
-            self._rows.where("size > 0")
-            .withColumn("start", F.expr("offset - source_start"))
-            .withColumn(
-                "block", F.expr(f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length}))")
-            )
-        )
+        blocks = F.expr(f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length}))")
+        placed = self._rows.where("size > 0").withColumn("start", F.expr("offset - source_start"))
+        pieces = placed.withColumn("block", blocks).join(draws, ["source_number", "block"])
         block_start = F.col("block") * length
-        first, end = F.greatest("start", block_start), F.least(
-            F.expr("start + size"), block_start + F.col("words")
+        first = F.greatest("start", block_start)
+        end = F.least(F.expr("start + size"), block_start + F.col("words"))
+        return pieces.where(first < end).withColumns(
+            {"position": first - block_start, "first_word": first - F.col("start"), "n_words": end - first}
         )
-        spans = {
-            "position": first - block_start, "first_word": first - F.col("start"), "n_words": end - first
-        }
-        return pieces.join(draws, ["source_number", "block"]).where(first < end).withColumns(spans)
 
 
 def _permute(ranks: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:

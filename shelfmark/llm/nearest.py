@@ -53,6 +53,7 @@ def top_k_join(
     Both inputs have a `vec_id` and a `vector` of integers. Ties go to the smaller id. A row with a null
     id, vector or component takes no part, and of rows with the same id only the greatest vector does.
     Shorter vectors are padded with zeros, and a score beyond 64 bits counts as the nearest that fits.
+    Other columns are ignored, and if either input is empty, so is the result.
     """
     queries, data = materialize(_usable(queries), "queries"), materialize(_usable(data), "vectors")
     count = data.count()
@@ -98,9 +99,8 @@ class CellSummary:
         for cell, norm in data.groupBy("cell").agg(F.max("norm")).collect():
             norms[cell] = norm
         place = F.row_number().over(Window.partitionBy("cell").orderBy("distance")).alias("place")
-        for cell, number, distance in data.select("cell", place, "distance").where(
-            f"place <= {wanted}"
-        ).collect():
+        closest = data.select("cell", place, "distance").where(F.col("place") <= wanted)
+        for cell, number, distance in closest.collect():
             nearest[cell, number - 1] = distance
         return cls(pivots, norms, nearest)
 
@@ -112,9 +112,7 @@ class CellSummary:
             lengths = np.linalg.norm(vectors[part], axis=1, keepdims=True) + _ROUNDING
             at_pivots = vectors[part] @ self.pivots.T
             assured = (at_pivots[:, :, None] - lengths[:, :, None] * self.nearest).reshape(len(lengths), -1)
-            to_beat = np.partition(
-                assured, -wanted, axis=1
-            )[:, [-wanted]] - _ROUNDING * lengths * self.norms.max()
+            to_beat = _nth_greatest(assured, wanted) - _ROUNDING * lengths * self.norms.max()
             distances = np.where(lengths * self.norms >= to_beat, (to_beat - at_pivots) / lengths, np.inf)
             least = np.minimum(least, distances.min(axis=0))
         cells = np.flatnonzero(least < np.inf)
@@ -131,12 +129,15 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = (
-        pc.list_flatten(vectors).to_numpy()
-    )
+    is_filled = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
+    matrix[is_filled] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
+def _nth_greatest(matrix: np.ndarray, n: int) -> np.ndarray:
+    return np.partition(matrix, -n, axis=1)[:, [-n]]
+
+
 def _steps(rows: int, scores_per_row: int) -> list[slice]:
     step = max(1, SCORES_AT_ONCE // scores_per_row)
     return [slice(start, start + step) for start in range(0, rows, step)]
@@ -189,19 +190,13 @@ def _solve(asked: pa.Table, offered: pa.Table, width: int, k: int, skip_own_id:
         scores = queries[part] @ vectors.T
         if not exact_as_float:
             scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
-        rows, columns = np.nonzero(scores >= np.partition(scores, -wanted, axis=1)[:, [-wanted]])
+        rows, columns = np.nonzero(scores >= _nth_greatest(scores, wanted))
         if skip_own_id:
             is_other = query_ids[part][rows] != vec_ids[columns]
             rows, columns = rows[is_other], columns[is_other]
         values = scores[rows, columns].astype(np.int64)
+        # Within each query, best first; the sort is stable, so tied rows stay in the order of their ids.
         best = np.lexsort((~values, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append(
-            pa.table(
-                {
-                    "query_id": query_ids[part][rows[best]],
-                    "vec_id": vec_ids[columns[best]],
-                    "score": values[best],
-                }
-            )
-        )
+        chosen = query_ids[part][rows[best]], vec_ids[columns[best]], values[best]
+        found.append(pa.table(chosen, ["query_id", "vec_id", "score"]))
     return pa.concat_tables(found)

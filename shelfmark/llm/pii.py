@@ -40,15 +40,11 @@ def passes_luhn(digits: Column) -> Column:
     """Whether a string of digits ends in the right Luhn check digit."""
 
     def worth(digit: Column, place: Column) -> Column:
-        return (
-            F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579"))
-            .otherwise(digit)
-            .cast("int")
-        )
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 1, doubled).otherwise(digit).cast("int")
 
-    return F.aggregate(
-        F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda a, b: a + b
-    ) % 10 == 0
+    worths = F.transform(F.split(F.reverse(digits), ""), worth)
+    return F.aggregate(worths, F.lit(0), lambda total, one: total + one) % 10 == 0
 
 
 def passes_mod_97(account: Column) -> Column:
@@ -144,7 +140,8 @@ def find_personal_data(
     start, then as their recognizers are. No context takes an email, IP address, card, phone number or
     IBAN below the default `min_score`, whereas the other kinds reach it only with support.
 
-    A null or empty text has no spans. Every row stays, and nothing is shuffled.
+    A null or empty text has no spans. Every row stays, repeats included, and nothing is shuffled. A column
+    named `spans` is replaced, and an empty table stays empty.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = F.concat(*(_spans(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)))

@@ -70,6 +70,7 @@ def assign_shards(
 
     Every row stays. Null is a key like any other. Rows with the same key are ordered by a hash of their
     content and overflow like other rows, so even one key with most of the rows cannot upset the balance.
+    Texts play no part. Columns with the added names are replaced, and an empty table stays empty.
     """
     if shards < 1 or slack < 0:
         raise ValueError("There must be a shard, and the slack cannot be negative.")

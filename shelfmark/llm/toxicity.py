@@ -15,6 +15,8 @@ from shelfmark.llm.tasks import map_texts, slices
 from shelfmark.llm.training import SampleSize, StoredModel, labelled_sample, softmax
 from shelfmark.llm.words import Words, code_points_of, offsets_of, owners_of, scramble
 
+SAMPLE_SIZE = SampleSize(rows=3000, bytes=16 << 20)
+
 SUBWORD_LENGTHS = range(3, 7)
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
@@ -118,9 +120,9 @@ class Training:
 
 
 def train_toxicity_model(
-    labelled: DataFrame, sample_size: SampleSize = SampleSize(
-        rows=3000, bytes=16 << 20
-    ), training: Training = Training()
+    labelled: DataFrame,
+    sample_size: SampleSize = SAMPLE_SIZE,
+    training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from a sample of at most `sample_size` of the rows with a `text` and a `toxic` of 0 or 1.
 
@@ -137,7 +139,8 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add each whole text's `score` from 0 to 1, and `predicted`, which is 1 from `threshold` on.
 
-    A text that is null or has no words scores 0. Every row stays, and nothing is shuffled.
+    A text that is null or has no words scores 0. Every row stays, repeats included, and nothing is
+    shuffled. Columns with the added names are replaced, and an empty table stays empty.
     """
     scored = documents.withColumn("score", map_texts(documents.sparkSession, model.predict, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -44,21 +44,16 @@ def labelled_sample(examples: DataFrame, size: SampleSize) -> pa.RecordBatch:
     examples = examples.select("text", "label").dropna()
     counts = examples.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
     shares = counts.withColumn("share", 1 / F.count("*").over(Window.partitionBy()))
-    drawn = attach(examples, shares, ["label"], "inner").withColumn(
-        "draw", F.xxhash64("text") / 2.0**64 + 0.5
-    )
     rows, room = F.col("share") * size.rows, F.col("share") * size.bytes
+    draw, length = F.xxhash64("text") / 2.0**64 + 0.5, F.octet_length("text")
 
     # Somewhat more texts than there is room for reach the shuffle, and the lowest draws among them stay.
-    likely = drawn.where(
-        (F.col("draw") * F.col("texts") < 1.2 * rows + 20) & (F.octet_length("text") <= room)
-    )
+    is_likely = (draw * F.col("texts") < 1.2 * rows + 20) & (length <= room)
+    likely = attach(examples, shares, ["label"], "inner").where(is_likely).distinct().withColumn("draw", draw)
     so_far = Window.partitionBy("label").orderBy("draw")
-    fits = (F.count("*").over(so_far) <= rows) & (F.sum(F.octet_length("text")).over(so_far) <= room)
-    sample = (
-        likely.distinct().withColumn("fits", fits).where("fits").select("text", "label", "draw").toArrow()
-    )
-    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+    fits = (F.count("*").over(so_far) <= rows) & (F.sum(length).over(so_far) <= room)
+    chosen = likely.withColumn("fits", fits).where("fits").select("text", "label", "draw")
+    sample = chosen.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
     return pa.record_batch({name: sample[name].combine_chunks() for name in ("text", "label")})
 
 

@@ -60,7 +60,8 @@ def filter_urls(
     page that no rule fits is blocked if it is `listed`: `blocklist` has a `url` with its canonical form.
 
     A URL that is null or lacks `://` has an empty host and path and is allowed. List entries with a
-    null are ignored, and repeated ones count once. Every page stays, repeats included.
+    null are ignored, and repeated ones count once. Every page stays, repeats included, however long its
+    URL. Columns with the added names are replaced, and an empty table stays empty.
     """
     entries = materialize(_entries(rules, blocklist), "url-entries")
     bloom = BlockedBloomFilter.of(entries.select(F.xxhash64("key")), filter_bytes)

@@ -42,14 +42,9 @@ def test_held_out_documents_get_their_language(spark):
 
 
 def test_held_out_rows_teach_nothing(spark, tmp_path):
-    results = []
-    for name in ("true", "false"):
-        rows = [
-            (
-                n, "zzz", "zz", "other"
-            ) if name == "false" and zlib.crc32(str(n).encode()) % 3 == 1 else (n, *rest)
-            for n, *rest in labelled_rows()
-        ]
+    honest, results = labelled_rows(), []
+    held_out = {n: (n, "zzz", "zz", "other") for n, *_ in honest if zlib.crc32(str(n).encode()) % 3 == 1}
+    for name, rows in {"honest": honest, "spoilt": [held_out.get(row[0], row) for row in honest]}.items():
         frame(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
         results.append(document_languages(spark, f"{tmp_path}/{name}").where("NOT held_out"))
     assert_rows(*results)
