@@ -81,9 +81,8 @@ def estimate_prices(products: DataFrame, prices: DataFrame, warehouse: Warehouse
     products = products.join(prices, list(PRODUCT_KEY), "left")
     products = _numbered(products.withColumn("tokens", F.array_union("tokens", F.array(shelf))))
     trains = ~F.col("is_new") & F.isnotnull("market_price")
-    training, others = products.where(trains).withColumn(
-        "label", F.ln("market_price")
-    ), products.where(~trains)
+    training = products.where(trains).withColumn("label", F.ln("market_price"))
+    others = products.where(~trains)
     model = warehouse.save("price_model", token_weights.fit_ridge(training, PRICE_PRIOR_PRODUCTS))
     estimate = F.expr("IF(estimate IS NULL, NULL, exp(least(greatest(estimate, -700), 700)))")
     return others.join(token_weights.estimate(others, model), "example", "left").select(

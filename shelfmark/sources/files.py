@@ -111,14 +111,16 @@ class Files:
 
     def replace(self, source: str, target: str) -> None:
         """Give the target file the content of the source file. Readers never see a part of it."""
-        system, draft = self._locate(f"{target}.{uuid.uuid4().hex}.draft")
-        hadoop = self._jvm.org.apache.hadoop.fs
-        hadoop.FileUtil.copy(*self._locate(source), system, draft, False, False, self._conf)
+        draft, copy = f"{target}.{uuid.uuid4().hex}.draft", self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(*self._locate(source), *self._locate(draft), False, False, self._conf)
+        self._rename_over(draft, target)
+
+    def _rename_over(self, source: str, target: str) -> None:
+        hadoop, (system, located) = self._jvm.org.apache.hadoop.fs, self._locate(target)
         options = self._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(system.getUri(), self._conf).rename(
-            draft, self._path(target), options
-        )
+        context = hadoop.FileContext.getFileContext(system.getUri(), self._conf)
+        context.rename(self._path(source), located, options)
 
     def make_folder(self, path: str) -> str:
         """Make a new folder; it is an error if the path exists."""

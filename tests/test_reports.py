@@ -8,6 +8,7 @@ import pytest
 from shelfmark import sql
 from shelfmark.plans.reports import sketches
 from shelfmark.plans.reports.summary import BREAKDOWNS, TOTALS, summary_report
+from shelfmark.sources.files import Files
 from tests.support import assert_rows, duck, given_tables, tuples
 
 
@@ -79,3 +80,16 @@ def test_heavy_keys_at_the_edge_of_their_share_among_many_rare_ones(spark):
     prices = spark.range(500_000).selectExpr("CAST(NULL AS STRING) AS manufacturer", f"{sku} AS sku")
     (row,) = sketches.heavy_keys(prices).collect()
     assert row[:2] == (None, "heavy") and abs(row.rows_estimate - 1000) <= 125
+
+
+def test_a_stop_while_the_document_is_replaced_leaves_the_last_one_whole(spark, write_file, monkeypatch):
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    files, last, new = Files(spark), write_file("report.json", "last"), write_file("new.json", "the new one")
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Files, "_rename_over", stop)
+        files.replace(new, last)
+    assert files.read(last) == b"last"
+    files.replace(new, last)
+    assert files.read(last) == b"the new one"
