@@ -5,7 +5,6 @@ import math
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -98,8 +97,10 @@ def fold(
         return {"array": [zlib.compress(array, 1)]}
 
     def merge(packed: Iterable[bytes]) -> np.ndarray:
-        arrays = (np.frombuffer(zlib.decompress(value), np.int64) for value in packed)
-        return reduce(combine, arrays, np.zeros(size, np.int64))
+        total = np.zeros(size, np.int64)
+        for value in packed:
+            combine(total, np.frombuffer(zlib.decompress(value, bufsize=total.nbytes), np.int64), out=total)
+        return total
 
     def fold_task(batches):
         array = np.zeros(size, np.int64)

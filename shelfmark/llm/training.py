@@ -54,6 +54,8 @@ def labelled_sample(examples: DataFrame, size: SampleSize) -> pa.RecordBatch:
     fits = (F.count("*").over(so_far) <= rows) & (F.sum(length).over(so_far) <= room)
     chosen = likely.withColumn("fits", fits).where("fits").select("text", "label", "draw")
     sample = chosen.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    # Rare labels have the highest draws, and a learner that saw them last would lean towards them.
+    sample = sample.take(np.random.default_rng(0).permutation(len(sample)))
     return pa.record_batch({name: sample[name].combine_chunks() for name in ("text", "label")})
 
 

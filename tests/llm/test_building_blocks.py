@@ -68,6 +68,7 @@ def test_a_sample_is_bounded_balanced_and_free_of_copies(spark):
     examples = frame(spark, "text STRING, label STRING", rows + [(f"rare {n}", "b") for n in range(7)])
     sample = labelled_sample(examples, SampleSize(rows=100))
     assert Counter(sample["label"].to_pylist()) == {"a": 50, "b": 7}
+    assert "b" in sample["label"][:20].to_pylist()
     assert len(set(sample["text"].to_pylist())) == 57
     assert labelled_sample(examples.repartition(3), SampleSize(rows=100)) == sample
     assert 0 < len("".join(labelled_sample(examples, SampleSize(100, bytes=60))["text"].to_pylist())) <= 60
