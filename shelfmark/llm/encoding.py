@@ -1,16 +1,19 @@
 """Token ids from a vocabulary file of the `tokenizers` library."""
 
 import json
-from itertools import chain
+from functools import lru_cache
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shelfmark.llm.words import offsets_of, owners_of, texts_of, utf8_of
+from shelfmark.llm.words import offsets_of, texts_of, utf8_of
 
-# The most pieces whose ids an encoder remembers before it starts afresh.
-REMEMBERED_PIECES = 600_000
+# An encoder remembers the ids of about the first so many pieces, among which are the frequent ones.
+REMEMBERED_PIECES = 250_000
+
+_PIECES_PER_CALL = 1024
 
 # Whether a byte surely starts a character other than white space. The four lead bytes left out are
 # those of the Unicode spaces.
@@ -19,71 +22,93 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _BLANKS, _STOPS = b" \n", b".,"
 
 
-class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, without special tokens around them.
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> "Encoder":
+    """The encoder for the text of a vocabulary file. A worker keeps it from task to task."""
+    return (PieceEncoder if _is_plain_byte_level(json.loads(definition)) else Encoder)(definition)
 
-    A byte-level BPE never merges across the blank before a word, nor a word with the stop after it. Its
-    texts are cut at those places, and each distinct piece goes through the tokenizer once.
-    """
+
+class Encoder:
+    """Gives the ids of whole texts, without special tokens around them."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_texts = _is_plain_byte_level(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their number per text. A null text has none."""
-        content, offsets = utf8_of(texts)
-        if not self._cuts_texts:
-            return self._tokenize(texts_of(content, offsets).to_pylist())
-        cuts = _cuts(content, offsets)
-        pieces = texts_of(content, cuts).cast(pa.large_binary()).dictionary_encode()
-        known = self._recall(pieces.dictionary.to_numpy(zero_copy_only=False))
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        codes = pieces.indices.to_numpy()
-        starts = offsets_of(sizes[codes])
-        sources = np.arange(starts[-1]) + (offsets_of(sizes)[codes] - starts[:-1])[owners_of(sizes[codes])]
-        return np.frombuffer(b"".join(known), np.uint32)[sources], np.diff(starts[np.searchsorted(cuts, offsets)])
-
-    def _recall(self, pieces: np.ndarray) -> list[bytes]:
-        """The ids of each piece, packed as 32-bit integers."""
-        if len(self._remembered) > REMEMBERED_PIECES:
-            self._remembered.clear()
-        known = list(map(self._remembered.get, pieces))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        ids, counts = self._tokenize([piece.decode() for piece in pieces[missing]])
-        packed, ends = ids.tobytes(), (4 * offsets_of(counts)).tolist()
-        for place, start, end in zip(missing, ends, ends[1:]):
-            known[place] = self._remembered[pieces[place]] = packed[start:end]
-        return known
-
-    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lists = [
+            self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()
+        ]
         return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
 
 
-def _cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the pieces start and end, in ascending order; the ends of the texts are among them."""
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[offsets] = True
-    blanks = np.flatnonzero((content[:-1] == _BLANKS[0]) | (content[:-1] == _BLANKS[1]))
-    is_cut[blanks[_STARTS_WORD[content[blanks + 1]]]] = True
-    stops = np.flatnonzero((content[1:] == _STOPS[0]) | (content[1:] == _STOPS[1])) + 1
-    is_cut[stops[_IS_LETTER[content[stops - 1]]]] = True
-    return np.flatnonzero(is_cut)
+class PieceEncoder(Encoder):
+    """Gives the same ids faster, for a byte-level BPE.
+
+    That never merges across the blank before a word, nor a word with the stop after it. Texts are cut at
+    those places, and each distinct piece goes through the tokenizer once.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._remembered: dict[bytes, bytes] = {}
+        tokens = map(self._tokenizer.id_to_token, range(self.vocabulary_size))
+        self._token_bytes, self._starts_word = np.fromiter(map(len, tokens), np.int64), _STARTS_WORD.copy()
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
+            # An added token ends the text before it, which changes how the blanks there are split.
+            self._starts_word[token.content.encode()[0]] = False
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        content, offsets = utf8_of(texts)
+        cuts = self._cuts(content, offsets)
+        pieces = texts_of(content, cuts).cast(pa.large_binary()).dictionary_encode()
+        packed, starts = utf8_of(self._packed_ids(pieces.dictionary).take(pieces.indices))
+        return packed.view(np.uint32), np.diff(starts[np.searchsorted(cuts, offsets)]) // 4
+
+    def _cuts(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the pieces start and end, in ascending order; the ends of the texts are among them."""
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[offsets] = True
+        blanks = np.flatnonzero(((content == _BLANKS[0]) | (content == _BLANKS[1])) & ~is_cut[1:])
+        is_cut[blanks[self._starts_word[content[blanks + 1]]]] = True
+        stops = np.flatnonzero((content[1:] == _STOPS[0]) | (content[1:] == _STOPS[1])) + 1
+        is_cut[stops[_IS_LETTER[content[stops - 1]]]] = True
+        return np.flatnonzero(is_cut)
+
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each piece as the bytes of 32-bit integers. Token lengths tell where a piece ends."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._remembered.get, pieces), object, len(pieces))
+        missing = np.flatnonzero(~packed.astype(bool))
+        new = distinct.take(missing).cast(pa.large_string())
+        calls = (
+            self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False).ids
+            for group in batched(new.to_numpy(zero_copy_only=False), _PIECES_PER_CALL)
+        )
+        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), utf8_of(new)[1])
+        found = texts_of(ids.view(np.uint8), 4 * ends).view(pa.large_binary())
+        packed[missing] = found.to_numpy(zero_copy_only=False)
+        if len(self._remembered) < REMEMBERED_PIECES:
+            self._remembered.update(zip(pieces[missing], packed[missing]))
+        return pa.array(packed, pa.large_binary())
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether texts are split by the usual byte-level pattern and by nothing that could span a cut."""
-    splitter, cut_marks = definition.get("pre_tokenizer") or {}, set((_BLANKS + _STOPS).decode())
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    cut_marks = set((_BLANKS + _STOPS).decode())
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or cut_marks & set(token["content"])
             for token in definition.get("added_tokens", [])

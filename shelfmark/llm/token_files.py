@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark import settings
-from shelfmark.llm.encoding import Encoder
+from shelfmark.llm.encoding import encoder_for
 from shelfmark.llm.ordering import sorted_into_ranges, with_offsets
 from shelfmark.llm.tasks import map_batches, map_tasks, slices
 from shelfmark.llm.words import offsets_of
@@ -62,7 +62,8 @@ class TokenFile:
         sequences, lists = table["input_ids"].combine_chunks(), table["documents"].combine_chunks()
         ids, (doc_ids, offsets, counts) = sequences.flatten().to_numpy(), lists.flatten().flatten()
         starts = pc.list_parent_indices(lists).to_numpy() * sequences.type.list_size + offsets.to_numpy()
-        return doc_ids, starts, [ids[start : start + count] for start, count in zip(starts, counts.to_numpy())]
+        ends = starts + counts.to_numpy()
+        return doc_ids, starts, [ids[start:end] for start, end in zip(starts, ends)]
 
 
 def write_token_files(
@@ -79,26 +80,34 @@ def write_token_files(
     allows, else 32. A file ends soon after `tokens_per_file`, but never inside a document.
 
     A null or empty text is the end id alone. Null ids come first, rows with the same id are ordered by a
-    hash of their text, and repeated rows are written again. An empty table gives an empty manifest.
+    hash of their text, and repeated rows are written again. Other columns are ignored, and an empty table
+    gives an empty manifest.
     """
     spark, files = documents.sparkSession, Files(documents.sparkSession)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     uri = files.uri(files.make_folder(folder))
 
     def write(batches):
-        encoder, task = Encoder(definition.value), TaskContext.get().partitionId()
+        encoder, task = encoder_for(definition.value), TaskContext.get().partitionId()
         kind = np.uint16 if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else np.uint32
 
         def encode(part):
             ids, counts = encoder.encode(part["text"])
-            return part["doc_id"].to_pylist(), counts + 1, np.insert(ids.astype(kind), counts.cumsum(), end_id)
+            with_ends = np.insert(ids.astype(kind), counts.cumsum(), end_id)
+            return part["doc_id"].to_pylist(), counts + 1, with_ends
 
         encoded = (encode(part) for batch in batches for part in slices(batch))
         for number, (doc_ids, counts, ids) in enumerate(_fill_files(encoded, tokens_per_file)):
             name = f"{task:05}-{number:04}-{uuid.uuid4().hex}.arrow"
             sequences = _as_sequences(doc_ids, counts, ids, sequence_length, end_id)
             _store(sequences, f"{uri}/{name}")
-            entry = {"task": task, "part": number, "name": name, "n_sequences": len(sequences), "n_tokens": len(ids)}
+            entry = {
+                "task": task,
+                "part": number,
+                "name": name,
+                "n_sequences": len(sequences),
+                "n_tokens": len(ids),
+            }
             yield {column: [value] for column, value in entry.items()}
 
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "xxhash64(text) AS tie")
@@ -137,7 +146,9 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     return map_batches(listed, read, schema)
 
 
-def _fill_files(encoded: Iterable[tuple], tokens_per_file: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+def _fill_files(
+    encoded: Iterable[tuple], tokens_per_file: int
+) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Join slices of (document ids, token counts, token ids) until they fill a file."""
     doc_ids, counts, ids = [], [], []
     for more_doc_ids, more_counts, more_ids in encoded:
@@ -156,7 +167,9 @@ def _as_sequences(doc_ids: list, counts: np.ndarray, ids: np.ndarray, length: in
     padded, mask = np.pad(ids, padding, constant_values=pad_id), np.pad(np.ones(len(ids), bool), padding)
     rows, offsets = np.divmod(offsets_of(counts)[:-1], length)
     entries = pa.StructArray.from_arrays(
-        [pa.array(doc_ids, pa.int64()), pa.array(offsets, pa.int32()), counts], ["doc_id", "offset", "n_tokens"]
+        [pa.array(doc_ids, pa.int64()), pa.array(offsets, pa.int32()), counts], [
+            "doc_id", "offset", "n_tokens"
+        ]
     )
     entry_offsets = offsets_of(np.bincount(rows, minlength=len(padded) // length))
     return pa.table(
