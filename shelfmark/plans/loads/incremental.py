@@ -82,6 +82,7 @@ class HistoryLoader:
         A fault of a feed is audited and returned in its result; with `stop_runs` it stops the later
         feeds of its run. Any other error is audited and raised.
         """
+        # The history's ledger also has rows of other jobs.
         entries = self.history.ledger(ENTRY).where(F.isnotnull("entry_id"))
         self.audit.catch_up(entries)
         waiting = intake.unsettled(feeds, entries.where(F.col("status") == SUCCESS))

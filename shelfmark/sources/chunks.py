@@ -139,12 +139,14 @@ def _join_json_pieces(cut: _Cutter) -> DataFrame:
     """An element ends at a closing brace outside any string that leaves only the array open."""
     pieces = materialize(_with_bracket_counts(cut("}")), "pieces")
     blocks = materialize(_json_blocks(pieces, cut(",")), "blocks")
-    walked = _walk(pieces.join(blocks.where("is_whole"), ["file", "block"]))
+    ends = F.expr("int(depth_before + level = 1 AND is_outside)")
+    chunk = F.expr(f"(ends_before + sum(ends) {_BLOCK_SO_FAR} - ends) DIV {ELEMENTS_PER_CHUNK}")
+    # Parsing costs far more than the compressed size suggests, so the partitions are not left to be merged.
     chunks = (
-        walked.withColumn("ends", F.expr("int(depth_before + level = 1 AND is_outside)"))
-        .withColumn(
-            "chunk", F.expr(f"(ends_before + sum(ends) {_BLOCK_SO_FAR} - ends) DIV {ELEMENTS_PER_CHUNK}")
-        )
+        _walk(pieces.join(blocks.where("is_whole"), ["file", "block"]))
+        .withColumn("ends", ends)
+        .withColumn("chunk", chunk)
+        .repartition(settings.shuffle_partitions(pieces.sparkSession), "file", "chunk")
         .groupBy("file", "chunk")
         .agg(_concatenated(""), F.max_by("ends", F.struct("block", "piece")).alias("ends"))
     )
