@@ -7,7 +7,7 @@ text) and `embeddings` (vec_id, embedding), each as `<name>.parquet`.
 import os
 from itertools import cycle, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.decontamination import flag_contaminated
@@ -111,10 +111,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_corpus_table(spark, data_dir, "labels").where(F.isnotnull("doc_id") & ~is_held_out())
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     # No more labels than a sample can use are joined to the texts, so those are never shuffled.
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
-    ranked = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("place", place)
-    labelled = attach(documents, ranked.where(F.col("place") <= SAMPLE_SIZE.rows), ["doc_id"], "inner")
+    clean, toxic = (
+        labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_SIZE.rows)
+        for label in (0, 1)
+    )
+    labelled = attach(documents, clean.union(toxic), ["doc_id"], "inner")
     scored = score_toxicity(documents, train_toxicity_model(labelled))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
