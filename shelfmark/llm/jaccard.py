@@ -109,14 +109,11 @@ class JaccardJoin:
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it up and keep the pairs that link."""
         pairs = materialize(pairs, "pairs")
-
-        def segments(node: str, side: str) -> DataFrame:
-            paired = attach(self._sets, pairs.selectExpr(f"{node} AS node").distinct(), ["node"], "left_semi")
-            cut = paired.select("node", F.struct("doc_id", "size"), F.posexplode("segments"))
-            return cut.toDF(node, side, "fragment", f"{side}_segment").where(f"size({side}_segment) > 0")
-
-        with_right = look_up(pairs, segments("other", "right"), ["other"], "inner")
-        both = with_right.join(segments("node", "left"), ["node", "fragment"])
+        paired = attach(self._sets, pairs, ["node"], "inner")
+        partners = attach(self._sets, pairs.selectExpr("other AS node").distinct(), ["node"], "left_semi")
+        left = _segments(paired, "left", "node", "other")
+        right = _segments(partners.withColumnRenamed("node", "other"), "right", "other")
+        both = look_up(left, right, ["other", "fragment"], "inner")
         partial = F.size(F.array_intersect("left_segment", "right_segment"))
         overlaps = both.groupBy("node", "other", "left", "right").agg(F.sum(partial).alias("overlap"))
         overlap, union = F.col("overlap"), F.expr("left.size + right.size - overlap")
@@ -143,6 +140,12 @@ def deduplicate(documents: DataFrame, **options) -> DataFrame:
     return keep_copies(rows, materialize_alone(plan, "survivors"), ["doc_id"])
 
 
+def _segments(sets: DataFrame, side: str, *keys: str) -> DataFrame:
+    """A row for each `fragment` in which a set has shingles, with columns named after its side of a pair."""
+    cut = sets.select(*keys, F.struct("doc_id", "size"), F.posexplode("segments"))
+    return cut.toDF(*keys, side, "fragment", f"{side}_segment").where(f"size({side}_segment) > 0")
+
+
 def _united(roots: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(roots.union(links.drop("similarity")).toDF("node", "other"))
 
@@ -184,28 +187,31 @@ def _shared_postings(profiles: DataFrame, hot_from: int) -> DataFrame:
     Hot shingles are taken to be shared without counting, so their rows never meet in one task.
     """
     distinct = profiles.groupBy("digest").agg(
-        F.min_by("node", F.struct("doc_id", "node")).alias("node"),
-        F.first("needed").alias("needed"),
-        F.first("prefix").alias("prefix"),
+        F.min_by("node", F.struct("doc_id", "node")).alias("node"), F.first("prefix").alias("prefix")
     )
-    postings = distinct.select("node", "needed", F.posexplode("prefix").alias("place", "shingle"))
+    postings = distinct.select("node", F.explode("prefix").alias("shingle"))
     is_hot = F.col("shingle") >= hot_from
     holders = F.count("*").over(Window.partitionBy("shingle", F.when(is_hot, F.col("node"))))
     shared = postings.withColumn("holders", holders).where(is_hot | (F.col("holders") > 1))
-    counted = shared.withColumn("shared", F.count("*").over(Window.partitionBy("node")))
-    return counted.where("shared >= needed").select("node", "place", "shingle")
+    return (
+        shared.groupBy("node")
+        .agg(F.collect_list("shingle").alias("shingles"))
+        .join(profiles.selectExpr("node", "needed", "size(prefix) AS length"), "node")
+        .where("size(shingles) >= needed")
+        .selectExpr("node", "length - size(shingles) AS unshared", "explode(shingles) AS shingle")
+    )
 
 
 def _distinct_buckets(postings: DataFrame) -> DataFrame:
     """A row for each `node` of each `bucket`. Shingles with the same nodes are one bucket of some `weight`.
 
-    The `leader` is the node with the fewest rarer shingles, and thus the likeliest to link with the rest.
+    The `leader` is the node with the fewest unshared shingles, and so the likeliest to link with the rest.
     """
     per_shingle = postings.groupBy("shingle").agg(
         F.count("*").alias("nodes"),
         F.min("node").alias("first_node"),
         F.bit_xor(F.xxhash64("node")).alias("signature"),
-        F.min_by("node", F.struct("place", "node")).alias("leader"),
+        F.min_by("node", F.struct("unshared", "node")).alias("leader"),
     )
     buckets = (
         per_shingle.where("nodes > 1")
