@@ -198,7 +198,7 @@ def _shared_postings(profiles: DataFrame, hot_from: int) -> DataFrame:
         .agg(F.collect_list("shingle").alias("shingles"))
         .join(profiles.selectExpr("node", "needed", "size(prefix) AS length"), "node")
         .where("size(shingles) >= needed")
-        .selectExpr("node", "length - size(shingles) AS unshared", "explode(shingles) AS shingle")
+        .selectExpr("node", "needed", "length - size(shingles) AS unshared", "explode(shingles) AS shingle")
     )
 
 
@@ -219,7 +219,7 @@ def _distinct_buckets(postings: DataFrame) -> DataFrame:
         .agg(F.min("shingle").alias("shingle"), F.min("leader").alias("leader"), F.count("*").alias("weight"))
     )
     members = attach(postings, buckets.select("shingle", "leader", "weight"), ["shingle"], "inner")
-    return members.selectExpr("shingle AS bucket", "node", "leader", "weight")
+    return members.selectExpr("shingle AS bucket", "node", "needed", "leader", "weight")
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, order: ShingleOrder) -> DataFrame:
@@ -242,6 +242,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, order: ShingleOrder) -> DataF
 
 
 def _pairs_with_leaders(buckets: DataFrame) -> DataFrame:
-    """Each node with the one leader that it shares most prefix shingles with."""
-    votes = buckets.where("node <> leader").groupBy("node", "leader").agg(F.sum("weight").alias("votes"))
-    return votes.groupBy("node").agg(F.max_by("leader", F.struct("votes", "leader")).alias("other"))
+    """Each node with the one leader that it shares most prefix shingles with, if those are enough."""
+    votes = buckets.groupBy("node", "needed", "leader").agg(F.sum("weight").alias("votes"))
+    promising = votes.where("node <> leader AND votes >= needed")
+    return promising.groupBy("node").agg(F.max_by("leader", F.struct("votes", "leader")).alias("other"))
