@@ -94,12 +94,14 @@ def fold(
     """
 
     def pack(array: np.ndarray) -> dict:
-        return {"array": [zlib.compress(array, 1)]}
+        # With the bytes of equal significance side by side, small counts compress to half the size.
+        return {"array": [zlib.compress(array.view(np.uint8).reshape(size, 8).T.tobytes(), 1)]}
 
     def merge(packed: Iterable[bytes]) -> np.ndarray:
         total = np.zeros(size, np.int64)
         for value in packed:
-            combine(total, np.frombuffer(zlib.decompress(value, bufsize=total.nbytes), np.int64), out=total)
+            planes = np.frombuffer(zlib.decompress(value, bufsize=total.nbytes), np.uint8).reshape(8, size)
+            combine(total, planes.T.ravel().view(np.int64), out=total)
         return total
 
     def fold_task(batches):
