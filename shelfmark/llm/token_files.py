@@ -167,9 +167,8 @@ def _as_sequences(doc_ids: list, counts: np.ndarray, ids: np.ndarray, length: in
     padded, mask = np.pad(ids, padding, constant_values=pad_id), np.pad(np.ones(len(ids), bool), padding)
     rows, offsets = np.divmod(offsets_of(counts)[:-1], length)
     entries = pa.StructArray.from_arrays(
-        [pa.array(doc_ids, pa.int64()), pa.array(offsets, pa.int32()), counts], [
-            "doc_id", "offset", "n_tokens"
-        ]
+        [pa.array(doc_ids, pa.int64()), pa.array(offsets, pa.int32()), counts],
+        ["doc_id", "offset", "n_tokens"],
     )
     entry_offsets = offsets_of(np.bincount(rows, minlength=len(padded) // length))
     return pa.table(
