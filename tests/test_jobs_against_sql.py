@@ -16,6 +16,7 @@ PARTLY_FIXED = {
     "multi_feed_incremental": ("price_run_counts", ["error_message"]),
     "product_load_audit": ("product_audit_counts", ["end_time", "error_message"]),
     "feed_dry_run": ("file_verdicts", ["problem"]),
+    "price_star_schema": ("described_price_facts", ["product_key", "distributor_key"]),
 }
 
 # Jobs that take another plan for hot keys or many distributors.
@@ -30,6 +31,7 @@ WITH_SECOND_PLAN = [
     "merge_staged_products",
     "new_price_keys",
     "price_history_repair",
+    "price_star_schema",
     "prices_with_product_as_of",
     "product_attribute_changes",
     "product_history_by_source_time",
