@@ -5,6 +5,7 @@ from shelfmark.plans.loads.dry_run import check_feeds
 from shelfmark.plans.loads.incremental import merge_price_feeds, merge_product_feeds
 from shelfmark.plans.loads.intake import LoadResult
 from shelfmark.plans.loads.raw import append_prices, append_products, run_batch
+from shelfmark.plans.loads.refresh import refresh_warehouse
 from shelfmark.plans.reports.summary import read_report, summarize
 from shelfmark.session import build_session
 from shelfmark.sources.feeds import Feed, FeedError, read_price_feed, read_product_feed
@@ -29,6 +30,7 @@ __all__ = [
     "read_product_feed",
     "read_report",
     "read_table",
+    "refresh_warehouse",
     "run_batch",
     "summarize",
 ]

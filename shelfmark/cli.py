@@ -12,6 +12,7 @@ from shelfmark.plans.loads.dry_run import check_feeds
 from shelfmark.plans.loads.incremental import merge_price_feeds, merge_product_feeds
 from shelfmark.plans.loads.intake import price_feeds, product_feeds, raise_first_failure
 from shelfmark.plans.loads.raw import run_batch
+from shelfmark.plans.loads.refresh import refresh_warehouse
 from shelfmark.plans.reports.summary import read_report
 from shelfmark.session import build_session
 from shelfmark.sources.feeds import FeedError
@@ -60,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, "products", "prices")
     add("batch", _batch, "warehouse", "products", "prices")
     add("merge", _merge, "warehouse", "products", "prices")
+    add("refresh", _refresh, "warehouse", "products", "prices")
     add("jobs", _list_jobs)
     run = add("run", _run_job)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -92,6 +94,12 @@ def _merge(options: argparse.Namespace) -> None:
     merge_price_feeds(warehouse, options.prices)
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Append, merge and audit each feed, going on past those that fail, then write the summary report."""
+    feeds = product_feeds(options.products) + price_feeds(options.prices)
+    raise_first_failure(refresh_warehouse(Warehouse(build_session(), options.warehouse), feeds))
+
+
 def _list_jobs(options: argparse.Namespace) -> None:
     """List the jobs that `run` knows, with their options."""
     for name, job in all_jobs().items():

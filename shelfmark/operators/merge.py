@@ -17,8 +17,8 @@ from shelfmark.operators.keyed import greatest_per_key, join_on_keys, repeat_row
 from shelfmark.operators.skew import HotKeys, fits_broadcast, key_hash
 from shelfmark.schemas import LONG, OFFER_KEY, PRODUCT_KEY, columns
 
-# Beside the history columns, a merge tells which batch closed a row or inserted it for a new key.
-LINEAGE = columns(closed_by=LONG, inserted_by=LONG)
+# Beside the history columns, a merge tells which batch closed a row, added it, or inserted it for a new key.
+LINEAGE = columns(closed_by=LONG, added_by=LONG, inserted_by=LONG)
 
 # Batch numbers before the first batch and after the last.
 _STAND_IN, _STORED, _NEVER = -2, -1, 2**62
@@ -163,6 +163,7 @@ def _close_and_add(stored: DataFrame, arrivals: DataFrame, rules: MergeRules) ->
     was_valid = (batch < 0) | wins
     return rows.where((batch < 0) | F.when(wins, is_added).otherwise(is_insert)).withColumns(
         {
+            "added_by": F.when(batch >= 0, batch),
             "inserted_by": F.when(is_insert, batch),
             "is_current": was_valid & F.col("is_current"),
             **{name: F.when(was_valid, F.col(name)) for name in ("valid_to", "closed_by")},
@@ -201,5 +202,5 @@ def _older_rows_of_floods(
         (F.count("*") - F.max(is_winner)).alias("copies")
     )
     return open_versions(repeat_rows(copies, "copies"), F.col("load_ts")).withColumns(
-        {"is_current": F.lit(False), "inserted_by": F.col("batch")}
+        {"is_current": F.lit(False), "added_by": F.col("batch"), "inserted_by": F.col("batch")}
     )

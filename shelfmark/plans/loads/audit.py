@@ -48,6 +48,8 @@ def is_audited(result: LoadResult) -> bool:
 class AuditLog:
     def __init__(self, table: Table):
         self.table = table
+        # The greatest id as of the marker that was last published here, which saves a scan for each load.
+        self._greatest_at: dict[int, int] = {}
 
     def record(self, entries: Sequence[dict]) -> list[int]:
         """Append entries and return their new ids, which continue from the greatest.
@@ -70,7 +72,10 @@ class AuditLog:
         return self.table.ledger(RECEIPT)
 
     def _append(self, entries: Sequence[dict]) -> list[int]:
-        greatest = self.table.read().agg(F.max("audit_id")).first()[0] or 0
+        greatest = self._greatest_at.get(self.table.marker().number)
+        if greatest is None:
+            greatest = self.table.read().agg(F.max("audit_id")).first()[0] or 0
         rows = [entry | {"audit_id": number} for number, entry in enumerate(entries, start=greatest + 1)]
         self.table.publish(self.table.write_few(rows, AUDIT_LOG, ROWS) | self.table.write_few(rows, RECEIPT))
+        self._greatest_at = {self.table.marker().number: greatest + len(rows)}
         return [row["audit_id"] for row in rows]

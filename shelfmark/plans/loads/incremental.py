@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.merge import LINEAGE, PRICE_RULES, PRODUCT_RULES, MergeRules, merge_batches
+from shelfmark.operators.versions import was_valid
 from shelfmark.plans.loads import intake
 from shelfmark.plans.loads.audit import ENTRY, AuditLog, describe_load, is_audited
 from shelfmark.plans.loads.intake import SUCCESS, LoadResult, PriceFile, ProductFile
@@ -82,11 +83,14 @@ class HistoryLoader:
         A fault of a feed is audited and returned in its result; with `stop_runs` it stops the later
         feeds of its run. Any other error is audited and raised.
         """
+        return self._load_groups(self.resume(feeds), self.files_per_commit, set() if stop_runs else None)
+
+    def resume(self, feeds: Sequence[Feed]) -> list[Feed]:
+        """Write the audit rows that earlier loads still owe, and return the feeds that are not merged yet."""
         # The history's ledger also has rows of other jobs.
         entries = self.history.ledger(ENTRY).where(F.isnotnull("entry_id"))
         self.audit.catch_up(entries)
-        waiting = intake.unsettled(feeds, entries.where(F.col("status") == SUCCESS))
-        return self._load_groups(waiting, self.files_per_commit, set() if stop_runs else None)
+        return intake.unsettled(feeds, entries.where(F.col("status") == SUCCESS))
 
     def _load_groups(self, feeds: Sequence[Feed], size: int, stopped: set | None) -> list[LoadResult]:
         results = []
@@ -135,23 +139,35 @@ class HistoryLoader:
         merged = merge_batches(self.history.current(scope), staged, self.target.rules)
         written, replaced = self.history.write_merge(merged, scope)
         results = self._with_counts(results, written)
+        self._before_commit(loaded)
         entries = self._describe(results, started)
         self.history.publish(written | self.history.write_few(entries, ENTRY), replaced)
         return results, entries
 
+    def _before_commit(self, loaded: list[LoadResult]) -> None:
+        """A place for further work on feeds that have passed every check and are about to be published."""
+
     def _with_counts(self, results: list[LoadResult], folders: Folders) -> list[LoadResult]:
         """Count in the written files, so that tasks that ran twice cannot count twice."""
         written = self.history.scan(folders, columns(VERSION, LINEAGE))
         backdated = (F.col("valid_to") <= F.col("valid_from")).alias("backdated")
-        inserted, closed = Counter(), Counter()
-        for row in written.groupBy(*LINEAGE.names, backdated).count().collect():
+        inserted, closed, added, opened = Counter(), Counter(), Counter(), Counter()
+        for row in written.groupBy(*LINEAGE.names, backdated, was_valid().alias("valid")).count().collect():
             if row.backdated and row.closed_by is not None and not self.allow_backdated:
                 feed = results[row.closed_by].feed
                 raise FeedError(feed.path, f"it would close versions from {feed.load_ts} or later")
             inserted[row.inserted_by] += row["count"]
             closed[row.closed_by] += row["count"]
+            added[row.added_by] += row["count"]
+            opened[row.added_by] += row["count"] if row.valid else 0
         return [
-            replace(result, records_inserted=inserted[batch], records_updated=closed[batch])
+            replace(
+                result,
+                records_inserted=inserted[batch],
+                records_updated=closed[batch],
+                history_growth=added[batch],
+                current_growth=opened[batch] - closed[batch],
+            )
             if result.status == SUCCESS
             else result
             for batch, result in enumerate(results)

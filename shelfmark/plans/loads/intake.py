@@ -32,7 +32,11 @@ PriceFile = tuple[str, str] | Feed
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What became of a feed. SKIPPED means that an earlier failure stopped its run."""
+    """What became of a feed. SKIPPED means that an earlier failure stopped its run.
+
+    `records_inserted` counts the rows of new keys only. The two growths tell how many more rows, and
+    current rows, the history has after a merge than before it.
+    """
 
     feed: Feed
     status: str
@@ -42,6 +46,8 @@ class LoadResult:
     audit_id: int | None = None
     error: Exception | None = None
     folder: str | None = None
+    history_growth: int = 0
+    current_growth: int = 0
 
     @classmethod
     def failure(cls, feed: Feed, error: Exception) -> "LoadResult":

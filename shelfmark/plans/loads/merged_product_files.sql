@@ -30,7 +30,7 @@ WITH files AS (
 )
 SELECT manufacturer, sku, category, title, details, updated_on, valid_from,
     coalesce(closer.load_ts, valid_to) AS valid_to, is_current AND closer.turn IS NULL AS is_current,
-    ingestion_timestamp, closer.file_id AS closed_by,
+    ingestion_timestamp, closer.file_id AS closed_by, r.file_id AS added_by,
     CASE WHEN taken_until IS NULL THEN r.file_id END AS inserted_by
 FROM outlived r LEFT JOIN files closer ON closer.turn = r.closing_turn
 WHERE taken_until IS NULL OR (r.is_current AND taken_until <= r.turn)

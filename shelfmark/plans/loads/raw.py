@@ -1,7 +1,7 @@
 """Append-only loads into the raw tables, and the batch job that ends with the summary report."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,12 @@ class RawLoader:
             results += received
         return results
 
+    def append_checked(self, result: LoadResult, rows: DataFrame) -> None:
+        """Append and settle a good feed whose rows another loader has parsed already."""
+        table = self.tables[result.feed.kind]
+        (folder,) = table.write(table.conform(rows))[ROWS]
+        self._settle(result.feed.kind, [replace(result, folder=folder)], attempts={})
+
     def set_aside(self, failures: Sequence[LoadResult]) -> None:
         """Note failed feeds with their errors, so that their runs can go on without them."""
         attempts = self._attempts([failure.feed for failure in failures])

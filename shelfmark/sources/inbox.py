@@ -4,63 +4,99 @@
 hold the files' contents as they were sent.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.csv_values import field_count
+from shelfmark.functions.json_values import parse_json
 from shelfmark.operators.keyed import stack
-from shelfmark.session import scratch_folder
+from shelfmark.session import allow_repeated_keys, scratch_folder
 from shelfmark.sources.feeds import HEADER_FILE, PRICE_FEED, PRODUCT_FEED, Feed
 from shelfmark.sources.files import Files
 from shelfmark.sources.warehouse import read_table
 
 RECORDS_PER_PART = 100_000
 
+_CAPTURED = {PRODUCT_FEED: "product_records", PRICE_FEED: "price_lines"}
 
-def land_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
+
+def land_feeds(spark: SparkSession, data_dir: str, *kinds: str, json_arrays: bool = False) -> list[Feed]:
     """Write the captured feeds of the given kinds as files and list them in load order.
 
     Each feed becomes a folder of JSON Lines or CSV parts. Tasks write the records they have read,
     so there is no shuffle and a large feed has many parts. An undelivered feed gets no folder. Only
     the manifest is collected: it is the list of files, which a loader is given anyway.
+
+    With `json_arrays`, a product feed is instead one file with one array, as its supplier would send it.
+    One file has one writer, which streams the records.
     """
     manifest = read_table(spark, data_dir, "feed_files").where(F.col("feed").isin(*kinds))
     listed = manifest.withColumn("header", _one_csv_record(F.col("header"))).collect()
-    folder = f"{scratch_folder(spark, 'landing')}/feeds"
+    landing = scratch_folder(spark, "landing")
+    as_lines = [kind for kind in kinds if kind != PRODUCT_FEED or not json_arrays]
+    folders = {kind: f"{landing}/{'feeds' if kind in as_lines else 'arrays'}" for kind in kinds}
 
     def delivered(kind: str) -> DataFrame:
         ids = [file.file_id for file in listed if file.delivered and file.feed == kind]
-        return _records(spark, data_dir, kind).where(F.col("file_id").isin(ids))
+        return read_table(spark, data_dir, _CAPTURED[kind]).where(F.col("file_id").isin(ids))
 
-    writer = stack(*map(delivered, kinds)).write.option("maxRecordsPerFile", RECORDS_PER_PART)
-    writer.partitionBy("file_id").text(folder)
+    if as_lines:
+        lines = stack(*(_lines(delivered(kind), kind) for kind in as_lines))
+        _write_by_file(lines, folders[as_lines[0]], RECORDS_PER_PART)
+    if json_arrays and PRODUCT_FEED in kinds:
+        _write_by_file(_array_lines(delivered(PRODUCT_FEED)), folders[PRODUCT_FEED], records_per_part=0)
 
     files = Files(spark)
-    with_records = set(files.names(folder))
+    with_records = {name for folder in set(folders.values()) for name in files.names(folder)}
     feeds = []
     for file in sorted(listed, key=lambda file: (file.load_ts, file.file_id)):
         name = f"file_id={file.file_id}"
-        path = f"{folder}/{name}"
+        path = f"{folders[file.feed]}/{name}"
         if file.delivered and file.feed == PRICE_FEED:
             files.write(f"{path}/{HEADER_FILE}", f"\n{file.header or ''}\n")
         elif file.delivered and name not in with_records:
             files.write(f"{path}/empty.json", "[]\n")
+        json_lines = file.feed in as_lines
         feeds.append(
-            Feed(file.feed, path, file.distributor, file.load_ts, file.file_id, file.run_id, json_lines=True)
+            Feed(file.feed, path, file.distributor, file.load_ts, file.file_id, file.run_id, json_lines)
         )
     return feeds
 
 
-def _records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _write_by_file(lines: DataFrame, folder: str, records_per_part: int) -> None:
+    lines.write.option("maxRecordsPerFile", records_per_part).partitionBy("file_id").text(folder)
+
+
+def _array_lines(records: DataFrame) -> DataFrame:
+    """The text of each file's JSON array, element by element.
+
+    An element that is not JSON could become valid together with its neighbours. URL-encoded behind a
+    percent sign, it cannot, and it still fails its file.
+    """
+    allow_repeated_keys(records.sparkSession)
+    broken = F.concat(F.lit("%"), F.url_encode("json_text"))
+    element = F.when(parse_json("json_text").isNull(), broken).otherwise(F.col("json_text"))
+    in_file = Window.partitionBy("file_id").orderBy("record_id")
+    opening = F.when(F.lag("record_id").over(in_file).isNull(), "[").otherwise("")
+    closing = F.when(F.lead("record_id").over(in_file).isNull(), "]").otherwise(",")
+    return (
+        records.select("file_id", "record_id", element.alias("element"))
+        .withColumn("text", F.concat(opening, "element", closing))
+        .sortWithinPartitions("file_id", "record_id")
+        .select("file_id", "text")
+    )
+
+
+def _lines(records: DataFrame, kind: str) -> DataFrame:
     if kind == PRODUCT_FEED:
         # Like a line break, a tab is white space between JSON tokens and illegal inside a string.
         # It also keeps an empty element, which is invalid, from passing for an empty line.
-        table, text = "product_records", F.regexp_replace("json_text", r"[\r\n]|\A\z", "\t")
+        text = F.regexp_replace("json_text", r"[\r\n]|\A\z", "\t")
     else:
-        table, text = "price_lines", _one_csv_record(F.col("csv_text"))
+        text = _one_csv_record(F.col("csv_text"))
     # Any record may come first in a part, where a reader would take U+FEFF for a byte order mark.
     shielded = F.regexp_replace(text, r"\A(?=\uFEFF)", "\n")
-    return read_table(spark, data_dir, table).select("file_id", shielded.alias("text"))
+    return records.select("file_id", shielded.alias("text"))
 
 
 def _one_csv_record(text: Column) -> Column:

@@ -96,7 +96,7 @@ def merge_row_by_row(history, batch, rules, number, moment):
             if is_newer or any(winner[name] != row[name] for name in rules.tracked):
                 row.update(valid_to=moment, is_current=False, closed_by=number)
         added = {"valid_from": moment, "ingestion_timestamp": moment}
-        added["inserted_by"] = None if current else number
+        added |= {"added_by": number, "inserted_by": None if current else number}
         if not any(row["is_current"] for row in current):
             history.append({**winner, **added, "is_current": True})
         if rules.keeps_older_rows and not current:
