@@ -28,6 +28,12 @@ def test_jobs_run_on_a_merged_warehouse(spark, warehouse, feeds, tmp_path):
     assert [row.title for row in spark.read.parquet(output).where("in_catalog").collect()] == ["Claw hammer"]
 
 
+def test_refresh_goes_on_past_a_missing_file(warehouse, feeds, tmp_path):
+    assert main(["refresh", warehouse.location, "--products", str(tmp_path / "missing.json"), *feeds]) == 1
+    audited = warehouse.read("etl_audit_log").orderBy("audit_id").collect()
+    assert [row.status for row in audited] == ["ERROR", "SUCCESS", "SUCCESS"]
+
+
 def test_a_command_leaves_the_active_session_as_it_is(spark):
     before = spark.conf.getAll
     assert main(["check"]) == 0
