@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.bloom import BlockedBloomFilter
@@ -34,8 +34,8 @@ class LeakRules:
     """What makes a seed and what makes a leak.
 
     A seed has `seed_words` words. It is rare if it occurs at most `rare_count` times in the corpus. So
-    that a much-copied item keeps its seeds, the rarer three quarters of each item's count too, unless
-    more than `rare_count` items have them, as they would the words of a template.
+    that a much-copied item keeps its seeds, frequent ones count too, unless more than `rare_count`
+    items have them, as they would the words of a template.
 
     An alignment is a leak if it earns as much as copying `min_share` of the item would, but never less
     than `min_words` words and never more than `enough_words`. A shorter item must be there in full, and
@@ -163,8 +163,7 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
         F.zeroifnull(F.sum("count")).alias("count"), F.count("item").alias("items")
     )
     counted = attach(seeds, totals.where("items > 0"), ["seed"])
-    commonness = F.percent_rank().over(Window.partitionBy("item").orderBy("count"))
-    is_distinctive = (commonness <= 0.75) & (F.col("items") <= rules.rare_count)
+    is_distinctive = F.col("items") <= rules.rare_count
     is_rare = (F.col("count") <= rules.rare_count) | is_distinctive
     return counted.withColumn("is_rare", is_rare).where("is_rare").select(*seeds.columns)
 

@@ -67,6 +67,18 @@ def test_an_item_in_a_third_of_all_documents_keeps_its_seeds(spark):
     assert_rows(flagged.select("doc_id", "item_id"), [(n, None if n % 3 else 1) for n in range(600)])
 
 
+@pytest.mark.parametrize("copies", [20, 200])
+def test_an_excerpt_is_found_however_often_it_is_copied(spark, copies):
+    rng = random.Random(4)
+    first, second = ([f"{letter}{n}" for n in range(100)] for letter in "vw")
+    excerpts = first[30:55], ["other" if n % 5 == 2 else word for n, word in enumerate(second[30:65])]
+    texts = [f"{prose(rng, 20)} {' '.join(words)} {prose(rng, 20)}" for words in excerpts * copies]
+    benchmark = frame(spark, ITEMS, [(0, " ".join(first)), (1, " ".join(second))])
+    scores = 2 * 25 / 200, (2 * 28 - 7) / 200
+    expected = [(n, True, n % 2, scores[n % 2]) for n in range(len(texts))]
+    assert_rows(flag_contaminated(texts_frame(spark, texts), benchmark), expected)
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     item, chant = "one two three four five six", "la la la la la la"
     benchmark = frame(spark, ITEMS, [(None, item), (2, None), (3, ""), (4, "the end"), (5, chant)])
