@@ -1,7 +1,7 @@
 """Finding test items of a benchmark in training documents, even if they were edited or cut short.
 
-Word n-grams of the items that are rare in the corpus serve as seeds. Two of them join a document to an
-item, and the passages around them are aligned with the item word by word (Smith and Waterman, 1981).
+The word n-grams of the items serve as seeds. Two of them join a document to an item, and the passages
+around them are aligned with the item word by word (Smith and Waterman, 1981).
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shelfmark.llm.bloom import BlockedBloomFilter
 from shelfmark.llm.tasks import map_batches, slices
 from shelfmark.llm.words import Words, lists_of, owners_of
-from shelfmark.operators.keyed import stack
 from shelfmark.operators.skew import attach
 from shelfmark.session import materialize
 
@@ -25,7 +24,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _ROW_KEY = ["doc_id", "text_hash"]
 
 _ALIGNMENTS = """
-    doc_id BIGINT, text_hash BIGINT, item_id BIGINT, item_words INT, points INT, first_word INT, end_word INT
+    doc_id BIGINT, text_hash BIGINT, item BIGINT, item_words INT, points INT, first_word INT, end_word INT
 """
 
 
@@ -33,9 +32,8 @@ _ALIGNMENTS = """
 class LeakRules:
     """What makes a seed and what makes a leak.
 
-    A seed has `seed_words` words. It is rare if it occurs at most `rare_count` times in the corpus. So
-    that a much-copied item keeps its seeds, frequent ones count too, unless more than `rare_count`
-    items have them, as they would the words of a template.
+    A seed has `seed_words` words. It counts however many texts or items have it, since the seeds of a
+    much-copied leak, or of a passage that many items share, are all frequent.
 
     An alignment is a leak if it earns as much as copying `min_share` of the item would, but never less
     than `min_words` words and never more than `enough_words`. A shorter item must be there in full, and
@@ -43,7 +41,6 @@ class LeakRules:
     """
 
     seed_words: int = 3
-    rare_count: int = 20
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 20
@@ -58,28 +55,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     texts match nothing, repeated rows count once, and of equally good passages the first is given. Texts
     of any length are searched in full, other columns are ignored, and an empty table has no leaks.
     """
-    texts = _keyed_texts(documents).select(*_ROW_KEY, "text")
-    items = materialize(_split_items(benchmark, rules), "items")
-    seeds = materialize(_rare_seeds(texts, items, rules), "seeds")
-    hits = materialize(_seed_hits(texts, BlockedBloomFilter.of(seeds.select("seed")), rules), "seed-hits")
-    candidates = (
-        attach(hits, seeds, ["seed"], "inner")
-        .groupBy(*_ROW_KEY, "item")
-        .agg(F.collect_set("seed").alias("seeds"), F.max("is_only_seed").alias("has_only_seed"))
-        .where("size(seeds) > 1 OR has_only_seed")
-    )
-    tasks = attach(materialize(candidates, "candidates"), items.drop("seeds"), ["item"], "inner")
-    aligned = map_batches(
-        attach(texts, tasks, _ROW_KEY, "inner"), lambda batch: _align(batch, rules), _ALIGNMENTS
-    )
-
-    length = F.col("item_words")
-    needed = F.least(
-        F.greatest(length * rules.min_share, F.lit(rules.min_words)), F.lit(rules.enough_words), length
-    )
-    score = (F.col("points") / (MATCH * length)).alias("score")
-    leaks = aligned.where(F.col("points") >= MATCH * needed)
-    return leaks.select(*_ROW_KEY, "item_id", score, "first_word", "end_word").distinct()
+    items = _split_items(benchmark, rules)
+    leaks = attach(_leaks(documents, items, rules), items.select("item", "item_id"), ["item"], "inner")
+    return leaks.select(*_ROW_KEY, "item_id", "score", "first_word", "end_word").distinct()
 
 
 def flag_contaminated(
@@ -89,8 +67,11 @@ def flag_contaminated(
 
     Of equal leaks the smaller item is named. A clean row has a null item and the score 0.
     """
+    items = _split_items(benchmark, rules)
+    smallest_ids = items.groupBy("item").agg(F.min(F.struct("item_id"))["item_id"].alias("item_id"))
+    leaks = attach(_leaks(documents, items, rules), smallest_ids, ["item"], "inner")
     worst = F.min(F.struct(-F.col("score"), "item_id", "score")).alias("worst")
-    per_text = find_leaks(documents, benchmark, rules).groupBy(*_ROW_KEY).agg(worst)
+    per_text = leaks.groupBy(*_ROW_KEY).agg(worst)
     return attach(_keyed_texts(documents), per_text, _ROW_KEY).selectExpr(
         "doc_id", "worst IS NOT NULL AS contaminated", "worst.item_id", "coalesce(worst.score, 0) AS score"
     )
@@ -100,7 +81,7 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The rows into which no item has leaked, with all their columns."""
-    leaks = find_leaks(documents, benchmark, rules).select(*_ROW_KEY).distinct()
+    leaks = _leaks(documents, _split_items(benchmark, rules), rules).select(*_ROW_KEY).distinct()
     return attach(_keyed_texts(documents), leaks, _ROW_KEY, "left_anti").select("row.*")
 
 
@@ -127,7 +108,7 @@ def _keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def _split_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each distinct item's hashed `words` and `seeds`, under a key `item` of its own."""
+    """Each distinct item's hashed `words` and `seeds`, stored. Items with equal words share the key `item`."""
 
     def split(batch):
         for part in slices(batch):
@@ -141,31 +122,41 @@ def _split_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
     items = map_batches(texts, split, "item_id BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>")
     long_enough = F.size("words") >= max(rules.shortest_item, rules.seed_words)
-    return items.where(long_enough).distinct().withColumn("item", F.xxhash64("item_id", "words"))
+    return materialize(items.where(long_enough).distinct().withColumn("item", F.xxhash64("words")), "items")
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Pairs of `item` and `seed`, chosen by counts over all texts."""
-    distinct = F.array_distinct("seeds")
-    seeds = items.select(
-        "item", F.explode(distinct).alias("seed"), (F.size(distinct) == 1).alias("is_only_seed")
+def _leaks(documents: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The stored leaks by text and `item`, so that equal items are searched for and aligned once."""
+    texts = _keyed_texts(documents).select(*_ROW_KEY, "text")
+    items = items.dropDuplicates(["item"])
+    seeds = materialize(_seeds(items), "seeds")
+    hits = materialize(_seed_hits(texts, BlockedBloomFilter.of(seeds.select("seed")), rules), "seed-hits")
+    candidates = (
+        attach(hits, seeds, ["seed"], "inner")
+        .groupBy(*_ROW_KEY, "item")
+        .agg(F.collect_set("seed").alias("seeds"), F.max("is_only_seed").alias("has_only_seed"))
+        .where("size(seeds) > 1 OR has_only_seed")
     )
-    bloom = BlockedBloomFilter.of(seeds.select("seed"))
 
-    def count(batch):
-        for part in slices(batch):
-            grams, _ = Words.normalized(part["text"]).ngrams(rules.seed_words)
-            found, counts = np.unique(grams[bloom.might_contain(grams)], return_counts=True)
-            yield {"seed": found.view(np.int64), "count": counts}
+    length = F.size("words")
+    needed = F.least(
+        F.greatest(length * rules.min_share, F.lit(rules.min_words)), F.lit(rules.enough_words), length
+    )
+    sought = items.select("item", "words", (MATCH * needed).alias("needed_points"))
+    tasks = attach(materialize(candidates, "candidates"), sought, ["item"], "inner")
+    aligned = map_batches(
+        attach(texts, tasks, _ROW_KEY, "inner"), lambda batch: _align(batch, rules), _ALIGNMENTS
+    )
+    score = (F.col("points") / (MATCH * F.col("item_words"))).alias("score")
+    return materialize(aligned.select(*_ROW_KEY, "item", score, "first_word", "end_word"), "leaks")
+
 
-    counts = map_batches(texts.select("text"), count, "seed BIGINT, count BIGINT")
-    totals = stack(counts, seeds).groupBy("seed").agg(
-        F.zeroifnull(F.sum("count")).alias("count"), F.count("item").alias("items")
+def _seeds(items: DataFrame) -> DataFrame:
+    """All pairs of `item` and `seed`."""
+    distinct = F.array_distinct("seeds")
+    return items.select(
+        "item", F.explode(distinct).alias("seed"), (F.size(distinct) == 1).alias("is_only_seed")
     )
-    counted = attach(seeds, totals.where("items > 0"), ["seed"])
-    is_distinctive = F.col("items") <= rules.rare_count
-    is_rare = (F.col("count") <= rules.rare_count) | is_distinctive
-    return counted.withColumn("is_rare", is_rare).where("is_rare").select(*seeds.columns)
 
 
 def _seed_hits(texts: DataFrame, bloom: BlockedBloomFilter, rules: LeakRules) -> DataFrame:
@@ -182,23 +173,43 @@ def _seed_hits(texts: DataFrame, bloom: BlockedBloomFilter, rules: LeakRules) ->
 
 
 def _align(batch: pa.RecordBatch, rules: LeakRules):
+    """The best alignment of each pair of text and item that has one with the `needed_points`."""
     for part in slices(batch):
-        words = Words.normalized(part["text"])
+        # A text comes once for each of its items, and is split once for all of them.
+        texts = part["text"].dictionary_encode()
+        words = Words.normalized(texts.dictionary)
         columns = lists_of(words.hashes, words.counts), lists_of(*words.ngrams(rules.seed_words))
-        rows = zip(*columns, part["words"], part["seeds"])
-        found = [_best_passage(*(cell.values.to_numpy() for cell in row)) for row in rows]
-        results = dict(zip(("item_words", "points", "first_word", "end_word"), zip(*found)))
-        yield {key: part[key] for key in (*_ROW_KEY, "item_id")} | results
-
-
-def _best_passage(words: np.ndarray, grams: np.ndarray, item: np.ndarray, seeds: np.ndarray) -> tuple:
-    """Align an item with each stretch of a text that an alignment through one of the seeds could cover."""
+        rows = zip(*(column.take(texts.indices) for column in columns), part["words"], part["seeds"])
+        needed = part["needed_points"].to_numpy()
+        found = [
+            _best_passage(*(cell.values.to_numpy() for cell in row), points)
+            for row, points in zip(rows, needed)
+        ]
+        results = dict(zip(("item_words", "points", "first_word", "end_word"), np.array(found, np.int32).T))
+        results |= {key: part[key] for key in (*_ROW_KEY, "item")}
+        leaks = np.flatnonzero(results["points"] >= needed)
+        yield {name: column.take(leaks) for name, column in results.items()}
+
+
+def _most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """A bound on any alignment: the best run of the passage if every word that the item has were a match."""
+    steps = np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP))
+    totals = np.concatenate([[0], np.cumsum(steps)])
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
+def _best_passage(
+    words: np.ndarray, grams: np.ndarray, item: np.ndarray, seeds: np.ndarray, needed_points: float
+) -> tuple:
+    """Align an item with each stretch of a text that a leak through one of the seeds could cover."""
     reach = len(item) * (1 - MATCH // GAP)
     places = np.flatnonzero(np.isin(grams, seeds))
     best = (0, 0, 0)
     for group in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
         start = max(group[0] - reach, 0)
         passage = words[start : group[-1] + reach]
+        if _most_points(item, passage) < needed_points:
+            continue
         points, end = smith_waterman(item, passage)
         if points > best[0]:
             _, length = smith_waterman(item[::-1], passage[:end][::-1])

@@ -31,6 +31,13 @@ def test_the_alignment_equals_the_textbook_table():
         assert smith_waterman(item, passage) == cell_by_cell(item, passage)
 
 
+def test_no_alignment_exceeds_the_bound_that_skips_passages():
+    rng = np.random.default_rng(2)
+    for _ in range(500):
+        item, passage = rng.integers(9, size=rng.integers(12)), rng.integers(12, size=rng.integers(30))
+        assert decontamination._most_points(item, passage) >= smith_waterman(item, passage)[0]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, configure, broadcast_bytes):
     configure({settings.BROADCAST_BYTES.key: broadcast_bytes})
@@ -79,6 +86,19 @@ def test_an_excerpt_is_found_however_often_it_is_copied(spark, copies):
     assert_rows(flag_contaminated(texts_frame(spark, texts), benchmark), expected)
 
 
+def test_repeated_items_and_a_shared_passage_leak_into_many_documents(spark):
+    rng = random.Random(5)
+    repeated, passage = (" ".join(f"{letter}{n}" for n in range(30)) for letter in "vw")
+    items = [(n, repeated if n < 25 else f"{passage} {prose(rng, 10, 'bb')}") for n in range(50)]
+    copied = [repeated] * 25 + [passage] * 25 + [" ".join(passage.split()[:6])] * 25
+    documents = texts_frame(spark, [f"{prose(rng, 20)} {text} {prose(rng, 20)}" for text in copied])
+    benchmark, groups = frame(spark, ITEMS, items), {range(25): 1.0, range(25, 50): 30 / 40}
+    leaks = [(n, item, score, 20, 50) for ids, score in groups.items() for n in ids for item in ids]
+    assert_rows(find_leaks(documents, benchmark).drop("text_hash"), leaks)
+    flagged = [(n, True, ids[0], score) for ids, score in groups.items() for n in ids]
+    assert_rows(flag_contaminated(documents, benchmark).where("contaminated"), flagged)
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     item, chant = "one two three four five six", "la la la la la la"
     benchmark = frame(spark, ITEMS, [(None, item), (2, None), (3, ""), (4, "the end"), (5, chant)])
