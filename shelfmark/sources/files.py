@@ -3,7 +3,7 @@
 import codecs
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -17,7 +17,7 @@ def literal_path(path: str) -> str:
 
 
 class Files:
-    """Hadoop's file system API, for markers, headers and listings. Table data never passes here."""
+    """Hadoop's file system API, for markers, headers, listings and copies. No table data enters Python."""
 
     def __init__(self, spark: SparkSession):
         self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
@@ -95,6 +95,18 @@ class Files:
         with closing(system.create(located, False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
 
+    def concatenate(self, lengths: Mapping[str, int], target: str, before: str, after: str) -> None:
+        """Stream so many bytes from the start of each file, in order, into a new file between two texts."""
+        system, located = self._locate(target)
+        copy = self._jvm.org.apache.commons.io.IOUtils.copyLarge
+        with closing(system.create(located, False)) as stream:
+            stream.write(before.encode())
+            for path, length in lengths.items():
+                source_system, source = self._locate(path)
+                with closing(source_system.open(source)) as piece:
+                    copy(piece, stream, 0, length)
+            stream.write(after.encode())
+
     def write_atomically(self, path: str, text: str) -> None:
         """Write a new file that readers see either whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"

@@ -4,7 +4,7 @@
 hold the files' contents as they were sent.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.csv_values import field_count
@@ -28,7 +28,7 @@ def land_feeds(spark: SparkSession, data_dir: str, *kinds: str, json_arrays: boo
     the manifest is collected: it is the list of files, which a loader is given anyway.
 
     With `json_arrays`, a product feed is instead one file with one array, as its supplier would send it.
-    One file has one writer, which streams the records.
+    Tasks sort and write it in pieces, whose bytes are then copied into the one file.
     """
     manifest = read_table(spark, data_dir, "feed_files").where(F.col("feed").isin(*kinds))
     listed = manifest.withColumn("header", _one_csv_record(F.col("header"))).collect()
@@ -44,7 +44,7 @@ def land_feeds(spark: SparkSession, data_dir: str, *kinds: str, json_arrays: boo
         lines = stack(*(_lines(delivered(kind), kind) for kind in as_lines))
         _write_by_file(lines, folders[as_lines[0]], RECORDS_PER_PART)
     if json_arrays and PRODUCT_FEED in kinds:
-        _write_by_file(_array_lines(delivered(PRODUCT_FEED)), folders[PRODUCT_FEED], records_per_part=0)
+        _write_arrays(delivered(PRODUCT_FEED), folders[PRODUCT_FEED])
 
     files = Files(spark)
     with_records = {name for folder in set(folders.values()) for name in files.names(folder)}
@@ -67,8 +67,26 @@ def _write_by_file(lines: DataFrame, folder: str, records_per_part: int) -> None
     lines.write.option("maxRecordsPerFile", records_per_part).partitionBy("file_id").text(folder)
 
 
+def _write_arrays(records: DataFrame, folder: str) -> None:
+    """Write each file's elements in pieces, and join those between brackets, without the last comma."""
+    files = Files(records.sparkSession)
+    scratch = scratch_folder(records.sparkSession, "array-pieces")
+    pieces = f"{scratch}/pieces"
+    _write_by_file(_array_lines(records), pieces, records_per_part=0)
+    files.make_folder(folder)
+    for name in files.names(pieces):
+        if name.startswith("file_id="):
+            parts = [part for part in files.names(f"{pieces}/{name}") if part.startswith("part-")]
+            parts.sort(key=lambda part: int(part.split("-")[1]))
+            paths = [f"{pieces}/{name}/{part}" for part in parts]
+            lengths = {path: files.size(path) for path in paths}
+            lengths[paths[-1]] -= len(",\n")
+            files.concatenate(lengths, f"{folder}/{name}/part-00000.json", before="[", after="]\n")
+    files.free_temporary(scratch)
+
+
 def _array_lines(records: DataFrame) -> DataFrame:
-    """The text of each file's JSON array, element by element.
+    """The elements of each file's JSON array with a comma each, in order within and across partitions.
 
     An element that is not JSON could become valid together with its neighbours. URL-encoded behind a
     percent sign, it cannot, and it still fails its file.
@@ -76,14 +94,10 @@ def _array_lines(records: DataFrame) -> DataFrame:
     allow_repeated_keys(records.sparkSession)
     broken = F.concat(F.lit("%"), F.url_encode("json_text"))
     element = F.when(parse_json("json_text").isNull(), broken).otherwise(F.col("json_text"))
-    in_file = Window.partitionBy("file_id").orderBy("record_id")
-    opening = F.when(F.lag("record_id").over(in_file).isNull(), "[").otherwise("")
-    closing = F.when(F.lead("record_id").over(in_file).isNull(), "]").otherwise(",")
     return (
-        records.select("file_id", "record_id", element.alias("element"))
-        .withColumn("text", F.concat(opening, "element", closing))
+        records.repartitionByRange("file_id", "record_id")
         .sortWithinPartitions("file_id", "record_id")
-        .select("file_id", "text")
+        .select("file_id", F.concat(element, F.lit(",")).alias("text"))
     )
 
 

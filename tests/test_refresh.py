@@ -1,6 +1,8 @@
 """Refreshing all tables from both kinds of feed. The feeds and their faults are made up for these tests."""
 
 import json
+import random
+import re
 from datetime import timedelta
 from itertools import chain, pairwise
 from pathlib import Path
@@ -80,6 +82,23 @@ def test_a_product_feed_lands_as_one_array(spark, tmp_path, configure):
     assert json.loads(part.read_text()) == list(map(json.loads, records))
 
 
+def test_the_pieces_of_an_array_are_written_by_range_and_joined_in_order(
+    spark, tmp_path, configure, written_plans
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = {1: range(300), 2: range(300, 301), 3: range(0), 4: range(301, 400)}
+    records = [(n, file_id, record(f"Säge {n}")) for file_id in ids for n in ids[file_id]]
+    random.Random(1).shuffle(records)
+    listed = [(file_id, 1, "products", "feed", None, None, True, T1) for file_id in ids]
+    data_dir = write_tables(tmp_path, {"feed_files": listed, "product_records": records})
+    feeds = land_feeds(spark, data_dir, "products", json_arrays=True)
+    for feed, numbers in zip(feeds, ids.values(), strict=True):
+        (part,) = Path(feed.path.removeprefix("file:")).glob("[!._]*")
+        assert part.read_text("utf-8") == "[" + ",\n".join(record(f"Säge {n}") for n in numbers) + "]\n"
+    (plan,) = written_plans
+    assert re.search(r"rangepartitioning\(file_id[^)]*record_id", plan) and "Window" not in plan
+
+
 def test_neither_a_stop_nor_a_failed_audit_write_doubles_a_load(spark, warehouse, write_file, monkeypatch):
     feeds = [Feed("prices", write_file("north.csv", NORTH_LIST), "North", file_id=1)]
 
