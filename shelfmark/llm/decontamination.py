@@ -152,11 +152,15 @@ def _leaks(documents: DataFrame, items: DataFrame, rules: LeakRules) -> DataFram
 
 
 def _seeds(items: DataFrame) -> DataFrame:
-    """All pairs of `item` and `seed`."""
+    """All pairs of `item` and `seed`.
+
+    One `is_only_seed` if the item has no other, or a stretch of it has none, as it repeats a single word.
+    """
     distinct = F.array_distinct("seeds")
-    return items.select(
-        "item", F.explode(distinct).alias("seed"), (F.size(distinct) == 1).alias("is_only_seed")
-    )
+    in_runs = F.filter("seeds", lambda seed, place: seed == F.get("seeds", place + 1))
+    only = F.when(F.size(distinct) == 1, distinct).otherwise(F.array_distinct(in_runs))
+    pairs = items.withColumn("only", only).select("item", "only", F.explode(distinct).alias("seed"))
+    return pairs.select("item", "seed", F.array_contains("only", F.col("seed")).alias("is_only_seed"))
 
 
 def _seed_hits(texts: DataFrame, bloom: BlockedBloomFilter, rules: LeakRules) -> DataFrame:

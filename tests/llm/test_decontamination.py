@@ -99,6 +99,14 @@ def test_repeated_items_and_a_shared_passage_leak_into_many_documents(spark):
     assert_rows(flag_contaminated(documents, benchmark).where("contaminated"), flagged)
 
 
+def test_an_excerpt_that_repeats_a_single_seed_is_found(spark):
+    rng = random.Random(6)
+    item = f"{prose(rng, 40, 'bb')} {'0 ' * 25}{prose(rng, 35, 'bb')}"
+    documents = texts_frame(spark, [f"{prose(rng, 20)} {'0 ' * zeros}{prose(rng, 20)}" for zeros in (25, 6)])
+    flagged = flag_contaminated(documents, frame(spark, ITEMS, [(1, item)]))
+    assert_rows(flagged, [(0, True, 1, 25 / 100), (1, False, None, 0.0)])
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     item, chant = "one two three four five six", "la la la la la la"
     benchmark = frame(spark, ITEMS, [(None, item), (2, None), (3, ""), (4, "the end"), (5, chant)])
