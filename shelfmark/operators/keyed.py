@@ -1,15 +1,31 @@
 """Grouping and joining by keys that may be null and may be very unevenly filled."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark import settings
 from shelfmark.functions.values import all_of
 
 COPIES_PER_TASK = 100_000
 
 
+def gather(rows: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
+    """Bring each key's rows together, in enough tasks for steps that hold `total` rows in memory.
+
+    The session's number of partitions does not grow with the data, and adaptive execution merges them
+    by their compressed bytes, which are a small part of what sorts and hash tables take.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(total / settings.TASK_ROWS.of(spark))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys)
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], rank: Sequence[str], *aggregates: Column
 ) -> DataFrame:

@@ -7,12 +7,16 @@ Training and scoring are joins on the token, and only a few sums ever leave the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.operators.skew import attach, look_up
+from shelfmark.operators.keyed import gather, join_on_keys
+from shelfmark.operators.skew import attach, fits_broadcast, look_up
 from shelfmark.session import materialize
 
 # Every example gets this token, which carries the intercept or the prior.
 BIAS = ""
 
+# The weights of a token with no more labels than this are light enough to shuffle with each occurrence.
+FEW_LABELS = 4
+
 # Conjugate gradients stop when the squared residual has fallen to this share, or after so many steps.
 TOLERANCE, MAX_STEPS = 1e-4, 20
 
@@ -32,10 +36,7 @@ def fit_naive_bayes(examples: DataFrame, smoothing: float = 0.1) -> DataFrame:
 
 def classify(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Each `example`'s likeliest `label` under naive Bayes, and its probability as `confidence`."""
-    by_token = model.groupBy("token").agg(F.collect_list(F.struct("label", "weight", "floor")).alias("votes"))
-    votes = attach(_occurrences(examples), by_token, ["token"], "inner").select(
-        "example", F.posexplode("votes").alias("place", "vote")
-    )
+    votes = _gathered_votes(examples, model).select("example", F.posexplode("votes").alias("place", "vote"))
     sums = votes.groupBy("example", "vote.label", "vote.floor").agg(
         F.sum("vote.weight").alias("weight"), F.count_if(F.col("place") == 0).alias("first_votes")
     )
@@ -98,6 +99,25 @@ def _occurrences(examples: DataFrame, *kept: str) -> DataFrame:
     return examples.select("example", *kept, F.explode(F.array_append("tokens", BIAS)).alias("token"))
 
 
+def _gathered_votes(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """The model's rows for each token of each `example`, as `votes`, with all of an example in one task.
+
+    An example gets a score for every label, so the tasks are sized by examples times labels. The longest
+    lists of votes, as far as they fit a broadcast, are added only after the shuffle.
+    """
+    by_token = model.groupBy("token").agg(F.collect_list(F.struct("label", "weight", "floor")).alias("votes"))
+    by_token, length = materialize(by_token, "votes"), F.size("votes")
+    labels, few = model.where(F.col("token") == BIAS).count(), FEW_LABELS
+    while few < labels and not fits_broadcast(by_token.where(length > few)):
+        few *= 2
+    with_short = attach(_occurrences(examples), by_token.where(length <= few), ["token"])
+    gathered = gather(with_short, ["example"], examples.count() * labels)
+    long = by_token.where(length > few).withColumnRenamed("votes", "many_votes")
+    return join_on_keys(gathered, F.broadcast(long), ["token"], "left").select(
+        "example", F.coalesce("votes", "many_votes").alias("votes")
+    )
+
+
 def _with_response(state: DataFrame, occurrences: DataFrame, penalty: float) -> DataFrame:
     """Add the product of the normal equations' matrix with the `direction`."""
     along = look_up(occurrences, state.select("token", "direction"), ["token"], "inner")

@@ -24,6 +24,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 # A key with fewer rows is never treated as hot.
 HOT_KEY_ROWS = Threshold("spark.shelfmark.hotKeyRows", 50_000)
 
+# About so many rows go to a task that holds them all in memory to sort or group them.
+TASK_ROWS = Threshold("spark.shelfmark.taskRows", 250_000)
+
 # The most periods of one key that a join compares one by one.
 PERIODS_PER_KEY = Threshold("spark.shelfmark.periodsPerKey", 128)
 

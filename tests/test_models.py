@@ -8,11 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark import read_table
+from shelfmark import read_table, settings
 from shelfmark.plans.models import offers, products, token_weights
 from shelfmark.plans.models.store import ModelStore
 from tests.samples import T1, T3
-from tests.support import assert_matches_statement, assert_rows, frame, given_tables, write_tables
+from tests.support import (
+    assert_matches_statement,
+    assert_rows,
+    frame,
+    given_tables,
+    rows_per_task,
+    write_tables,
+)
 
 
 def test_categories_of_new_products(spark, warehouse):
@@ -48,6 +55,25 @@ def test_thousands_of_small_categories_keep_their_rare_words(spark, tmp_path):
     assert [row.predicted_category for row in rows] == [row.category for row in rows] and len(rows) == 200
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_examples_are_scored_exactly_in_tasks_sized_by_their_labels(spark, configure, broadcast_bytes):
+    configure({settings.TASK_ROWS.key: 200, settings.BROADCAST_BYTES.key: broadcast_bytes})
+    rng, names = np.random.default_rng(1), np.array([f"t{n}" for n in range(40)])
+    has_token, labels = rng.random((600, 40)) < np.geomspace(0.9, 0.001, 40), rng.integers(10, size=600)
+    rows = [(n, names[row].tolist(), str(labels[n])) for n, row in enumerate(has_token)]
+    examples = frame(spark, "example BIGINT, tokens ARRAY<STRING>, label STRING", rows)
+    model = token_weights.fit_naive_bayes(examples.where("example < 200"))
+    classified = token_weights.classify(examples, model)
+
+    counts = np.eye(10)[labels[:200]].T @ has_token[:200]
+    known, bias_counts = counts.any(axis=0), np.bincount(labels[:200])
+    smoothed = np.c_[bias_counts, counts[:, known]] + 0.1
+    shares = smoothed[:, 1:] / smoothed.sum(axis=1, keepdims=True)
+    odds = bias_counts * np.exp(has_token[:, known] @ np.log(shares).T)
+    assert_rows(classified, [(n, str(row.argmax()), row.max() / row.sum()) for n, row in enumerate(odds)])
+    assert max(rows_per_task(classified)) * 10 <= 2 * 200
+
+
 def test_ridge_weights_solve_the_normal_equations(spark):
     rng = np.random.default_rng(1)
     has_token = np.c_[np.ones(200), rng.random((200, 30)) < np.geomspace(0.9, 0.02, 30)]
