@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark import settings
-from shelfmark.operators.keyed import join_on_keys, stack
+from shelfmark.operators.keyed import gather, join_on_keys, stack
 from shelfmark.session import materialize
 from shelfmark.sources.files import Files
 
@@ -48,7 +48,8 @@ class HotKeys:
         self._keys = keys
         self.limit = settings.HOT_KEY_ROWS.of(spark)
         self.probes: dict[int, list] = {}
-        if _is_smaller(table, self.limit * _BYTES_PER_ROW) or (total := table.count()) <= self.limit:
+        self._total = total = 0 if _is_smaller(table, self.limit * _BYTES_PER_ROW) else table.count()
+        if total <= self.limit:
             return
         per_partition = total / settings.shuffle_partitions(spark)
         self.limit = max(
@@ -66,6 +67,22 @@ class HotKeys:
         """Whether a row has one of the hot keys, of which there must be some."""
         return has_key_hash(self._keys, self.probes)
 
+    def gather(self, rows: DataFrame, *finer: str) -> DataFrame:
+        """Bring rows together by the keys and any `finer` columns, in enough tasks for the table's size."""
+        return gather(rows, [*self._keys, *finer], self._total)
+
+    def group(self, rows: DataFrame, finer: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate by the keys and `finer` columns, where most groups have a row or two.
+
+        Only hot keys are reduced before the shuffle. The others would fill a hash table with all that
+        a task reads, and hardly get fewer.
+        """
+        if not self.probes:
+            parts = [self.gather(rows)]
+        else:
+            parts = [self.gather(rows.where(~self.condition())), rows.where(self.condition())]
+        return stack(*(part.groupBy(*self._keys, *finer).agg(*aggregates) for part in parts))
+
     def tasks(self) -> Column:
         """Over how many tasks the rows of a key should be spread, as a power of two."""
         by_tasks = defaultdict(list)

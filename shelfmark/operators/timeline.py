@@ -84,14 +84,14 @@ class Timeline:
     def __init__(self, source: DataFrame, keys: Sequence[str], time: str):
         self.keys = list(keys)
         self.time = time
-        hot = HotKeys(source, keys, time)
+        self._hot = hot = HotKeys(source, keys, time)
         self.hot_keys = list(hot.probes)
         self.cuts = self._find_cuts(source, hot)
 
     def group(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate by key and time. Without hot keys, the passes reuse this shuffle."""
-        gathered = rows if self.hot_keys else rows.repartition(*self.keys)
-        return gathered.groupBy(*self.keys, self.time).agg(*aggregates)
+        points = self._hot.group(rows, [self.time], *aggregates)
+        return self._hot.gather(points) if self.hot_keys and not self.cuts else points
 
     def greatest(self, rows: DataFrame, rank: Sequence[str], *tiebreak: str) -> DataFrame:
         """The greatest row per key, time and `tiebreak`. Hot keys are reduced before the shuffle."""
@@ -101,7 +101,7 @@ class Timeline:
         if self.hot_keys:
             is_hot = has_key_hash(self.keys, self.hot_keys)
             rows = stack(rows.where(~is_hot), greatest_per_key(rows.where(is_hot), point, rank))
-        return greatest_per_key(rows.repartition(*self.keys), point, rank)
+        return greatest_per_key(self._hot.gather(rows), point, rank)
 
     def scan(self, rows: DataFrame, *tiebreak: str, **measures: Measure) -> DataFrame:
         """Add a column for each measure. Rows must be unique by key, time and `tiebreak`."""
@@ -122,7 +122,7 @@ class Timeline:
             *segment_key,
             *(m.window(F.col(n), across).alias(f"_carried_{n}") for n, m in measures.items()),
         )
-        inside = self._within(segmented, segment_key, order, measures)
+        inside = self._within(self._hot.gather(segmented, "_segment"), segment_key, order, measures)
         joined = join_on_keys(inside, materialize(carried, "carried"), segment_key, "left")
         combined = {n: m.combine(F.col(n), F.col(f"_carried_{n}")) for n, m in measures.items()}
         return joined.withColumns(combined).drop("_segment", *(f"_carried_{n}" for n in measures))

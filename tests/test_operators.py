@@ -13,7 +13,7 @@ from shelfmark.operators.json_tree import json_leaves, nesting_depth
 from shelfmark.operators.skew import HotKeys, attach, look_up
 from shelfmark.operators.slots import Slots
 from shelfmark.operators.timeline import Timeline, following, greatest_before, previous, sum_before
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, frame, physical_plan, rows_per_task
 
 
 def at(seconds):
@@ -61,6 +61,16 @@ def test_a_long_key_is_spread_over_tasks(spark, configure):
     assert max(count for _, count in per_task) < 7_000
 
 
+def test_the_tasks_of_a_timeline_grow_in_number_with_its_rows(spark, configure):
+    configure({settings.TASK_ROWS.key: 100})
+    rows = [(str(n // 2), at(n), n) for n in range(2000)]
+    source = frame(spark, "key STRING, time TIMESTAMP_NTZ, amount LONG", rows)
+    timeline = Timeline(source, ["key"], "time")
+    scanned = timeline.scan(timeline.greatest(source, ["amount"]), last=previous("amount"))
+    assert_rows(scanned, [(key, time, n, n - 1 if n % 2 else None) for key, time, n in rows])
+    assert max(rows_per_task(scanned)) <= 2 * 100
+
+
 def test_copies_make_a_key_hot_but_not_long(spark, configure):
     configure({settings.HOT_KEY_ROWS.key: 100})
     rows = [("hot", at(n % 30), n) for n in range(3000)] + [(str(n), at(n), n) for n in range(50)]

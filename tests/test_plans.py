@@ -2,11 +2,13 @@
 
 import pytest
 
-from shelfmark import PRICE_RULES, PRODUCT_RULES, read_table, summarize
+from shelfmark import PRICE_RULES, PRODUCT_RULES, read_table, settings, summarize
 from shelfmark.jobs import all_jobs
 from shelfmark.operators import merge
-from tests.samples import T3
-from tests.support import given_tables, physical_plan
+from shelfmark.plans.history.checks import broken_chains
+from shelfmark.schemas import OFFER_KEY
+from tests.samples import T1, T2, T3
+from tests.support import assert_rows, frame, given_tables, physical_plan, rows_per_task
 
 
 @pytest.fixture
@@ -58,6 +60,17 @@ def test_a_small_feed_shuffles_only_its_own_products(spark, monkeypatch):
     assert {row.sku for row in shuffled} == {named} and merged.count() == current.count()
 
 
+@pytest.mark.parametrize("copies", [1, 3000])
+def test_a_longer_history_is_checked_in_more_tasks(spark, configure, copies):
+    configure({settings.TASK_ROWS.key: 100, settings.HOT_KEY_ROWS.key: 500})
+    periods = [(T1, T2, False, T1), (T3, None, True, T3)]
+    rows = [("m", str(n), 1.0, 1, "North", T1, *period) for n in range(1000) for period in periods]
+    history = frame(spark, "price_history", rows + [rows[0]] * copies)
+    broken = broken_chains(history, OFFER_KEY)
+    assert_rows(broken, [("m", str(n), "North", 1, 1, 0 if n else copies) for n in range(1000)])
+    assert max(rows_per_task(broken)) * len(periods) <= 2 * 100
+
+
 def test_a_top_list_is_cut_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_price_moves")
 
