@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.values import any_of, has_product_key, is_true, usable_price
 from shelfmark.operators.intervals import CrowdedKeys
 from shelfmark.operators.keyed import stack
-from shelfmark.operators.skew import attach, look_up
+from shelfmark.operators.skew import HotKeys, attach, look_up
 from shelfmark.operators.timeline import Timeline, sum_before
 from shelfmark.operators.versions import OFFER_VALUES, has_period, period_end
 from shelfmark.schemas import OFFER_KEY, PRICE_LIST, PRICE_LOAD_KEY, PRODUCT_KEY
@@ -28,7 +28,9 @@ def score_loads(prices: DataFrame, look_back: int = 4) -> DataFrame:
         "bad_price_rows": ~is_true(usable_price()),
         "bad_quantity_rows": ~is_true(F.col("quantity") >= 0),
     }
-    per_key = prices.groupBy(*PRICE_LOAD_KEY, *PRODUCT_KEY).agg(
+    per_key = HotKeys(prices, [*PRICE_LOAD_KEY, *PRODUCT_KEY]).group(
+        prices,
+        [],
         *(F.count_if(condition).alias(name) for name, condition in counted.items()),
         any_of(varies(name) for name in OFFER_VALUES).alias("is_conflicting"),
     )

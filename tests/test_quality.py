@@ -1,14 +1,17 @@
 """Checks on price loads, with faults planted in made-up lists."""
 
+import re
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelfmark import settings
 from shelfmark.plans.market.offers import offers_priced_per_pack
 from shelfmark.plans.quality import price_loads
 from shelfmark.plans.quality.deliveries import delivery_gaps, loads_in_another_unit
 from tests.samples import T1
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 
 def week(number):
@@ -20,6 +23,17 @@ def loads(spark, contents):
     return frame(spark, "raw_prices", rows)
 
 
+@pytest.mark.parametrize("flood, paths", [(2, 1), (3000, 2)])
+def test_the_keys_of_long_lists_are_grouped_only_in_tasks_of_bounded_size(spark, configure, flood, paths):
+    configure({settings.TASK_ROWS.key: 100, settings.HOT_KEY_ROWS.key: 500})
+    listed = [("m", str(n), 1.0, 1) for n in range(2000)] + [("m", "0", 1.0, None), ("m", "1", 1.0, 1)]
+    scored = price_loads.score_loads(loads(spark, [listed + [("m", None, n, 1) for n in range(flood)]]))
+    plan = physical_plan(scored)
+    tasks, source = re.search(r"hashpartitioning\(.*sku#\d+, (\d+)\).*\n(.*)", plan).groups()
+    assert int(tasks) >= 20 and "Aggregate" not in source and plan.count("LocalTableScan") == paths
+    assert_rows(scored, [("North", week(0), 2002 + flood, flood, 1, 1, 2, None, False)])
+
+
 def test_only_equal_multisets_are_repeated_loads(spark):
     a, b = ("m", None, 0.0, 1), (None, "m", 0.0, 1)
     contents = [[a, a, b], [a, b, b], [b, a, ("m", None, -0.0, 1)], [("m", "", 0.0, 1), a, b], [b, a, a]]
