@@ -57,10 +57,10 @@ def current_categories(product_history: DataFrame) -> DataFrame:
 
 
 def offer_versions(
-    rows: DataFrame, rank: Sequence[str] = OFFER_VALUES
+    rows: DataFrame, rank: Sequence[str] = OFFER_VALUES, keys: Sequence[str] = OFFER_KEY
 ) -> tuple[DataFrame, Timeline]:
-    """One row per offer and `valid_from`, and the timeline that passes through them."""
-    timeline = Timeline(rows, OFFER_KEY, "valid_from")
+    """One row per offer and `valid_from`, and the timeline that passes through them, sorted by `keys`."""
+    timeline = Timeline(rows, keys, "valid_from")
     return timeline.greatest(rows, rank), timeline
 
 

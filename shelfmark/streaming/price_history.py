@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.times import instant, week_start
+from shelfmark.functions.values import differs
 from shelfmark.operators.keyed import stack
 from shelfmark.operators.skew import attach
-from shelfmark.operators.timeline import following, previous
+from shelfmark.operators.timeline import Timeline, following, previous
 from shelfmark.operators.versions import OFFER_VALUES, offer_versions
-from shelfmark.schemas import DOUBLE, FLAG, LONG, OFFER_KEY, PRICES, TEXT, TIME, columns
+from shelfmark.schemas import DOUBLE, FLAG, LONG, PRICES, TEXT, TIME, columns
 from shelfmark.session import materialize
 from shelfmark.sources.tables import Table
 from shelfmark.sources.warehouse import read_table
@@ -31,17 +32,21 @@ CONFIRMED_HISTORY = columns(
 
 _CLOSED = "closed."
 
+# The key of an offer. Sorts are fastest if the first column alone tells most rows apart.
+_KEY = ("sku", "manufacturer", "distributor")
+
 
 def confirmed_versions(sightings: DataFrame) -> DataFrame:
     """One version per run of an offer's sightings with equal values, from its first to its last."""
-    winners, timeline = offer_versions(sightings.withColumnRenamed("updated_on", "valid_from"))
+    winners, timeline = offer_versions(sightings.withColumnRenamed("updated_on", "valid_from"), keys=_KEY)
     values = F.struct(*OFFER_VALUES)
     stepped = timeline.scan(
         winners, before=previous(values), after=following(values), valid_to=following("valid_from")
     )
+    ends = stepped.where(differs("before", values) | differs("after", values))
     own_start = F.when(~F.equal_null("before", values), F.col("valid_from"))
     return (
-        timeline.scan(stepped, earlier_start=previous(own_start))
+        timeline.scan(ends, earlier_start=previous(own_start))
         .where(~F.equal_null("after", values))
         .withColumns(
             {
@@ -54,11 +59,32 @@ def confirmed_versions(sightings: DataFrame) -> DataFrame:
     )
 
 
+def contradicted_periods(versions: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per offer, the `start` and `end` of the versions within which a new sighting has other values.
+
+    A version that was seen at one time only is left out, as nothing lies between its ends.
+    """
+    events = stack(
+        versions.where("valid_from < last_confirmed").withColumn("is_new", F.lit(False)),
+        sightings.withColumnRenamed("updated_on", "valid_from").withColumn("is_new", F.lit(True)),
+    )
+    timeline, values = Timeline(events, _KEY, "valid_from"), F.struct(*OFFER_VALUES)
+    winners = timeline.greatest(events, [*OFFER_VALUES, "last_confirmed"], "is_new")
+    version = F.when(~F.col("is_new"), F.struct("valid_from", "last_confirmed", values.alias("values")))
+    return (
+        timeline.scan(winners, "is_new", stored=previous(version))
+        .where(F.expr("is_new AND valid_from <= stored.last_confirmed") & differs("stored.values", values))
+        .groupBy(*_KEY)
+        .agg(F.min("stored.valid_from").alias("start"), F.max("stored.last_confirmed").alias("end"))
+    )
+
+
 class LivePriceHistory(StreamJob):
     """Keeps every sighting of an offer, because a late row may split any version, and the history.
 
     An offer's rows that are later than all before them extend its current version. An offer with a late
-    row is worked out again from the version before that row on. Sightings and current versions are
+    row is worked out again from the version before that row on. A version's first and last sighting stand
+    for all of them, unless a late row contradicts it in between. Sightings and current versions are
     partitioned by distributor and closed versions by week, and only partitions that change are rewritten.
     """
 
@@ -81,41 +107,48 @@ class LivePriceHistory(StreamJob):
             self.sightings.append(batch, batch_id)
         senders = self.sightings.marker().added
         arrived = self.sightings.scan(senders)
-        offers = arrived.groupBy(*OFFER_KEY).agg(F.min("updated_on").alias("since"))
-        current = materialize(attach(self.history.read(senders), offers, OFFER_KEY, "inner"), "current")
-        closed, earlier = self._past_of(current.where("since <= last_confirmed"))
+        if not self.history.folders(senders):
+            self.history.append(confirmed_versions(arrived), batch_id)
+            return
 
-        ends = F.explode(F.array("valid_from", "last_confirmed")).alias("updated_on")
-        versions = confirmed_versions(
-            stack(arrived, current.select(*OFFER_KEY, *OFFER_VALUES, ends), earlier)
-        )
-        both = stack(
-            versions.withColumn("sign", F.lit(1)), stack(current, closed).withColumn("sign", F.lit(-1))
-        )
+        offers = arrived.groupBy(*_KEY).agg(F.min("updated_on").alias("since"))
+        current = materialize(attach(self.history.read(senders), offers, _KEY, "inner"), "current")
+        closed, earlier = self._past_of(current.where("since <= last_confirmed"), arrived)
+
+        stored = stack(current, closed)
+        ends = F.explode(F.array_distinct(F.array("valid_from", "last_confirmed"))).alias("updated_on")
+        versions = confirmed_versions(stack(arrived, stored.select(*_KEY, *OFFER_VALUES, ends), earlier))
+        both = stack(versions.withColumn("sign", F.lit(1)), stored.withColumn("sign", F.lit(-1)))
         balance = both.groupBy(*CONFIRMED_HISTORY.names).agg(F.sum("sign").alias("sign"))
         changes = materialize(balance.where("sign <> 0"), "changes")
         stale, fresh = changes.where("sign < 0"), changes.where("sign > 0")
-        exchange_rows(self.history, stale, fresh, [*OFFER_KEY, "valid_from"], batch_id)
+        exchange_rows(self.history, stale, fresh, [*_KEY, "valid_from"], batch_id)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
-    def _past_of(self, late: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The closed versions that rows from `since` on may change, and the sightings behind them."""
-        since, senders = late.agg(F.min("since"), F.collect_set(self.sightings.partition)).first()
+    def _past_of(self, late: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The closed versions that rows from `since` on may change, and the sightings that splits need."""
+        since, until, senders = late.agg(
+            F.min("since"), F.max("last_confirmed"), F.collect_set(self.sightings.partition)
+        ).first()
         if since is None:
             return self.history.read([]), self.sightings.read([])
         first_week = f"{_CLOSED}{since.date() - timedelta(days=since.weekday())}"
         weeks = [
             name for name in self.history.partitions() if name.startswith(_CLOSED) and name >= first_week
         ]
-        closed = attach(self.history.read(weeks), late.select(*OFFER_KEY, "since"), OFFER_KEY, "inner")
+        closed = attach(self.history.read(weeks), late.select(*_KEY, "since"), _KEY, "inner")
         closed = materialize(closed.where("valid_to >= since"), "closed")
 
-        starts = stack(late, closed).groupBy(*OFFER_KEY).agg(F.min("valid_from").alias("start"))
-        earliest = starts.agg(F.min("start")).first()[0]
-        recent = self.sightings.read(senders).where(F.col("updated_on") >= instant(earliest))
-        return closed, attach(recent, starts, OFFER_KEY, "inner").where("updated_on >= start").drop("start")
+        overdue = arrived.where(F.col("updated_on") <= instant(until))
+        periods = materialize(contradicted_periods(stack(late, closed), overdue), "contradicted")
+        first, last = periods.agg(F.min("start"), F.max("end")).first()
+        if first is None:
+            return closed, self.sightings.read([])
+        seen = self.sightings.read(senders).where(F.col("updated_on").between(instant(first), instant(last)))
+        within = attach(seen, periods, _KEY, "inner").where("updated_on BETWEEN start AND end")
+        return closed, materialize(within.select(*PRICES.names), "earlier")
 
 
 def stream_price_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

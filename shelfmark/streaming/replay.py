@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark import settings
 from shelfmark.functions.times import instant
 from shelfmark.session import scratch_folder
 from shelfmark.sources.files import Files
@@ -34,7 +35,9 @@ def replay(
     for table, queue in zip(tables, queues):
         if not files.exists(queue):
             draft = f"{queue}-{uuid.uuid4().hex}"
-            table.withColumn("wave", _wave(table, order, waves)).write.partitionBy("wave").parquet(draft)
+            writer = table.withColumn("wave", _wave(table, order, waves)).write.partitionBy("wave")
+            # A wave may come from few tasks. Small files let all cores share the batch that it becomes.
+            writer.option("maxRecordsPerFile", settings.TASK_ROWS.of(spark)).parquet(draft)
             files.make_folder(f"{draft}/inbox")
             files.move(draft, queue)
 

@@ -1,16 +1,18 @@
 """Streaming jobs that crash, get a batch twice or get their rows in another order."""
 
+import random
 from datetime import datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfmark import read_table
+from shelfmark import read_table, settings
 from shelfmark.sources.tables import Table
 from shelfmark.streaming import alerts, ingest, price_history, statistics
 from tests.samples import T1, T2, T3
-from tests.support import assert_matches_statement, assert_rows, frame
+from tests.support import assert_matches_statement, assert_rows, frame, write_tables
 
 
 class Inbox:
@@ -122,6 +124,41 @@ def test_a_batch_recomputes_only_its_own_offers_from_its_own_time_on(spark, tmp_
     assert job.result().count() == 19
 
 
+def test_sightings_are_read_again_only_for_versions_that_a_late_row_contradicts(spark, tmp_path, monkeypatch):
+    job, recomputed = price_history.LivePriceHistory(spark, str(tmp_path)), []
+    versions = price_history.confirmed_versions
+
+    def spy(sightings):
+        recomputed.append({(row.sku, row.updated_on.day) for row in sightings.collect()})
+        return versions(sightings)
+
+    def store(batch_id, sightings):
+        rows = [("m", sku, price, 1, "N", datetime(2024, 1, day)) for sku, day, price in sightings]
+        job.store(frame(spark, "raw_prices", rows), batch_id)
+
+    monkeypatch.setattr(price_history, "confirmed_versions", spy)
+    store(0, [(sku, day, 1.0 + day // 10) for sku in "ab" for day in (1, 3, 5, 7, 11, 13, 15)])
+    store(1, [("a", 4, 1.0), ("b", 4, 9.0)])
+    assert {day for sku, day in recomputed[-1] if sku == "a"} == {1, 4, 7, 11, 15}
+    assert {day for sku, day in recomputed[-1] if sku == "b"} == {1, 3, 4, 5, 7, 11, 15}
+    assert_rows(
+        job.result().selectExpr("sku", "day(valid_from)", "day(last_confirmed)"),
+        [("a", 1, 7), ("a", 11, 15), ("b", 1, 3), ("b", 4, 4), ("b", 5, 7), ("b", 11, 15)],
+    )
+
+
+def test_a_replay_in_small_files_splits_and_joins_long_versions(spark, configure, tmp_path):
+    configure({settings.TASK_ROWS.key: 500, settings.HOT_KEY_ROWS.key: 100, settings.BROADCAST_BYTES.key: 0})
+    rng, prices = random.Random(1), [1.0] * 12 + [None, 0.5, 2.0]
+    skus = [rng.choice([None, str(rng.randrange(100))]) for _ in range(4000)]
+    rows = [("m", sku, rng.choice(prices), None, "N", datetime(2024, 1, rng.randint(1, 18))) for sku in skus]
+    data_dir = write_tables(tmp_path / "tables", {"raw_prices": rows})
+    history = price_history.stream_price_history(spark, data_dir, str(tmp_path / "job"))
+    assert_matches_statement(history, "stream_price_history", data_dir)
+    delivered = (tmp_path / "job" / "replayed-0").rglob("*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in delivered) <= 500
+
+
 def test_flagged_weeks_that_a_batch_does_not_touch_stay_where_they_are(spark, tmp_path):
     job = alerts.UnpricedProducts(spark, str(tmp_path), prices_began=T1)
     products = frame(spark, "raw_products", [("m", "s", None, None, "{}", time) for time in (T1, T2, T3)])
